@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 
 from tonearm.hits.examples import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from tonearm.hits.preparation import Preparation, nominal
-from tonearm.session import shared_folder
+from tonearm.session import checkpoint
 from tonearm.sources.files import Location
 
 SEED = 42
 SCORES = ("probability", "prediction")
 
 _WEIGHT = "count"
-_FEWEST_PARTITIONS = 4
-_ROWS_PER_PARTITION = 25_000
-_MOST_PARTITIONS = 4096
 
 Trees = RandomForestClassificationModel | GBTClassificationModel
 
@@ -45,7 +42,7 @@ class Forest:
         classifier = RandomForestClassifier(
             labelCol=LABEL, numTrees=self.trees, maxDepth=self.depth, seed=self.seed
         )
-        rows = _training_rows(examples.select("track_id", *FEATURES, LABEL), preparation)
+        rows = _training_rows(examples.select("track_id", *FEATURES, LABEL), preparation, grain=250)
         # A copy lacks the training summary, which refers to the session and cannot always be sent
         # to the executors along with the trees.
         return HitModel(preparation, classifier.fit(rows).copy())
@@ -68,8 +65,6 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, examples: DataFrame, preparation: Preparation) -> HitModel:
-        # With a checkpoint folder set, MLlib cuts the lineage that grows with every round.
-        shared_folder(examples.sparkSession)
         classifier = GBTClassifier(
             labelCol=LABEL,
             weightCol=_WEIGHT,
@@ -77,9 +72,11 @@ class BoostedTrees:
             maxDepth=self.depth,
             stepSize=self.rate,
             minInstancesPerNode=self.min_leaf_rows,
+            checkpointInterval=4,
             seed=self.seed,
         )
-        return HitModel(preparation, classifier.fit(_training_rows(_weighted(examples), preparation)))
+        rows = _training_rows(_weighted(examples), preparation, grain=4000)
+        return HitModel(preparation, classifier.fit(rows))
 
 
 Learner = Forest | BoostedTrees
@@ -141,17 +138,18 @@ def _weighted(examples: DataFrame) -> DataFrame:
     return examples.groupBy(*FEATURES, LABEL).agg(F.count("*").alias(_WEIGHT))
 
 
-def _training_rows(rows: DataFrame, preparation: Preparation) -> DataFrame:
-    """Vectorized rows in a layout that depends on their values alone.
+def _training_rows(rows: DataFrame, preparation: Preparation, grain: int) -> DataFrame:
+    """Vectorized, checkpointed rows in a layout that depends on their values alone.
 
-    MLlib seeds its sampling per partition. A fixed layout gives the same draws on any cluster,
-    and again when a partition is recomputed after the loss of an executor.
+    MLlib seeds its sampling per partition, so a fixed layout gives the same draws on any cluster.
+    Every partition also sends a full set of histograms per tree level. Their number therefore
+    grows only with the root of the rows, counted in units of ``grain``.
     """
     size = rows.count()
     if size == 0:
         raise ValueError("there are no examples to train on")
-    needed = math.ceil(size / _ROWS_PER_PARTITION)
-    partitions = min(max(needed, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
+    partitions = max(math.ceil(math.sqrt(size / grain)), 2)
     laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
-    others = [name for name in rows.columns if name != LABEL]
-    return preparation.vectorize(laid_out.select(*others, nominal(F.col(LABEL), LABEL, 2)))
+    label = nominal(F.col(LABEL), LABEL, 2)
+    weight = [_WEIGHT] if _WEIGHT in rows.columns else []
+    return checkpoint(preparation.vectorize(laid_out).select("features", label, *weight))

@@ -57,10 +57,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}_{uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they stay until the application ends.
 
-    This cuts the lineage like ``checkpoint()``, but later reads can prune columns and the
+    This cuts the lineage like ``checkpoint``, but later reads can prune columns and the
     optimizer learns the true size, which decides whether the rows may be broadcast.
     """
     spark = rows.sparkSession
