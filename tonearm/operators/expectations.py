@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column
-from tonearm.session import in_parallel
+from tonearm.session import concurrently
 from tonearm.sources.append_table import AppendTable
 
 Rules = Mapping[str, str]
@@ -40,9 +40,10 @@ def quarantine(
     rows: DataFrame, rules: Rules, clean: AppendTable, set_aside: AppendTable, batch: str
 ) -> tuple[int, int]:
     """Append rows meeting all rules to ``clean`` and the others to ``set_aside``; count both."""
-    routes = [(clean, rows.where(passes_all(rules))), (set_aside, violations(rows, rules))]
-    kept, dropped = in_parallel(
-        rows.sparkSession, lambda route: route[0].append(route[1], batch), routes
+    kept, dropped = concurrently(
+        rows.sparkSession,
+        lambda: clean.append(rows.where(passes_all(rules)), batch),
+        lambda: set_aside.append(violations(rows, rules), batch),
     )
     return kept, dropped
 

@@ -1,7 +1,8 @@
 """Merging a batch of changes into a stored table, all or nothing.
 
 Large tables are written in key order, so that each file covers a narrow range of keys. A merge
-scans the key column to find the files that the batch touches and rewrites only those.
+scans the key column to find the files that the batch touches and rewrites only those. Given the
+identity of its ``batch``, a merge does nothing if the table has that batch already.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tonearm.functions.names import column, quoted
+from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.versions import END, START, filled, history, latest
 from tonearm.session import is_within
 from tonearm.settings import REWRITE_WHOLE_BYTES
@@ -34,17 +36,21 @@ def touched_files(base: Version, changes: DataFrame, name: str, ordered: bool =
     return base.files_sharing(value, changes)
 
 
-def in_key_order(
-    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Lay out ``rows`` for writing, unless they are too few for their order to matter.
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so many that their files should each cover a range of keys."""
+    return not is_within(rows, REWRITE_WHOLE_BYTES)
 
-    Spark overestimates the size of a join; ``sized_like`` can name the input to go by instead.
-    """
-    if is_within(rows if sized_like is None else sized_like, REWRITE_WHOLE_BYTES):
-        return rows
-    names = list(map(quoted, keys))
-    return rows.repartitionByRange(*names).sortWithinPartitions(*names)
+
+def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """Per key, the latest of the stored and the changed rows, laid out for writing."""
+    rows = stored.unionByName(changes, allowMissingColumns=True)
+    if not is_large(rows):
+        return latest(rows, keys, sequence)
+    # One range shuffle serves both the choice of rows and the order of the files. It brings all
+    # rows of a key to one task, so a batch with heavy keys is reduced first.
+    if HeavyKeys.find(changes, keys):
+        rows = stored.unionByName(latest(changes, keys, sequence), allowMissingColumns=True)
+    return latest(rows.repartitionByRange(*map(quoted, keys)), keys, sequence)
 
 
 def merge_latest(
@@ -56,16 +62,11 @@ def merge_latest(
     notes: dict | None = None,
 ) -> Version:
     """Type 1: keep per key the stored or changed row with the greatest non-null ``sequence``."""
+    if base.has_applied(batch):
+        return base
     changes = changes.where(filled(sequence))
     files = touched_files(base, changes, keys[0])
-    stored = base.read(files)
-    rows = stored.unionByName(changes, allowMissingColumns=True)
-    if not is_within(rows, REWRITE_WHOLE_BYTES):
-        # With the batch reduced first no key is hot, and one range shuffle serves both the
-        # choice between stored and changed rows and the order of the files.
-        rows = stored.unionByName(latest(changes, keys, sequence), allowMissingColumns=True)
-        rows = rows.repartitionByRange(*map(quoted, keys))
-    return base.commit(latest(rows, keys, sequence), files, batch, notes)
+    return base.commit(upserted(base.read(files), changes, keys, sequence), files, batch, notes)
 
 
 def merge_history(
@@ -77,9 +78,11 @@ def merge_history(
     notes: dict | None = None,
 ) -> Version:
     """Type 2: add each change as a version, splitting the stored period in which it falls."""
+    if base.has_applied(batch):
+        return base
     files = touched_files(base, changes, keys[0])
     rows = base.read(files).unionByName(changes, allowMissingColumns=True)
-    versions = in_key_order(history(rows, keys, sequence), [*keys, START])
+    versions = history(rows, keys, sequence, in_key_ranges=is_large(rows))
     return base.commit(versions, files, batch, notes)
 
 
@@ -87,14 +90,16 @@ def merge_totals(
     base: Version,
     increments: DataFrame,
     keys: Sequence[str],
-    batch: MicroBatch | None = None,
+    batch: MicroBatch,
     keep: Column | None = None,
 ) -> Version:
     """Add ``increments``, one row per key, to stored totals; totals that fail ``keep`` leave."""
-    files = touched_files(base, increments, keys[0])
-    rows = in_key_order(base.read(files).unionByName(increments, allowMissingColumns=True), keys)
+    if base.has_applied(batch):
+        return base
+    files, names = touched_files(base, increments, keys[0]), list(map(quoted, keys))
+    rows = base.read(files).unionByName(increments, allowMissingColumns=True)
     sums = [F.sum(quoted(name)).alias(name) for name in rows.columns if name not in keys]
-    totals = rows.groupBy(*map(quoted, keys)).agg(*sums)
+    totals = (rows.repartitionByRange(*names) if is_large(rows) else rows).groupBy(*names).agg(*sums)
     return base.commit(totals if keep is None else totals.where(keep), files, batch)
 
 
@@ -106,17 +111,19 @@ def upsert_actions(
     Gives the key's stored row, ``merge_action`` ('inserted', 'updated' or 'ignored') and
     ``old_sequence``, that of the row stored before.
     """
-    before, after = merged.rewritten_since(base)
+    changed_keys = changes.where(filled(sequence)).select(*map(quoted, keys)).distinct()
+    before, after = (
+        rows.join(changed_keys, list(keys), "semi").select(*map(quoted, rows.columns))
+        for rows in merged.rewritten_since(base)
+    )
     row = F.struct(*map(quoted, after.columns))
     old = before.select(*map(quoted, keys), row.alias("_old"))
-    changed_keys = changes.where(filled(sequence)).select(*map(quoted, keys)).distinct()
     action = (
         F.when(F.col("_old").isNull(), "inserted")
         .when(F.col("_old") != row, "updated")
         .otherwise("ignored")
     )
-    paired = after.join(changed_keys, list(keys), "semi").join(old, list(keys), "left")
-    return paired.select(
+    return after.join(old, list(keys), "left").select(
         *map(quoted, after.columns),
         action.alias("merge_action"),
         F.col("_old")[sequence].alias("old_sequence"),

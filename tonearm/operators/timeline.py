@@ -17,11 +17,10 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 
 from tonearm.functions.names import column, quoted
 from tonearm.functions.times import EPOCH, moment, seconds_between
-from tonearm.session import is_within
-from tonearm.settings import HEAVY_KEY_ROWS, SKEW_CHECK_BYTES
+from tonearm.operators.skew import HeavyKeys
+from tonearm.session import materialize
+from tonearm.settings import HEAVY_KEY_ROWS
 
-# The heaviest keys are sliced. Any other holds under 1/4096 of the rows and is handled whole.
-_MOST_SLICED_KEYS = 4096
 _FEWEST_SLICES = 32
 _MOST_SLICES = 4096
 
@@ -40,7 +39,14 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order ``rows``, first running a job to find heavy keys unless the input is small."""
-        return cls(_slice_heavy_keys(rows, keys, order[0]), tuple(keys), tuple(order))
+        return cls.slicing(HeavyKeys.find(rows, keys), rows, keys, order)
+
+    @classmethod
+    def slicing(
+        cls, heavy: HeavyKeys | None, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> Timeline:
+        """Order ``rows``, whose ``heavy`` keys are known already."""
+        return cls(_with_slices(rows, heavy, order[0]) if heavy else rows, tuple(keys), tuple(order))
 
     def with_previous(self, name: str, value: Column) -> Timeline:
         """Add as ``name`` the last non-null ``value`` among the key's earlier rows."""
@@ -84,21 +90,14 @@ class Timeline:
         return replace(self, frame=linked.where(F.col(_SEED).isNull()).drop(_SEED))
 
 
-def _slice_heavy_keys(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add a slice number, rising with ``time``, to rows of heavy keys, if there are any."""
+def _with_slices(rows: DataFrame, heavy: HeavyKeys, time: str) -> DataFrame:
+    """Add a slice number, rising with ``time``, to the rows of heavy keys."""
     axis = _numeric_axis(rows, time)
-    if axis is None or is_within(rows, SKEW_CHECK_BYTES):
+    if axis is None:
         return rows
-    limit = HEAVY_KEY_ROWS.value(rows.sparkSession)
-    fingerprint = F.xxhash64(*map(quoted, keys))
-    sizes = rows.groupBy(fingerprint.alias("key")).agg(F.count("*").alias("size"))
-    heavy = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(_MOST_SLICED_KEYS)
-    if not heavy:
-        return rows
-
-    needed = sum(row.size for row in heavy) // limit
+    needed = heavy.rows // HEAVY_KEY_ROWS.value(rows.sparkSession)
     slices = min(max(needed, _FEWEST_SLICES), _MOST_SLICES)
-    placed = rows.withColumn("_axis", F.when(fingerprint.isin([row.key for row in heavy]), axis))
+    placed = materialize(rows).withColumn("_axis", F.when(heavy.condition, axis))
     slicer = QuantileDiscretizer(
         inputCol="_axis",
         outputCol=_SLICE,

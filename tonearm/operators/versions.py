@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column, quoted
+from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
 
 START = "start_date"
@@ -24,6 +25,15 @@ def filled(*names: str) -> Column:
     return reduce(and_, (column(name).isNotNull() for name in names))
 
 
+def deciding(rows: DataFrame, *wanted: str) -> DataFrame:
+    """``rows`` up to the last of the ``wanted`` columns.
+
+    Ties are broken from left to right, so columns further right cannot affect the wanted values of
+    the winning row, and need be neither read nor shuffled.
+    """
+    return rows.drop(*rows.columns[max(map(rows.columns.index, wanted)) + 1 :])
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the greatest ``order``; of several, the greatest row."""
     return _one_per_key(rows, keys, order, F.max)
@@ -37,6 +47,8 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column], Column]
 ) -> DataFrame:
+    if set(rows.columns) == set(keys):
+        return rows.distinct()
     # An aggregate reduces a hot key to one row per task before the shuffle. The keys are read
     # back from the winning row, not from the grouping: a join on them then gets a shuffle of its
     # own, without which adaptive execution would not split the hot keys of the other side.
@@ -52,22 +64,40 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.alias("fresh").join(seen.alias("seen"), same, "anti")
 
 
-def history(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def history(
+    changes: DataFrame, keys: Sequence[str], sequence: str, in_key_ranges: bool = False
+) -> DataFrame:
     """One version per key and non-null ``sequence``, valid from ``start_date`` until ``end_date``.
 
     ``end_date`` is the start of the key's next version, null for the current one. Rows may bring
     an ``end_date`` from an earlier run; it can only move earlier, so a part of a stored history
-    can be combined with new changes without reading the rest.
+    can be combined with new changes without reading the rest. With ``in_key_ranges``, each
+    partition of the result covers a range of keys.
     """
+    changes, names = changes.where(filled(sequence)), list(map(quoted, keys))
+    heavy = HeavyKeys.find(changes, keys)
+    if heavy:
+        versions = _linked_versions(changes, keys, sequence, heavy)
+        return versions.repartitionByRange(*names, START) if in_key_ranges else versions
+    # Without heavy keys, one shuffle serves the ties, the links between versions and the layout.
+    changes = changes.repartitionByRange(*names) if in_key_ranges else changes.repartition(*names)
+    return _linked_versions(changes, keys, sequence, None)
+
+
+def _linked_versions(
+    changes: DataFrame, keys: Sequence[str], sequence: str, heavy: HeavyKeys | None
+) -> DataFrame:
+    identity = list(map(quoted, [*keys, sequence]))
     values = [quoted(name) for name in changes.columns if name not in (START, END)]
-    known_end = F.col(END) if END in changes.columns else F.lit(None)
+    attributes = F.struct(*(name for name in values if name not in identity))
+    known_end = F.col(END) if END in changes.columns else F.when(F.lit(False), column(sequence))
     versions = (
-        changes.where(filled(sequence))
-        .groupBy(*map(quoted, [*keys, sequence]))
-        .agg(F.max(F.struct(*values)).alias("_row"), F.min(known_end).alias("_known_end"))
-        .select("_row.*", "_known_end")
+        changes.groupBy(*identity)
+        .agg(F.max(attributes).alias("_row"), F.min(known_end).alias("_known_end"))
+        .select(*identity, "_row.*", "_known_end")
     )
-    linked = Timeline.of(versions, keys, [sequence]).with_next("_next", column(sequence)).rows()
+    timeline = Timeline.slicing(heavy, versions, keys, [sequence])
+    linked = timeline.with_next("_next", column(sequence)).rows()
     end = F.least("_known_end", "_next")
     return linked.select(*values, column(sequence).alias(START), end.alias(END))
 

@@ -9,6 +9,7 @@ from tonearm.operators.merge import history_actions, merge_history, merge_latest
 from tonearm.operators.versions import END, START, periods
 from tonearm.plans.replay import APRIL, DECEMBER, OCTOBER, Replay, by_arrival
 from tonearm.plans.sql import CURRENT_PLAYS, current_rows, history_rows
+from tonearm.sources.versioned_table import MicroBatch
 from tonearm.star import PLAYS, TRACKS, USERS, FeedStar
 
 
@@ -88,14 +89,15 @@ FROM islands GROUP BY user_id, country, subscription_type, island
 def scd1_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert plays delivered after 1 December; tell for each whether it was new, newer or stale.
 
-    The batch is merged twice, as after a retry, and the report is drawn from the final table.
+    The batch is offered twice, as after a retry, and the report is drawn from the final table.
     """
     replay, keys, sequence = Replay(spark, data_dir), [PLAYS.key], PLAYS.sequence
     earlier, batch = by_arrival(replay.feeds.changes(PLAYS), DECEMBER)
-    target = merge_latest(replay.lake.gold(PLAYS.name).version(), earlier, keys, sequence)
-    merged = merge_latest(target, batch, keys, sequence)
-    retried = merge_latest(merged, batch, keys, sequence)
-    actions = upsert_actions(target, retried, batch, keys, sequence)
+    table = replay.lake.gold(PLAYS.name)
+    target = merge_latest(table.version(), earlier, keys, sequence)
+    for _ in range(2):
+        merge_latest(table.version(), batch, keys, sequence, MicroBatch("deliveries", 1))
+    actions = upsert_actions(target, table.version(), batch, keys, sequence)
     return actions.withColumnRenamed("old_sequence", "old_timestamp")
 
 

@@ -1,8 +1,9 @@
-"""The Spark session, its shared scratch space, and small helpers for driving jobs on it."""
+"""The Spark session, its shared scratch space, and small helpers for running jobs on it."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
@@ -78,17 +79,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def is_within(rows: DataFrame, limit: Setting) -> bool:
     """Whether Spark estimates ``rows`` at no more than ``limit`` bytes; unknown counts as more."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit.value(rows.sparkSession)
+    return _estimated_bytes(rows) <= limit.value(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the size up to which the session broadcasts a side of a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run ``jobs`` side by side, so that small Spark jobs don't wait for large ones."""
+    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in running]
 
 
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``job`` for every item at once, so that small Spark jobs don't wait for large ones."""
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+    """Run ``job`` for all ``items`` side by side."""
+    return concurrently(spark, *(partial(job, item) for item in items))
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -42,8 +42,8 @@ class Version:
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def has_applied(self, batch: MicroBatch) -> bool:
-        return batch.number <= self.applied.get(batch.stream, -1)
+    def has_applied(self, batch: MicroBatch | None) -> bool:
+        return batch is not None and batch.number <= self.applied.get(batch.stream, -1)
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of the given files, or all. Columns added later are null in older rows."""

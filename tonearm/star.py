@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.times import moment
-from tonearm.operators.versions import END, START, filled, history, latest
+from tonearm.operators.versions import END, START, deciding, filled, history, latest
 
 ARRIVED_AT = "arrived_at"
 """The delivery in which a row of a feed became visible."""
@@ -123,14 +123,7 @@ class FeedStar(Star):
         return rows.select(table.key, START, END, *columns)
 
     def _deciding(self, table: StarTable, columns: tuple[str, ...]) -> DataFrame:
-        """The changes, up to the last of ``columns``.
-
-        Ties are broken from left to right, so columns further right cannot affect the values
-        asked for, and need be neither read nor shuffled.
-        """
-        rows = self.changes(table)
-        last = max(map(rows.columns.index, (table.key, table.sequence, *columns)))
-        return rows.drop(*rows.columns[last + 1 :])
+        return deciding(self.changes(table), table.key, table.sequence, *columns)
 
 
 class GoldStar(Star):

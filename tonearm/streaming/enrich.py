@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.lake import Lake
-from tonearm.operators.merge import in_key_order, merge_latest, touched_files
-from tonearm.operators.versions import filled, latest
-from tonearm.session import in_parallel, materialize
+from tonearm.operators.merge import is_large, merge_latest, touched_files, upserted
+from tonearm.operators.versions import deciding, filled, latest
+from tonearm.session import fits_broadcast, in_parallel, materialize
 from tonearm.sources.versioned_table import MicroBatch
 from tonearm.star import ARRIVED_AT, ARTISTS, PLAYS, TRACKS, USERS, Star
 from tonearm.streaming.job import StreamJob
@@ -48,24 +48,31 @@ class PlayTrackViewJob(StreamJob):
         super().__init__("play_track_view", self.view.folder, *inputs)
 
     def plan(self, plays: DataFrame, tracks: DataFrame) -> DataFrame:
-        return plays.select(F.struct("*").alias("play")).unionByName(
-            tracks.select(F.struct("*").alias("track")), allowMissingColumns=True
-        )
+        plays = deciding(plays, "track_id").select(F.struct("*").alias("play"))
+        tracks = deciding(tracks, "track_name", "artist_id").select(F.struct("*").alias("track"))
+        return plays.unionByName(tracks, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        new_plays = rows.select("play.*").where(filled(PLAYS.key, PLAYS.sequence))
-        new_tracks = rows.select("track.*").where(filled(TRACKS.key, TRACKS.sequence))
-        tracks, view = self._tracks.version(), self.view.version()
-        if not tracks.has_applied(batch):
-            tracks = merge_latest(tracks, new_tracks, [TRACKS.key], TRACKS.sequence, batch)
+        view = self.view.version()
         if view.has_applied(batch):
             return
+        new_plays = rows.select("play.*").where(filled(PLAYS.key, PLAYS.sequence))
+        new_tracks = rows.select("track.*").where(filled(TRACKS.key, TRACKS.sequence))
+        merge_latest(self._tracks.version(), new_tracks, [TRACKS.key], TRACKS.sequence, batch)
         files = touched_files(view, new_plays, PLAYS.key)
         files |= touched_files(view, new_tracks, TRACKS.key, ordered=False)
         stored = view.read(files).drop(*self._FROM_TRACK)
-        plays = stored.unionByName(new_plays, allowMissingColumns=True)
-        joined = _with_track(latest(plays, [PLAYS.key], PLAYS.sequence), tracks.read())
-        view.commit(in_key_order(joined, [PLAYS.key], sized_like=plays), files, batch)
+        view.commit(_joined_anew(stored, new_plays, self._tracks.read()), files, batch)
+
+
+def _joined_anew(stored: DataFrame, changes: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The latest of the stored and the changed plays with their tracks, laid out for writing."""
+    if fits_broadcast(tracks):
+        return _with_track(upserted(stored, changes, [PLAYS.key], PLAYS.sequence), tracks)
+    # The join shuffles the plays by track, so they are put in key order only after it.
+    plays = stored.unionByName(changes, allowMissingColumns=True)
+    joined = _with_track(latest(plays, [PLAYS.key], PLAYS.sequence), tracks)
+    return joined.repartitionByRange(PLAYS.key) if is_large(plays) else joined
 
 
 def _with_track(plays: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.times import from_instant, to_instant
+from tonearm.functions.times import from_instant, moment, to_instant
 from tonearm.lake import Lake
 from tonearm.operators.frames import total
 from tonearm.operators.merge import merge_latest
 from tonearm.operators.versions import earliest, unseen
-from tonearm.session import in_parallel
+from tonearm.session import concurrently
 from tonearm.sources.records import RecordLog
 from tonearm.sources.versioned_table import MicroBatch, VersionedTable
 from tonearm.star import ARRIVED_AT, PLAYS
@@ -54,20 +54,29 @@ class HorizonDedupJob(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
         punctual, remembered = on_time(self._horizon), self.remembered()
-        fresh = earliest(rows.where(punctual), self._IDENTITY, ARRIVED_AT)
-        if remembered:
+        played = F.when(punctual, F.col(PLAYS.sequence))
+        first, last, delivered = rows.agg(F.min(played), F.max(played), F.max(ARRIVED_AT)).first()
+        fresh = rows.where(punctual)
+        if remembered and first:
             seen = self.plays.read(*remembered, schema=rows.select(*self._IDENTITY).schema)
-            fresh = unseen(fresh, seen, self._IDENTITY)
-        routes = [(self.plays, fresh), (self.set_aside, rows.where(~punctual))]
-        in_parallel(self.spark, lambda route: route[0].append(route[1], batch.name), routes)
-
-        last_play = F.max(F.when(punctual, F.col(PLAYS.sequence)))
-        played, delivered = rows.agg(last_play, F.max(ARRIVED_AT)).first()
-        if played is not None:
-            remembered[batch.name] = played
-        if delivered is not None:
-            recent = {b: time for b, time in remembered.items() if delivered - time <= self._horizon}
-            self._memory.append({name: time.isoformat() for name, time in recent.items()})
+            fresh = unseen(fresh, seen.where(F.col(PLAYS.sequence) >= moment(first)), self._IDENTITY)
+        concurrently(
+            self.spark,
+            lambda: self.plays.append(earliest(fresh, self._IDENTITY, ARRIVED_AT), batch.name),
+            lambda: self.set_aside.append(rows.where(~punctual), batch.name),
+        )
+        if delivered:
+            self._remember(remembered | ({batch.name: last} if last else {}), delivered)
+
+    def _remember(self, last_plays: dict[str, datetime], delivered: datetime) -> None:
+        """Keep the batches of which a repeat could still be on time after ``delivered``."""
+        self._memory.append(
+            {
+                batch: played.isoformat()
+                for batch, played in last_plays.items()
+                if delivered - played <= self._horizon
+            }
+        )
 
 
 class HourlyListeningJob(StreamJob):
@@ -107,29 +116,32 @@ class HourlyListeningJob(StreamJob):
             by_play.withWatermark("time", delay)
             .unionByName(by_delivery.withWatermark("time", delay), allowMissingColumns=True)
             .groupBy(F.window("time", "1 hour"), "late", "device_type")
-            .agg(total("counted").alias("row_count"), total("listen_duration").alias("seconds"))
+            .agg(
+                total("counted").alias("row_count"),
+                total("listen_duration").alias("listen_seconds"),
+            )
         )
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        hour = from_instant(F.col("window.start")).alias("hour_start")
-        seconds = F.col("seconds").alias("listen_seconds")
         # Counting the cached rows makes Spark update and save the state exactly once.
         updates = rows.where(F.col("row_count") > 0).persist()
         try:
-            if updates.count():
-                traffic = updates.where("NOT late").select(hour, "device_type", "row_count", seconds)
-                late = updates.where("late").select(hour, "row_count")
-                upserts = [
-                    (self.hours, traffic, ["hour_start", "device_type"]),
-                    (self.set_aside, late, ["hour_start"]),
-                ]
-                in_parallel(self.spark, lambda upsert: _raise_counts(*upsert, batch), upserts)
+            updates.count()
+            self._store(updates, batch)
         finally:
             updates.unpersist()
 
+    def _store(self, updates: DataFrame, batch: MicroBatch) -> None:
+        """Upsert running counts. They only grow, so the greater of two is the newer."""
+        hour = from_instant(F.col("window.start")).alias("hour_start")
+        late = updates.where("late").select(hour, "row_count")
+        traffic = updates.where("NOT late").select(hour, "device_type", "row_count", "listen_seconds")
+
+        def upsert(table: VersionedTable, counts: DataFrame, *keys: str) -> None:
+            merge_latest(table.version(), counts, keys, "row_count", batch)
 
-def _raise_counts(table: VersionedTable, rows: DataFrame, keys: list[str], batch: MicroBatch) -> None:
-    """Store running counts. They only grow, so the greater of two is the newer."""
-    base = table.version()
-    if not base.has_applied(batch):
-        merge_latest(base, rows, keys, "row_count", batch)
+        concurrently(
+            self.spark,
+            lambda: upsert(self.hours, traffic, "hour_start", "device_type"),
+            lambda: upsert(self.set_aside, late, "hour_start"),
+        )

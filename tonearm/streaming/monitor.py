@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonearm.lake import Lake
 from tonearm.operators.expectations import failure_counts, passes_all
 from tonearm.operators.merge import merge_totals
-from tonearm.session import in_parallel
+from tonearm.session import concurrently, in_parallel
 from tonearm.sources.versioned_table import MicroBatch
 from tonearm.star import ARRIVED_AT, StarTable
 from tonearm.streaming.job import StreamJob
@@ -37,20 +37,23 @@ class ValidationJob(StreamJob):
         super().__init__(f"validate_{table.name}", self.staging.folder, bronze.folder)
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        valid = passes_all(self._rules)
-        self.staging.append(rows.where(valid), batch.name)
+        concurrently(
+            self.spark,
+            lambda: self.staging.append(rows.where(passes_all(self._rules)), batch.name),
+            lambda: self._count(rows, batch),
+        )
+
+    def _count(self, rows: DataFrame, batch: MicroBatch) -> None:
         counts = rows.groupBy(
             F.lit(self._table.name).alias("table_name"),
             F.col(ARRIVED_AT).cast("date").alias("arrival_date"),
         ).agg(
             F.count("*").alias("rows_read"),
             *failure_counts(self._rules),
-            F.count_if(~valid).alias("dropped_rows"),
+            F.count_if(~passes_all(self._rules)).alias("dropped_rows"),
         )
         with self._metrics_lock:
-            base = self._metrics.version()
-            if not base.has_applied(batch):
-                merge_totals(base, counts, _METRIC_KEYS, batch)
+            merge_totals(self._metrics.version(), counts, _METRIC_KEYS, batch)
 
 
 def validate_feeds(lake: Lake, tables: Sequence[StarTable]) -> None:

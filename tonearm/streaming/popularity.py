@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.lake import Lake
 from tonearm.operators.frames import stack, total
 from tonearm.operators.merge import merge_totals
+from tonearm.operators.versions import deciding
 from tonearm.sources.versioned_table import MicroBatch, Version
 from tonearm.star import PLAYS
 from tonearm.streaming.gold import GoldJob, GoldSpec, HistoryType
@@ -27,15 +28,12 @@ class TrackPopularityJob(GoldJob):
         super().__init__(lake, _COUNTED_PLAYS)
         self.totals = lake.gold("track_totals")
 
-    def prepare(self, changes: DataFrame) -> DataFrame:
-        deciding = changes.columns[: changes.columns.index("listen_duration") + 1]
-        return changes.select(*deciding)
+    def plan(self, plays: DataFrame) -> DataFrame:
+        return deciding(plays, "track_id", "listen_duration")
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        plays, base = self.apply(rows, batch), self.totals.version()
-        if not base.has_applied(batch):
-            played = F.col("total_streams") > 0
-            merge_totals(base, _difference(plays), ["track_id"], batch, keep=played)
+        difference, played = _difference(self.apply(rows, batch)), F.col("total_streams") > 0
+        merge_totals(self.totals.version(), difference, ["track_id"], batch, keep=played)
 
 
 def _difference(plays: Version) -> DataFrame:

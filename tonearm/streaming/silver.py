@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tonearm.lake import Lake
 from tonearm.operators.conform import RESCUED_COLUMNS, RESCUED_DATA, rescue
 from tonearm.operators.frames import union_all
 from tonearm.operators.versions import earliest, unseen
-from tonearm.session import in_parallel
+from tonearm.session import concurrently, in_parallel
 from tonearm.sources.schemas import TrackedFolder, read_by_layout
 from tonearm.sources.versioned_table import MicroBatch
 from tonearm.star import ARRIVED_AT
@@ -85,11 +86,18 @@ class SilverJob(StreamJob):
         fresh = self._first_arrivals(rows) if spec.identity else rows
         cleaned = spec.clean(fresh) if spec.clean else fresh
         if not self.table.has_batch(batch.name):
-            written = self.table.append(cleaned, batch.name)
-            self.rows_written += written
-            self.rows_read += written if cleaned is rows else rows.count()
+            self._append(rows, cleaned, batch)
         self.lake.register_silver(spec.name, cleaned.schema)
 
+    def _append(self, rows: DataFrame, cleaned: DataFrame, batch: MicroBatch) -> None:
+        append = partial(self.table.append, cleaned, batch.name)
+        if cleaned is rows:
+            read = written = append()
+        else:
+            read, written = concurrently(self.spark, rows.count, append)
+        self.rows_read += read
+        self.rows_written += written
+
     def _first_arrivals(self, rows: DataFrame) -> DataFrame:
         identity = self.spec.identity
         seen = self.table.read(schema=StructType([rows.schema[name] for name in identity]))
