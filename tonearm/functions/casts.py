@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
+_KINDRED_TYPES = (NumericType, TIME_TYPES)
 
 # Accepted forms of text; the first group is the part that is cast.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -45,7 +46,7 @@ def convert(value: Column, source: DataType, target: DataType, truncate: bool) -
         return value.cast(target)
     if isinstance(source, StringType):
         return _parse(value, target, truncate)
-    if any(isinstance(source, kin) and isinstance(target, kin) for kin in (NumericType, TIME_TYPES)):
+    if any(isinstance(source, kin) and isinstance(target, kin) for kin in _KINDRED_TYPES):
         converted = value.try_cast(target)
         return converted if truncate else F.when(converted.try_cast(source) == value, converted)
     return F.lit(None).cast(target)

@@ -1,6 +1,6 @@
 """How good predictions are. One pass counts label and prediction pairs; the rest is tiny."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column
@@ -58,6 +58,30 @@ def classification_report(
     return summary.where(F.col("accuracy").isNotNull()).select(F.inline("lines"), "accuracy")
 
 
+def calibration(rows: DataFrame, label: str, probability: str, bands: int = 20) -> DataFrame:
+    """Per band of probability that occurs, how often its rows were really labelled 1.
+
+    ``precision`` and ``recall`` are those of predicting 1 from the band's lower edge upwards.
+    """
+    band = F.least(F.floor(column(probability) * bands), F.lit(bands - 1))
+    counts = rows.groupBy((band / bands).alias("from_probability")).agg(
+        F.count("*").alias("examples"),
+        F.count_if(column(label) == 1).alias("hits"),
+        F.avg(column(probability)).alias("mean_probability"),
+    )
+    # The windows hold one row per band.
+    upwards = Window.orderBy(F.desc("from_probability"))
+    everywhere = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = F.sum("hits").over(upwards)
+    return counts.withColumns(
+        {
+            "hit_rate": F.col("hits") / F.col("examples"),
+            "precision": found / F.sum("examples").over(upwards),
+            "recall": _ratio(found, F.sum("hits").over(everywhere)),
+        }
+    )
+
+
 def majority_baseline(examples: DataFrame, by: str) -> DataFrame:
     """Predict a hit where over half the examples with the same ``by`` are hits.
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.hits.evaluation import class_scores
-from tonearm.hits.examples import FEATURES, LABEL, labelled_examples
-from tonearm.hits.model import SEED, BoostedTrees, HitModel, Learner, fit_preparation
+from tonearm.hits.examples import FEATURES, LABEL, labelled_examples, with_track_features
+from tonearm.hits.model import SCORES, SEED, BoostedTrees, HitModel, Learner, fit_preparation
 from tonearm.lake import Lake
 from tonearm.operators.sampling import stratified_split
 from tonearm.session import in_parallel, materialize, summary_frame
@@ -78,10 +78,16 @@ def split_examples(star: Star, test_share: float = TEST_SHARE, seed: int = SEED)
 def train_on_all(lake: Lake, star: Star, learner: Learner) -> Location:
     """Fit a model for production use on every example, and return the folder it is saved in."""
     examples = stored_examples(star)
-    model = learner.fit(examples, fit_preparation(examples))
+    model = HitModel.fit(learner, examples, fit_preparation(examples))
     return ModelStore(lake, learner.name).add(model, learner, metrics={})
 
 
+def publish_scores(lake: Lake, model_folder: Location, candidates: DataFrame) -> DataFrame:
+    """Score tracks with a saved model into the gold table ``candidate_scores``, and return it."""
+    scored = HitModel.load(model_folder).score(with_track_features(candidates))
+    return lake.gold("candidate_scores").replace(scored.select("track_id", *SCORES)).read()
+
+
 class Experiment:
     """A held-out split of the examples, with a preparation fitted on the training rows only."""
 
@@ -94,7 +100,7 @@ class Experiment:
 
     def run(self, lake: Lake, learner: Learner) -> Outcome:
         """Train, test, and save the model with its parameters and metrics."""
-        model = learner.fit(self.train, self.preparation)
+        model = HitModel.fit(learner, self.train, self.preparation)
         classes = {0: _ABSENT_CLASS, 1: _ABSENT_CLASS}
         for row in class_scores(model.score(self.test), LABEL, "prediction").collect():
             classes[row["class"]] = {name: row[name] for name in _ABSENT_CLASS}
@@ -119,9 +125,16 @@ class Experiment:
         )
 
     def loss_curve(self, learner: BoostedTrees) -> DataFrame:
-        """Training and test log loss after each round; ``is_best`` marks the lowest test loss."""
-        model = learner.fit(self.train, self.preparation)
-        train, test = in_parallel(self._spark, model.loss_by_round, [self.train, self.test])
+        """Training and test log loss after each round; ``is_best`` marks the lowest test loss.
+
+        The loss over no rows is 0.
+        """
+        model = HitModel.fit(learner, self.train, self.preparation)
+
+        def losses(rows: DataFrame) -> list[float]:
+            return [0.0] * learner.rounds if rows.isEmpty() else model.loss_by_round(rows)
+
+        train, test = in_parallel(self._spark, losses, [self.train, self.test])
         best = test.index(min(test))
         return summary_frame(
             self._spark,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 from dataclasses import dataclass
 from typing import ClassVar
@@ -16,15 +18,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.names import quoted
 from tonearm.hits.examples import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from tonearm.hits.preparation import Preparation, nominal
 from tonearm.session import checkpoint
 from tonearm.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 SEED = 42
 SCORES = ("probability", "prediction")
 
 _WEIGHT = "count"
+_MANIFEST = "model.json"
 
 Trees = RandomForestClassificationModel | GBTClassificationModel
 
@@ -38,14 +44,14 @@ class Forest:
     depth: int = 10
     seed: int = SEED
 
-    def fit(self, examples: DataFrame, preparation: Preparation) -> HitModel:
+    def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
         classifier = RandomForestClassifier(
             labelCol=LABEL, numTrees=self.trees, maxDepth=self.depth, seed=self.seed
         )
         rows = _training_rows(examples.select("track_id", *FEATURES, LABEL), preparation, grain=250)
         # A copy lacks the training summary, which refers to the session and cannot always be sent
         # to the executors along with the trees.
-        return HitModel(preparation, classifier.fit(rows).copy())
+        return classifier.fit(rows).copy()
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ class BoostedTrees:
     min_leaf_rows: int = 20
     seed: int = SEED
 
-    def fit(self, examples: DataFrame, preparation: Preparation) -> HitModel:
+    def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
         classifier = GBTClassifier(
             labelCol=LABEL,
             weightCol=_WEIGHT,
@@ -75,52 +81,66 @@ class BoostedTrees:
             checkpointInterval=4,
             seed=self.seed,
         )
-        rows = _training_rows(_weighted(examples), preparation, grain=4000)
-        return HitModel(preparation, classifier.fit(rows))
+        return classifier.fit(_training_rows(_weighted(examples), preparation, grain=4000))
 
 
 Learner = Forest | BoostedTrees
 
+_TREE_CLASSES = {
+    Forest.name: RandomForestClassificationModel,
+    BoostedTrees.name: GBTClassificationModel,
+}
+
 
 @dataclass(frozen=True)
 class HitModel:
-    """Fitted trees and the preparation that they expect."""
+    """Fitted trees and the preparation that they expect.
 
-    _TREE_FOLDERS: ClassVar = {
-        Forest.name: RandomForestClassificationModel,
-        BoostedTrees.name: GBTClassificationModel,
-    }
+    A model that had no examples to learn from has no trees, and gives every track even odds.
+    """
 
     preparation: Preparation
-    trees: Trees
+    trees: Trees | None
+
+    @classmethod
+    def fit(cls, learner: Learner, examples: DataFrame, preparation: Preparation) -> HitModel:
+        if examples.isEmpty():
+            _log.warning("%s: there are no examples to learn from", learner.name)
+            return cls(preparation, None)
+        return cls(preparation, learner.grow(examples, preparation))
 
     @classmethod
     def load(cls, folder: Location) -> HitModel:
-        for name, kind in cls._TREE_FOLDERS.items():
-            if (folder / name).exists():
-                return cls(Preparation.load(folder), kind.load((folder / name).path))
-        raise FileNotFoundError(f"no hit model in {folder.path}")
+        if not (folder / _MANIFEST).exists():
+            raise FileNotFoundError(f"no complete hit model in {folder.path}")
+        kind = json.loads((folder / _MANIFEST).read_text())["trees"]
+        trees = _TREE_CLASSES[kind].load((folder / kind).path) if kind else None
+        return cls(Preparation.load(folder), trees)
 
     def save(self, folder: Location) -> None:
         """Write the model to a new folder. It can be loaded only once all of it is there."""
-        (name,) = (n for n, kind in self._TREE_FOLDERS.items() if isinstance(self.trees, kind))
-        self.trees.save((folder / name).path)
+        kind = {trees: name for name, trees in _TREE_CLASSES.items()}.get(type(self.trees))
+        if kind:
+            self.trees.save((folder / kind).path)
         self.preparation.save(folder)
+        folder.add_text(_MANIFEST, json.dumps({"trees": kind}))
 
     def score(self, tracks: DataFrame) -> DataFrame:
         """Add the ``probability`` of a hit, and ``prediction``, which is 1 above one half."""
-        scored = self.trees.transform(self.preparation.vectorize(tracks))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*tracks.columns, probability.alias("probability")).withColumn(
-            "prediction", (F.col("probability") > 0.5).cast("int")
-        )
+        scored, probability = tracks, F.lit(0.5)
+        if self.trees is not None:
+            scored = self.trees.transform(self.preparation.vectorize(tracks))
+            probability = vector_to_array(F.col("probability"))[1]
+        scored = scored.select(*map(quoted, tracks.columns), probability.alias("probability"))
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, its one-hot entries summed."""
         shares = dict.fromkeys(FEATURES, 0.0)
-        slots = self.trees.featureImportances.toArray()
-        for feature, share in zip(self.preparation.slot_sources(), slots, strict=True):
-            shares[feature] += float(share)
+        if self.trees is not None:
+            slots = self.trees.featureImportances.toArray()
+            for feature, share in zip(self.preparation.slot_sources(), slots, strict=True):
+                shares[feature] += float(share)
         return shares
 
     def loss_by_round(self, examples: DataFrame) -> list[float]:
@@ -145,10 +165,7 @@ def _training_rows(rows: DataFrame, preparation: Preparation, grain: int) -> Dat
     Every partition also sends a full set of histograms per tree level. Their number therefore
     grows only with the root of the rows, counted in units of ``grain``.
     """
-    size = rows.count()
-    if size == 0:
-        raise ValueError("there are no examples to train on")
-    partitions = max(math.ceil(math.sqrt(size / grain)), 2)
+    partitions = max(math.ceil(math.sqrt(rows.count() / grain)), 2)
     laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     label = nominal(F.col(LABEL), LABEL, 2)
     weight = [_WEIGHT] if _WEIGHT in rows.columns else []

@@ -1,5 +1,7 @@
 """The layout of a warehouse under one root folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,7 +12,7 @@ from tonearm.sources.append_table import AppendTable
 from tonearm.sources.files import Location
 from tonearm.sources.records import RecordLog
 from tonearm.sources.versioned_table import VersionedTable
-from tonearm.star import FeedStar, GoldStar, StarTable
+from tonearm.star import STAR_TABLES, FeedStar, GoldStar, StarTable
 
 
 class Lake:
@@ -53,12 +55,12 @@ class Lake:
         return FeedStar(self.spark, loaded)
 
     def gold_star(self) -> GoldStar:
-        """The finished star, for reports. A table that has had no rows yet is empty."""
+        """The finished star as it is now, whatever is merged later. Unwritten tables are empty."""
+        versions = {table: self.gold(table.name).version() for table in STAR_TABLES}
 
         def stored(table: StarTable) -> DataFrame:
-            version = self.gold(table.name).version()
-            if version.number:
-                return version.read()
+            if versions[table].number:
+                return versions[table].read()
             rows = self._empty(table)
             return rows.withColumns({START: rows[table.sequence], END: rows[table.sequence]})
 
@@ -71,13 +73,10 @@ class Lake:
         """Make the catalog show a silver table's current files and at least ``schema``."""
         name, catalog = self.silver_name(table), self.spark.catalog
         schema = schema.toNullable()
+        self._claim_database()
         if not catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
-                {"folder": (self.root / "catalog").path},
-            )
-            path = self.silver(table).folder.path
-            catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+            uri = self.silver(table).folder.uri
+            catalog.createTable(name, uri, "parquet", schema, recursiveFileLookup="true")
             return
         known = self.spark.table(name).columns
         added = StructType([column for column in schema if column.name not in known])
@@ -85,6 +84,14 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
         catalog.refreshTable(name)
 
+    def _claim_database(self) -> None:
+        folder = self.root / "catalog"
+        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
+        self.spark.sql(statement, {"folder": folder.uri})
+        used = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if Location(self.spark, used).uri != folder.uri:
+            raise ValueError(f"database {self.database} belongs to another lake, at {used}")
+
     def _folder(self, layer: str, name: str) -> Location:
         return self.root / layer / plain_name(name)
 

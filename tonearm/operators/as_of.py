@@ -1,71 +1,85 @@
 """Joining events to the dimension versions that were valid when they happened."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column, quoted
+from tonearm.operators.skew import HeavyKeys, shuffled_anew
 from tonearm.operators.timeline import Timeline
 from tonearm.operators.versions import END, START
 from tonearm.session import materialize
 from tonearm.settings import SHORT_HISTORY_VERSIONS
 
+# An event at the very moment of a change comes after it, and so gets the new version.
+_CHANGES_FIRST = ("_moment", "_asked")
+
 
 class VersionLookup:
-    """A type 2 history, prepared for point-in-time joins on ``key``.
+    """A type 2 history, prepared for point-in-time joins on ``key`` and an event's ``time``.
 
     Joining on the key and filtering by period compares an event with every version of its key.
     That is the cheapest way for short histories and quadratic for long ones, so one job finds the
-    keys with long histories first. For those, the moments at which events occur are sorted in
+    keys with long histories first. For those, the moments at which ``events`` occur are sorted in
     among the versions, and each event is then joined on key and moment to exactly one row.
     """
 
-    def __init__(self, versions: DataFrame, key: str):
-        self._key = key
-        self._attributes = [name for name in versions.columns if name not in (key, START, END)]
-        self._versions = versions.select(
-            # A derived key gets a shuffle of its own, which adaptive execution needs on both
-            # sides of a join before it splits the events of a hot key.
-            F.when(F.col(START).isNotNull(), column(key)).alias("_key"),
+    def __init__(self, versions: DataFrame, key: str, events: DataFrame, time: str):
+        self._key, self._time = column(key), column(time)
+        self._attributes = [quoted(n) for n in versions.columns if n not in (key, START, END)]
+        self._periods = versions.select(
+            shuffled_anew(self._key).alias("_key"),
             F.col(START).alias("_from"),
             F.col(END).alias("_until"),
-            *map(quoted, self._attributes),
+            *self._attributes,
         )
-        lengths = versions.groupBy(column(key).alias("_key")).count()
-        limit = SHORT_HISTORY_VERSIONS.value(versions.sparkSession)
-        long_keys = lengths.where(F.col("count") > limit).select("_key")
-        self._long_keys = None if long_keys.isEmpty() else materialize(long_keys)
+        self._long_keys = _keys_with_long_history(versions, key)
+        if self._long_keys is not None:
+            self._periods = self._pin_long_histories(materialize(self._periods), events)
+
+    def attach(self, events: DataFrame) -> DataFrame:
+        """Add to each event the attributes of the version valid at its time, nulls if none is.
 
-    def attach(self, events: DataFrame, time: str) -> DataFrame:
-        """Add to each event the attributes of the version valid at ``time``, nulls if none is."""
-        key, at = column(self._key), column(time)
+        ``events`` must be among those that the lookup was prepared for.
+        """
+        key, at, flagged = self._key, self._time, events
         in_period = (F.col("_from") <= at) & (F.col("_until").isNull() | (at < F.col("_until")))
         matches = (key == F.col("_key")) & in_period
-        if self._long_keys is None:
-            joined = events.join(self._versions, matches, "left")
-        else:
+        if self._long_keys is not None:
             flagged = events.join(self._long_keys.toDF("_long"), key == F.col("_long"), "left")
-            pinned = F.when(F.col("_long").isNotNull(), at).eqNullSafe(F.col("_moment"))
-            short = self._versions.join(self._long_keys, "_key", "anti")
-            resolved = self._resolve_moments(events, key, at)
-            candidates = resolved.unionByName(short, allowMissingColumns=True)
-            joined = flagged.join(candidates, matches & pinned, "left")
-        return joined.select(*map(quoted, [*events.columns, *self._attributes]))
+            matches &= F.when(F.col("_long").isNotNull(), at).eqNullSafe(F.col("_moment"))
+        joined = flagged.join(self._periods, matches, "left")
+        return joined.select(*map(quoted, events.columns), *self._attributes)
 
-    def _resolve_moments(self, events: DataFrame, key: Column, at: Column) -> DataFrame:
-        """For each moment at which a key with a long history has events, the version valid then."""
+    def _pin_long_histories(self, periods: DataFrame, events: DataFrame) -> DataFrame:
+        """``periods``, with each long history replaced by one row per ``_moment`` with events."""
         moments = (
-            events.select(key.alias("_key"), at.alias("_moment"), F.lit(True).alias("_asked"))
+            events.select(self._key.alias("_key"), self._time.alias("_moment"))
             .where(F.col("_moment").isNotNull())
             .join(self._long_keys, "_key", "semi")
+            .select(shuffled_anew(F.col("_key")).alias("_key"), "_moment")
             .distinct()
+            .withColumn("_asked", F.lit(True))
         )
-        changes = self._versions.join(self._long_keys, "_key", "semi").select(
+        changes = periods.join(self._long_keys, "_key", "semi").select(
             "_key",
             F.col("_from").alias("_moment"),
             F.lit(False).alias("_asked"),
-            F.struct("_from", "_until", *map(quoted, self._attributes)).alias("_version"),
+            F.struct("_from", "_until", *self._attributes).alias("_version"),
         )
         merged = materialize(changes.unionByName(moments, allowMissingColumns=True))
-        timeline = Timeline.of(merged, ["_key"], ["_moment", "_asked"])
-        answered = timeline.with_previous("_valid", F.col("_version")).rows().where("_asked")
-        return answered.select("_key", "_moment", "_valid.*")
+        pinned = (
+            Timeline.slicing(HeavyKeys.find(merged, ["_key"]), merged, ["_key"], _CHANGES_FIRST)
+            .with_previous("_valid", F.col("_version"))
+            .rows()
+            .where("_asked")
+            .select("_key", "_moment", "_valid.*")
+        )
+        short = periods.join(self._long_keys, "_key", "anti")
+        return materialize(pinned.unionByName(short, allowMissingColumns=True))
+
+
+def _keys_with_long_history(versions: DataFrame, key: str) -> DataFrame | None:
+    lengths = versions.groupBy(column(key).alias("_key")).count()
+    limit = SHORT_HISTORY_VERSIONS.value(versions.sparkSession)
+    long_keys = lengths.where(F.col("count") > limit).select("_key")
+    return None if long_keys.isEmpty() else materialize(long_keys)

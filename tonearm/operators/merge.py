@@ -41,7 +41,9 @@ def is_large(rows: DataFrame) -> bool:
     return not is_within(rows, REWRITE_WHOLE_BYTES)
 
 
-def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def upserted(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
+) -> DataFrame:
     """Per key, the latest of the stored and the changed rows, laid out for writing."""
     rows = stored.unionByName(changes, allowMissingColumns=True)
     if not is_large(rows):
@@ -99,7 +101,8 @@ def merge_totals(
     files, names = touched_files(base, increments, keys[0]), list(map(quoted, keys))
     rows = base.read(files).unionByName(increments, allowMissingColumns=True)
     sums = [F.sum(quoted(name)).alias(name) for name in rows.columns if name not in keys]
-    totals = (rows.repartitionByRange(*names) if is_large(rows) else rows).groupBy(*names).agg(*sums)
+    laid_out = rows.repartitionByRange(*names) if is_large(rows) else rows
+    totals = laid_out.groupBy(*names).agg(*sums)
     return base.commit(totals if keep is None else totals.where(keep), files, batch)
 
 

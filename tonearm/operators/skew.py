@@ -1,4 +1,8 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keys that hold too many rows for one task.
+
+Aggregates reduce such keys before they shuffle, and adaptive execution splits them in joins.
+Windows and range shuffles do neither, so operators that use those look for heavy keys first.
+"""
 
 from __future__ import annotations
 
@@ -21,7 +25,7 @@ _SIGHTINGS_AT_LIMIT = 200
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """A ``condition`` that is true for the rows of heavy keys, and about how many ``rows`` it is."""
+    """A ``condition`` that is true for the rows of heavy keys, and roughly their number."""
 
     condition: Column
     rows: int
@@ -51,3 +55,12 @@ class HeavyKeys:
             return None
         fingerprints, sizes = zip(*heaviest, strict=True)
         return cls(fingerprint.isin(*fingerprints), round(sum(sizes)))
+
+
+def shuffled_anew(key: Column) -> Column:
+    """``key`` in a form for which Spark doesn't reuse the shuffle of an earlier step.
+
+    Adaptive execution splits the hot keys of a join only if both sides have a shuffle of their own
+    and no later step relies on it.
+    """
+    return F.when(key.isNotNull(), key)

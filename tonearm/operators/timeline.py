@@ -39,14 +39,16 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order ``rows``, first running a job to find heavy keys unless the input is small."""
-        return cls.slicing(HeavyKeys.find(rows, keys), rows, keys, order)
+        heavy = HeavyKeys.find(rows, keys)
+        return cls.slicing(heavy, materialize(rows) if heavy else rows, keys, order)
 
     @classmethod
     def slicing(
         cls, heavy: HeavyKeys | None, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> Timeline:
-        """Order ``rows``, whose ``heavy`` keys are known already."""
-        return cls(_with_slices(rows, heavy, order[0]) if heavy else rows, tuple(keys), tuple(order))
+        """Order ``rows``, whose ``heavy`` keys are known. Slicing reads the rows several times."""
+        frame = _with_slices(rows, heavy, order[0]) if heavy else rows
+        return cls(frame, tuple(keys), tuple(order))
 
     def with_previous(self, name: str, value: Column) -> Timeline:
         """Add as ``name`` the last non-null ``value`` among the key's earlier rows."""
@@ -97,7 +99,7 @@ def _with_slices(rows: DataFrame, heavy: HeavyKeys, time: str) -> DataFrame:
         return rows
     needed = heavy.rows // HEAVY_KEY_ROWS.value(rows.sparkSession)
     slices = min(max(needed, _FEWEST_SLICES), _MOST_SLICES)
-    placed = materialize(rows).withColumn("_axis", F.when(heavy.condition, axis))
+    placed = rows.withColumn("_axis", F.when(heavy.condition, axis))
     slicer = QuantileDiscretizer(
         inputCol="_axis",
         outputCol=_SLICE,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.names import column, quoted
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
+from tonearm.session import materialize
 
 START = "start_date"
 END = "end_date"
@@ -96,6 +97,8 @@ def _linked_versions(
         .agg(F.max(attributes).alias("_row"), F.min(known_end).alias("_known_end"))
         .select(*identity, "_row.*", "_known_end")
     )
+    if heavy:
+        versions = materialize(versions)
     timeline = Timeline.slicing(heavy, versions, keys, [sequence])
     linked = timeline.with_next("_next", column(sequence)).rows()
     end = F.least("_known_end", "_next")

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.operators.frames import stack
 from tonearm.plans.replay import Replay
 from tonearm.reports import estimates
-from tonearm.star import ARTISTS, PLAYS, TRACKS, USERS, FeedStar
+from tonearm.star import NIGHTLY_FEEDS, PLAYS, FeedStar, per_table
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +16,8 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of how late each feed's rows arrive, to size load overlaps and stream horizons."""
-    feeds, tables = FeedStar.in_folder(spark, data_dir), (PLAYS, USERS, ARTISTS, TRACKS)
-    return stack("table_name", {t.name: estimates.arrival_lag(feeds, t) for t in tables})
+    """Percentiles of how late each feed's rows arrive, to size load overlaps and horizons."""
+    return per_table(estimates.arrival_lag, FeedStar.in_folder(spark, data_dir), NIGHTLY_FEEDS)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

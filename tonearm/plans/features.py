@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.hits.drift import feature_drift
 from tonearm.hits.evaluation import classification_report, majority_baseline
 from tonearm.hits.examples import (
     CATEGORICAL_FEATURES,
@@ -15,6 +16,7 @@ from tonearm.hits.examples import (
     labelled_version_pairs,
     streams_per_track,
     with_streams,
+    with_track_features,
 )
 from tonearm.hits.experiment import split_examples
 from tonearm.hits.model import SEED
@@ -127,7 +129,7 @@ FROM ({HIT_TRAINING_TABLE_SQL})
 
 
 def hit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate tracks encoded by the genres and countries of the catalogue; unseen ones as zeros."""
+    """Candidate tracks encoded by the catalogue's genres and countries; unseen ones as zeros."""
     replay = Replay(spark, data_dir)
     fitted = Preparation.fit(catalogue(replay.feeds), categorical=CATEGORICAL_FEATURES)
     preparation = _kept(replay, fitted)
@@ -154,6 +156,40 @@ FROM (
 """
 
 
+def hit_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the candidate tracks are from the catalogue that models learn from."""
+    known = catalogue(FeedStar.in_folder(spark, data_dir))
+    candidates = with_track_features(spark.read.parquet(f"{data_dir}/candidate_tracks.parquet"))
+    return feature_drift(known, candidates)
+
+
+HIT_FEATURE_DRIFT_SQL = " UNION ALL ".join(
+    f"""(
+    WITH bins AS (
+        SELECT count(*) FILTER (NOT is_new) AS k, count(*) FILTER (is_new) AS n
+        FROM (
+            SELECT {value} AS bin, false AS is_new FROM ({HIT_TRAINING_TABLE_SQL})
+            UNION ALL SELECT {value}, true FROM candidate_tracks
+        )
+        GROUP BY bin
+    )
+    SELECT '{feature}' AS feature, sum(k)::BIGINT AS known_tracks, sum(n)::BIGINT AS new_tracks,
+        sum(if(k = 0, n, 0))::BIGINT AS unseen_tracks, sum((q - p) * ln(q / p)) AS stability_index
+    FROM (
+        SELECT *, (k + 0.5) / sum(k + 0.5) OVER () AS p, (n + 0.5) / sum(n + 0.5) OVER () AS q
+        FROM bins
+    )
+    HAVING count(*) > 0
+    )"""
+    for feature, value in (
+        ("duration_sec", "floor(coalesce(duration_sec, 0) / 30)"),
+        ("release_year", "floor(year(release_date) / 5)"),
+        ("genre", "genre"),
+        ("artist_country", "artist_country"),
+    )
+)
+
+
 def hit_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the majority class of each genre predicts hits: the baseline for any model."""
     guesses = majority_baseline(labelled_examples(FeedStar.in_folder(spark, data_dir)), "genre")

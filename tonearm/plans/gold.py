@@ -1,5 +1,6 @@
 """Silver to gold: the streams that keep histories and latest rows, and the whole chain."""
 
+from datetime import timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +108,7 @@ def gold_continuous_tracks(
     replay = Replay(spark, data_dir)
     portions = replay.deliver(replay.lake.bronze, [TRACKS], APRIL, JULY, OCTOBER)
     for landings in (3, 1):
-        with bronze_to_gold(replay.lake, (TRACKS,), mode, interval="50 milliseconds") as chain:
+        with bronze_to_gold(replay.lake, (TRACKS,), mode, timedelta(milliseconds=50)) as chain:
             for _ in islice(portions, landings):
                 chain.settle()
     return replay.lake.gold(TRACKS.name).read()

@@ -215,6 +215,25 @@ FROM marked WHERE stream_timestamp IS NULL OR stream_timestamp <= mark
 """
 
 
+def ingest_repair_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load plays three times, finally also fetching what the marks let slip; return bronze."""
+    replay, table = Replay(spark, data_dir), source_table(PLAYS)
+    runs = [
+        TableLoader(replay.lake, replay.source(time), LoadSpec(table, repair=time is None)).run()
+        for time in (APRIL, OCTOBER, None)
+    ]
+    return _bronze_by_run(replay, PLAYS, runs).drop("mark")
+
+
+INGEST_REPAIR_LATE_ROWS_SQL = f"""
+WITH plays AS (SELECT *, {_FIRST_RUN_SQL} AS seen FROM fact_stream WHERE stream_timestamp NOTNULL)
+SELECT * EXCLUDE (seen),
+    if(stream_timestamp <= (SELECT max(stream_timestamp) FROM plays WHERE seen < p.seen), 3, seen)
+        AS run_no
+FROM plays p
+"""
+
+
 def ingest_catch_up(
     spark: SparkSession, data_dir: str, span: timedelta = timedelta(days=90)
 ) -> DataFrame:
@@ -223,7 +242,7 @@ def ingest_catch_up(
     loads = TableLoader(replay.lake, replay.source(), LoadSpec(source_table(PLAYS))).catch_up(span)
     return summary_frame(
         spark,
-        ((n, load.window.start, load.new_mark, load.rows_copied) for n, load in enumerate(loads, 1)),
+        ((n, run.window.start, run.new_mark, run.rows_copied) for n, run in enumerate(loads, 1)),
         "round_no int, window_start timestamp_ntz, new_mark timestamp_ntz, rows_copied bigint",
     )
 

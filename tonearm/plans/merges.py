@@ -14,7 +14,7 @@ from tonearm.star import PLAYS, TRACKS, USERS, FeedStar
 
 
 def scd2_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge track changes delivered after 1 October into the history; list the versions affected."""
+    """Merge track changes delivered after 1 October into the history; list what they altered."""
     replay, keys, sequence = Replay(spark, data_dir), [TRACKS.key], TRACKS.sequence
     earlier, batch = by_arrival(replay.feeds.changes(TRACKS), OCTOBER)
     target = merge_history(replay.lake.gold(TRACKS.name).version(), earlier, keys, sequence)
@@ -39,7 +39,7 @@ WHERE merge_action IS NOT NULL
 
 
 def scd2_out_of_order_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user history after each of four merges: newest changes, oldest, the rest, newest again."""
+    """User history after each of four merges: newest changes, oldest, the rest, newest again."""
     replay = Replay(spark, data_dir)
     changes, table = replay.feeds.changes(USERS), replay.lake.gold(USERS.name)
     newest, oldest = F.col("updated_at") >= moment(OCTOBER), F.col("updated_at") < moment(APRIL)

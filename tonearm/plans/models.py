@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.hits.examples import LABEL, with_track_features
-from tonearm.hits.experiment import Experiment, stored_examples, train_on_all
+from tonearm.hits.evaluation import calibration
+from tonearm.hits.examples import LABEL
+from tonearm.hits.experiment import Experiment, publish_scores, stored_examples, train_on_all
 from tonearm.hits.model import SCORES, BoostedTrees, Forest, HitModel, Learner, fit_preparation
 from tonearm.plans.replay import JULY, Replay
 from tonearm.session import summary_frame
@@ -56,22 +57,29 @@ def hit_feature_importance(
 ) -> DataFrame:
     """How much each of the four features contributes to a forest fitted on all tracks."""
     examples = stored_examples(FeedStar.in_folder(spark, data_dir))
-    shares = forest.fit(examples, fit_preparation(examples)).importances()
+    shares = HitModel.fit(forest, examples, fit_preparation(examples)).importances()
     return summary_frame(spark, shares.items(), "feature string, importance double")
 
 
+def hit_calibration(spark: SparkSession, data_dir: str, forest: Forest = FOREST) -> DataFrame:
+    """How the forest's probabilities hold up on held-out tracks, to choose a cut-off for alerts."""
+    experiment = Experiment(FeedStar.in_folder(spark, data_dir))
+    model = HitModel.fit(forest, experiment.train, experiment.preparation)
+    return calibration(model.score(experiment.test), LABEL, "probability")
+
+
 def hit_score_candidates(spark: SparkSession, data_dir: str, forest: Forest = FOREST) -> DataFrame:
     """Score tracks that nobody has played yet with a saved forest, and publish the scores."""
     replay = Replay(spark, data_dir)
-    model = HitModel.load(train_on_all(replay.lake, replay.feeds, forest))
-    scored = model.score(with_track_features(replay.table("candidate_tracks")))
-    return replay.lake.gold("candidate_scores").replace(scored.select("track_id", *SCORES)).read()
+    model_folder = train_on_all(replay.lake, replay.feeds, forest)
+    return publish_scores(replay.lake, model_folder, replay.table("candidate_tracks"))
 
 
 def stream_score_tracks(spark: SparkSession, data_dir: str, forest: Forest = FOREST) -> DataFrame:
     """Stream track changes through a saved forest in two runs; return each track's last score."""
     replay = Replay(spark, data_dir)
-    job = TrackScoringJob(replay.lake, replay.feeds, train_on_all(replay.lake, replay.feeds, forest))
+    model_folder = train_on_all(replay.lake, replay.feeds, forest)
+    job = TrackScoringJob(replay.lake, replay.feeds, model_folder)
     for _ in replay.deliver(replay.lake.silver, [TRACKS], JULY):
         job.run()
     return job.scores()

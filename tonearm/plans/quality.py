@@ -4,10 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.expectations import FAILED_RULES, quarantine, rule_report
 from tonearm.operators.frames import stack
-from tonearm.plans.replay import Replay
+from tonearm.plans.replay import JULY, Replay
 from tonearm.plans.sql import CURRENT_PLAYS, current_rows, first_arrivals, for_each
-from tonearm.reports import audits
-from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, FeedStar
+from tonearm.reports import audits, health
+from tonearm.star import (
+    ARTISTS,
+    DAYS,
+    DIMENSIONS,
+    NIGHTLY_FEEDS,
+    PLAYS,
+    TRACKS,
+    USERS,
+    FeedStar,
+    per_table,
+)
+from tonearm.streaming.gold import refresh_gold
+from tonearm.warehouse import GOLD_SPECS
 
 PLAY_RULES = {
     "has_time": "stream_timestamp IS NOT NULL",
@@ -48,7 +60,7 @@ FROM (
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and rule the rows that pass and fail, beside the table's kept and dropped totals."""
+    """Per table and rule the rows that pass and fail, beside the totals kept and dropped."""
     feeds = FeedStar.in_folder(spark, data_dir)
     reports = {t.name: rule_report(feeds.feed(t), rules) for t, rules in REPORTED_RULES.items()}
     return stack("table_name", reports)
@@ -80,17 +92,14 @@ SELECT country, count(*) AS total_rows,
 FROM dim_user GROUP BY country
 """
 
-_TIMED_FEEDS = (PLAYS, USERS, ARTISTS, TRACKS)
-
 
 def sequence_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that share key and time but disagree, so that a merge has to choose between them."""
-    feeds = FeedStar.in_folder(spark, data_dir)
-    return stack("table_name", {t.name: audits.sequence_conflicts(feeds, t) for t in _TIMED_FEEDS})
+    return per_table(audits.sequence_conflicts, FeedStar.in_folder(spark, data_dir), NIGHTLY_FEEDS)
 
 
 SEQUENCE_CONFLICT_AUDIT_SQL = for_each(
-    _TIMED_FEEDS,
+    NIGHTLY_FEEDS,
     """
     SELECT '{name}' AS table_name, {key} AS key_id, {time} AS change_time,
         count(DISTINCT row(*COLUMNS(* EXCLUDE (arrived_at)))) AS variants, count(*) AS row_count,
@@ -124,8 +133,7 @@ ORPHAN_REFERENCE_AUDIT_SQL = " UNION ALL ".join(
 
 def dedup_lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and artists whose later changes silver hides by keeping only their first arrival."""
-    feeds = FeedStar.in_folder(spark, data_dir)
-    return stack("table_name", {t.name: audits.lost_updates(feeds, t) for t in (USERS, ARTISTS)})
+    return per_table(audits.lost_updates, FeedStar.in_folder(spark, data_dir), (USERS, ARTISTS))
 
 
 DEDUP_LOST_UPDATES_SQL = " UNION ALL ".join(
@@ -163,3 +171,52 @@ SELECT f.arrived_at::DATE AS arrival_date, count(*) AS bronze_rows,
 FROM fact_stream f LEFT JOIN {CURRENT_PLAYS} g USING (stream_id)
 GROUP BY arrival_date
 """
+
+
+def delivery_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows per day beside its usual volume, flagging gaps, slumps and backfills."""
+    return health.delivery_volumes(FeedStar.in_folder(spark, data_dir), NIGHTLY_FEEDS)
+
+
+DELIVERY_VOLUME_AUDIT_SQL = for_each(
+    NIGHTLY_FEEDS,
+    """
+    WITH days AS (
+        SELECT unnest(generate_series(min(arrived_at)::DATE, max(arrived_at)::DATE, INTERVAL 1 DAY))
+            ::DATE AS arrival_date
+        FROM {name}
+    ),
+    volumes AS (
+        SELECT arrival_date, count(arrived_at) AS row_count,
+            median(count(arrived_at))
+                OVER (ORDER BY arrival_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS usual_rows
+        FROM days LEFT JOIN {name} ON arrived_at::DATE = arrival_date GROUP BY arrival_date
+    )
+    SELECT '{name}' AS table_name, *,
+        CASE WHEN coalesce(usual_rows, 0) = 0 THEN 'unknown' WHEN row_count = 0 THEN 'missing'
+             WHEN row_count > 3 * usual_rows THEN 'surge'
+             WHEN 3 * row_count < usual_rows THEN 'slump' ELSE 'normal' END AS verdict
+    FROM volumes
+    """,
+)
+
+
+def gold_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the dimensions in two runs, then check their stored periods for gaps and overlaps."""
+    replay = Replay(spark, data_dir)
+    for _ in replay.deliver(replay.lake.silver, DIMENSIONS, JULY):
+        refresh_gold(replay.lake, [GOLD_SPECS[table] for table in DIMENSIONS])
+    return per_table(health.history_soundness, replay.lake.gold_star(), DIMENSIONS)
+
+
+GOLD_HISTORY_AUDIT_SQL = for_each(
+    DIMENSIONS,
+    """
+    SELECT '{name}' AS table_name, count(*) AS key_count, coalesce(sum(n), 0)::BIGINT AS versions,
+        coalesce(max(n), 0) AS longest_history, 0::BIGINT AS broken_keys
+    FROM (
+        SELECT count(DISTINCT {time}) AS n FROM {name}
+        WHERE {key} IS NOT NULL AND {time} IS NOT NULL GROUP BY {key}
+    )
+    """,
+)

@@ -1,8 +1,8 @@
 """Replaying recorded change feeds through the warehouse.
 
-Every row of a feed says in ``arrived_at`` when it was delivered. A replay hands the rows, unchanged,
-to the production jobs in portions of whole deliveries. It shows what a schedule, an overlap or a
-restart does to real data, in a trial lake that is left in the shared folder for inspection.
+Every row of a feed says in ``arrived_at`` when it was delivered. A replay hands the rows,
+unchanged, to the production jobs in portions of whole deliveries. It shows what a schedule, an
+overlap or a restart does to real data, in a trial lake left in the shared folder for inspection.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -60,28 +60,28 @@ class Replay:
     def deliver(
         self, layer: Callable[[str], AppendTable], tables: Sequence[StarTable], *cuts: datetime
     ) -> Iterator[int]:
-        """Land feeds in a layer up to each of ``cuts``, then the rest, pausing after each portion."""
+        """Land feeds in a layer up to each of ``cuts``, then the rest, pausing in between."""
         return self.land({layer(t.name): by_arrival(self.feeds.feed(t), *cuts) for t in tables})
 
     def land(self, portions: Mapping[AppendTable, Sequence[DataFrame]]) -> Iterator[int]:
-        """Make each table's next portion appear, then yield the number of that round from 1."""
+        """Make each table's next portion appear, then yield the number of that portion from 1."""
         writes = [(table, rows) for table, frames in portions.items() for rows in frames]
         staged = in_parallel(self._spark, lambda write: write[0].stage(write[1]), writes)
-        rounds = len(staged) // len(portions)
-        for index in range(rounds):
-            for batch in staged[index::rounds]:
+        per_table = len(staged) // len(portions)
+        for index in range(per_table):
+            for batch in staged[index::per_table]:
                 batch.publish(f"{index:010d}")
             yield index + 1
 
 
 def by_arrival(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
-    """The rows delivered up to and including each of ``cuts`` since the one before, and the rest."""
+    """The rows divided by delivery: up to and including each of ``cuts``, and the rest."""
     due = [F.lit(False), *(F.col(ARRIVED_AT) <= moment(cut) for cut in cuts), F.lit(True)]
     return [rows.where(now & ~earlier) for earlier, now in pairwise(due)]
 
 
 def with_run_numbers(table: AppendTable, schema: StructType, runs: Mapping[str, int]) -> DataFrame:
-    """All rows of ``table``, with the ``run_no`` that ``runs`` gives for the name of their batch."""
+    """All rows of ``table``, with the ``run_no`` that ``runs`` gives for their batch."""
     numbers = [F.when(F.col(BATCH) == batch, run_no) for batch, run_no in runs.items()]
     run_no = F.coalesce(*numbers, F.lit(None).cast("int"))
     return table.read_with_batch(schema).withColumn("run_no", run_no).drop(BATCH)

@@ -117,7 +117,7 @@ def lost_updates(feeds: FeedStar, table: StarTable) -> DataFrame:
 
 
 def layer_reconciliation(feeds: FeedStar, gold: Star, table: StarTable) -> DataFrame:
-    """Per delivery day, how a type 1 feed's rows divide into rejected, held, superseded and tied."""
+    """Per delivery day, a type 1 feed's rows divided into rejected, held, superseded and tied."""
     day, time = F.col(ARRIVED_AT).cast("date").alias("arrival_date"), F.col(table.sequence)
     held = gold.current(table, table.sequence, ARRIVED_AT)
     landed = (
@@ -130,7 +130,8 @@ def layer_reconciliation(feeds: FeedStar, gold: Star, table: StarTable) -> DataF
             F.count_if(time < F.col("held_time")).alias("superseded_rows"),
         )
     )
-    days = landed.join(held.groupBy(day).agg(F.count("*").alias("gold_rows")), "arrival_date", "left")
+    stored = held.groupBy(day).agg(F.count("*").alias("gold_rows"))
+    days = landed.join(stored, "arrival_date", "left")
     return days.fillna({"gold_rows": 0}).selectExpr(
         "arrival_date",
         "bronze_rows",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.reports.listening import track_genres
-from tonearm.reports.views import with_versions
+from tonearm.reports.views import at_play_time
 from tonearm.star import ARTISTS, PLAYS, TRACKS, Star
 
 
@@ -33,9 +33,10 @@ def catalogue_as_of(star: Star, time: datetime) -> DataFrame:
 
 def genre_restatement(star: Star) -> DataFrame:
     """Plays and tracks by the genre they had when played and the genre they have today."""
-    plays = star.current(PLAYS, "stream_timestamp", "track_id")
+    tracks = at_play_time(star, TRACKS, "artist_id")
+    artists = at_play_time(star, ARTISTS, "genre", via=tracks)
     return (
-        with_versions(star, plays, {TRACKS: ["artist_id"], ARTISTS: ["genre"]})
+        artists.attach(tracks.attach(star.current(PLAYS, "stream_timestamp", "track_id")))
         .groupBy("track_id", F.col("genre").alias("genre_then"))
         .count()
         .join(track_genres(star), "track_id", "left")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import duration_flag
 from tonearm.functions.times import month_start
-from tonearm.operators.as_of import VersionLookup
 from tonearm.operators.frames import total
+from tonearm.operators.skew import shuffled_anew
+from tonearm.reports.views import at_play_time
 from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star
 
 
@@ -35,14 +36,14 @@ def daily_summary(star: Star) -> DataFrame:
 
 def monthly_by_plan(star: Star) -> DataFrame:
     """Monthly plays, listeners and listening time by the plan the user had when playing."""
-    plans = VersionLookup(star.history(USERS, "subscription_type"), USERS.key)
+    plans = at_play_time(star, USERS, "subscription_type")
     plays = star.current(PLAYS, "stream_timestamp", "user_id", "listen_duration")
     return (
-        plans.attach(plays, PLAYS.sequence)
+        plans.attach(plays)
         .groupBy(play_month(), "subscription_type")
         .agg(
             F.count("*").alias("plays"),
-            F.count_distinct("user_id").alias("listeners"),
+            F.count_distinct(shuffled_anew(F.col("user_id"))).alias("listeners"),
             total("listen_duration").alias("listen_seconds"),
         )
     )

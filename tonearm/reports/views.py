@@ -1,12 +1,10 @@
 """Wide views that put dimension attributes beside every play."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.as_of import VersionLookup
 from tonearm.operators.star_view import JoinSpec, star_view
-from tonearm.session import in_parallel
+from tonearm.session import concurrently
 from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star, StarTable
 
 
@@ -47,25 +45,23 @@ def current_view(star: Star) -> DataFrame:
     return star_view(star.spark, specs)
 
 
-def with_versions(
-    star: Star, plays: DataFrame, attributes: Mapping[StarTable, Sequence[str]]
-) -> DataFrame:
-    """Add dimension ``attributes`` as they were at each play; one may be the key of the next."""
-
-    def prepare(table: StarTable) -> VersionLookup:
-        return VersionLookup(star.history(table, *attributes[table]), table.key)
-
-    for lookup in in_parallel(star.spark, prepare, attributes):
-        plays = lookup.attach(plays, PLAYS.sequence)
-    return plays
+def at_play_time(
+    star: Star, table: StarTable, *columns: str, via: VersionLookup | None = None
+) -> VersionLookup:
+    """A lookup of ``columns`` as they were at each play; ``via`` supplies a key that plays lack."""
+    plays = star.changes(PLAYS).select(PLAYS.sequence, USERS.key, TRACKS.key)
+    events = via.attach(plays) if via else plays
+    return VersionLookup(star.history(table, *columns), table.key, events, PLAYS.sequence)
 
 
 def point_in_time_view(star: Star) -> DataFrame:
     """Each play with the versions of its user, track and artist that were valid at its time."""
-    attributes = {
-        USERS: ["subscription_type", "country"],
-        TRACKS: ["duration_sec", "artist_id"],
-        ARTISTS: ["genre"],
-    }
+    users, tracks = concurrently(
+        star.spark,
+        lambda: at_play_time(star, USERS, "subscription_type", "country"),
+        lambda: at_play_time(star, TRACKS, "duration_sec", "artist_id"),
+    )
+    artists = at_play_time(star, ARTISTS, "genre", via=tracks)
     plays = star.current(PLAYS, "stream_timestamp", "user_id", "track_id")
-    return with_versions(star, plays, attributes).withColumnRenamed("country", "user_country")
+    view = artists.attach(tracks.attach(users.attach(plays)))
+    return view.withColumnRenamed("country", "user_country")

@@ -27,3 +27,6 @@ HEAVY_KEY_ROWS = Setting("spark.tonearm.heavyKeyRows", 20_000)
 
 # A point-in-time join compares an event with at most this many versions of its key.
 SHORT_HISTORY_VERSIONS = Setting("spark.tonearm.shortHistoryVersions", 128)
+
+# A stream that may cut its input anywhere works off a backlog in batches of this size.
+BATCH_BYTES = Setting("spark.tonearm.batchBytes", 1 << 40)

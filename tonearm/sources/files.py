@@ -25,6 +25,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -39,6 +44,10 @@ class Location:
         names = (path.rpartition("/")[2] for path in joined.split("\n"))
         return sorted(name for name in names if name and name[0] not in "_.")
 
+    def create_folder(self) -> None:
+        if not self.exists():
+            self._fs.mkdirs(self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:

@@ -117,8 +117,10 @@ class VersionedTable:
         return current.read()
 
     def replace(self, rows: DataFrame) -> Version:
-        """Publish ``rows`` as the table's whole content."""
+        """Publish ``rows`` as the table's whole content, unless a stream maintains the table."""
         current = self.version()
+        if current.applied:
+            raise ValueError(f"{self.folder.name} is maintained by {', '.join(current.applied)}")
         return current.commit(rows, current.files)
 
     def retired_files(self, keep_versions: int = 2) -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.times import moment
+from tonearm.operators.frames import stack
 from tonearm.operators.versions import END, START, deciding, filled, history, latest
 
 ARRIVED_AT = "arrived_at"
@@ -63,14 +64,20 @@ DAYS = StarTable(
     " weekday_name string",
 )
 STAR_TABLES = (PLAYS, USERS, ARTISTS, TRACKS, DAYS)
+DIMENSIONS = (USERS, ARTISTS, TRACKS, DAYS)
+NIGHTLY_FEEDS = (PLAYS, USERS, ARTISTS, TRACKS)
 
 
 class Star(ABC):
-    """The star as reports see it. Every method returns the table's key before ``columns``."""
+    """The star as reports see it. Methods return the table's key before ``columns``."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @abstractmethod
+    def changes(self, table: StarTable) -> DataFrame:
+        """All rows at hand, superseded or not. Reading them takes no shuffle."""
+
     @abstractmethod
     def current(self, table: StarTable, *columns: str) -> DataFrame:
         """The latest row of each key."""
@@ -133,6 +140,9 @@ class GoldStar(Star):
         super().__init__(spark)
         self._stored = stored
 
+    def changes(self, table: StarTable) -> DataFrame:
+        return self._stored(table)
+
     def current(self, table: StarTable, *columns: str) -> DataFrame:
         rows = self._stored(table)
         if END in rows.columns:
@@ -149,3 +159,10 @@ class GoldStar(Star):
 
     def history(self, table: StarTable, *columns: str) -> DataFrame:
         return self._stored(table).select(table.key, START, END, *columns)
+
+
+def per_table(
+    report: Callable[..., DataFrame], star: Star, tables: Sequence[StarTable]
+) -> DataFrame:
+    """``report(star, table)`` for all ``tables`` in one, told apart by ``table_name``."""
+    return stack("table_name", {table.name: report(star, table) for table in tables})

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonearm.lake import Lake
 from tonearm.operators.merge import is_large, merge_latest, touched_files, upserted
 from tonearm.operators.versions import deciding, filled, latest
 from tonearm.session import fits_broadcast, in_parallel, materialize
+from tonearm.sources.schemas import TrackedFolder
 from tonearm.sources.versioned_table import MicroBatch
 from tonearm.star import ARRIVED_AT, ARTISTS, PLAYS, TRACKS, USERS, Star
 from tonearm.streaming.job import StreamJob
@@ -39,14 +41,20 @@ class PlayTrackViewJob(StreamJob):
     arrives or changes. Both feeds run through one query, so they advance and restart together.
     """
 
+    _FEEDS = (PLAYS, TRACKS)
     _FROM_TRACK = ("track_name", "artist_id", "track_version", "match_kind")
 
     def __init__(self, lake: Lake):
         self.view = lake.gold("play_track_view")
         self._tracks = lake.gold("play_track_view_tracks")
-        inputs = (lake.silver(table.name).folder for table in (PLAYS, TRACKS))
+        inputs = (lake.silver(table.name).folder for table in self._FEEDS)
         super().__init__("play_track_view", self.view.folder, *inputs)
 
+    def schema_of(self, source: TrackedFolder) -> StructType:
+        """The declared columns, so that neither feed has to wait for a first file of the other."""
+        source.folder.create_folder()
+        return StructType.fromDDL(self._FEEDS[self.inputs.index(source)].ddl)
+
     def plan(self, plays: DataFrame, tracks: DataFrame) -> DataFrame:
         plays = deciding(plays, "track_id").select(F.struct("*").alias("play"))
         tracks = deciding(tracks, "track_name", "artist_id").select(F.struct("*").alias("track"))

@@ -88,7 +88,8 @@ def row_accounts(lake: Lake, specs: Sequence[GoldSpec]) -> DataFrame:
 
     Each was dropped, rejected, stored, or absorbed as a repeat or by a later row of its key.
     """
-    return stack("table_name", {spec.name: _account(lake.gold(spec.name).version()) for spec in specs})
+    accounts = {spec.name: _account(lake.gold(spec.name).version()) for spec in specs}
+    return stack("table_name", accounts)
 
 
 def _account(version: Version) -> DataFrame:

@@ -23,6 +23,8 @@ from tonearm.streaming.job import StreamJob
 
 DEFAULT_HORIZON = timedelta(days=7)
 
+_SAME_PLAY = (PLAYS.key, PLAYS.sequence)
+
 
 def on_time(horizon: timedelta) -> Column:
     """True for plays that have a time and were delivered at most ``horizon`` after it."""
@@ -38,7 +40,7 @@ class HorizonDedupJob(StreamJob):
     The work per batch thus depends on the horizon and not on the age of the stream.
     """
 
-    _IDENTITY = (PLAYS.key, PLAYS.sequence)
+    needs_whole_deliveries = True
 
     def __init__(self, lake: Lake, horizon: timedelta = DEFAULT_HORIZON):
         self.plays = lake.silver("on_time_plays")
@@ -58,11 +60,11 @@ class HorizonDedupJob(StreamJob):
         first, last, delivered = rows.agg(F.min(played), F.max(played), F.max(ARRIVED_AT)).first()
         fresh = rows.where(punctual)
         if remembered and first:
-            seen = self.plays.read(*remembered, schema=rows.select(*self._IDENTITY).schema)
-            fresh = unseen(fresh, seen.where(F.col(PLAYS.sequence) >= moment(first)), self._IDENTITY)
+            seen = self.plays.read(*remembered, schema=rows.select(*_SAME_PLAY).schema)
+            fresh = unseen(fresh, seen.where(F.col(PLAYS.sequence) >= moment(first)), _SAME_PLAY)
         concurrently(
             self.spark,
-            lambda: self.plays.append(earliest(fresh, self._IDENTITY, ARRIVED_AT), batch.name),
+            lambda: self.plays.append(earliest(fresh, _SAME_PLAY, ARRIVED_AT), batch.name),
             lambda: self.set_aside.append(rows.where(~punctual), batch.name),
         )
         if delivered:
@@ -88,6 +90,7 @@ class HourlyListeningJob(StreamJob):
     """
 
     output_mode = "update"
+    needs_whole_deliveries = True
 
     def __init__(self, lake: Lake, horizon: timedelta = DEFAULT_HORIZON):
         if lake.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
@@ -135,7 +138,7 @@ class HourlyListeningJob(StreamJob):
         """Upsert running counts. They only grow, so the greater of two is the newer."""
         hour = from_instant(F.col("window.start")).alias("hour_start")
         late = updates.where("late").select(hour, "row_count")
-        traffic = updates.where("NOT late").select(hour, "device_type", "row_count", "listen_seconds")
+        traffic = updates.where("NOT late").select(hour, "*").drop("window", "late")
 
         def upsert(table: VersionedTable, counts: DataFrame, *keys: str) -> None:
             merge_latest(table.version(), counts, keys, "row_count", batch)

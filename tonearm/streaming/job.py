@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from datetime import timedelta
 from enum import StrEnum
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tonearm.settings import BATCH_BYTES
 from tonearm.sources.files import Location
 from tonearm.sources.records import RecordLog
 from tonearm.sources.schemas import TrackedFolder
 from tonearm.sources.versioned_table import MicroBatch
 
+_log = logging.getLogger(__name__)
+
 
 class Mode(StrEnum):
+    """Whether streams stop after the files that have landed, or stay up and wait for more."""
+
     TRIGGERED = "triggered"
     CONTINUOUS = "continuous"
 
@@ -39,6 +47,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether results depend on deliveries coming whole and in order. If so, a batch holds all that
+    # has landed; otherwise a backlog is cut into batches, each of which is kept after a failure.
+    needs_whole_deliveries = False
+
     def __init__(self, name: str, target: Location, *inputs: Location):
         self.name = name
         self.spark = target.spark
@@ -62,11 +74,17 @@ class StreamJob(ABC):
         """Store one batch, in such a way that storing it again changes nothing."""
 
     def schema_of(self, source: TrackedFolder) -> StructType:
+        """The schema to read an input with; by default it takes on the columns of new files."""
         return source.widened_schema()
 
     def open(self, source: TrackedFolder, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
-        return reader.parquet(source.folder.path, recursiveFileLookup=True)
+        return self.file_reader().schema(schema).parquet(source.folder.path)
+
+    def file_reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if self.needs_whole_deliveries:
+            return reader
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES.value(self.spark))
 
     def run(self) -> None:
         """Process every file that has landed so far, restarting if files bring new columns.
@@ -82,6 +100,7 @@ class StreamJob(ABC):
                 self.stop()
                 if not self._outgrown:
                     raise
+                _log.info("%s: restarting with new columns", self.name)
 
     def stop(self) -> None:
         if self.query is not None:
@@ -89,9 +108,10 @@ class StreamJob(ABC):
             self.query = None
 
     @contextmanager
-    def running(self, interval: str) -> Iterator[None]:
+    def running(self, interval: timedelta) -> Iterator[None]:
         """Keep the stream up inside the block, looking for new files every ``interval``."""
-        triggered, self._trigger = self._trigger, {"processingTime": interval}
+        triggered = self._trigger
+        self._trigger = {"processingTime": f"{interval.total_seconds():f} seconds"}
         try:
             self._start()
             yield
@@ -129,12 +149,13 @@ class StreamJob(ABC):
         if self._outgrown:
             raise ColumnsAdded(self.name)
         self.write_batch(rows, MicroBatch(self.name, number))
+        _log.info("%s: stored batch %d", self.name, number)
 
 
 class Chain:
     """Jobs that feed each other, in order. As a context, it keeps continuous ones running."""
 
-    def __init__(self, jobs: Sequence[StreamJob], mode: Mode, interval: str = "30 seconds"):
+    def __init__(self, jobs: Sequence[StreamJob], mode: Mode, interval: timedelta):
         self._jobs = jobs
         self._mode = mode
         self._interval = interval
@@ -155,3 +176,10 @@ class Chain:
         """Return once all files that have landed so far have passed through every job."""
         for job in self._jobs:
             job.run()
+
+    def run(self) -> None:
+        """Settle once, or in continuous mode keep watching over the jobs until interrupted."""
+        self.settle()
+        while self._mode is Mode.CONTINUOUS:
+            time.sleep(self._interval.total_seconds())
+            self.settle()

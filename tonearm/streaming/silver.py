@@ -72,6 +72,7 @@ class SilverJob(StreamJob):
         self.lake = lake
         self.spec = spec
         self.table = lake.silver(spec.name)
+        self.needs_whole_deliveries = bool(spec.identity) and ARRIVED_AT not in spec.identity
         self.rows_read = 0
         self.rows_written = 0
         bronze = lake.bronze(spec.source or spec.name)
@@ -118,8 +119,8 @@ class RescuingSilverJob(SilverJob):
         return source.first_schema()
 
     def open(self, source: TrackedFolder, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
-        return reader.load(source.folder.path, recursiveFileLookup=True).select("path")
+        reader = self.file_reader().format("binaryFile").schema(_BINARY_FILE_DDL)
+        return reader.load(source.folder.path).select("path")
 
     def incoming(self, rows: DataFrame) -> DataFrame:
         expected = self.inputs[0].stored_schema()

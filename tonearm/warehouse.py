@@ -1,5 +1,7 @@
 """The music warehouse: how each table is loaded, cleaned and kept, and the job that does it all."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def bronze_to_gold(
     lake: Lake,
     tables: tuple[StarTable, ...],
     mode: Mode,
-    interval: str = "30 seconds",
+    interval: timedelta = timedelta(seconds=30),
     keep_changes: bool = False,
 ) -> Chain:
     """The silver and gold streams of ``tables``, to run on demand or continuously."""
