@@ -1,6 +1,8 @@
 """Comparing DataFrames with each other and with DuckDB, ignoring row order."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return ordered(list(zip(*columns, strict=True)))
 
 
+def values_of(frame: DataFrame, name: str) -> list:
+    """One column's values, sorted with nulls first."""
+    return [value for (value,) in rows_of(frame.select(name))]
+
+
 def ordered(rows: list[tuple]) -> list[tuple]:
     def comparable(value):
         return (value is not None, round(value, 7) if isinstance(value, float) else value)
@@ -66,3 +73,10 @@ def _close(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
     return found == expected
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints. After the frame has been collected, that is the plan as it ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
