@@ -1,6 +1,6 @@
 """How good predictions are. One pass counts label and prediction pairs; the rest is tiny."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column
@@ -63,22 +63,26 @@ def calibration(rows: DataFrame, label: str, probability: str, bands: int = 20)
 
     ``precision`` and ``recall`` are those of predicting 1 from the band's lower edge upwards.
     """
-    band = F.least(F.floor(column(probability) * bands), F.lit(bands - 1))
-    counts = rows.groupBy((band / bands).alias("from_probability")).agg(
-        F.count("*").alias("examples"),
-        F.count_if(column(label) == 1).alias("hits"),
-        F.avg(column(probability)).alias("mean_probability"),
+    band = F.least(F.floor(column(probability) * bands), F.lit(bands - 1)).alias("band")
+    counts = rows.groupBy(band).agg(
+        F.count("*").alias("size"),
+        F.count_if(column(label) == 1).alias("ones"),
+        F.avg(column(probability)).alias("mean"),
     )
-    # The windows hold one row per band.
-    upwards = Window.orderBy(F.desc("from_probability"))
-    everywhere = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = F.sum("hits").over(upwards)
-    return counts.withColumns(
-        {
-            "hit_rate": F.col("hits") / F.col("examples"),
-            "precision": found / F.sum("examples").over(upwards),
-            "recall": _ratio(found, F.sum("hits").over(everywhere)),
-        }
+    own, upwards = F.col("band") == F.col("edge"), F.col("band") >= F.col("edge")
+    hits, found = (F.sum(F.when(chosen, F.col("ones"))) for chosen in (own, upwards))
+    return (
+        counts.withColumn("edge", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy((F.col("edge") / bands).alias("from_probability"))
+        .agg(
+            _examples(own).alias("examples"),
+            hits.alias("hits"),
+            F.max(F.when(own, F.col("mean"))).alias("mean_probability"),
+            _ratio(hits, _examples(own)).alias("hit_rate"),
+            _ratio(found, _examples(upwards)).alias("precision"),
+            _ratio(found, F.sum("ones")).alias("recall"),
+        )
+        .where(F.col("examples") > 0)
     )
 
 

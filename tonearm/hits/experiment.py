@@ -12,7 +12,7 @@ from tonearm.hits.examples import FEATURES, LABEL, labelled_examples, with_track
 from tonearm.hits.model import SCORES, SEED, BoostedTrees, HitModel, Learner, fit_preparation
 from tonearm.lake import Lake
 from tonearm.operators.sampling import stratified_split
-from tonearm.session import in_parallel, materialize, summary_frame
+from tonearm.session import concurrently, in_parallel, materialize, summary_frame
 from tonearm.sources.files import Location
 from tonearm.sources.records import RecordLog
 from tonearm.star import Star
@@ -36,9 +36,13 @@ class ModelStore:
         self._folder = lake.models(name)
         self.runs = RecordLog(self._folder / "runs")
 
-    def add(self, model: HitModel, learner: Learner, metrics: dict) -> Location:
+    def save(self, model: HitModel) -> Location:
         folder = self._folder / f"model_{uuid4().hex}"
         model.save(folder)
+        return folder
+
+    def record(self, folder: Location, learner: Learner, metrics: dict) -> None:
+        """Note how the model saved in ``folder`` was trained, which makes it the newest."""
         self.runs.append(
             {
                 "model": folder.name,
@@ -47,7 +51,6 @@ class ModelStore:
                 "metrics": metrics,
             }
         )
-        return folder
 
     def newest(self) -> Location:
         run = self.runs.latest()
@@ -77,9 +80,10 @@ def split_examples(star: Star, test_share: float = TEST_SHARE, seed: int = SEED)
 
 def train_on_all(lake: Lake, star: Star, learner: Learner) -> Location:
     """Fit a model for production use on every example, and return the folder it is saved in."""
-    examples = stored_examples(star)
-    model = HitModel.fit(learner, examples, fit_preparation(examples))
-    return ModelStore(lake, learner.name).add(model, learner, metrics={})
+    examples, store = stored_examples(star), ModelStore(lake, learner.name)
+    folder = store.save(HitModel.fit(learner, examples, fit_preparation(examples)))
+    store.record(folder, learner, metrics={})
+    return folder
 
 
 def publish_scores(lake: Lake, model_folder: Location, candidates: DataFrame) -> DataFrame:
@@ -101,13 +105,15 @@ class Experiment:
     def run(self, lake: Lake, learner: Learner) -> Outcome:
         """Train, test, and save the model with its parameters and metrics."""
         model = HitModel.fit(learner, self.train, self.preparation)
+        store = ModelStore(lake, learner.name)
+        testing = class_scores(model.score(self.test), LABEL, "prediction")
+        folder, results = concurrently(self._spark, lambda: store.save(model), testing.collect)
         classes = {0: _ABSENT_CLASS, 1: _ABSENT_CLASS}
-        for row in class_scores(model.score(self.test), LABEL, "prediction").collect():
+        for row in results:
             classes[row["class"]] = {name: row[name] for name in _ABSENT_CLASS}
         tested = sum(scores["support"] for scores in classes.values())
         accuracy = sum(scores["correct"] for scores in classes.values()) / max(tested, 1)
-        metrics = {"accuracy": accuracy, "classes": classes}
-        ModelStore(lake, learner.name).add(model, learner, metrics)
+        store.record(folder, learner, {"accuracy": accuracy, "classes": classes})
         return Outcome(learner, model, accuracy, classes)
 
     def compare(self, lake: Lake, *learners: Learner) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.names import quoted
 from tonearm.hits.examples import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from tonearm.hits.preparation import Preparation, nominal
-from tonearm.session import checkpoint
+from tonearm.session import checkpoint, over_all_cores
 from tonearm.sources.files import Location
 
 _log = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ SCORES = ("probability", "prediction")
 
 _WEIGHT = "count"
 _MANIFEST = "model.json"
+_ROWS_OF_ONE_PARTITION = 2500
 
 Trees = RandomForestClassificationModel | GBTClassificationModel
 
@@ -46,9 +47,13 @@ class Forest:
 
     def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
         classifier = RandomForestClassifier(
-            labelCol=LABEL, numTrees=self.trees, maxDepth=self.depth, seed=self.seed
+            labelCol=LABEL,
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            cacheNodeIds=True,
+            seed=self.seed,
         )
-        rows = _training_rows(examples.select("track_id", *FEATURES, LABEL), preparation, grain=250)
+        rows = _training_rows(examples.select("track_id", *FEATURES, LABEL), preparation, fewest=8)
         # A copy lacks the training summary, which refers to the session and cannot always be sent
         # to the executors along with the trees.
         return classifier.fit(rows).copy()
@@ -81,7 +86,7 @@ class BoostedTrees:
             checkpointInterval=4,
             seed=self.seed,
         )
-        return classifier.fit(_training_rows(_weighted(examples), preparation, grain=4000))
+        return classifier.fit(_training_rows(_weighted(examples), preparation, fewest=2))
 
 
 Learner = Forest | BoostedTrees
@@ -129,7 +134,7 @@ class HitModel:
         """Add the ``probability`` of a hit, and ``prediction``, which is 1 above one half."""
         scored, probability = tracks, F.lit(0.5)
         if self.trees is not None:
-            scored = self.trees.transform(self.preparation.vectorize(tracks))
+            scored = self.trees.transform(self.preparation.vectorize(over_all_cores(tracks)))
             probability = vector_to_array(F.col("probability"))[1]
         scored = scored.select(*map(quoted, tracks.columns), probability.alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
@@ -158,14 +163,14 @@ def _weighted(examples: DataFrame) -> DataFrame:
     return examples.groupBy(*FEATURES, LABEL).agg(F.count("*").alias(_WEIGHT))
 
 
-def _training_rows(rows: DataFrame, preparation: Preparation, grain: int) -> DataFrame:
+def _training_rows(rows: DataFrame, preparation: Preparation, fewest: int) -> DataFrame:
     """Vectorized, checkpointed rows in a layout that depends on their values alone.
 
     MLlib seeds its sampling per partition, so a fixed layout gives the same draws on any cluster.
     Every partition also sends a full set of histograms per tree level. Their number therefore
-    grows only with the root of the rows, counted in units of ``grain``.
+    starts at ``fewest`` and grows only with the root of the rows.
     """
-    partitions = max(math.ceil(math.sqrt(rows.count() / grain)), 2)
+    partitions = max(math.ceil(math.sqrt(rows.count() / _ROWS_OF_ONE_PARTITION)), fewest)
     laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     label = nominal(F.col(LABEL), LABEL, 2)
     weight = [_WEIGHT] if _WEIGHT in rows.columns else []

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 from tonearm.functions.names import column, quoted
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.versions import END, START, filled, history, latest
-from tonearm.session import is_within
+from tonearm.session import is_within, materialize
 from tonearm.settings import REWRITE_WHOLE_BYTES
 from tonearm.sources.versioned_table import MicroBatch, Version
 
@@ -28,12 +28,18 @@ def touched_files(base: Version, changes: DataFrame, name: str, ordered: bool =
 
     ``ordered`` says that the table is written in the order of this column.
     """
-    if not base.files or is_within(base.read(), REWRITE_WHOLE_BYTES):
+    if not base.files or not is_large(base.read()):
         return set(base.files)
     value = column(name)
-    if ordered and isinstance(base.schema[name].dataType, IntegralType):
-        value = F.shiftright(value, _KEY_BLOCK_BITS)
-    return base.files_sharing(value, changes)
+    if not (ordered and isinstance(base.schema[name].dataType, IntegralType)):
+        return base.files_holding(value, changes.select(value).distinct())
+    block = F.shiftright(value, _KEY_BLOCK_BITS)
+    spans = changes.groupBy(block.alias("block"))
+    spans = materialize(spans.agg(F.min(value).alias("lowest"), F.max(value).alias("highest")))
+    lowest, highest = spans.agg(F.min("lowest"), F.max("highest")).first()
+    # Parquet's statistics let the scan skip all that is older than the batch's oldest key.
+    in_reach = value.between(lowest, highest) | value.isNull()
+    return base.files_holding(block, spans.select("block"), in_reach)
 
 
 def is_large(rows: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Who and what is played most. Plays are counted per track before any dimension is joined."""
+"""Who and what is played most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tonearm.reports.listening import play_month
 from tonearm.session import materialize
 from tonearm.star import ARTISTS, PLAYS, TRACKS, USERS, Star
 
+_CHART = ("country", "month_start")
+
 
 def top_artists(star: Star, size: int = 3) -> DataFrame:
     """The artists with the most plays; ties go to the smaller id."""
@@ -51,34 +53,38 @@ def country_artist_chart(star: Star, size: int = 3) -> DataFrame:
     That earlier rank can be any, yet no country's artists are sorted in full: it is one more than
     the number of artists who did better, which is counted for the few charted ones only.
     """
-    chart = ["country", "month_start"]
-    totals = (
+    artists = star.current(ARTISTS, "artist_name")
+    credits = star.current(TRACKS, "artist_id").join(artists, "artist_id", "semi")
+    totals = materialize(
         star.current(PLAYS, "stream_timestamp", "user_id", "track_id")
         .join(star.current(USERS, "country"), "user_id")
-        .groupBy("country", play_month(), "track_id")
-        .count()
-        .join(star.current(TRACKS, "artist_id"), "track_id")
-        .groupBy(*chart, "artist_id")
-        .agg(F.sum("count").alias("total_streams"))
-        .join(star.current(ARTISTS, "artist_name"), "artist_id")
+        .join(credits, "track_id")
+        .groupBy("country", play_month(), "artist_id")
+        .agg(F.count("*").alias("total_streams"))
     )
-    totals = materialize(totals)
-    leaders = top_per_group(totals, chart, "total_streams", "artist_id", size).alias("now")
+    leaders = materialize(top_per_group(totals, _CHART, "total_streams", "artist_id", size))
+    ranked = _with_previous_rank(leaders, totals).join(artists, "artist_id")
+    return ranked.select(
+        *_CHART, "rank_no", "artist_id", "artist_name", "total_streams", "previous_rank"
+    )
+
+
+def _with_previous_rank(leaders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to each leader the number of artists, itself included, not behind it a month earlier."""
     earlier = totals.withColumn("month_start", F.add_months("month_start", 1))
     own_result = """
         now.country <=> own.country AND now.month_start = own.month_start
         AND now.artist_id = own.artist_id"""
-    did_better = """
-        now.country <=> rival.country AND now.month_start = rival.month_start
+    not_behind = """
+        own.country <=> rival.country AND own.month_start = rival.month_start
         AND (rival.total_streams > own.total_streams
              OR rival.total_streams = own.total_streams AND rival.artist_id <= own.artist_id)"""
+    own = materialize(earlier.alias("own").join(leaders.alias("now"), F.expr(own_result), "semi"))
     ranks = (
-        leaders.join(earlier.alias("own"), F.expr(own_result))
-        .join(earlier.alias("rival"), F.expr(did_better))
-        .groupBy("now.country", "now.month_start", "now.artist_id")
+        own.alias("own")
+        .join(earlier.alias("rival"), F.expr(not_behind))
+        .groupBy("own.country", "own.month_start", "own.artist_id")
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )
-    columns = [*chart, "rank_no", "artist_id", "artist_name", "total_streams"]
-    return leaders.join(ranks.alias("own"), F.expr(own_result), "left").select(
-        *(f"now.{name}" for name in columns), "previous_rank"
-    )
+    joined = leaders.alias("now").join(ranks.alias("own"), F.expr(own_result), "left")
+    return joined.select("now.*", "previous_rank")

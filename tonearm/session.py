@@ -30,6 +30,9 @@ SESSION_DEFAULTS = {
 
 MAX_PARALLEL_JOBS = 8
 
+# By default Spark gives no task less of a file than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``conf`` adds to or overrides them."""
@@ -88,6 +91,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are costly to process but too few bytes for Spark to give each core some."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

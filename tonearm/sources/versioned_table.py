@@ -53,14 +53,16 @@ class Version:
             return empty_frame(folder.spark, self.schema)
         return folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def files_sharing(self, value: Column, others: DataFrame) -> set[str]:
-        """The files with a row whose ``value`` also occurs in ``others``.
+    def files_holding(
+        self, value: Column, wanted: DataFrame, among: Column | None = None
+    ) -> set[str]:
+        """The files with a row that meets ``among`` and whose ``value`` is one of ``wanted``.
 
         Only the columns behind ``value`` are scanned, and only file names are collected.
         """
-        wanted = others.select(value.alias("wanted")).distinct()
-        held = self.read().select(value.alias("held"), "_metadata.file_name").distinct()
-        hits = held.join(wanted, F.col("held").eqNullSafe(F.col("wanted")), "semi")
+        rows = self.read() if among is None else self.read().where(among)
+        held = rows.select(value.alias("held"), "_metadata.file_name").distinct()
+        hits = held.join(wanted.toDF("wanted"), F.col("held").eqNullSafe(F.col("wanted")), "semi")
         names = {row.file_name for row in hits.select("file_name").distinct().collect()}
         return {file for file in self.files if file.rpartition("/")[2] in names}
 

@@ -129,8 +129,8 @@ class HourlyListeningJob(StreamJob):
         # Counting the cached rows makes Spark update and save the state exactly once.
         updates = rows.where(F.col("row_count") > 0).persist()
         try:
-            updates.count()
-            self._store(updates, batch)
+            if updates.count() or batch.number == 0:
+                self._store(updates, batch)
         finally:
             updates.unpersist()
 
