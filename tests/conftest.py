@@ -13,6 +13,7 @@ from tonearm.lake import Lake
 from tonearm.session import build_session
 from tonearm.settings import (
     HEAVY_KEY_ROWS,
+    PAIRS_PER_TASK,
     REWRITE_WHOLE_BYTES,
     SHORT_HISTORY_VERSIONS,
     SKEW_CHECK_BYTES,
@@ -34,6 +35,7 @@ AS_IF_LARGE = {
     REWRITE_WHOLE_BYTES.key: 0,
     SKEW_CHECK_BYTES.key: 0,
     HEAVY_KEY_ROWS.key: 8,
+    PAIRS_PER_TASK.key: 50,
     SHORT_HISTORY_VERSIONS.key: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -106,6 +108,19 @@ def as_if_large(configure) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def unaided(configure) -> None:
+    """Leave heavy keys to the library: Spark neither broadcasts nor splits or merges partitions."""
+    configure(
+        {
+            HEAVY_KEY_ROWS.key: 2000,
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 16,
+        }
+    )
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request, configure) -> None:
     """Run a test both ways that operators can take."""

@@ -6,21 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
+from tonearm.ask.scope import gold_scope
 from tonearm.plans import features, ingest, questions
 from tonearm.reports import catalogue, estimates, listening, views
 from tonearm.star import PLAYS, FeedStar
 
-# No side of a join fits a broadcast, and a partition of a few kilobytes counts as large.
-_SCALED_DOWN = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.shuffle.partitions": 32,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 
 @pytest.fixture(scope="module")
 def skewed_star(spark, medium_feeds) -> FeedStar:
@@ -38,24 +28,37 @@ def skewed_star(spark, medium_feeds) -> FeedStar:
 @pytest.mark.parametrize(
     ("report", "hot_keys"),
     [
-        (views.current_view, {"user_id", "track_id"}),
-        (views.point_in_time_view, {"user_id", "track_id"}),
+        (views.current_view, {"user_id", "track_id", "artist_id"}),
+        (views.point_in_time_view, {"user_id", "track_id", "artist_id"}),
         (listening.monthly_by_plan, {"user_id"}),
         (listening.monthly_by_genre_and_plan, {"user_id", "track_id"}),
         (listening.completion_by_band, {"track_id"}),
         (listening.subtotals, {"track_id"}),
-        (catalogue.genre_restatement, {"track_id"}),
+        (catalogue.genre_restatement, {"track_id", "artist_id"}),
         (estimates.monthly_listener_sketches, {"track_id"}),
     ],
 )
-def test_joins_spread_a_hot_key_over_several_tasks(configure, skewed_star, report, hot_keys):
-    configure(_SCALED_DOWN)
-    result = report(skewed_star)
+def test_reports_spread_hot_keys_in_their_joins(unaided, skewed_star, report, hot_keys):
+    spread = re.findall(r"SortMergeJoin \[(\w+)#\w+, _piece", plan_of(report(skewed_star)))
+    assert hot_keys <= set(spread)
+
+
+def test_adaptive_execution_can_split_the_joins_of_a_question(configure, skewed_star):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    statement = "SELECT stream_id, track_name FROM fact_streams JOIN dim_tracks USING (track_id)"
+    result = gold_scope(skewed_star).run(statement)
 
     result.toArrow()
 
-    split = re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(result))
-    assert hot_keys <= set(split)
+    assert "Join(skew=true)" in plan_of(result)
 
 
 def test_only_the_columns_that_decide_the_answer_are_read(spark, small_feeds):

@@ -1,5 +1,6 @@
 """Current rows, histories and point-in-time joins, against plain Python."""
 
+import re
 from itertools import groupby
 from random import Random
 
@@ -12,6 +13,7 @@ from tests.comparison import assert_same_rows, ordered, plan_of, rows_of
 from tests.expected import CHANGE, expected_history, expected_latest, random_changes
 from tests.rows import frame
 from tonearm.operators.as_of import VersionLookup
+from tonearm.operators.joins import Facts
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
 from tonearm.operators.versions import deciding, earliest, history, latest, periods, unseen
@@ -42,6 +44,12 @@ def test_a_null_key_can_be_seen(spark):
     assert rows_of(unseen(rows, seen, ["id"])) == [(2,)]
 
 
+def test_a_small_batch_is_checked_against_a_large_table_by_broadcast(spark):
+    fresh = unseen(frame(spark, "id bigint", (-1,), (5,)), spark.range(2_000_000), ["id"])
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(fresh))
+    assert rows_of(fresh) == [(-1,)]
+
+
 @pytest.mark.parametrize("in_key_ranges", [False, True])
 def test_history(spark, either_size, in_key_ranges):
     changes = random_changes(seed=2)
@@ -99,7 +107,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, configur
 
     sliced = Timeline.of(rows, ["key"], ["time"]).frame.drop("time")
 
-    assert HeavyKeys.find(rows, ["key"]).rows == pytest.approx(30_000, rel=0.1)
+    assert len(HeavyKeys.find(rows, ["key"]).hashes) == 1
     assert HeavyKeys.find(rows, ["time"]) is None
     assert sliced.groupBy(sliced.columns).count().agg(F.max("count")).first()[0] < 2000
 
@@ -114,9 +122,9 @@ def test_events_get_the_version_valid_at_their_time(spark, either_size):
         begun = [row for row in versions if row[0] == key and at is not None and row[1] <= at]
         return begun[-1][2:4] if begun else (None, None)
 
-    rows = frame(spark, "id bigint, at int", *events)
+    rows = Facts.of(frame(spark, "id bigint, at int", *events))
     stored = history(frame(spark, CHANGE, *changes), ["id"], "time").drop("time")
 
-    result = VersionLookup(stored, "id", rows, "at").attach(rows)
+    result = VersionLookup(stored, "id", rows, "at").attach(rows).rows
 
     assert_same_rows(result, [(*event, *valid(*event)) for event in events])

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.joins import many_to_many
+from tonearm.session import materialize
 from tonearm.star import ARTISTS, PLAYS, TRACKS, Star
 
 NUMERIC_FEATURES = ("duration_sec", "release_year")
@@ -43,8 +45,9 @@ def artist_features(star: Star) -> DataFrame:
 
 def catalogue(star: Star) -> DataFrame:
     """The features of every current track whose artist exists."""
-    tracks = star.current(TRACKS, "artist_id", "duration_sec", "release_date")
-    return with_track_features(tracks).join(artist_features(star), "artist_id").drop("artist_id")
+    tracks = star.facts(TRACKS, "artist_id", "duration_sec", "release_date")
+    credited = tracks.lookup(artist_features(star), "artist_id", "inner").rows
+    return with_track_features(credited).drop("artist_id")
 
 
 def with_streams(tracks: DataFrame, star: Star) -> DataFrame:
@@ -72,14 +75,14 @@ def labelled_version_pairs(star: Star) -> DataFrame:
     The median is over those rows, but is found from a weight per track without forming them.
     """
     tracks = star.versions(TRACKS, "artist_id", "duration_sec", "release_date")
-    tracks = with_streams(with_track_features(tracks), star)
+    tracks = materialize(with_streams(with_track_features(tracks), star))
     artists = star.versions(ARTISTS, "genre", "country").select(
         "artist_id", "genre", F.col("country").alias("artist_country")
     )
     weighted = tracks.groupBy("artist_id", "total_streams").agg(F.count("*").alias("tracks"))
     weighted = weighted.join(artists.groupBy("artist_id").count(), "artist_id")
     median = F.percentile("total_streams", F.lit(0.5), F.col("tracks") * F.col("count"))
-    return _label(tracks, weighted.agg(median).scalar()).join(artists, "artist_id")
+    return _label(many_to_many(tracks, artists, "artist_id"), weighted.agg(median).scalar())
 
 
 def class_balance(examples: DataFrame) -> DataFrame:

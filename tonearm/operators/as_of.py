@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column, quoted
-from tonearm.operators.skew import HeavyKeys, shuffled_anew
+from tonearm.operators.joins import Facts
+from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
 from tonearm.operators.versions import END, START
 from tonearm.session import materialize
@@ -23,49 +24,63 @@ class VersionLookup:
     among the versions, and each event is then joined on key and moment to exactly one row.
     """
 
-    def __init__(self, versions: DataFrame, key: str, events: DataFrame, time: str):
-        self._key, self._time = column(key), column(time)
+    def __init__(self, versions: DataFrame, key: str, events: Facts, time: str):
+        self._key, self._time = key, time
         self._attributes = [quoted(n) for n in versions.columns if n not in (key, START, END)]
-        self._periods = versions.select(
-            shuffled_anew(self._key).alias("_key"),
-            F.col(START).alias("_from"),
-            F.col(END).alias("_until"),
-            *self._attributes,
-        )
         self._long_keys = _keys_with_long_history(versions, key)
-        if self._long_keys is not None:
-            self._periods = self._pin_long_histories(materialize(self._periods), events)
+        if self._long_keys is None:
+            self._candidates = self._as_periods(versions)
+        else:
+            self._candidates = self._pin_long_histories(materialize(versions), events)
 
-    def attach(self, events: DataFrame) -> DataFrame:
+    def attach(self, events: Facts) -> Facts:
         """Add to each event the attributes of the version valid at its time, nulls if none is.
 
         ``events`` must be among those that the lookup was prepared for.
         """
-        key, at, flagged = self._key, self._time, events
+        key, at = column(self._key), column(self._time)
+        columns = [*map(quoted, events.rows.columns), *self._attributes]
         in_period = (F.col("_from") <= at) & (F.col("_until").isNull() | (at < F.col("_until")))
-        matches = (key == F.col("_key")) & in_period
-        if self._long_keys is not None:
-            flagged = events.join(self._long_keys.toDF("_long"), key == F.col("_long"), "left")
-            matches &= F.when(F.col("_long").isNotNull(), at).eqNullSafe(F.col("_moment"))
-        joined = flagged.join(self._periods, matches, "left")
-        return joined.select(*map(quoted, events.columns), *self._attributes)
+        valid = (key == F.col("_key")) & in_period
+        if self._long_keys is None:
+            joined = events.join(self._candidates, valid, [key], [F.col("_key")])
+        else:
+            asked, pinned = F.when(F.col("_long"), at), F.col("_moment")
+            joined = self._flagged(events).join(
+                self._candidates,
+                valid & asked.eqNullSafe(pinned),
+                own_keys=[key, asked],
+                its_keys=[F.col("_key"), pinned],
+            )
+        return joined.transform(lambda rows: rows.select(*columns))
 
-    def _pin_long_histories(self, periods: DataFrame, events: DataFrame) -> DataFrame:
-        """``periods``, with each long history replaced by one row per ``_moment`` with events."""
-        moments = (
-            events.select(self._key.alias("_key"), self._time.alias("_moment"))
-            .where(F.col("_moment").isNotNull())
-            .join(self._long_keys, "_key", "semi")
-            .select(shuffled_anew(F.col("_key")).alias("_key"), "_moment")
-            .distinct()
-            .withColumn("_asked", F.lit(True))
+    def _flagged(self, rows: Facts) -> Facts:
+        return rows.lookup(self._long_keys, self._key)
+
+    def _as_periods(self, versions: DataFrame) -> DataFrame:
+        return versions.select(
+            column(self._key).alias("_key"),
+            F.col(START).alias("_from"),
+            F.col(END).alias("_until"),
+            *self._attributes,
         )
-        changes = periods.join(self._long_keys, "_key", "semi").select(
+
+    def _pin_long_histories(self, versions: DataFrame, events: Facts) -> DataFrame:
+        """The periods, with each long history replaced by one row per ``_moment`` with events."""
+        versions = self._flagged(Facts.of(versions)).rows
+        changes = self._as_periods(versions.where("_long")).select(
             "_key",
             F.col("_from").alias("_moment"),
             F.lit(False).alias("_asked"),
             F.struct("_from", "_until", *self._attributes).alias("_version"),
         )
+        moments = (
+            self._flagged(events)
+            .rows.where(F.col("_long") & column(self._time).isNotNull())
+            .select(column(self._key).alias("_key"), column(self._time).alias("_moment"))
+            .distinct()
+            .withColumn("_asked", F.lit(True))
+        )
         merged = materialize(changes.unionByName(moments, allowMissingColumns=True))
         pinned = (
             Timeline.slicing(HeavyKeys.find(merged, ["_key"]), merged, ["_key"], _CHANGES_FIRST)
@@ -74,12 +89,12 @@ class VersionLookup:
             .where("_asked")
             .select("_key", "_moment", "_valid.*")
         )
-        short = periods.join(self._long_keys, "_key", "anti")
+        short = self._as_periods(versions.where("_long IS NULL"))
         return materialize(pinned.unionByName(short, allowMissingColumns=True))
 
 
 def _keys_with_long_history(versions: DataFrame, key: str) -> DataFrame | None:
-    lengths = versions.groupBy(column(key).alias("_key")).count()
+    """Those keys with the flag ``_long``, or None if there are none."""
     limit = SHORT_HISTORY_VERSIONS.value(versions.sparkSession)
-    long_keys = lengths.where(F.col("count") > limit).select("_key")
-    return None if long_keys.isEmpty() else materialize(long_keys)
+    keys = versions.groupBy(quoted(key)).agg((F.count("*") > limit).alias("_long")).where("_long")
+    return None if keys.isEmpty() else materialize(keys)

@@ -1,7 +1,8 @@
-"""Keys that hold too many rows for one task.
+"""Finding the keys that hold too many rows for one task.
 
-Aggregates reduce such keys before they shuffle, and adaptive execution splits them in joins.
-Windows and range shuffles do neither, so operators that use those look for heavy keys first.
+Aggregates reduce such keys before they shuffle. Joins, windows and range shuffles don't, so the
+operators that use those look for heavy keys first. They count a small fraction of the rows. The
+answer only chooses between plans with the same result, so a key near the limit may fall either way.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.names import quoted
+from tonearm.functions.names import column
 from tonearm.session import is_within
 from tonearm.settings import HEAVY_KEY_ROWS, SKEW_CHECK_BYTES
 
 # The heaviest keys are singled out. Any other holds under 1/4096 of the rows and is handled whole.
 _MOST_HEAVY_KEYS = 4096
+_FEWEST_PIECES = 64
+_MOST_PIECES = 4096
 
 # How often a key right at the limit is expected among the rows that are counted.
 _SIGHTINGS_AT_LIMIT = 200
@@ -25,42 +28,45 @@ _SIGHTINGS_AT_LIMIT = 200
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """A ``condition`` that is true for the rows of heavy keys, and roughly their number."""
+    """The hashes of the heavy keys, and the number of ``pieces`` to cut their rows into."""
 
-    condition: Column
-    rows: int
+    hashes: tuple[int, ...]
+    pieces: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-        """Run a job that looks for heavy keys, unless all of ``rows`` would fit one task.
-
-        Sizes are estimated from a fraction of the keys. The answer only chooses between plans that
-        give the same result, so a key near the limit may fall either way.
-        """
+        """Run a job that looks for heavy keys, unless all of ``rows`` would fit one task."""
         if is_within(rows, SKEW_CHECK_BYTES):
             return None
-        limit = HEAVY_KEY_ROWS.value(rows.sparkSession)
-        fraction = min(_SIGHTINGS_AT_LIMIT / limit, 1.0)
-        fingerprint = F.xxhash64(*map(quoted, keys))
+        return Probe.of(rows).heavy_keys(list(map(column, keys)))
+
+    def include(self, keys: Sequence[Column]) -> Column:
+        """True where ``keys``, which must have the types that were counted, are heavy."""
+        return F.xxhash64(*keys).isin(*self.hashes)
+
+
+@dataclass(frozen=True)
+class Probe:
+    """A random ``fraction`` of some rows, from which the sizes of their keys are estimated."""
+
+    rows: DataFrame
+    fraction: float
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Probe:
+        fraction = min(_SIGHTINGS_AT_LIMIT / HEAVY_KEY_ROWS.value(rows.sparkSession), 1.0)
+        return cls(rows.sample(fraction, seed=0), fraction)
+
+    def heavy_keys(self, keys: Sequence[Column]) -> HeavyKeys | None:
+        limit = HEAVY_KEY_ROWS.value(self.rows.sparkSession)
         heaviest = (
-            rows.select(fingerprint.alias("key"))
-            .sample(fraction, seed=0)
-            .groupBy("key")
-            .agg((F.count("*") / fraction).alias("size"))
+            self.rows.groupBy(F.xxhash64(*keys))
+            .agg((F.count("*") / self.fraction).alias("size"))
             .where(F.col("size") > limit)
             .orderBy(F.desc("size"))
             .take(_MOST_HEAVY_KEYS)
         )
         if not heaviest:
             return None
-        fingerprints, sizes = zip(*heaviest, strict=True)
-        return cls(fingerprint.isin(*fingerprints), round(sum(sizes)))
-
-
-def shuffled_anew(key: Column) -> Column:
-    """``key`` in a form for which Spark doesn't reuse the shuffle of an earlier step.
-
-    Adaptive execution splits the hot keys of a join only if both sides have a shuffle of their own
-    and no later step relies on it.
-    """
-    return F.when(key.isNotNull(), key)
+        hashes, sizes = zip(*heaviest, strict=True)
+        return HeavyKeys(hashes, min(max(round(sum(sizes) / limit), _FEWEST_PIECES), _MOST_PIECES))

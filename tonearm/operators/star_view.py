@@ -1,21 +1,27 @@
 """Wide views declared as a list of tables and how they join."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.operators.joins import Facts
+
+_TWO_EQUAL_COLUMNS = re.compile(r"\s*(\w+\.\w+)\s*=\s*(\w+\.\w+)\s*")
+
 
 @dataclass(frozen=True)
 class JoinSpec:
     """One table of a view.
 
-    ``table`` is a DataFrame or a name in the session's catalog. ``columns`` and ``condition`` are
-    SQL expressions, and may refer to this entry's ``alias`` and to those of earlier entries.
+    ``table`` is a DataFrame or a name in the session's catalog; the first may also be ``Facts``.
+    ``columns`` and ``condition`` are SQL expressions, and may refer to this entry's ``alias`` and
+    to those of earlier entries.
     """
 
-    table: DataFrame | str
+    table: DataFrame | Facts | str
     alias: str
     columns: Sequence[str]
     condition: str | None = None
@@ -24,14 +30,27 @@ class JoinSpec:
 def star_view(spark: SparkSession, specs: Sequence[JoinSpec]) -> DataFrame:
     """Left-join every further entry to the first, and select their columns in list order.
 
-    No side is hinted: Spark broadcasts those that it finds small, and for the others adaptive
-    execution splits the partitions of hot keys.
+    Joins on a condition such as ``play.user_id = usr.user_id`` spread their heavy keys. Any other
+    condition leaves them to adaptive execution.
     """
     _validate(specs)
-    view = _aliased(spark, specs[0])
-    for spec in specs[1:]:
-        view = view.join(_aliased(spark, spec), F.expr(spec.condition), "left")
-    return view.selectExpr(*(expression for spec in specs for expression in spec.columns))
+    base, *others = specs
+    view = base.table if isinstance(base.table, Facts) else Facts.of(_aliased(spark, base))
+    view = view.transform(lambda rows: rows.alias(base.alias))
+    for spec in others:
+        view = _joined(view, _aliased(spark, spec), spec)
+    return view.rows.selectExpr(*(expression for spec in specs for expression in spec.columns))
+
+
+def _joined(view: Facts, table: DataFrame, spec: JoinSpec) -> Facts:
+    condition, equal = F.expr(spec.condition), _TWO_EQUAL_COLUMNS.fullmatch(spec.condition)
+    is_new = {
+        name.lower().startswith(f"{spec.alias.lower()}."): F.expr(name)
+        for name in (equal.groups() if equal else ())
+    }
+    if len(is_new) < 2:
+        return view.transform(lambda rows: rows.join(table, condition, "left"))
+    return view.join(table, condition, own_keys=[is_new[False]], its_keys=[is_new[True]])
 
 
 def _aliased(spark: SparkSession, spec: JoinSpec) -> DataFrame:

@@ -19,10 +19,6 @@ from tonearm.functions.names import column, quoted
 from tonearm.functions.times import EPOCH, moment, seconds_between
 from tonearm.operators.skew import HeavyKeys
 from tonearm.session import materialize
-from tonearm.settings import HEAVY_KEY_ROWS
-
-_FEWEST_SLICES = 32
-_MOST_SLICES = 4096
 
 _SLICE = "_slice"
 _SEED = "_seed"
@@ -47,7 +43,7 @@ class Timeline:
         cls, heavy: HeavyKeys | None, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> Timeline:
         """Order ``rows``, whose ``heavy`` keys are known. Slicing reads the rows several times."""
-        frame = _with_slices(rows, heavy, order[0]) if heavy else rows
+        frame = _with_slices(rows, keys, order[0], heavy) if heavy else rows
         return cls(frame, tuple(keys), tuple(order))
 
     def with_previous(self, name: str, value: Column) -> Timeline:
@@ -92,19 +88,17 @@ class Timeline:
         return replace(self, frame=linked.where(F.col(_SEED).isNull()).drop(_SEED))
 
 
-def _with_slices(rows: DataFrame, heavy: HeavyKeys, time: str) -> DataFrame:
+def _with_slices(rows: DataFrame, keys: Sequence[str], time: str, heavy: HeavyKeys) -> DataFrame:
     """Add a slice number, rising with ``time``, to the rows of heavy keys."""
     axis = _numeric_axis(rows, time)
     if axis is None:
         return rows
-    needed = heavy.rows // HEAVY_KEY_ROWS.value(rows.sparkSession)
-    slices = min(max(needed, _FEWEST_SLICES), _MOST_SLICES)
-    placed = rows.withColumn("_axis", F.when(heavy.condition, axis))
+    placed = rows.withColumn("_axis", F.when(heavy.include(list(map(column, keys))), axis))
     slicer = QuantileDiscretizer(
         inputCol="_axis",
         outputCol=_SLICE,
-        numBuckets=slices,
-        relativeError=0.25 / slices,
+        numBuckets=heavy.pieces,
+        relativeError=0.25 / heavy.pieces,
         handleInvalid="keep",
     )
     return slicer.fit(placed).transform(placed).withMetadata(_SLICE, {}).drop("_axis")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.names import column, quoted
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
-from tonearm.session import materialize
+from tonearm.session import fits_broadcast, materialize
 
 START = "start_date"
 END = "end_date"
@@ -61,8 +61,13 @@ def _one_per_key(
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``seen``, null counting as a value."""
-    same = [F.expr(f"fresh.{name} <=> seen.{name}") for name in map(quoted, keys)]
-    return rows.alias("fresh").join(seen.alias("seen"), same, "anti")
+    names = list(map(quoted, keys))
+    same = [F.expr(f"fresh.{name} <=> seen.{name}") for name in names]
+    rows, seen = rows.alias("fresh"), seen.alias("seen")
+    if fits_broadcast(rows.select(*names)) and not fits_broadcast(seen):
+        # Few new keys pick their matches out of many old ones, which then need no shuffle.
+        seen = seen.join(rows.select(*names), same, "semi")
+    return rows.join(seen, same, "anti")
 
 
 def history(

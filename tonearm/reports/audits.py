@@ -10,6 +10,7 @@ from tonearm.functions.names import column
 from tonearm.functions.text import valid_email_rule
 from tonearm.functions.times import moment
 from tonearm.operators.frames import stack, union_all
+from tonearm.operators.joins import Facts
 from tonearm.session import in_parallel, summary_frame
 from tonearm.sources.schemas import TrackedFolder, compare_schemas
 from tonearm.star import ARRIVED_AT, ARTISTS, DAYS, PLAYS, TRACKS, USERS, FeedStar, Star, StarTable
@@ -121,9 +122,9 @@ def layer_reconciliation(feeds: FeedStar, gold: Star, table: StarTable) -> DataF
     day, time = F.col(ARRIVED_AT).cast("date").alias("arrival_date"), F.col(table.sequence)
     held = gold.current(table, table.sequence, ARRIVED_AT)
     landed = (
-        feeds.feed(table)
-        .join(held.select(table.key, time.alias("held_time")), table.key, "left")
-        .groupBy(day)
+        Facts.of(feeds.feed(table).select(table.key, table.sequence, ARRIVED_AT))
+        .lookup(held.select(table.key, time.alias("held_time")), table.key)
+        .rows.groupBy(day)
         .agg(
             F.count("*").alias("bronze_rows"),
             F.count_if(time.isNull()).alias("rejected_rows"),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.joins import Facts
 from tonearm.reports.listening import track_genres
 from tonearm.reports.views import at_play_time
 from tonearm.star import ARTISTS, PLAYS, TRACKS, Star
@@ -13,8 +14,8 @@ from tonearm.star import ARTISTS, PLAYS, TRACKS, Star
 def average_duration(star: Star, genre: str) -> DataFrame:
     """One row: how many tracks the genre has, how many have a length, and their mean length."""
     artists = star.current(ARTISTS, "genre").where(F.col("genre") == genre)
-    tracks = star.current(TRACKS, "artist_id", "duration_sec").join(artists, "artist_id", "semi")
-    return tracks.agg(
+    tracks = star.facts(TRACKS, "artist_id", "duration_sec").lookup(artists, "artist_id", "semi")
+    return tracks.rows.agg(
         F.lit(genre).alias("genre"),
         F.count("*").alias("tracks"),
         F.count("duration_sec").alias("timed_tracks"),
@@ -28,7 +29,7 @@ def catalogue_as_of(star: Star, time: datetime) -> DataFrame:
     artists = star.as_of(ARTISTS, time, "artist_name", "genre", "updated_at")
     tracks = tracks.withColumnRenamed("updated_at", "track_since")
     artists = artists.withColumnRenamed("updated_at", "artist_since")
-    return tracks.join(artists, "artist_id", "left").select(*tracks.columns, *artists.columns[1:])
+    return Facts.of(tracks).lookup(artists, "artist_id").rows
 
 
 def genre_restatement(star: Star) -> DataFrame:
@@ -36,8 +37,8 @@ def genre_restatement(star: Star) -> DataFrame:
     tracks = at_play_time(star, TRACKS, "artist_id")
     artists = at_play_time(star, ARTISTS, "genre", via=tracks)
     return (
-        artists.attach(tracks.attach(star.current(PLAYS, "stream_timestamp", "track_id")))
-        .groupBy("track_id", F.col("genre").alias("genre_then"))
+        artists.attach(tracks.attach(star.facts(PLAYS, "stream_timestamp", "track_id")))
+        .rows.groupBy("track_id", F.col("genre").alias("genre_then"))
         .count()
         .join(track_genres(star), "track_id", "left")
         .groupBy("genre_then", F.col("genre").alias("genre_now"))

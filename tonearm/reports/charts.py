@@ -28,9 +28,9 @@ def top_artists(star: Star, size: int = 3) -> DataFrame:
 def top_tracks_per_genre(star: Star, size: int = 10) -> DataFrame:
     """Each genre's most played tracks, with their share of all its plays."""
     tracks = (
-        streams_per_track(star)
-        .join(star.current(TRACKS, "track_name", "artist_id"), "track_id")
-        .join(star.current(ARTISTS, "artist_name", "genre"), "artist_id")
+        star.facts(TRACKS, "track_name", "artist_id")
+        .lookup(star.current(ARTISTS, "artist_name", "genre"), "artist_id", "inner")
+        .rows.join(streams_per_track(star), "track_id")
     )
     genres = tracks.groupBy(F.col("genre").alias("whole_genre")).agg(
         F.sum("total_streams").alias("genre_streams")
@@ -54,12 +54,12 @@ def country_artist_chart(star: Star, size: int = 3) -> DataFrame:
     the number of artists who did better, which is counted for the few charted ones only.
     """
     artists = star.current(ARTISTS, "artist_name")
-    credits = star.current(TRACKS, "artist_id").join(artists, "artist_id", "semi")
+    credits = star.facts(TRACKS, "artist_id").lookup(artists, "artist_id", "semi").rows
     totals = materialize(
-        star.current(PLAYS, "stream_timestamp", "user_id", "track_id")
-        .join(star.current(USERS, "country"), "user_id")
-        .join(credits, "track_id")
-        .groupBy("country", play_month(), "artist_id")
+        star.facts(PLAYS, "stream_timestamp", "user_id", "track_id")
+        .lookup(star.current(USERS, "country"), "user_id", "inner")
+        .lookup(credits, "track_id", "inner")
+        .rows.groupBy("country", play_month(), "artist_id")
         .agg(F.count("*").alias("total_streams"))
     )
     leaders = materialize(top_per_group(totals, _CHART, "total_streams", "artist_id", size))

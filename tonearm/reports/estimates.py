@@ -20,9 +20,10 @@ _PERCENTILE_ACCURACY = 5_000
 
 def monthly_listener_sketches(star: Star) -> DataFrame:
     """Per artist and month, the signed-in plays and a HyperLogLog ``sketch`` of their users."""
-    plays = star.current(PLAYS, "stream_timestamp", "user_id", "track_id").where(filled("user_id"))
     return (
-        plays.join(star.current(TRACKS, "artist_id").where(filled("artist_id")), "track_id")
+        star.facts(PLAYS, "stream_timestamp", "user_id", "track_id")
+        .lookup(star.current(TRACKS, "artist_id"), "track_id", "inner")
+        .rows.where(filled("user_id", "artist_id"))
         .groupBy("artist_id", play_month())
         .agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import duration_flag
 from tonearm.functions.times import month_start
 from tonearm.operators.frames import total
-from tonearm.operators.skew import shuffled_anew
 from tonearm.reports.views import at_play_time
 from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star
 
@@ -17,8 +16,8 @@ def play_month() -> Column:
 
 def track_genres(star: Star) -> DataFrame:
     """The current genre of every track whose artist exists."""
-    tracks = star.current(TRACKS, "artist_id")
-    return tracks.join(star.current(ARTISTS, "genre"), "artist_id").drop("artist_id")
+    tracks, artists = star.facts(TRACKS, "artist_id"), star.current(ARTISTS, "genre")
+    return tracks.lookup(artists, "artist_id", "inner").rows.drop("artist_id")
 
 
 def daily_summary(star: Star) -> DataFrame:
@@ -37,27 +36,24 @@ def daily_summary(star: Star) -> DataFrame:
 def monthly_by_plan(star: Star) -> DataFrame:
     """Monthly plays, listeners and listening time by the plan the user had when playing."""
     plans = at_play_time(star, USERS, "subscription_type")
-    plays = star.current(PLAYS, "stream_timestamp", "user_id", "listen_duration")
-    return (
-        plans.attach(plays)
-        .groupBy(play_month(), "subscription_type")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_distinct(shuffled_anew(F.col("user_id"))).alias("listeners"),
-            total("listen_duration").alias("listen_seconds"),
-        )
+    plays = plans.attach(star.facts(PLAYS, "stream_timestamp", "user_id", "listen_duration"))
+    return plays.rows.groupBy(play_month(), "subscription_type").agg(
+        F.count("*").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        total("listen_duration").alias("listen_seconds"),
     )
 
 
 def monthly_by_genre_and_plan(star: Star) -> DataFrame:
     """Plays and listening time per calendar month, current genre and current plan."""
-    return (
-        star.current(PLAYS, "user_id", "track_id", "date_key", "listen_duration")
-        .join(star.current(DAYS, "cal_year", "cal_month"), "date_key", "left")
-        .join(star.current(USERS, "subscription_type"), "user_id", "left")
-        .join(track_genres(star), "track_id", "left")
-        .groupBy("cal_year", "cal_month", "genre", "subscription_type")
-        .agg(F.count("*").alias("plays"), total("listen_duration").alias("listen_seconds"))
+    plays = (
+        star.facts(PLAYS, "user_id", "track_id", "date_key", "listen_duration")
+        .lookup(track_genres(star), "track_id")
+        .lookup(star.current(USERS, "subscription_type"), "user_id")
+        .lookup(star.current(DAYS, "cal_year", "cal_month"), "date_key")
+    )
+    return plays.rows.groupBy("cal_year", "cal_month", "genre", "subscription_type").agg(
+        F.count("*").alias("plays"), total("listen_duration").alias("listen_seconds")
     )
 
 
@@ -68,16 +64,13 @@ def completion_by_band(star: Star) -> DataFrame:
     """
     heard, length = F.col("listen_duration"), F.col("duration_sec")
     measured = (heard >= 0) & (length > 0)
-    return (
-        star.current(PLAYS, "track_id", "listen_duration", "device_type")
-        .join(star.current(TRACKS, "duration_sec"), "track_id")
-        .groupBy(duration_flag(length).alias("duration_flag"), "device_type")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_if(measured).alias("measured_plays"),
-            F.count_if(measured & (heard >= length)).alias("full_plays"),
-            F.avg(F.when(measured, F.least(heard, length) / length)).alias("avg_completion"),
-        )
+    plays = star.facts(PLAYS, "track_id", "listen_duration", "device_type")
+    plays = plays.lookup(star.current(TRACKS, "duration_sec"), "track_id", "inner")
+    return plays.rows.groupBy(duration_flag(length).alias("duration_flag"), "device_type").agg(
+        F.count("*").alias("plays"),
+        F.count_if(measured).alias("measured_plays"),
+        F.count_if(measured & (heard >= length)).alias("full_plays"),
+        F.avg(F.when(measured, F.least(heard, length) / length)).alias("avg_completion"),
     )
 
 
@@ -88,10 +81,10 @@ def subtotals(star: Star) -> DataFrame:
     one country and one plan, so listeners add up across those, and only the genres need counting
     twice. That avoids a distinct count over eight copies of every play.
     """
-    plays = star.current(PLAYS, "user_id", "track_id", "listen_duration")
+    plays = star.facts(PLAYS, "user_id", "track_id", "listen_duration")
     per_user = (
-        plays.join(track_genres(star), "track_id", "left")
-        .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
+        plays.lookup(track_genres(star), "track_id")
+        .rows.groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
         .agg(
             F.grouping("genre").alias("all_genres"),
             F.count("*").alias("plays"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.as_of import VersionLookup
+from tonearm.operators.joins import Facts
 from tonearm.operators.star_view import JoinSpec, star_view
 from tonearm.session import concurrently
 from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star, StarTable
@@ -34,7 +35,7 @@ def current_view(star: Star) -> DataFrame:
         return JoinSpec(rows, table.name, columns, condition)
 
     own = ["stream_timestamp", "listen_duration"]
-    plays = star.current(PLAYS, *own, USERS.key, TRACKS.key, DAYS.key)
+    plays = star.facts(PLAYS, *own, USERS.key, TRACKS.key, DAYS.key)
     specs = [
         JoinSpec(plays, PLAYS.name, [PLAYS.key, *own]),
         entry(USERS, ["user_name", "subscription_type"], PLAYS),
@@ -49,7 +50,7 @@ def at_play_time(
     star: Star, table: StarTable, *columns: str, via: VersionLookup | None = None
 ) -> VersionLookup:
     """A lookup of ``columns`` as they were at each play; ``via`` supplies a key that plays lack."""
-    plays = star.changes(PLAYS).select(PLAYS.sequence, USERS.key, TRACKS.key)
+    plays = Facts.of(star.changes(PLAYS).select(PLAYS.sequence, USERS.key, TRACKS.key))
     events = via.attach(plays) if via else plays
     return VersionLookup(star.history(table, *columns), table.key, events, PLAYS.sequence)
 
@@ -62,6 +63,6 @@ def point_in_time_view(star: Star) -> DataFrame:
         lambda: at_play_time(star, TRACKS, "duration_sec", "artist_id"),
     )
     artists = at_play_time(star, ARTISTS, "genre", via=tracks)
-    plays = star.current(PLAYS, "stream_timestamp", "user_id", "track_id")
+    plays = star.facts(PLAYS, "stream_timestamp", "user_id", "track_id")
     view = artists.attach(tracks.attach(users.attach(plays)))
-    return view.withColumnRenamed("country", "user_country")
+    return view.rows.withColumnRenamed("country", "user_country")

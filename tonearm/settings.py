@@ -22,7 +22,7 @@ REWRITE_WHOLE_BYTES = Setting("spark.tonearm.rewriteWholeBytes", 32 << 20)
 # Input up to this size is not searched for heavy keys, because all of it fits one task.
 SKEW_CHECK_BYTES = Setting("spark.tonearm.skewCheckBytes", 2 << 20)
 
-# A key with more rows than this is cut into time slices before a window runs over it.
+# A key with more rows than this is cut into pieces before a window or a join runs over it.
 HEAVY_KEY_ROWS = Setting("spark.tonearm.heavyKeyRows", 20_000)
 
 # A point-in-time join compares an event with at most this many versions of its key.
@@ -30,3 +30,6 @@ SHORT_HISTORY_VERSIONS = Setting("spark.tonearm.shortHistoryVersions", 128)
 
 # A stream that may cut its input anywhere works off a backlog in batches of this size.
 BATCH_BYTES = Setting("spark.tonearm.batchBytes", 1 << 40)
+
+# A key for which a many-to-many join gives more rows than this is shared among several tasks.
+PAIRS_PER_TASK = Setting("spark.tonearm.pairsPerTask", 250_000)

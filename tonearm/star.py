@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.times import moment
 from tonearm.operators.frames import stack
+from tonearm.operators.joins import Facts
 from tonearm.operators.versions import END, START, deciding, filled, history, latest
 
 ARRIVED_AT = "arrived_at"
@@ -94,6 +95,11 @@ class Star(ABC):
     def history(self, table: StarTable, *columns: str) -> DataFrame:
         """Every version of a dimension, with its ``start_date`` and ``end_date``."""
 
+    def facts(self, table: StarTable, *columns: str) -> Facts:
+        """The latest row of each key, ready to be joined to the dimensions that it refers to."""
+        like = self.changes(table).select(table.key, *columns)
+        return Facts.distinct(self.current(table, *columns), like)
+
 
 class FeedStar(Star):
     """The star derived on the fly from raw change feeds, such as an export or the bronze layer."""

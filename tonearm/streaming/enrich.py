@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm.lake import Lake
+from tonearm.operators.joins import Facts
 from tonearm.operators.merge import is_large, merge_latest, touched_files, upserted
 from tonearm.operators.versions import deciding, filled, latest
 from tonearm.session import fits_broadcast, in_parallel, materialize
@@ -20,16 +21,15 @@ def enriched_plays(star: Star) -> SilverSpec:
 
     The attributes are those of ``star`` now. They are looked up once, not once per batch.
     """
-    catalogue = star.current(TRACKS, "track_name", "artist_id").join(
-        star.current(ARTISTS, "genre"), "artist_id", "left"
-    )
+    tracks = star.facts(TRACKS, "track_name", "artist_id")
+    catalogue = tracks.lookup(star.current(ARTISTS, "genre"), "artist_id").rows
     plans = star.current(USERS, "subscription_type")
     plans, catalogue = in_parallel(star.spark, materialize, [plans, catalogue])
 
     def enrich(plays: DataFrame) -> DataFrame:
         own = ["stream_id", "stream_timestamp", "user_id", "track_id", "listen_duration"]
-        joined = plays.join(plans, "user_id", "left").join(catalogue, "track_id", "left")
-        return joined.select(*own, "subscription_type", "track_name", "artist_id", "genre")
+        with_plan = Facts.of(plays.select(*own)).lookup(plans, "user_id")
+        return with_plan.lookup(catalogue, "track_id").rows
 
     return SilverSpec("enriched_plays", enrich, source=PLAYS.name)
 
@@ -76,14 +76,15 @@ class PlayTrackViewJob(StreamJob):
 def _joined_anew(stored: DataFrame, changes: DataFrame, tracks: DataFrame) -> DataFrame:
     """The latest of the stored and the changed plays with their tracks, laid out for writing."""
     if fits_broadcast(tracks):
-        return _with_track(upserted(stored, changes, [PLAYS.key], PLAYS.sequence), tracks)
+        return _with_track(Facts.of(upserted(stored, changes, [PLAYS.key], PLAYS.sequence)), tracks)
     # The join shuffles the plays by track, so they are put in key order only after it.
     plays = stored.unionByName(changes, allowMissingColumns=True)
-    joined = _with_track(latest(plays, [PLAYS.key], PLAYS.sequence), tracks)
+    current = Facts.distinct(latest(plays, [PLAYS.key], PLAYS.sequence), like=plays)
+    joined = _with_track(current, tracks)
     return joined.repartitionByRange(PLAYS.key) if is_large(plays) else joined
 
 
-def _with_track(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+def _with_track(plays: Facts, tracks: DataFrame) -> DataFrame:
     attributes = tracks.select(
         "track_id",
         "track_name",
@@ -96,6 +97,5 @@ def _with_track(plays: DataFrame, tracks: DataFrame) -> DataFrame:
         .when(F.col("track_arrival") > F.col(ARRIVED_AT), "repaired")
         .otherwise("direct")
     )
-    return plays.join(attributes, "track_id", "left").select(
-        *plays.columns, "track_name", "artist_id", "track_version", kind.alias("match_kind")
-    )
+    joined = plays.lookup(attributes, "track_id").rows
+    return joined.withColumn("match_kind", kind).drop("track_arrival")

@@ -58,13 +58,13 @@ class HorizonDedupJob(StreamJob):
         punctual, remembered = on_time(self._horizon), self.remembered()
         played = F.when(punctual, F.col(PLAYS.sequence))
         first, last, delivered = rows.agg(F.min(played), F.max(played), F.max(ARRIVED_AT)).first()
-        fresh = rows.where(punctual)
+        fresh = earliest(rows.where(punctual), _SAME_PLAY, ARRIVED_AT)
         if remembered and first:
             seen = self.plays.read(*remembered, schema=rows.select(*_SAME_PLAY).schema)
             fresh = unseen(fresh, seen.where(F.col(PLAYS.sequence) >= moment(first)), _SAME_PLAY)
         concurrently(
             self.spark,
-            lambda: self.plays.append(earliest(fresh, _SAME_PLAY, ARRIVED_AT), batch.name),
+            lambda: self.plays.append(fresh, batch.name),
             lambda: self.set_aside.append(rows.where(~punctual), batch.name),
         )
         if delivered:

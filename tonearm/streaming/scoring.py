@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tonearm.hits.examples import artist_features, with_track_features
 from tonearm.hits.model import SCORES, HitModel
 from tonearm.lake import Lake
+from tonearm.operators.joins import Facts
 from tonearm.operators.versions import filled, latest
+from tonearm.session import materialize
 from tonearm.sources.files import Location
 from tonearm.star import TRACKS, Star
 from tonearm.streaming.gold import GoldJob, GoldSpec, HistoryType
@@ -35,5 +37,6 @@ class TrackScoringJob(GoldJob):
     def prepare(self, changes: DataFrame) -> DataFrame:
         tracks = latest(changes, [TRACKS.key], TRACKS.sequence).withColumn("row", F.struct("*"))
         artists = artist_features(self._star).withColumn("known", F.lit(True))
-        scored = self._model.score(with_track_features(tracks).join(artists, "artist_id", "left"))
+        credited = Facts.of(tracks).lookup(artists, "artist_id").rows
+        scored = self._model.score(with_track_features(materialize(credited)))
         return scored.select("row.*", *(F.when(scored.known, scored[n]).alias(n) for n in SCORES))
