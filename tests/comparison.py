@@ -1,8 +1,6 @@
 """Comparing DataFrames with each other and with DuckDB, ignoring row order."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -77,6 +75,4 @@ def _close(found, expected) -> bool:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints. After the frame has been collected, that is the plan as it ran."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)

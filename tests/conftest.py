@@ -9,15 +9,10 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.odd_feeds import write_odd_feeds
+from tests.sizes import AS_IF_LARGE
 from tonearm.lake import Lake
 from tonearm.session import build_session
-from tonearm.settings import (
-    HEAVY_KEY_ROWS,
-    PAIRS_PER_TASK,
-    REWRITE_WHOLE_BYTES,
-    SHORT_HISTORY_VERSIONS,
-    SKEW_CHECK_BYTES,
-)
+from tonearm.settings import HEAVY_KEY_ROWS
 
 # Every example costs several Spark jobs, so there are few, and the same ones in every run.
 settings.register_profile(
@@ -30,33 +25,32 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-# Under these settings a few rows take the paths that are otherwise reserved for large tables.
-AS_IF_LARGE = {
-    REWRITE_WHOLE_BYTES.key: 0,
-    SKEW_CHECK_BYTES.key: 0,
-    HEAVY_KEY_ROWS.key: 8,
-    PAIRS_PER_TASK.key: 50,
-    SHORT_HISTORY_VERSIONS.key: 4,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": 3,
+# Compiling and preparing take longer than the tests' few rows do.
+_QUICK_ON_FEW_ROWS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    places = {
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+    }
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", places | _QUICK_ON_FEW_ROWS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

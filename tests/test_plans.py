@@ -1,12 +1,15 @@
 """Every plan whose result SQL can state gives exactly what DuckDB gives for that SQL."""
 
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 import tonearm.plans
 from tests.comparison import assert_matches_sql, plan_of
+from tests.sizes import AS_IF_LARGE
 from tonearm.plans import gold, questions
 from tonearm.streaming.job import Mode
 
@@ -30,19 +33,34 @@ def _plans_with_sql() -> dict:
 STATEMENTS = _plans_with_sql()
 
 
-@pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_on_recorded_feeds(spark, small_feeds, plan):
-    assert_matches_sql(plan(spark, small_feeds), small_feeds, STATEMENTS[plan])
+def _check(spark, feeds: str, plan) -> None:
+    result = plan(spark, feeds)
+    physical = plan_of(result)
+    assert [operator for operator in _UNSCALABLE_OPERATORS if operator in physical] == []
+    assert_matches_sql(result, feeds, STATEMENTS[plan])
 
 
-@pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_on_odd_feeds_as_if_large(spark, odd_feeds, as_if_large, configure, plan):
-    configure({"spark.sql.session.timeZone": "Australia/Adelaide"})
-    result = plan(spark, odd_feeds)
-    physical = plan_of(result)
+@pytest.fixture(scope="module")
+def checks(request, spark, small_feeds, odd_feeds) -> Iterator[dict]:
+    """The selected cases, started side by side because each alone leaves most cores idle."""
+    strained = spark.newSession()
+    for key, value in (AS_IF_LARGE | {"spark.sql.session.timeZone": "Australia/Adelaide"}).items():
+        strained.conf.set(key, value)
+    setups = {"recorded": (spark, small_feeds), "odd_as_if_large": (strained, odd_feeds)}
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "checks" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["setup"], case["plan"]): pool.submit(_check, *setups[case["setup"]], case["plan"])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-    assert [operator for operator in _UNSCALABLE_OPERATORS if operator in physical] == []
-    assert_matches_sql(result, odd_feeds, STATEMENTS[plan])
+
+@pytest.mark.parametrize("plan", STATEMENTS)
+@pytest.mark.parametrize("setup", ["recorded", "odd_as_if_large"])
+def test_plan_matches_its_sql(checks, setup, plan):
+    checks[setup, plan].result()
 
 
 def test_triggered_mode_gives_the_same_history_as_continuous_mode(spark, odd_feeds):

@@ -4,6 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,7 +16,14 @@ from tonearm.ask.phrasebook import phrasebook
 from tonearm.ask.scope import RefusedStatement, gold_scope
 from tonearm.hits.experiment import Experiment, ModelStore, publish_scores
 from tonearm.hits.model import BoostedTrees, Forest
-from tonearm.ingest.loader import LoadResult, LoadsFailed, LoadSpec, load_all, raise_failures
+from tonearm.ingest.loader import (
+    LoadResult,
+    LoadsFailed,
+    LoadSpec,
+    listed_loads,
+    load_all,
+    raise_failures,
+)
 from tonearm.lake import Lake
 from tonearm.reports.index import REPORTS
 from tonearm.session import build_session
@@ -60,9 +68,13 @@ def refresh(lake: Lake, args: Namespace) -> None:
 
 def load(lake: Lake, args: Namespace) -> None:
     """Copy new source rows into bronze."""
+    if args.control:
+        specs = listed_loads(lake.spark.read.parquet(args.control))
+    else:
+        specs = [LoadSpec(source_table(_TABLES[name], args.schema)) for name in args.tables]
     overlap = None if args.overlap_days is None else timedelta(days=args.overlap_days)
-    tables = [source_table(_TABLES[name], args.schema) for name in dict.fromkeys(args.tables)]
-    specs = [LoadSpec(table, args.from_date, overlap, repair=args.repair) for table in tables]
+    options = {"overlap": overlap, "repair": args.repair}
+    specs = [replace(spec, from_date=args.from_date or spec.from_date, **options) for spec in specs]
     _conclude(load_all(lake, _source(lake, args), specs))
 
 
@@ -155,7 +167,11 @@ def _source_options(parser: ArgumentParser) -> None:
 
 
 def _load_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
+    which = parser.add_mutually_exclusive_group()
+    which.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
+    which.add_argument(
+        "--control", help="Parquet list of schema_name, table_name, cdc_col, from_date and cdc"
+    )
     parser.add_argument("--from-date", help="backfill from this date instead of the stored mark")
     parser.add_argument("--overlap-days", type=float, help="also copy this far behind the mark")
     parser.add_argument("--repair", action="store_true", help="also copy older rows bronze lacks")

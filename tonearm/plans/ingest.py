@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm.functions.times import moment
-from tonearm.ingest.loader import LoadResult, LoadSpec, TableLoader, load_all, load_table
+from tonearm.ingest.loader import (
+    LoadResult,
+    LoadSpec,
+    TableLoader,
+    listed_loads,
+    load_all,
+    load_table,
+)
 from tonearm.ingest.marks import Marks
 from tonearm.operators.conform import conform
 from tonearm.plans.replay import APRIL, JULY, OCTOBER, Replay, with_run_numbers
@@ -38,7 +45,7 @@ def _bronze_by_run(replay: Replay, table: StarTable, runs: list[LoadResult]) ->
 def ingest_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load plays above a mark of 1 April 2024, twice; return bronze and the mark it ends with."""
     replay = Replay(spark, data_dir)
-    Marks(replay.lake, PLAYS.name).reset(APRIL.isoformat())
+    Marks(replay.lake, PLAYS.name).take_over(APRIL.isoformat())
     runs = [
         load_table(replay.lake, replay.source(), SOURCE_SCHEMA, PLAYS.name, PLAYS.sequence)
         for _ in range(2)
@@ -56,12 +63,7 @@ def ingest_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loads that ``load_control`` lists, each from its own mark; report each outcome."""
     replay = Replay(spark, data_dir)
     change_columns = {table.name: table.sequence for table in STAR_TABLES}
-    specs = []
-    for entry in replay.table("load_control").collect():
-        if entry.table_name in change_columns:
-            Marks(replay.lake, entry.table_name).reset(entry.cdc)
-        table = SourceTable(entry.schema_name, entry.table_name, entry.cdc_col)
-        specs.append(LoadSpec(table, entry.from_date))
+    specs = listed_loads(replay.table("load_control"))
     results = load_all(replay.lake, ParquetExport(spark, data_dir, change_columns), specs)
     return summary_frame(
         spark,
