@@ -4,12 +4,14 @@ from tonearm.settings import (
     HEAVY_KEY_ROWS,
     PAIRS_PER_TASK,
     REWRITE_WHOLE_BYTES,
+    SCAN_WHOLE_BYTES,
     SHORT_HISTORY_VERSIONS,
     SKEW_CHECK_BYTES,
 )
 
 AS_IF_LARGE = {
     REWRITE_WHOLE_BYTES.key: 0,
+    SCAN_WHOLE_BYTES.key: 0,
     SKEW_CHECK_BYTES.key: 0,
     HEAVY_KEY_ROWS.key: 8,
     PAIRS_PER_TASK.key: 50,

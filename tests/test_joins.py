@@ -7,6 +7,7 @@ from tests.comparison import assert_same_rows, plan_of, rows_of, values_of
 from tests.expected import CHANGE, random_changes
 from tests.rows import frame
 from tonearm.operators.joins import Facts, many_to_many
+from tonearm.operators.skew import Probe
 from tonearm.operators.star_view import JoinSpec, star_view
 from tonearm.session import checkpoint
 from tonearm.settings import PAIRS_PER_TASK
@@ -50,6 +51,15 @@ def test_copies_that_make_up_a_third_of_the_rows_are_spread(spark, unaided, heav
     assert largest_share(Facts.of(facts).lookup(dimension, "key").rows) < 0.2
 
 
+def test_a_key_gets_pieces_by_its_share(spark, unaided):
+    keys = spark.range(400_000).selectExpr("if(id < 300000, 0, id % 20 + 1) AS key")
+    heavy = Probe.of(keys).heavy_keys([F.col("key")])
+
+    pieces = dict(rows_of(spark.range(22).select("id", heavy.pieces_of([F.col("id")]))))
+
+    assert pieces == {0: 256, **dict.fromkeys(range(1, 21), 4), 21: 1}
+
+
 def test_rows_go_to_the_same_tasks_in_whatever_order_they_come(spark, unaided):
     facts = spark.range(30_000, numPartitions=2).selectExpr("0L AS key", "id % 1000 AS value")
 

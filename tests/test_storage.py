@@ -4,13 +4,16 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparison import rows_of
-from tests.rows import frame, land
+from tests.rows import day, frame, land
+from tonearm.functions.times import moment
 from tonearm.lake import Lake
 from tonearm.session import materialize, shared_folder
 from tonearm.sources.records import RecordLog
+from tonearm.sources.scans import skipping_files
 from tonearm.sources.schemas import SchemaConflict, TrackedFolder, compare_schemas, read_by_layout
 from tonearm.sources.versioned_table import MicroBatch
 
@@ -122,6 +125,19 @@ def test_files_of_one_folder_are_read_by_their_own_types(spark, tmp_path):
     assert found == {"int": [(1,), (2,)], "string": [("x",)]}
 
 
+def test_a_filter_on_time_never_opens_a_file_without_a_match_again(lake, as_if_large):
+    table = lake.bronze("things")
+    for number in (1, 2):
+        land(table, "id int, time timestamp_ntz", (number, day(number)))
+
+    recent = skipping_files(table.read(), F.col("time") > moment(day(1)))
+
+    (older,) = Path(table.folder.path).glob(f"*{table.batches()[0]}/*.parquet")
+    # The damage is made up for the test: reading this file would now fail.
+    older.write_bytes(b"not Parquet")
+    assert rows_of(recent) == [(2, day(2))]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     rows = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())

@@ -107,7 +107,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, configur
 
     sliced = Timeline.of(rows, ["key"], ["time"]).frame.drop("time")
 
-    assert len(HeavyKeys.find(rows, ["key"]).hashes) == 1
+    assert len(HeavyKeys.find(rows, ["key"]).shares) == 1
     assert HeavyKeys.find(rows, ["time"]) is None
     assert sliced.groupBy(sliced.columns).count().agg(F.max("count")).first()[0] < 2000
 

@@ -40,6 +40,8 @@ Translator = Callable[[Request], str]
 
 @dataclass(frozen=True)
 class Answer:
+    """The rows that answer a question, and the SQL behind them for the asker to check."""
+
     sql: str
     rows: DataFrame
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
+    """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -32,4 +32,5 @@ def band(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column
 
 
 def duration_flag(seconds: Column) -> Column:
+    """'low', 'medium' or 'high' for a track's length; an unknown length is 'high'."""
     return band(seconds, DURATION_EDGES, DURATION_LABELS)

@@ -39,6 +39,7 @@ def with_track_features(tracks: DataFrame) -> DataFrame:
 
 
 def artist_features(star: Star) -> DataFrame:
+    """The current genre and country of every artist."""
     artists = star.current(ARTISTS, "genre", "country")
     return artists.withColumnRenamed("country", "artist_country")
 

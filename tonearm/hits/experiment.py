@@ -53,6 +53,7 @@ class ModelStore:
         )
 
     def newest(self) -> Location:
+        """The folder of the model that was recorded last."""
         run = self.runs.latest()
         if not run:
             raise FileNotFoundError(f"no model has been trained in {self._folder.path}")
@@ -75,6 +76,7 @@ def stored_examples(star: Star) -> DataFrame:
 
 
 def split_examples(star: Star, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """The labelled examples, each with the ``split_name`` 'train' or 'test'."""
     return stratified_split(stored_examples(star), "track_id", LABEL, test_share, seed)
 
 

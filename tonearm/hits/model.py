@@ -65,7 +65,8 @@ class BoostedTrees:
 
     Boosting passes over its input once per round and level. Examples that agree in features and
     label always share their gradient, so it is given each combination once, weighted by its count.
-    That input stops growing with the catalogue once the combinations are used up.
+    That input stops growing with the catalogue once the combinations are used up. MLlib doesn't
+    penalise the values of leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
     """
 
     name: ClassVar[str] = "boosted"
@@ -156,6 +157,7 @@ class HitModel:
 
 
 def fit_preparation(examples: DataFrame) -> Preparation:
+    """Learn the scaling and the categories of the four metadata features."""
     return Preparation.fit(examples, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 

@@ -40,6 +40,7 @@ class Lake:
         return RecordLog(self._folder("control", table))
 
     def alerts(self) -> RecordLog:
+        """One record for every run of loads in which some table failed."""
         return RecordLog(self.root / "alerts")
 
     def models(self, name: str) -> Location:
@@ -67,6 +68,7 @@ class Lake:
         return GoldStar(self.spark, stored)
 
     def silver_name(self, table: str) -> str:
+        """The name under which the catalog knows a silver table."""
         return f"{self.database}.silver_{plain_name(table)}"
 
     def register_silver(self, table: str, schema: StructType) -> None:

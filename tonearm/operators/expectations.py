@@ -22,6 +22,7 @@ def passes(condition: str) -> Column:
 
 
 def passes_all(rules: Rules) -> Column:
+    """True where every rule holds, otherwise false and never null."""
     return reduce(and_, map(passes, rules.values()), F.lit(True))
 
 

@@ -61,15 +61,13 @@ class Facts:
     ) -> Facts:
         """Join on a ``condition`` that holds only where ``own_keys`` equal ``its_keys``."""
         plain = self.transform(lambda rows: rows.join(dimension, condition, how))
-        if fits_broadcast(dimension) or not _hash_alike(
-            self.rows.select(*own_keys), dimension.select(*its_keys)
-        ):
+        if fits_broadcast(dimension):
             return plain
         heavy = self.probe.heavy_keys(own_keys)
-        if heavy is None:
+        if not (heavy and _hash_alike(self.rows.select(*own_keys), dimension.select(*its_keys))):
             return plain
         joined = self._dealt(own_keys, heavy).join(
-            _repeated(dimension, its_keys, heavy),
+            dimension.withColumn("_copy", _each_of(heavy.pieces_of(its_keys))),
             condition & (F.col("_piece") == F.col("_copy")),
             how,
         )
@@ -81,8 +79,7 @@ class Facts:
         if self.may_repeat:
             # Copies share a hash. Their places in its order differ, and are as repeatable.
             rows, lot = rows.sortWithinPartitions(lot), F.monotonically_increasing_id()
-        piece = F.pmod(F.xxhash64(lot), F.lit(heavy.pieces))
-        return rows.withColumn("_piece", F.when(heavy.include(keys), piece).otherwise(0))
+        return rows.withColumn("_piece", F.pmod(F.xxhash64(lot), heavy.pieces_of(keys)))
 
 
 def _hash_alike(own_keys: DataFrame, its_keys: DataFrame) -> bool:
@@ -97,9 +94,9 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.struct("*").cast("string") if unhashable else "*")
 
 
-def _repeated(dimension: DataFrame, keys: Sequence[Column], heavy: HeavyKeys) -> DataFrame:
-    last = F.when(heavy.include(keys), heavy.pieces - 1).otherwise(0).cast("long")
-    return dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), last)))
+def _each_of(pieces: Column) -> Column:
+    """Repeat a row once for each number below ``pieces``."""
+    return F.explode(F.sequence(F.lit(0), pieces.cast("long") - 1))
 
 
 def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -117,7 +114,7 @@ def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     heavy, pieces = materialize(heavy), F.coalesce("_pieces", F.lit(1))
     left, right = (Facts.of(side).lookup(heavy, key).rows for side in (left, right))
     dealt = left.withColumn("_piece", F.pmod(F.xxhash64("*"), pieces))
-    repeated = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    repeated = right.withColumn("_piece", _each_of(pieces))
     # Given a number, adaptive execution doesn't merge the partitions for being small.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = dealt.repartition(tasks, quoted(key), "_piece").join(repeated, [key, "_piece"])

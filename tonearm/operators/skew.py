@@ -7,6 +7,8 @@ answer only chooses between plans with the same result, so a key near the limit
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,9 +30,9 @@ _SIGHTINGS_AT_LIMIT = 200
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The hashes of the heavy keys, and the number of ``pieces`` to cut their rows into."""
+    """Each heavy key's share of the heavy rows, by its hash, and the pieces they need in all."""
 
-    hashes: tuple[int, ...]
+    shares: dict[int, float]
     pieces: int
 
     @classmethod
@@ -42,7 +44,15 @@ class HeavyKeys:
 
     def include(self, keys: Sequence[Column]) -> Column:
         """True where ``keys``, which must have the types that were counted, are heavy."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return F.xxhash64(*keys).isin(*self.shares)
+
+    def pieces_of(self, keys: Sequence[Column]) -> Column:
+        """A key's share of the pieces, rounded up to one of a few sizes; 1 unless it is heavy."""
+        by_size = defaultdict(list)
+        for key, share in self.shares.items():
+            by_size[4 ** max(math.ceil(math.log(share * self.pieces, 4)), 1)].append(key)
+        sizes = (F.when(F.xxhash64(*keys).isin(alike), size) for size, alike in by_size.items())
+        return F.when(self.include(keys), F.coalesce(*sizes)).otherwise(1)
 
 
 @dataclass(frozen=True)
@@ -58,6 +68,7 @@ class Probe:
         return cls(rows.sample(fraction, seed=0), fraction)
 
     def heavy_keys(self, keys: Sequence[Column]) -> HeavyKeys | None:
+        """Run a job that finds the heavy values of ``keys``; None if there are none."""
         limit = HEAVY_KEY_ROWS.value(self.rows.sparkSession)
         heaviest = (
             self.rows.groupBy(F.xxhash64(*keys))
@@ -68,5 +79,6 @@ class Probe:
         )
         if not heaviest:
             return None
-        hashes, sizes = zip(*heaviest, strict=True)
-        return HeavyKeys(hashes, min(max(round(sum(sizes) / limit), _FEWEST_PIECES), _MOST_PIECES))
+        total = sum(size for _, size in heaviest)
+        pieces = min(max(round(total / limit), _FEWEST_PIECES), _MOST_PIECES)
+        return HeavyKeys({key: size / total for key, size in heaviest}, pieces)

@@ -35,10 +35,11 @@ def star_view(spark: SparkSession, specs: Sequence[JoinSpec]) -> DataFrame:
     """
     _validate(specs)
     base, *others = specs
-    view = base.table if isinstance(base.table, Facts) else Facts.of(_aliased(spark, base))
-    view = view.transform(lambda rows: rows.alias(base.alias))
+    text = " ".join(part for spec in specs for part in (*spec.columns, spec.condition or ""))
+    view = base.table if isinstance(base.table, Facts) else Facts.of(_rows(spark, base))
+    view = view.transform(lambda rows: _mentioned(rows, text).alias(base.alias))
     for spec in others:
-        view = _joined(view, _aliased(spark, spec), spec)
+        view = _joined(view, _mentioned(_rows(spark, spec), text).alias(spec.alias), spec)
     return view.rows.selectExpr(*(expression for spec in specs for expression in spec.columns))
 
 
@@ -53,9 +54,15 @@ def _joined(view: Facts, table: DataFrame, spec: JoinSpec) -> Facts:
     return view.join(table, condition, own_keys=[is_new[False]], its_keys=[is_new[True]])
 
 
-def _aliased(spark: SparkSession, spec: JoinSpec) -> DataFrame:
-    rows = spark.table(spec.table) if isinstance(spec.table, str) else spec.table
-    return rows.alias(spec.alias)
+def _rows(spark: SparkSession, spec: JoinSpec) -> DataFrame:
+    return spark.table(spec.table) if isinstance(spec.table, str) else spec.table
+
+
+def _mentioned(rows: DataFrame, text: str) -> DataFrame:
+    """Drop columns that ``text`` cannot refer to, lest they count towards a table's size."""
+    if "*" in text or "`" in text:
+        return rows
+    return rows.drop(*(name for name in rows.columns if name.lower() not in text.lower()))
 
 
 def _validate(specs: Sequence[JoinSpec]) -> None:

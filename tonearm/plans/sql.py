@@ -57,6 +57,7 @@ def cleaned_users(source: str) -> str:
 
 
 def cleaned_tracks(source: str) -> str:
+    """Titles without hyphens, and the duration band."""
     return (
         "(SELECT * REPLACE (replace(track_name, '-', ' ') AS track_name),"
         f" {DURATION_FLAG} AS duration_flag FROM {source})"

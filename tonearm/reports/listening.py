@@ -11,6 +11,7 @@ from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star
 
 
 def play_month() -> Column:
+    """The first day of the month of a play, as ``month_start``."""
     return month_start(F.col(PLAYS.sequence)).alias("month_start")
 
 

@@ -19,6 +19,9 @@ class Setting:
 # A merged table up to this size is rewritten whole; a larger one only where a batch touches it.
 REWRITE_WHOLE_BYTES = Setting("spark.tonearm.rewriteWholeBytes", 32 << 20)
 
+# A filter on time reads up to this much at once; in more, it first looks for the files that match.
+SCAN_WHOLE_BYTES = Setting("spark.tonearm.scanWholeBytes", 1 << 30)
+
 # Input up to this size is not searched for heavy keys, because all of it fits one task.
 SKEW_CHECK_BYTES = Setting("spark.tonearm.skewCheckBytes", 2 << 20)
 

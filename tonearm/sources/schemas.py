@@ -18,6 +18,8 @@ class SchemaConflict(Exception):
 
 
 class Change(StrEnum):
+    """How a column of new files relates to the stored schema."""
+
     SAME = "same"
     ADDED = "added"
     MISSING = "missing"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.names import column, plain_name
 from tonearm.functions.times import moment
+from tonearm.sources.scans import skipping_files
 
 
 @dataclass(frozen=True)
@@ -72,4 +73,5 @@ class ParquetExport(SourceSystem):
         if offered is not None and offered.get(table.name) != table.change_column:
             raise LookupError(f"no table {table.name} with change column {table.change_column}")
         rows = self._spark.read.parquet(f"{self._folder}/{plain_name(table.name)}.parquet")
-        return rows.where(window.holds(column(table.change_column)))
+        condition = window.holds(column(table.change_column))
+        return rows.where(condition) if window.start is None else skipping_files(rows, condition)

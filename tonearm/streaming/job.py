@@ -78,6 +78,7 @@ class StreamJob(ABC):
         return source.widened_schema()
 
     def open(self, source: TrackedFolder, schema: StructType) -> DataFrame:
+        """The stream of an input's files."""
         return self.file_reader().schema(schema).parquet(source.folder.path)
 
     def file_reader(self) -> DataStreamReader:

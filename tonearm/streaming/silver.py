@@ -15,6 +15,7 @@ from tonearm.operators.conform import RESCUED_COLUMNS, RESCUED_DATA, rescue
 from tonearm.operators.frames import union_all
 from tonearm.operators.versions import earliest, unseen
 from tonearm.session import concurrently, in_parallel
+from tonearm.sources.scans import skipping_files
 from tonearm.sources.schemas import TrackedFolder, read_by_layout
 from tonearm.sources.versioned_table import MicroBatch
 from tonearm.star import ARRIVED_AT
@@ -56,6 +57,8 @@ class SilverSpec:
 
 @dataclass(frozen=True)
 class SilverRun:
+    """How many bronze rows one run of a silver stream read, and how many it appended."""
+
     table: str
     rows_read: int
     rows_written: int
@@ -104,7 +107,7 @@ class SilverJob(StreamJob):
         seen = self.table.read(schema=StructType([rows.schema[name] for name in identity]))
         if self.spec.identity_time:
             time = column(self.spec.identity_time)
-            seen = seen.where(time.isNull() | (time >= rows.agg(F.min(time)).scalar()))
+            seen = skipping_files(seen, time.isNull() | (time >= rows.agg(F.min(time)).scalar()))
         return unseen(earliest(rows, identity, ARRIVED_AT), seen, identity)
 
 
@@ -129,6 +132,7 @@ class RescuingSilverJob(SilverJob):
 
 
 def silver_job(lake: Lake, spec: SilverSpec) -> SilverJob:
+    """The stream that copes with drifting files in the way that ``spec`` asks for."""
     return (RescuingSilverJob if spec.on_drift is OnDrift.RESCUE else SilverJob)(lake, spec)
 
 

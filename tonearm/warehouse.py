@@ -19,10 +19,12 @@ SOURCE_SCHEMA = "music"
 
 
 def clean_users(users: DataFrame) -> DataFrame:
+    """Upper-case the names, by the full Unicode mapping."""
     return users.withColumn("user_name", F.upper("user_name"))
 
 
 def clean_tracks(tracks: DataFrame) -> DataFrame:
+    """Turn each hyphen in a title into a space, and add the band of the track's length."""
     return tracks.withColumns(
         {
             "track_name": F.replace("track_name", F.lit("-"), F.lit(" ")),
@@ -32,6 +34,7 @@ def clean_tracks(tracks: DataFrame) -> DataFrame:
 
 
 def source_table(table: StarTable, schema: str = SOURCE_SCHEMA) -> SourceTable:
+    """Where a feed is found in the source system; its time of change is what loads go by."""
     return SourceTable(schema, table.name, table.sequence)
 
 
