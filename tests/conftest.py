@@ -25,13 +25,10 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-# Compiling and preparing take longer than the tests' few rows do.
+# Setting up jobs takes longer than the tests' few rows do.
 _QUICK_ON_FEW_ROWS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "4g",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

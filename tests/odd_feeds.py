@@ -29,7 +29,8 @@ _SECONDS = [None, -4, 0, 149, 150, 299, 300, 86400, 86401, 2**31 - 1]
 _RELEASES = [None, date(1950, 1, 1), date(1999, 12, 31), date(2024, 2, 29)]
 _EMAILS = [None, "", "a@example.org", "a@example.org\n", "a@example.org\n\n", "a@example.org\r"]
 _NUMBER_TEXTS = [None, "", "7", " +7 ", "-7.9", "7.", ".5", "\t7", "1e3", "3:20", "٣", "9" * 11]
-_DAY_TEXTS = [None, "2024-02-29", " 2024-03-01 ", "2023-02-29", "2024-3-1", "0000-01-01", "n/a"]
+_REAL_DAYS = ["2024-02-29", " 2024-03-01 ", "0001-01-01", "1582-10-10", "9999-12-31"]
+_DAY_TEXTS = [None, *_REAL_DAYS, "2023-02-29", "2024-3-1", "0000-01-01", "n/a"]
 _TIME_TEXTS = [
     None,
     "2024-02-29 23:59:59",

@@ -1,5 +1,6 @@
 """The JDBC source, against the Derby that Spark ships, embedded in the session's own process."""
 
+import json
 from uuid import uuid4
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, plan_of, values_of
 from tests.rows import day, frame
+from tonearm.cli import main
 from tonearm.ingest.loader import load_table
 from tonearm.sources.database import Database
 from tonearm.sources.systems import ChangeWindow, SourceTable
@@ -47,6 +49,18 @@ def test_loads_from_a_database_resume_from_their_mark(spark, lake, url):
     assert lake.bronze("changes").read().columns == ["id", "changed"]
 
 
+def test_the_command_line_loads_through_a_connection_file(spark, lake, url, tmp_path):
+    connection, control = tmp_path / "source.json", str(tmp_path / "control")
+    connection.write_text(json.dumps({"url": url, "readers": 2}))
+    ddl = "schema_name string, table_name string, cdc_col string, from_date string, cdc string"
+    frame(spark, ddl, ("music", "changes", "changed", None, "2024-01-28")).write.parquet(control)
+
+    arguments = ["load", "--connection", str(connection), "--control", control]
+
+    assert main(["--lake", lake.root.path, *arguments]) == 0
+    assert values_of(lake.bronze("changes").read(), "id") == [29, 30]
+
+
 def test_names_are_checked_before_they_reach_the_database(spark, url):
     table = SourceTable("music", "changes; DROP TABLE music.changes", "changed")
     with pytest.raises(ValueError):

@@ -167,6 +167,18 @@ def test_importance_goes_to_the_feature_that_decides(spark):
     assert shares["genre"] > 0.9 and sum(shares.values()) == pytest.approx(1)
 
 
+def test_boosting_counts_every_example_of_a_repeated_combination(spark):
+    examples = spark.range(400).selectExpr(
+        "200 AS duration_sec",
+        "2020 AS release_year",
+        "string(id % 2) AS genre",
+        "'DE' AS artist_country",
+        "int(id % 2) AS is_hit",
+    )
+    model = HitModel.fit(BoostedTrees(rounds=2), examples, fit_preparation(examples))
+    assert model.score(examples).where("prediction != is_hit").isEmpty()
+
+
 def test_every_candidate_is_scored_and_unseen_genres_act_alike(spark, lake, odd_feeds):
     star = FeedStar.in_folder(spark, odd_feeds)
     model = HitModel.load(train_on_all(lake, star, SMALL_FOREST))

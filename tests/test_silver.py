@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import rows_of, values_of
 from tests.crashes import crash_after
 from tests.rows import day, land, play, track, user
+from tonearm.lake import Lake
 from tonearm.settings import BATCH_BYTES
 from tonearm.sources.append_table import AppendTable
 from tonearm.sources.schemas import SchemaConflict
@@ -24,6 +25,16 @@ def test_a_stream_without_files_waits_for_them(lake):
     assert refresh_silver(lake, [silver_spec(PLAYS)]) == [SilverRun(PLAYS.name, 0, 0)]
 
 
+def test_a_run_without_new_files_still_names_its_table_in_the_catalog(spark, lake):
+    land(lake.bronze(PLAYS.name), PLAYS, play(1, 1))
+    refresh_silver(lake, [silver_spec(PLAYS)])
+    later = Lake(spark, lake.root.path, f"{lake.database}_later")
+
+    refresh_silver(later, [silver_spec(PLAYS)])
+
+    assert rows_of(silver(later, PLAYS.name)) == [play(1, 1)]
+
+
 def test_tracks_are_cleaned_and_all_kept(lake):
     land(lake.bronze(TRACKS.name), TRACKS, *[track(1, 1, name=" a--b–c", seconds=None)] * 2)
     refresh_silver(lake, [silver_spec(TRACKS)])

@@ -77,13 +77,15 @@ class BoostedTrees:
     seed: int = SEED
 
     def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
+        # MLlib wants a share of the weight, and one below a half.
+        leaf_share = min(self.min_leaf_rows / examples.count(), 0.49)
         classifier = GBTClassifier(
             labelCol=LABEL,
             weightCol=_WEIGHT,
             maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,
-            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=leaf_share,
             checkpointInterval=4,
             seed=self.seed,
         )

@@ -1,4 +1,7 @@
-"""Streams that keep derived tables current while plays and changes arrive."""
+"""Streams that keep derived tables current while plays and changes arrive.
+
+Every run is a new job that knows only what earlier runs have stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +28,8 @@ _ON_TIME_PLAYS_SQL = "(FROM fact_stream WHERE arrived_at <= stream_timestamp + I
 def stream_dedup_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays delivered within a week, without redeliveries, remembering no more than that week."""
     replay = Replay(spark, data_dir)
-    job = HorizonDedupJob(replay.lake)
     for _ in replay.deliver(replay.lake.bronze, [PLAYS], JULY):
+        job = HorizonDedupJob(replay.lake)
         job.run()
     return job.plays.read()
 
@@ -39,8 +42,8 @@ STREAM_DEDUP_HORIZON_SQL = "SELECT * FROM " + first_arrivals(
 def stream_hourly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and listening time per hour of play and device, accepting rows up to a week late."""
     replay = Replay(spark, data_dir)
-    job = HourlyListeningJob(replay.lake)
     for _ in replay.deliver(replay.lake.bronze, [PLAYS], JULY):
+        job = HourlyListeningJob(replay.lake)
         job.run()
     return job.hours.read()
 
@@ -55,8 +58,8 @@ FROM {_ON_TIME_PLAYS_SQL} GROUP BY ALL
 def stream_track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listening time per track, kept right through three runs as corrections arrive."""
     replay = Replay(spark, data_dir)
-    job = TrackPopularityJob(replay.lake)
     for _ in replay.deliver(replay.lake.silver, [PLAYS], APRIL, OCTOBER):
+        job = TrackPopularityJob(replay.lake)
         job.run()
     return job.totals.read()
 
@@ -111,8 +114,8 @@ STREAM_EXPECTATION_METRICS_SQL = for_each(
 def stream_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with its track, repaired over three runs when the track came or changed later."""
     replay = Replay(spark, data_dir)
-    job = PlayTrackViewJob(replay.lake)
     for _ in replay.deliver(replay.lake.silver, [PLAYS, TRACKS], APRIL, OCTOBER):
+        job = PlayTrackViewJob(replay.lake)
         job.run()
     return job.view.read().select(
         "stream_id", "track_id", "track_name", "artist_id", "track_version", "match_kind"

@@ -55,16 +55,12 @@ def monthly_subscribers(star: Star) -> DataFrame:
         {"users": F.sum("net").over(in_time), "until": F.lead("since").over(in_time)}
     )
     reported_months = versions.agg(F.collect_set("since")).scalar()
-    month = F.col("month_start")
+    since, until = F.col("since"), F.col("until")
+    covered = F.filter("months", lambda day: (day >= since) & (until.isNull() | (day < until)))
+    new_users = F.when(F.col("month_start") == since, F.col("new_users")).otherwise(0)
     return (
         sizes.where(F.col("users") > 0)
         .withColumn("months", reported_months)
-        .withColumn("month_start", F.explode("months"))
-        .where((month >= F.col("since")) & (F.col("until").isNull() | (month < F.col("until"))))
-        .select(
-            "month_start",
-            *group,
-            "users",
-            F.when(month == F.col("since"), F.col("new_users")).otherwise(0).alias("new_users"),
-        )
+        .withColumn("month_start", F.explode(covered))
+        .select("month_start", *group, "users", new_users.alias("new_users"))
     )

@@ -9,6 +9,9 @@ from tonearm.sources.files import Draft, Location
 
 BATCH = "batch"
 
+# A batch is often a few large files. Small row groups let the next layer share them among tasks.
+_PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.size": 4 << 20}
+
 
 class StagedBatch:
     """Rows that are written but not yet visible, with the figures measured while writing."""
@@ -53,7 +56,7 @@ class AppendTable:
         """
         draft, observation = Draft(self.folder), Observation()
         observed = rows.observe(observation, F.count("*").alias("row_count"), *figures)
-        observed.write.parquet(draft.path, compression="snappy")
+        observed.write.options(**_PARQUET_OPTIONS).parquet(draft.path)
         return StagedBatch(draft, observation.get)
 
     def append(self, rows: DataFrame, batch: str) -> int:

@@ -81,6 +81,13 @@ class SilverJob(StreamJob):
         bronze = lake.bronze(spec.source or spec.name)
         super().__init__(f"silver_{spec.name}", self.table.folder, bronze.folder)
 
+    def run(self) -> None:
+        super().run()
+        # A catalog may have forgotten a table for which this run found nothing new.
+        named = self.spark.catalog.tableExists(self.lake.silver_name(self.spec.name))
+        if not named and self.table.batches():
+            self.lake.register_silver(self.spec.name, self.table.read().schema)
+
     def incoming(self, rows: DataFrame) -> DataFrame:
         """The bronze rows that a batch of the stream stands for."""
         return rows.drop(*_RESCUE_COLUMNS)
