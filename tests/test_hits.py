@@ -154,6 +154,28 @@ def test_both_models_are_compared_on_the_same_rows(spark, odd_feeds):
     assert [row[4] for row in rows[:2]] == [guesses.count((0, 0)), guesses.count((1, 1))]
 
 
+def test_the_calibration_plan_describes_the_held_out_scores(spark, odd_feeds):
+    scored = models.hit_random_forest(spark, odd_feeds, SMALL_FOREST).where("split_name = 'test'")
+    bands = {}
+    for hit, chance in rows_of(scored.select("is_hit", "probability")):
+        bands.setdefault(min(int(chance * 20), 19) / 20, []).append(hit)
+
+    report = models.hit_calibration(spark, odd_feeds, SMALL_FOREST)
+
+    expected = [(edge, len(hits), sum(hits)) for edge, hits in bands.items()]
+    assert_same_rows(report.select("from_probability", "examples", "hits"), expected)
+
+
+def test_importances_and_losses_are_well_formed_on_odd_rows(spark, odd_feeds):
+    shares = dict(rows_of(models.hit_feature_importance(spark, odd_feeds, SMALL_FOREST)))
+    curve = rows_of(models.hit_boosting_rounds(spark, odd_feeds, FEW_ROUNDS))
+
+    assert set(shares) == set(FEATURES) and sum(shares.values()) == pytest.approx(1)
+    assert all(0 <= loss < math.inf for row in curve for loss in row[1:3])
+    assert curve[-1][1] < curve[0][1]
+    assert sum(is_best for *_, is_best in curve) == 1
+
+
 def test_importance_goes_to_the_feature_that_decides(spark):
     examples = spark.range(400).selectExpr(
         "id AS track_id",

@@ -28,6 +28,7 @@ from tonearm.lake import Lake
 from tonearm.reports.index import REPORTS
 from tonearm.session import build_session
 from tonearm.sources.database import Database
+from tonearm.sources.schemas import SchemaConflict
 from tonearm.sources.systems import ParquetExport, SourceSystem
 from tonearm.star import STAR_TABLES
 from tonearm.streaming.job import Mode
@@ -41,6 +42,7 @@ _LEARNERS = {learner.name: learner for learner in (Forest, BoostedTrees)}
 # Failures whose message says all there is to say.
 _EXPECTED_ERRORS = (
     LoadsFailed,
+    SchemaConflict,
     RefusedStatement,
     Unanswerable,
     AnalysisException,

@@ -9,10 +9,13 @@ from tonearm.plans.sql import CURRENT_ARTISTS, CURRENT_PLAYS, CURRENT_TRACKS
 from tonearm.reports import catalogue, charts
 from tonearm.star import FeedStar
 
+# Plays are counted per track and listener first, which thins out a hot track before the join.
 PLAYS_BY_GENRE_AND_YEAR = """
-SELECT genre, year(release_date) AS release_year, count(*) AS plays,
+SELECT genre, year(release_date) AS release_year, sum(plays) AS plays,
     count(DISTINCT track_id) AS tracks, count(DISTINCT user_id) AS listeners
-FROM fact_streams JOIN dim_tracks USING (track_id) JOIN dim_artists USING (artist_id)
+FROM (SELECT track_id, user_id, count(*) AS plays FROM fact_streams GROUP BY track_id, user_id)
+JOIN dim_tracks USING (track_id)
+JOIN dim_artists USING (artist_id)
 GROUP BY genre, release_year
 """
 

@@ -87,6 +87,9 @@ class HourlyListeningJob(StreamJob):
     An hour stays in the state store until no on-time row can come for it. Two watermarks decide
     that, of which Spark follows the lower: one on the plays and one on the deliveries. Without the
     second, a single play dated in the future would close hours that are still open.
+
+    The state is small at any traffic, but is divided into as many stores as the session has shuffle
+    partitions when the job first starts. A few are enough.
     """
 
     output_mode = "update"

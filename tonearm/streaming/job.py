@@ -6,7 +6,7 @@ import logging
 import time
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 from enum import StrEnum
@@ -24,6 +24,9 @@ from tonearm.sources.versioned_table import MicroBatch
 
 _log = logging.getLogger(__name__)
 
+# How often a continuous chain looks after its streams.
+_WATCH_SECONDS = 1
+
 
 class Mode(StrEnum):
     """Whether streams stop after the files that have landed, or stay up and wait for more."""
@@ -97,11 +100,15 @@ class StreamJob(ABC):
             try:
                 self._drain()
                 return
-            except StreamingQueryException:
-                self.stop()
-                if not self._outgrown:
-                    raise
-                _log.info("%s: restarting with new columns", self.name)
+            except StreamingQueryException as failure:
+                self._prepare_restart(failure)
+
+    def keep_up(self) -> None:
+        """Start a continuous job that isn't up yet or needs new columns; raise if it failed."""
+        if self.query is not None and (failure := self.query.exception()):
+            self._prepare_restart(failure)
+        if self.query is None:
+            self._start()
 
     def stop(self) -> None:
         if self.query is not None:
@@ -136,6 +143,12 @@ class StreamJob(ABC):
         )
         return True
 
+    def _prepare_restart(self, failure: StreamingQueryException) -> None:
+        self.stop()
+        if not self._outgrown:
+            raise failure
+        _log.info("%s: restarting with new columns", self.name)
+
     def _drain(self) -> None:
         if "availableNow" in self._trigger:
             self.query.awaitTermination()
@@ -178,9 +191,12 @@ class Chain:
         for job in self._jobs:
             job.run()
 
-    def run(self) -> None:
-        """Settle once, or in continuous mode keep watching over the jobs until interrupted."""
-        self.settle()
-        while self._mode is Mode.CONTINUOUS:
-            time.sleep(self._interval.total_seconds())
+    def run(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Settle once or, in continuous mode, keep all jobs up ``until`` told to stop."""
+        if self._mode is Mode.TRIGGERED:
             self.settle()
+            return
+        while not until():
+            for job in self._jobs:
+                job.keep_up()
+            time.sleep(_WATCH_SECONDS)
