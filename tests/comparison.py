@@ -1,9 +1,9 @@
 """Comparing DataFrames with each other and with DuckDB, ignoring row order."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
-import duckdb
 from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {
@@ -18,9 +18,10 @@ _DUCKDB_TYPES = {
 }
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str):
     """An in-process DuckDB with a view for every table in ``data_dir``."""
-    connection = duckdb.connect()
+    # Held by this module until exit, DuckDB would report its own types as leaked.
+    connection = import_module("duckdb").connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
