@@ -65,6 +65,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}_{uuid4().hex}"
 
 
+def scratch_draft(spark: SparkSession, purpose: str) -> Draft:
+    """A new folder inside the shared one, which is removed when the application ends."""
+    draft = Draft(shared_folder(spark), prefix=f"{purpose}_")
+    draft.create_folder()
+    draft.discard_at_exit()
+    return draft
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)

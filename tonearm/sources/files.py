@@ -56,11 +56,14 @@ class Location:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Put a new file into this folder. Readers see all of it or nothing."""
         draft = Draft(self)
         stream = self._fs.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.publish(name)
