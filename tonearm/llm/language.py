@@ -101,13 +101,14 @@ def identify_languages(
 
 
 def _votes(rows: DataFrame) -> DataFrame:
-    """The rows that have letters, with the probabilities that their text alone gives."""
-    peaked = rows.where(F.col("n_letters") > 0).withColumn("peak", F.array_max("log_likelihood"))
+    """Add the probabilities that a row's text alone gives, or zeros if it has no letters."""
     odds = F.transform("log_likelihood", lambda value: F.exp(value - F.col("peak")))
+    weight = (F.col("n_letters") > 0).cast("double") / F.col("all_odds")
     return (
-        peaked.withColumn("odds", odds)
+        rows.withColumn("peak", F.array_max("log_likelihood"))
+        .withColumn("odds", odds)
         .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda so_far, odd: so_far + odd))
-        .withColumn("votes", F.transform("odds", lambda odd: odd / F.col("all_odds")))
+        .withColumn("votes", F.transform("odds", lambda odd: odd * weight))
     )
 
 
