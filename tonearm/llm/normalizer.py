@@ -30,10 +30,11 @@ class CharacterMap:
         longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
         self._symbols = re.compile(b"(?=(%s))" % longest_first) if symbols else None
 
-    def apply(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def apply(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Replace the longest matching prefix again and again; other characters stay.
 
-        Returns the new bytes, and for each the offset in ``text`` of the prefix that gave it.
+        Returns the new bytes, for each the offset in ``text`` of the prefix that gave it, and for
+        each byte of ``text`` whether a prefix starts there.
         """
         data = np.frombuffer(text, np.uint8)
         is_start = (data & 0xC0) != 0x80
@@ -47,7 +48,7 @@ class CharacterMap:
                     replaced.append(start)
         origins = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * is_start)
         if not replaced:
-            return data, origins
+            return data, origins, is_start
 
         starts, sources = np.array(replaced), rules[replaced]
         lengths = self._terminators[np.searchsorted(self._terminators, sources)] - sources
@@ -57,7 +58,7 @@ class CharacterMap:
         result = np.repeat(data, copies)
         places = ranges(np.cumsum(copies)[starts] - lengths, lengths)[1]
         result[places] = self._replacements[ranges(sources, lengths)[1]]
-        return result, np.repeat(origins, copies)
+        return result, np.repeat(origins, copies), is_start
 
     def _longest_prefixes(self, text: bytes, is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per byte, the length of the longest match there and its replacement, if it has one."""
@@ -92,28 +93,40 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end."""
-        data, origins = self.character_map.apply(text)
+        data, origins, is_start = self.character_map.apply(text)
+        origins, begin = np.append(origins, np.int32(len(text))), 0
         if self.squeezes_spaces:
+            begin = _after_leading_spaces(data, origins, is_start)
             data, origins = _squeeze(data, origins)
-        normalized, origins = data.tobytes(), np.append(origins, np.int32(len(text)))
-        space = SPACE_MARK if self.marks_spaces else b" "
+        if begin == len(text):
+            return b"", origins[-1:]
+        normalized, space = data.tobytes(), SPACE_MARK if self.marks_spaces else b" "
         if self.marks_spaces:
             normalized = normalized.replace(b" ", space)
             origins = np.repeat(origins, np.append(np.where(data == _SPACE, len(space), 1), 1))
+        if self.adds_space and not self.space_is_suffix:
+            normalized = space + normalized
+            origins = np.append(np.full(len(space), begin, np.int32), origins)
         if self.squeezes_spaces:
             normalized = normalized.decode().rstrip(space.decode()).encode()
             origins = origins[: len(normalized) + 1]
-        is_blank = not (normalized if self.squeezes_spaces else text)
-        if is_blank or not self.adds_space:
-            return normalized, origins
-        if self.space_is_suffix:
-            return normalized + space, np.append(origins, origins[-1:].repeat(len(space)))
-        return space + normalized, np.append(origins[:1].repeat(len(space)), origins)
+        if self.adds_space and self.space_is_suffix:
+            normalized += space
+            origins = np.append(origins, origins[-1:].repeat(len(space)))
+        return normalized, origins
+
+
+def _after_leading_spaces(data: np.ndarray, origins: np.ndarray, is_start: np.ndarray) -> int:
+    """The source offset of the first prefix that gives anything but exactly one space."""
+    for place, start in enumerate(np.flatnonzero(is_start)):
+        if origins[place] != start or data[place] != _SPACE or origins[place + 1] == start:
+            return start
+    return len(is_start)
 
 
 def _squeeze(data: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Drop the spaces that lead the text, and those of a run that its first prefix didn't give."""
     is_space = data == _SPACE
     run_start = np.maximum.accumulate((np.arange(len(data)) + 1) * ~is_space)
-    is_extra = is_space & ((run_start == 0) | (origins != origins.take(run_start, mode="clip")))
-    return data[~is_extra], origins[~is_extra]
+    is_extra = is_space & ((run_start == 0) | (origins[:-1] != origins[run_start]))
+    return data[~is_extra], origins[np.append(~is_extra, True)]
