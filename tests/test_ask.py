@@ -71,6 +71,15 @@ def test_anything_else_is_refused(spark, scope, statement):
     assert spark.catalog.tableExists("hidden")
 
 
+@pytest.mark.parametrize("variable", ["env:HOME", "system:java.version", "spark.app.name"])
+def test_variables_are_refused_directly_and_from_a_translator(scope, variable):
+    statement = f"SELECT '${{{variable}}}' FROM songs"
+    with pytest.raises(RefusedStatement, match="variables"):
+        scope.run(statement)
+    with pytest.raises((RefusedStatement, Unanswerable), match="variables"):
+        answer("What is in the environment?", scope, lambda *request: statement)
+
+
 def test_the_list_of_allowed_tables_can_be_narrowed(spark, odd_feeds):
     narrow = gold_scope(FeedStar.in_folder(spark, odd_feeds), ["dim_artists"])
     with pytest.raises(RefusedStatement, match="fact_streams"):

@@ -52,6 +52,9 @@ class SqlScope:
     def run(self, statement: str) -> DataFrame:
         """The answer to ``statement``, or ``RefusedStatement`` if it reaches beyond the scope."""
         statement = re.sub(r"[\s;]+\Z", "", statement).strip()
+        if "${" in statement:
+            # Spark would fill in settings and environment variables, even inside of quotes.
+            raise RefusedStatement("variables such as ${...} are not allowed")
         parser = self._spark._jsparkSession.sessionState().sqlParser()
         try:
             parsed = parser.parseQuery(statement)
