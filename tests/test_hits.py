@@ -40,7 +40,7 @@ def test_preparation_scales_by_the_population_and_gives_unseen_values_zeros(spar
 
     rows = preparation.vectorize(frame(spark, ddl, (4, 9, "b"), (None, 5, None), (1, 5, "new")))
 
-    assert preparation.categories == {"kind": ["B", "b", None]}
+    assert rows_of(preparation.categories.drop("name")) == [(None, 2), ("B", 0), ("b", 1)]
     assert [list(row.features.toArray()) for row in rows.collect()] == [
         [2, 0, 0, 1, 0],
         [0, 0, 0, 0, 1],
@@ -48,6 +48,18 @@ def test_preparation_scales_by_the_population_and_gives_unseen_values_zeros(spar
     ]
 
 
+def test_any_number_of_categories_is_encoded_without_a_broadcast(spark, unaided):
+    known = spark.range(150_000).selectExpr("lpad(id, 6, '0') AS kind", "string(id % 2) AS side")
+    preparation = Preparation.fit(known, categorical=["kind", "side"])
+    rows = [(1, "000000", "1"), (2, "149999", "0"), (3, "123456", None), (4, "new", "1")]
+
+    encoded = preparation.vectorize(frame(spark, "id int, kind string, side string", *rows))
+
+    assert preparation.widths == {"kind": 150_000, "side": 2}
+    ones = [list(row.features.indices) for row in encoded.orderBy("id").collect()]
+    assert ones == [[0, 150_001], [149_999, 150_000], [123_456], [150_001]]
+
+
 def test_the_report_takes_any_labels_and_scores_a_zero_divisor_as_zero(spark):
     rows = frame(spark, "truth string, guess string", *[("a", "a")] * 2, ("a", "c"), ("b", "a"))
     assert_same_rows(
@@ -201,6 +213,21 @@ def test_boosting_counts_every_example_of_a_repeated_combination(spark):
     assert model.score(examples).where("prediction != is_hit").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("hits", "misses", "is_split"), [(10, 10, False), (19, 21, False), (20, 20, True)]
+)
+def test_a_boosted_leaf_needs_twenty_examples_at_every_size(spark, hits, misses, is_split):
+    examples = spark.range(-hits, misses).selectExpr(
+        "200 AS duration_sec",
+        "2020 AS release_year",
+        "string(id < 0) AS genre",
+        "'DE' AS artist_country",
+        "int(id < 0) AS is_hit",
+    )
+    model = HitModel.fit(BoostedTrees(rounds=1), examples, fit_preparation(examples))
+    assert (model.trees.totalNumNodes > 1) == is_split
+
+
 def test_every_candidate_is_scored_and_unseen_genres_act_alike(spark, lake, odd_feeds):
     star = FeedStar.in_folder(spark, odd_feeds)
     model = HitModel.load(train_on_all(lake, star, SMALL_FOREST))

@@ -32,6 +32,7 @@ SCORES = ("probability", "prediction")
 _WEIGHT = "count"
 _MANIFEST = "model.json"
 _ROWS_OF_ONE_PARTITION = 2500
+_MOST_PARTITION_ROWS = 50_000
 
 Trees = RandomForestClassificationModel | GBTClassificationModel
 
@@ -77,13 +78,16 @@ class BoostedTrees:
     seed: int = SEED
 
     def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
-        # MLlib wants a share of the weight, and one below a half.
-        leaf_share = min(self.min_leaf_rows / examples.count(), 0.49)
+        total = examples.count()
+        # MLlib takes the smallest leaf as a share of the weight, and only one below a half. Too few
+        # examples for two such leaves therefore give trees that are not split at all.
+        can_split = total >= 2 * self.min_leaf_rows
+        leaf_share = max(self.min_leaf_rows - 0.5, 0) / total if can_split else 0.0
         classifier = GBTClassifier(
             labelCol=LABEL,
             weightCol=_WEIGHT,
             maxIter=self.rounds,
-            maxDepth=self.depth,
+            maxDepth=self.depth if can_split else 0,
             stepSize=self.rate,
             minWeightFractionPerNode=leaf_share,
             checkpointInterval=4,
@@ -172,10 +176,12 @@ def _training_rows(rows: DataFrame, preparation: Preparation, fewest: int) -> Da
 
     MLlib seeds its sampling per partition, so a fixed layout gives the same draws on any cluster.
     Every partition also sends a full set of histograms per tree level. Their number therefore
-    starts at ``fewest`` and grows only with the root of the rows.
+    starts at ``fewest`` and grows only with the root of the rows, until partitions are full.
     """
-    partitions = max(math.ceil(math.sqrt(rows.count() / _ROWS_OF_ONE_PARTITION)), fewest)
-    laid_out = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    total = rows.count()
+    wanted = max(math.sqrt(total / _ROWS_OF_ONE_PARTITION), total / _MOST_PARTITION_ROWS, fewest)
+    vectors = preparation.vectorize(rows).repartition(math.ceil(wanted), *rows.columns)
     label = nominal(F.col(LABEL), LABEL, 2)
     weight = [_WEIGHT] if _WEIGHT in rows.columns else []
-    return checkpoint(preparation.vectorize(laid_out).select("features", label, *weight))
+    laid_out = vectors.sortWithinPartitions(*rows.columns)
+    return checkpoint(laid_out.select("features", label, *weight))

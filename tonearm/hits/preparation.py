@@ -4,45 +4,51 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.joins import Facts
+from tonearm.session import materialize, summary_frame
 from tonearm.sources.files import Location
 
-# One-hot encoding is for labels. A column with more values than this is free text or an id.
-MAX_CATEGORIES = 100_000
-
-_FILE = "preparation.json"
+_FIGURES = "preparation.json"
+_CATEGORIES = "categories"
+_CATEGORY_DDL = "name string, value string, index int"
 
 
 @dataclass(frozen=True)
 class Preparation:
     """The mean and deviation of each numeric column and the categories of each categorical one.
 
-    MLlib's scaler divides by the sample deviation and its indexer cannot tell null from an unseen
-    value, which is why these few figures are fitted here.
+    ``categories`` is a table of column ``name``, ``value`` and ``index``, of any length; ``widths``
+    counts its rows per name. MLlib's scaler divides by the sample deviation, and its indexer
+    collects all values and cannot tell null from an unseen one, which is why neither is used.
     """
 
     means: dict[str, float | None]
     deviations: dict[str, float | None]
-    categories: dict[str, list[str | None]]
+    widths: dict[str, int]
+    categories: DataFrame
 
     @classmethod
     def fit(
         cls, rows: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
     ) -> Preparation:
         """Learn from ``rows``. Categories are in byte order, with null, if it occurs, last."""
-        return cls(*_moments(rows, numeric), _categories(rows, categorical))
+        return cls(*_moments(rows, numeric), *_categories(rows, categorical))
 
     @classmethod
     def load(cls, folder: Location) -> Preparation:
-        return cls(**json.loads((folder / _FILE).read_text()))
+        categories = folder.spark.read.schema(_CATEGORY_DDL).parquet((folder / _CATEGORIES).path)
+        return cls(**json.loads((folder / _FIGURES).read_text()), categories=categories)
 
     def save(self, folder: Location) -> None:
-        folder.add_text(_FILE, json.dumps(asdict(self)))
+        self.categories.write.parquet((folder / _CATEGORIES).path)
+        figures = {"means": self.means, "deviations": self.deviations, "widths": self.widths}
+        folder.add_text(_FIGURES, json.dumps(figures))
 
     def scaled(self, name: str) -> Column:
         """The column in population deviations from its mean; 0 if it was constant, null if null."""
@@ -50,38 +56,33 @@ class Preparation:
             return F.when(F.col(name).isNotNull(), 0.0)
         return (F.col(name) - self.means[name]) / self.deviations[name]
 
-    def index(self, name: str) -> Column:
-        """The position of the column's value among its categories; one past them if unseen."""
-        known = self.categories[name]
-        values = F.from_json(F.lit(json.dumps(known)), "array<string>")
-        found = F.nullif(F.array_position(values, F.col(name)), F.lit(0)) - 1
-        if None in known:
-            found = F.when(F.col(name).isNull(), known.index(None)).otherwise(found)
-        return F.coalesce(found, F.lit(len(known))).cast("int")
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add, for each categorical column, the position of its value; one past all if unseen."""
+        facts = Facts.of(rows)
+        for name in self.widths:
+            known = self.categories.where(F.col("name") == name)
+            known = known.select("value", "index").toDF(f"_{name}_value", _index(name))
+            own, its = F.col(name), F.col(f"_{name}_value")
+            facts = facts.join(known, own.eqNullSafe(its), [own], [its])
+        unseen = {_index(name): width for name, width in self.widths.items()}
+        return facts.rows.drop(*(f"_{name}_value" for name in self.widths)).fillna(unseen)
 
     def one_hot(self, name: str) -> Column:
-        """An array with a 1 at the value's category and 0 elsewhere; all zeros if it is unseen."""
-        width = len(self.categories[name])
-        zeros = F.array_repeat(F.lit(0), width)
-        return F.slice(F.array_insert(zeros, self.index(name) + 1, 1), 1, width)
+        """For ``indexed`` rows, an array with a 1 at the value's category, if any, and else 0."""
+        zeros = F.array_repeat(F.lit(0), self.widths[name])
+        return F.slice(F.array_insert(zeros, F.col(_index(name)) + 1, 1), 1, self.widths[name])
 
     def slot_sources(self) -> list[str]:
         """For each entry of the feature vector, the column that it comes from."""
-        one_hot = [name for name, known in self.categories.items() for _ in known]
-        return [*self.means, *one_hot]
+        return [*self.means, *(name for name, width in self.widths.items() for _ in range(width))]
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``. A missing number is taken to be the mean."""
         numbers = {f"_{name}": F.coalesce(self.scaled(name), F.lit(0.0)) for name in self.means}
-        indexes = [f"_{name}_index" for name in self.categories]
-        vectors = [f"_{name}" for name in self.categories]
-        indexed = rows.withColumns(numbers).select(
-            "*",
-            *(
-                nominal(self.index(name), alias, len(known) + 1)
-                for alias, (name, known) in zip(indexes, self.categories.items(), strict=True)
-            ),
-        )
+        sizes = {_index(name): width + 1 for name, width in self.widths.items()}
+        described = {index: nominal(F.col(index), index, size) for index, size in sizes.items()}
+        indexes, vectors = list(sizes), [f"_{name}" for name in self.widths]
+        indexed = self.indexed(rows).withColumns(numbers | described)
         # The encoder leaves out the last index, which is the one for unseen values.
         encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True).fit(indexed)
         assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
@@ -103,11 +104,22 @@ def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[dict, dict]:
     return means.asDict(), deviations.asDict()
 
 
-def _categories(rows: DataFrame, names: Sequence[str]) -> dict[str, list[str | None]]:
+def _index(name: str) -> str:
+    return f"_{name}_index"
+
+
+def _categories(rows: DataFrame, names: Sequence[str]) -> tuple[dict[str, int], DataFrame]:
+    """Number the distinct values in a parallel sort. One row per task and name is collected."""
     if not names:
-        return {}
+        return {}, summary_frame(rows.sparkSession, [], _CATEGORY_DDL)
     pairs = rows.unpivot([], list(names), "name", "value").distinct()
-    found = pairs.orderBy(F.asc_nulls_last("value")).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(names)} hold more than {MAX_CATEGORIES} categories")
-    return {name: [pair.value for pair in found if pair.name == name] for name in names}
+    placing = {"place": F.monotonically_increasing_id(), "task": F.spark_partition_id()}
+    ordered = materialize(pairs.orderBy("name", F.asc_nulls_last("value")).withColumns(placing))
+    widths, shifts = dict.fromkeys(names, 0), {}
+    runs = ordered.groupBy("name", "task").agg(F.min("place"), F.count("*")).collect()
+    for name, task, first, size in sorted(runs):
+        shifts[f"{task}:{name}"] = widths[name] - first
+        widths[name] += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "map<string, long>")
+    index = F.col("place") + shift[F.concat_ws(":", "task", "name")]
+    return widths, ordered.select("name", "value", index.cast("int").alias("index"))

@@ -133,7 +133,7 @@ def hit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     fitted = Preparation.fit(catalogue(replay.feeds), categorical=CATEGORICAL_FEATURES)
     preparation = _kept(replay, fitted)
-    return replay.table("candidate_tracks").select(
+    return preparation.indexed(replay.table("candidate_tracks")).select(
         "track_id",
         preparation.one_hot("genre").alias("genre_vector"),
         preparation.one_hot("artist_country").alias("country_vector"),
