@@ -101,3 +101,9 @@ def test_a_split_holds_out_the_lowest_draws_of_each_class(spark):
     expected = sorted(key for ids in classes.values() for key in ids[: round(len(ids) / 5)])
     assert values_of(split.where("split_name = 'test'"), "id") == expected
     assert split.where("split_name = 'train'").count() == 30_000 - len(expected)
+
+
+def test_a_sample_falls_into_the_test_split_no_more_often_than_other_rows(spark):
+    split = stratified_split(spark.range(20_000).withColumn("y", F.lit(1)), "id", "y", 0.2, seed=42)
+    sides = values_of(capped_sample(split, "id", 1000, seed=42), "split_name")
+    assert 160 <= sides.count("test") <= 240

@@ -13,13 +13,16 @@ from tonearm.functions.names import column
 _BUCKET_SHIFT = 64 - 12
 
 
-def _draw(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), column(key))
+def _draw(key: str, *seeds: int | str) -> Column:
+    return F.xxhash64(*map(F.lit, seeds), column(key))
 
 
 def capped_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """The ``size`` rows with the lowest draws, or all rows if there are no more than that."""
-    draw = _draw(key, seed)
+    """The ``size`` rows with the lowest draws, or all rows if there are no more than that.
+
+    The draws are independent of those of a split with the same seed.
+    """
+    draw = _draw(key, seed, "sample")
     # Every task would otherwise send its own best rows to the final choice. About twice the sample
     # passes this filter; the chance that too few do is below one in 10^20.
     total = rows.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
