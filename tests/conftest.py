@@ -53,14 +53,26 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _recorded(scale: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(folder, scale)
+
+
 @pytest.fixture(scope="session")
 def small_feeds() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _recorded("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_feeds() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _recorded("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_feeds() -> str:
+    return _recorded("sf0.1")
 
 
 @pytest.fixture(scope="session")
