@@ -96,3 +96,16 @@ def test_the_pairs_of_a_key_that_both_sides_repeat_are_shared_among_tasks(spark,
 
     assert pairs.exceptAll(left.join(right, "key")).isEmpty() and pairs.count() == 90_300
     assert largest_share(pairs) < 0.25
+
+
+def test_a_chain_of_joins_samples_its_facts_once(spark, unaided):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    facts = Facts.of(spark.range(1000, numPartitions=1).mapInArrow(counting, "id long"))
+    for name in "abc":
+        facts = facts.lookup(spark.range(1000).withColumn(name, F.lit(1)), "id")
+    assert scans.value == 1

@@ -60,10 +60,10 @@ class Facts:
         how: str = "left",
     ) -> Facts:
         """Join on a ``condition`` that holds only where ``own_keys`` equal ``its_keys``."""
-        plain = self.transform(lambda rows: rows.join(dimension, condition, how))
-        if fits_broadcast(dimension):
-            return plain
-        heavy = self.probe.heavy_keys(own_keys)
+        is_small = fits_broadcast(dimension)
+        probed = self if is_small else replace(self, probe=self.probe.stored())
+        plain = probed.transform(lambda rows: rows.join(dimension, condition, how))
+        heavy = None if is_small else probed.probe.heavy_keys(own_keys)
         if not (heavy and _hash_alike(self.rows.select(*own_keys), dimension.select(*its_keys))):
             return plain
         joined = self._dealt(own_keys, heavy).join(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column
-from tonearm.session import is_within
+from tonearm.session import checkpoint, is_within
 from tonearm.settings import HEAVY_KEY_ROWS, SKEW_CHECK_BYTES
 
 # The heaviest keys are singled out. Any other holds under 1/4096 of the rows and is handled whole.
@@ -61,12 +61,17 @@ class Probe:
 
     rows: DataFrame
     fraction: float
+    is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame) -> Probe:
         fraction = min(_SIGHTINGS_AT_LIMIT / HEAVY_KEY_ROWS.value(rows.sparkSession), 1.0)
         return cls(rows.sample(fraction, seed=0), fraction)
 
+    def stored(self) -> Probe:
+        """The same sample, drawn once, so that later questions don't read all rows again."""
+        return self if self.is_stored else Probe(checkpoint(self.rows), self.fraction, True)
+
     def heavy_keys(self, keys: Sequence[Column]) -> HeavyKeys | None:
         """Run a job that finds the heavy values of ``keys``; None if there are none."""
         limit = HEAVY_KEY_ROWS.value(self.rows.sparkSession)

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from tonearm.session import is_within
 from tonearm.settings import SCAN_WHOLE_BYTES
 
+_FILE_GROUPS = 1 << 16
+
 
 def skipping_files(scan: DataFrame, condition: Column) -> DataFrame:
-    """``scan.where(condition)``, reading the other columns only from files that have a match.
+    """``scan.where(condition)``, reading the other columns mostly from files that have a match.
 
     Spark doesn't use Parquet's statistics on zone-less timestamps, and would decode every column
-    of every file to find one night's rows. Only the names of matching files are collected.
+    of every file to find one night's rows. Files are hashed into a fixed number of groups, and only
+    the numbers of the groups with a match are collected, however many files there are.
     """
-    matching, path = scan.where(condition), F.col("_metadata.file_path")
+    matching, group = scan.where(condition), f"pmod(hash(_metadata.file_path), {_FILE_GROUPS})"
     if is_within(scan, SCAN_WHOLE_BYTES):
         return matching
-    files = [file for (file,) in matching.select(path).distinct().collect()]
-    return matching.where(path.isin(files))
+    groups = [str(number) for (number,) in matching.selectExpr(group).distinct().collect()]
+    return matching.where(f"{group} IN ({', '.join(groups)})" if groups else "false")
