@@ -1,11 +1,14 @@
 """Short ways to write rows of the star by hand. Times are given as days of January 2024."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.session import summary_frame
 from tonearm.sources.append_table import AppendTable
+from tonearm.sources.versioned_table import Version
 from tonearm.star import StarTable
 
 
@@ -38,3 +41,9 @@ def land(target: AppendTable, table: StarTable | str, *rows: tuple) -> None:
     """Add ``rows`` to a bronze or silver table as one file in its next batch."""
     batch = f"{len(target.batches()):010d}"
     target.append(frame(target.folder.spark, table, *rows).coalesce(1), batch)
+
+
+def rows_written(version: Version) -> int:
+    """The rows in all files that were written for this version of a gold table."""
+    files = Path(version.table.folder.path).glob(f"v{version.number}_*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)

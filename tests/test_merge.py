@@ -1,21 +1,27 @@
 """Merges into stored tables: any cut or order of batches gives the same table, all or nothing."""
 
+from datetime import datetime
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.expected import CHANGE, expected_history, expected_latest, random_changes
-from tests.rows import frame
+from tests.rows import frame, rows_written
 from tonearm.operators.merge import (
     history_actions,
     merge_history,
     merge_latest,
     merge_totals,
     upsert_actions,
+    with_keys_of,
 )
+from tonearm.plans.replay import by_arrival
+from tonearm.session import materialize
+from tonearm.settings import MOST_AMENDMENTS
 from tonearm.sources.versioned_table import MicroBatch
+from tonearm.star import PLAYS, TRACKS, USERS, FeedStar
 
 MERGES = [merge_latest, merge_history]
 
@@ -32,26 +38,62 @@ def test_table_is_right_after_every_batch_in_any_order(spark, lake, either_size,
         assert_same_rows(table.read(), expected(received))
 
 
-@pytest.mark.parametrize("merge", MERGES)
-def test_a_large_table_is_rewritten_only_where_a_batch_touches_it(spark, lake, as_if_large, merge):
-    rows = spark.range(0, 3_000_000, 10_000).withColumn("time", F.lit(1))
-    before = merge(lake.gold("things").version(), rows, ["id"], "time")
+@pytest.mark.parametrize(
+    ("table", "merge"), [(PLAYS, merge_latest), (USERS, merge_history), (TRACKS, merge_history)]
+)
+def test_one_night_writes_about_its_own_rows(spark, lake, as_if_large, medium_feeds, table, merge):
+    changes = FeedStar.in_folder(spark, medium_feeds).changes(table)
+    earlier, night, _ = by_arrival(changes, datetime(2024, 10, 10), datetime(2024, 10, 11))
+    before = merge(lake.gold(table.name).version(), earlier, [table.key], table.sequence)
 
-    after = merge(before, frame(spark, "id bigint, time int", (0, 2), (20_000, 2)), ["id"], "time")
+    after = merge(before, night, [table.key], table.sequence)
 
-    assert len(before.files) == 3
-    assert len(set(before.files) & set(after.files)) == 2
+    assert 0 < rows_written(after) <= 3 * night.count() < rows_written(before) / 20
+    at_once = merge(lake.gold("whole").version(), earlier.union(night), [table.key], table.sequence)
+    assert_same_rows(after.read(), rows_of(at_once.read()))
 
 
-def test_a_history_spread_over_files_survives_a_change_to_its_neighbour(spark, lake, as_if_large):
-    changes = [(5000, time, "a", 1) for time in range(90)] + [(0, 1, "a", 1)]
-    table, neighbour = lake.gold("things"), (0, 2, "b", 1)
+def test_a_change_to_a_long_history_writes_only_the_versions_it_alters(spark, lake, as_if_large):
+    changes, late = [(5000, 2 * time, "a", 1) for time in range(90)], (5000, 7, "b", 1)
+    table = lake.gold("things")
     before = merge_history(table.version(), frame(spark, CHANGE, *changes), ["id"], "time")
 
-    after = merge_history(before, frame(spark, CHANGE, neighbour), ["id"], "time")
+    after = merge_history(before, frame(spark, CHANGE, late, changes[0]), ["id"], "time")
+
+    periods = [rows_of(rows.select("time", "end_date")) for rows in after.changes()]
+    assert periods == [[(6, 8)], [(6, 7), (7, 8)]]
+    assert_same_rows(after.read(), expected_history([*changes, late]))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "20k", -1])
+def test_the_lookup_finds_exactly_the_keys_of_a_batch(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    ends = frame(spark, "id bigint", (None,), (-(2**63),), (2**63 - 1,))
+    batch = spark.range(0, 40_000, 2).union(ends)
+
+    found = with_keys_of(batch, ["id"], materialize(spark.range(100_000).union(ends)))
+
+    assert rows_of(found) == rows_of(batch)
+    assert "LessThanOrEqual(id,39998)" in plan_of(found, "formatted")
+
+
+def test_amendments_are_folded_and_compacted_without_a_change(spark, lake, as_if_large, configure):
+    configure({MOST_AMENDMENTS.key: 2})
+    table, received = lake.gold("things"), []
+    for number in range(5):
+        batch = [(0, number, "a", 1), (number, number, "b", 1), (number + 1, 0, "c", 1)]
+        received += batch
+        rows, notes = frame(spark, CHANGE, *batch), {"number": number}
+        merged = merge_latest(table.version(), rows, ["id"], "time", MicroBatch("s", number), notes)
+        assert len(merged.added) <= 2
+    lake.register_gold("things")
+
+    compacted = merged.compact(["id"])
 
-    assert set(before.files) & set(after.files)
-    assert_same_rows(after.read(), expected_history([*changes, neighbour]))
+    for rows in (merged.read(), compacted.read(), spark.table(lake.gold_name("things"))):
+        assert_same_rows(rows, expected_latest(received))
+    assert "Join" not in plan_of(compacted.read()) and compacted.notes == {"number": 4}
+    assert compacted.compact(["id"]) == compacted and table.made_by(MicroBatch("s", 4)) == merged
 
 
 @pytest.mark.parametrize("merge", MERGES)
@@ -74,6 +116,8 @@ def test_added_columns_are_null_in_files_that_were_not_rewritten(spark, lake, as
     merged = merge_latest(base, wide, ["id"], "time")
 
     assert rows_of(merged.read()) == [(1, 2, "new"), (100_000, 1, None), (200_000, 1, None)]
+    lake.register_gold("things")
+    assert rows_of(spark.table(lake.gold_name("things"))) == rows_of(merged.read())
 
 
 def test_totals_count_a_replayed_batch_once(spark, lake, either_size):
@@ -108,7 +152,7 @@ def test_a_history_merge_lists_the_versions_it_altered(spark, lake, either_size)
     batch = frame(spark, CHANGE, (1, 3, "a", 1), (1, 7, "a", 1), (2, 1, "b", 1), (3, 1, "a", 1))
     base = merge_history(lake.gold("things").version(), stored, ["id"], "time")
 
-    actions = history_actions(base, merge_history(base, batch, ["id"], "time"), ["id"])
+    actions = history_actions(merge_history(base, batch, ["id"], "time"), ["id"])
 
     assert rows_of(actions.select("id", "time", "merge_action", "old_end_date", "end_date")) == [
         (1, 1, "shortened", 5, 3),

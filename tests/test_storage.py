@@ -11,7 +11,7 @@ from tests.comparison import rows_of
 from tests.rows import day, frame, land
 from tonearm.functions.times import moment
 from tonearm.lake import Lake
-from tonearm.session import materialize, shared_folder
+from tonearm.session import concurrently, materialize, shared_folder, short_lived_scratch
 from tonearm.sources.records import RecordLog
 from tonearm.sources.scans import skipping_files
 from tonearm.sources.schemas import SchemaConflict, TrackedFolder, compare_schemas, read_by_layout
@@ -53,29 +53,29 @@ def test_readers_keep_their_version_while_the_table_changes(spark, lake):
 def test_of_two_writers_from_one_version_the_second_fails(spark, lake):
     table = lake.gold("things")
     base = table.version()
-    base.commit(spark.range(1), replacing=[])
+    base.rewrite(spark.range(1))
 
     with pytest.raises(FileExistsError):
-        base.commit(spark.range(9), replacing=[])
+        base.rewrite(spark.range(9))
 
     assert rows_of(table.read()) == [(0,)]
 
 
 def test_a_table_that_a_stream_maintains_cannot_be_replaced(spark, lake):
     table = lake.gold("things")
-    table.version().commit(spark.range(1), [], MicroBatch("its_stream", 0))
+    table.version().rewrite(spark.range(1), MicroBatch("its_stream", 0))
     with pytest.raises(ValueError, match="its_stream"):
         table.replace(spark.range(2))
 
 
-def test_retired_files_are_those_that_no_kept_version_uses(spark, lake):
+def test_retired_paths_are_those_that_no_kept_version_uses(spark, lake):
     table, one_file = lake.gold("things"), spark.range(1, numPartitions=1)
     first = table.replace(one_file)
     second = table.replace(one_file)
-    second.commit(one_file, replacing=[])
+    second.amend(second.locate(), spark.range(5, 6), ["id"])
 
-    retired = [(table.folder / file).path for file in first.files]
-    assert [table.retired_files(keep) for keep in (1, 2, 3)] == [retired, retired, []]
+    retired = [(table.folder / file).path for file in first.whole]
+    assert [table.retired_paths(keep) for keep in (1, 2, 3)] == [retired, retired, []]
 
 
 def test_an_unwritten_table_cannot_be_read(lake):
@@ -144,6 +144,17 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert rows.count() == 3
 
 
+def test_scratch_of_a_batch_goes_with_the_batch_and_other_scratch_stays(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting = materialize(spark.range(1))
+    with short_lived_scratch():
+        (brief,) = concurrently(spark, lambda: materialize(spark.range(1)))
+        assert exists(brief)
+    assert exists(lasting) and not exists(brief)
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

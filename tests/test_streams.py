@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from tests.comparison import rows_of, values_of
 from tests.crashes import crash_after
-from tests.rows import day, land, play, track, user
+from tests.rows import day, land, play, rows_written, track, user
 from tonearm.sources.versioned_table import Version
 from tonearm.star import PLAYS, TRACKS, USERS
 from tonearm.streaming.enrich import PlayTrackViewJob
@@ -17,18 +17,32 @@ def test_a_play_is_remembered_exactly_as_long_as_a_repeat_can_be_on_time(lake):
     def deliver(*rows) -> list:
         land(lake.bronze(PLAYS.name), PLAYS, *rows)
         job.run()
-        return list(job.remembered().values())
+        return values_of(job.remembered(), "stream_timestamp")
 
     job = HorizonDedupJob(lake)
     assert deliver(play(1, 1), play(1, 1, arrived=2), play(9, None)) == [day(1)]
     assert deliver(play(2, 8)) == [day(1), day(8)]
-    assert deliver(play(1, 1, arrived=8), play(1, 3, arrived=9)) == [day(8), day(3)]
+    assert deliver(play(1, 1, arrived=8), play(1, 3, arrived=9)) == [day(3), day(8)]
     assert deliver(play(1, 1, arrived=30)) == []
 
     assert rows_of(job.plays.read()) == [play(1, 1), play(1, 3, arrived=9), play(2, 8)]
     assert rows_of(job.set_aside.read()) == [play(1, 1, arrived=30), play(9, None)]
 
 
+def test_half_a_year_and_a_play_from_the_future_leave_only_repeatable_days(lake):
+    job, bronze = HorizonDedupJob(lake), lake.bronze(PLAYS.name)
+    land(bronze, PLAYS, *(play(n, n) for n in range(1, 181)), play(999, 300, arrived=2))
+    job.run()
+    assert values_of(job.remembered(), "stream_id") == [*range(173, 181), 999]
+    assert len(job.remembered(day(180).date(), day(181).date()).inputFiles()) == 1
+
+    land(bronze, PLAYS, play(200, 200), play(999, 300, arrived=200))
+    job.run()
+
+    assert values_of(job.remembered(), "stream_id") == [200, 999]
+    assert job.plays.read().count() == 182
+
+
 def test_a_replayed_batch_of_the_horizon_stream_changes_nothing(lake):
     job = HorizonDedupJob(lake)
     land(lake.bronze(PLAYS.name), PLAYS, play(1, 1), play(2, None))
@@ -98,6 +112,20 @@ def test_stored_plays_are_repaired_when_their_track_arrives_or_changes(lake, eit
     assert view() == [(1, "Late", "repaired"), (90_000, "Renamed", "repaired")]
 
 
+def test_a_change_to_a_rare_track_writes_only_its_plays(lake, as_if_large):
+    job, tracks = PlayTrackViewJob(lake), lake.silver(TRACKS.name)
+    land(lake.silver(PLAYS.name), PLAYS, *(play(n, 5, track=min(n % 100, 1)) for n in range(300)))
+    land(tracks, TRACKS, track(0, 2), track(1, 2))
+    job.run()
+    land(tracks, TRACKS, track(0, 9, name="Renamed"), track(1, 1, arrived=9, name="Stale"))
+
+    job.run()
+
+    _, added = job.view.version().changes()
+    assert values_of(added.where("track_name = 'Renamed'"), "stream_id") == [0, 100, 200]
+    assert rows_written(job.view.version()) == 6 and job.view.read().count() == 300
+
+
 def test_validation_counts_a_replayed_batch_once(lake):
     land(lake.bronze(USERS.name), USERS, user(1, 1), user(None, 1), user(None, None))
     with crash_after(Version, "commit"):

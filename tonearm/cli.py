@@ -31,8 +31,15 @@ from tonearm.sources.database import Database
 from tonearm.sources.schemas import SchemaConflict
 from tonearm.sources.systems import ParquetExport, SourceSystem
 from tonearm.star import STAR_TABLES
+from tonearm.streaming.gold import compact_gold
 from tonearm.streaming.job import Mode
-from tonearm.warehouse import SOURCE_SCHEMA, bronze_to_gold, refresh_warehouse, source_table
+from tonearm.warehouse import (
+    GOLD_SPECS,
+    SOURCE_SCHEMA,
+    bronze_to_gold,
+    refresh_warehouse,
+    source_table,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -86,6 +93,11 @@ def stream(lake: Lake, args: Namespace) -> None:
         chain.run()
 
 
+def compact(lake: Lake, args: Namespace) -> None:
+    """Rewrite gold tables that merges have amended, so that reading them takes no join."""
+    compact_gold(lake, list(GOLD_SPECS.values()))
+
+
 def report(lake: Lake, args: Namespace) -> None:
     """Compute a report or an audit from the stored tables."""
     _present(lake, args, REPORTS[args.name](lake))
@@ -127,14 +139,14 @@ def _conclude(results: Sequence[LoadResult]) -> None:
 
 def _present(lake: Lake, args: Namespace, rows: DataFrame) -> None:
     if args.publish:
-        rows = lake.gold(args.publish).replace(rows).read()
+        rows = lake.publish(args.publish, rows)
     rows.show(args.show, truncate=False)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tonearm", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the warehouse")
-    parser.add_argument("--database", default="tonearm", help="catalog database for silver tables")
+    parser.add_argument("--database", default="tonearm", help="what catalog names begin with")
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -149,6 +161,7 @@ def _parser() -> ArgumentParser:
     command(stream, _silver_options).add_argument(
         "--mode", type=Mode, choices=list(Mode), default=Mode.TRIGGERED
     )
+    command(compact)
     command(report, _output_options).add_argument("name", choices=REPORTS)
     command(sql, _output_options).add_argument("statement")
     command(ask, _output_options).add_argument("question")

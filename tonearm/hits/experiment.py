@@ -91,7 +91,7 @@ def train_on_all(lake: Lake, star: Star, learner: Learner) -> Location:
 def publish_scores(lake: Lake, model_folder: Location, candidates: DataFrame) -> DataFrame:
     """Score tracks with a saved model into the gold table ``candidate_scores``, and return it."""
     scored = HitModel.load(model_folder).score(with_track_features(candidates))
-    return lake.gold("candidate_scores").replace(scored.select("track_id", *SCORES)).read()
+    return lake.publish("candidate_scores", scored.select("track_id", *SCORES))
 
 
 class Experiment:

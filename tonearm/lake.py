@@ -18,7 +18,8 @@ from tonearm.star import STAR_TABLES, FeedStar, GoldStar, StarTable
 class Lake:
     """Hands out the tables and records below ``root``. It holds no state of its own.
 
-    Silver tables are also named in the session's catalog, as ``<database>.silver_<table>``.
+    The session's catalog names silver tables ``<database>.silver_<table>``, and gold tables
+    ``<database>_gold.<table>``.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "tonearm"):
@@ -75,7 +76,7 @@ class Lake:
         """Make the catalog show a silver table's current files and at least ``schema``."""
         name, catalog = self.silver_name(table), self.spark.catalog
         schema = schema.toNullable()
-        self._claim_database()
+        self._claim_database(self.database, self.root / "catalog")
         if not catalog.tableExists(name):
             uri = self.silver(table).folder.uri
             catalog.createTable(name, uri, "parquet", schema, recursiveFileLookup="true")
@@ -86,13 +87,28 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
         catalog.refreshTable(name)
 
-    def _claim_database(self) -> None:
-        folder = self.root / "catalog"
-        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
+    def gold_name(self, table: str) -> str:
+        """The name under which the catalog knows a gold table."""
+        return f"{self.database}_gold.{plain_name(table)}"
+
+    def register_gold(self, table: str) -> None:
+        """Point a gold table's name at its current version, and so at no half-written file."""
+        name = self.gold_name(table)
+        self._claim_database(name.partition(".")[0], self.root / "gold_catalog")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.gold(table).version().as_sql()}")
+
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the whole of a named gold table, and return them as stored."""
+        version = self.gold(table).replace(rows)
+        self.register_gold(table)
+        return version.read()
+
+    def _claim_database(self, name: str, folder: Location) -> None:
+        statement = f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder"
         self.spark.sql(statement, {"folder": folder.uri})
-        used = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        used = unquote(self.spark.catalog.getDatabase(name).locationUri)
         if Location(self.spark, used).uri != folder.uri:
-            raise ValueError(f"database {self.database} belongs to another lake, at {used}")
+            raise ValueError(f"database {name} belongs to another lake, at {used}")
 
     def _folder(self, layer: str, name: str) -> Location:
         return self.root / layer / plain_name(name)

@@ -1,45 +1,86 @@
 """Merging a batch of changes into a stored table, all or nothing.
 
-Large tables are written in key order, so that each file covers a narrow range of keys. A merge
-scans the key column to find the files that the batch touches and rewrites only those. Given the
-identity of its ``batch``, a merge does nothing if the table has that batch already.
+A merge into a large table looks up the stored rows of the batch's keys, and writes only the rows
+that come out different. Large tables are kept in key order, so that the lookup can skip most of
+them. Given the identity of its ``batch``, a merge does nothing if the table has that batch already.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tonearm.functions.names import column, quoted
+from tonearm.operators.joins import Facts
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.versions import END, START, filled, history, latest
-from tonearm.session import is_within, materialize
-from tonearm.settings import REWRITE_WHOLE_BYTES
-from tonearm.sources.versioned_table import MicroBatch, Version
+from tonearm.session import fits_broadcast, is_within, materialize, short_lived_scratch
+from tonearm.settings import MOST_AMENDMENTS, REWRITE_WHOLE_BYTES
+from tonearm.sources.versioned_table import PLACE, MicroBatch, Version
 
-# Integer keys are looked up in blocks of 2^12 neighbours. A file in key order holds few blocks,
-# so the lookup shuffles a tiny fraction of what the keys themselves would take.
-_KEY_BLOCK_BITS = 12
+Step = Callable[[DataFrame], DataFrame]
 
+# The keys of a batch reach the Parquet reader as up to about this many ranges.
+_KEY_RANGES = 32
 
-def touched_files(base: Version, changes: DataFrame, name: str, ordered: bool = True) -> set[str]:
-    """At least the files of ``base`` that share a value of column ``name`` with ``changes``.
 
-    ``ordered`` says that the table is written in the order of this column.
+def merge(
+    base: Version,
+    affected: Step,
+    renew: Step,
+    order: Sequence[str],
+    batch: MicroBatch | None = None,
+    notes: dict | None = None,
+) -> Version:
+    """Replace the stored rows that ``affected`` picks by what ``renew`` makes of them.
+
+    ``renew`` must leave other rows as they are, for it is given all rows of a small table.
     """
-    if not base.files or not is_large(base.read()):
-        return set(base.files)
-    value = column(name)
-    if not (ordered and isinstance(base.schema[name].dataType, IntegralType)):
-        return base.files_holding(value, changes.select(value).distinct())
-    block = F.shiftright(value, _KEY_BLOCK_BITS)
-    spans = changes.groupBy(block.alias("block"))
-    spans = materialize(spans.agg(F.min(value).alias("lowest"), F.max(value).alias("highest")))
-    lowest, highest = spans.agg(F.min("lowest"), F.max("highest")).first()
-    # Parquet's statistics let the scan skip all that is older than the batch's oldest key.
-    in_reach = value.between(lowest, highest) | value.isNull()
-    return base.files_holding(block, spans.select("block"), in_reach)
+    if base.has_applied(batch):
+        return base
+    with short_lived_scratch():
+        stored = base.read()
+        if not (base.number and is_large(stored)):
+            return base.rewrite(renew(stored), batch, notes)
+        if max(len(base.added), len(base.displaced)) >= MOST_AMENDMENTS.value(stored.sparkSession):
+            base = base.fold(order)
+        old = materialize(base.locate(affected))
+        return base.amend(old, renew(old.drop(PLACE)), order, batch, notes)
+
+
+def with_keys_of(changes: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows with the keys of one of the ``changes``, null counting as a value."""
+    names = list(map(quoted, keys))
+    wanted = materialize(changes.select(*names).distinct())
+    if isinstance(wanted.schema[0].dataType, IntegralType):
+        stored = _near(stored, wanted, keys[0])
+    together = F.struct(*names).alias("_keys")
+    keyed = stored.select("*", together)
+    found = Facts.distinct(keyed, like=keyed).lookup(wanted.select(together), "_keys", "semi")
+    return found.rows.drop("_keys")
+
+
+def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, at least the ``stored`` rows whose integer ``key`` is ``wanted``."""
+    value, name = column(key).cast("long"), quoted(key)
+    extremes = [F.min(value), F.max(value)]
+    lowest, highest = wanted.agg(*extremes).first()
+    bits = (((highest or 0) - (lowest or 0)) // _KEY_RANGES).bit_length()
+    spans = wanted.where(filled(key)).groupBy(F.shiftright(value, bits)).agg(*extremes).collect()
+    ranges = [f"{name} >= {first} AND {name} <= {last}" for _, first, last in spans]
+    stored = stored.where(" OR ".join([*ranges, f"{name} IS NULL"]))
+    if fits_broadcast(wanted):
+        return stored
+    # Keys that are too many to broadcast may lie in few enough blocks of neighbours.
+    for block_bits in (6, 12):
+        block = F.shiftright(value, block_bits)
+        blocks = materialize(wanted.select(block.alias("_block")).distinct())
+        if fits_broadcast(blocks):
+            return stored.join(blocks, block.eqNullSafe(F.col("_block")), "semi")
+    return stored
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -70,11 +111,9 @@ def merge_latest(
     notes: dict | None = None,
 ) -> Version:
     """Type 1: keep per key the stored or changed row with the greatest non-null ``sequence``."""
-    if base.has_applied(batch):
-        return base
     changes = changes.where(filled(sequence))
-    files = touched_files(base, changes, keys[0])
-    return base.commit(upserted(base.read(files), changes, keys, sequence), files, batch, notes)
+    renew = partial(upserted, changes=changes, keys=keys, sequence=sequence)
+    return merge(base, partial(with_keys_of, changes, keys), renew, keys, batch, notes)
 
 
 def merge_history(
@@ -86,12 +125,12 @@ def merge_history(
     notes: dict | None = None,
 ) -> Version:
     """Type 2: add each change as a version, splitting the stored period in which it falls."""
-    if base.has_applied(batch):
-        return base
-    files = touched_files(base, changes, keys[0])
-    rows = base.read(files).unionByName(changes, allowMissingColumns=True)
-    versions = history(rows, keys, sequence, in_key_ranges=is_large(rows))
-    return base.commit(versions, files, batch, notes)
+
+    def renew(stored: DataFrame) -> DataFrame:
+        rows = stored.unionByName(changes, allowMissingColumns=True)
+        return history(rows, keys, sequence, in_key_ranges=is_large(rows))
+
+    return merge(base, partial(with_keys_of, changes, keys), renew, [*keys, sequence], batch, notes)
 
 
 def merge_totals(
@@ -102,14 +141,16 @@ def merge_totals(
     keep: Column | None = None,
 ) -> Version:
     """Add ``increments``, one row per key, to stored totals; totals that fail ``keep`` leave."""
-    if base.has_applied(batch):
-        return base
-    files, names = touched_files(base, increments, keys[0]), list(map(quoted, keys))
-    rows = base.read(files).unionByName(increments, allowMissingColumns=True)
-    sums = [F.sum(quoted(name)).alias(name) for name in rows.columns if name not in keys]
-    laid_out = rows.repartitionByRange(*names) if is_large(rows) else rows
-    totals = laid_out.groupBy(*names).agg(*sums)
-    return base.commit(totals if keep is None else totals.where(keep), files, batch)
+    names = list(map(quoted, keys))
+
+    def renew(stored: DataFrame) -> DataFrame:
+        rows = stored.unionByName(increments, allowMissingColumns=True)
+        sums = [F.sum(quoted(name)).alias(name) for name in rows.columns if name not in keys]
+        laid_out = rows.repartitionByRange(*names) if is_large(rows) else rows
+        totals = laid_out.groupBy(*names).agg(*sums)
+        return totals if keep is None else totals.where(keep)
+
+    return merge(base, partial(with_keys_of, increments, keys), renew, keys, batch)
 
 
 def upsert_actions(
@@ -120,11 +161,9 @@ def upsert_actions(
     Gives the key's stored row, ``merge_action`` ('inserted', 'updated' or 'ignored') and
     ``old_sequence``, that of the row stored before.
     """
-    changed_keys = changes.where(filled(sequence)).select(*map(quoted, keys)).distinct()
-    before, after = (
-        rows.join(changed_keys, list(keys), "semi").select(*map(quoted, rows.columns))
-        for rows in merged.rewritten_since(base)
-    )
+    changes = changes.where(filled(sequence))
+    versions = (replace(base, schema=merged.schema), merged)
+    before, after = (with_keys_of(changes, keys, version.read()) for version in versions)
     row = F.struct(*map(quoted, after.columns))
     old = before.select(*map(quoted, keys), row.alias("_old"))
     action = (
@@ -139,13 +178,13 @@ def upsert_actions(
     )
 
 
-def history_actions(base: Version, merged: Version, keys: Sequence[str]) -> DataFrame:
-    """The versions that a type 2 merge from ``base`` to ``merged`` added or altered.
+def history_actions(merged: Version, keys: Sequence[str]) -> DataFrame:
+    """The versions that the type 2 merge which made ``merged`` added or altered.
 
     ``merge_action`` is 'inserted', 'closed' (no longer current), 'shortened' (a late change split
     it) or 'replaced' (another row won its tie); ``old_end_date`` is the end it had before.
     """
-    before, after = merged.rewritten_since(base)
+    before, after = merged.changes()
     row = F.struct(*map(quoted, after.columns))
     old = before.select(*map(quoted, keys), START, row.alias("_old"))
     old_end = F.col("_old")[END]

@@ -18,7 +18,7 @@ def scd2_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, keys, sequence = Replay(spark, data_dir), [TRACKS.key], TRACKS.sequence
     earlier, batch = by_arrival(replay.feeds.changes(TRACKS), OCTOBER)
     target = merge_history(replay.lake.gold(TRACKS.name).version(), earlier, keys, sequence)
-    actions = history_actions(target, merge_history(target, batch, keys, sequence), keys)
+    actions = history_actions(merge_history(target, batch, keys, sequence), keys)
     attributes = ["track_name", "artist_id", "duration_sec", "release_date"]
     return actions.select(*keys, START, "merge_action", "old_end_date", END, *attributes)
 

@@ -21,7 +21,7 @@ from tonearm.star import ARTISTS, TRACKS, USERS, FeedStar
 def star_view_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every play with the current attributes of its user, track, artist and day."""
     replay = Replay(spark, data_dir)
-    return replay.lake.gold("plays_wide").replace(views.current_view(replay.feeds)).read()
+    return replay.lake.publish("plays_wide", views.current_view(replay.feeds))
 
 
 STAR_VIEW_CURRENT_SQL = f"""

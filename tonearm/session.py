@@ -1,8 +1,10 @@
 """The Spark session, its shared scratch space, and small helpers for running jobs on it."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 from uuid import uuid4
@@ -26,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Ten streams run the same few plans over and over; let them share the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -37,6 +40,8 @@ MAX_PARALLEL_JOBS = 8
 # By default Spark gives no task less of a file than this.
 _SMALLEST_SPLIT = 4 << 20
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``conf`` adds to or overrides them."""
@@ -83,15 +88,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they stay until the application ends.
 
     This cuts the lineage like ``checkpoint``, but later reads can prune columns and the
-    optimizer learns the true size, which decides whether the rows may be broadcast.
+    optimizer learns the true size, which decides whether the rows may be broadcast. Inside
+    ``short_lived_scratch`` the rows stay only until that block ends.
     """
     spark = rows.sparkSession
     draft = Draft(shared_folder(spark), prefix="rows_")
     rows.write.parquet(draft.path)
-    draft.discard_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(draft.discard)
+    else:
+        draft.discard_at_exit()
     return spark.read.schema(rows.schema).parquet(draft.path)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard what the block materializes when it ends, so that a stream's scratch can't grow."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def is_within(rows: DataFrame, limit: Setting) -> bool:
     """Whether Spark estimates ``rows`` at no more than ``limit`` bytes; unknown counts as more."""
     return _estimated_bytes(rows) <= limit.value(rows.sparkSession)
@@ -116,7 +133,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run ``jobs`` side by side, so that small Spark jobs don't wait for large ones."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in running]
 
 

@@ -16,9 +16,12 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A merged table up to this size is rewritten whole; a larger one only where a batch touches it.
+# A merged table up to this size is rewritten whole; a larger one gets just the rows that change.
 REWRITE_WHOLE_BYTES = Setting("spark.tonearm.rewriteWholeBytes", 32 << 20)
 
+# A table with this many amendments has them folded into one before the next merge.
+MOST_AMENDMENTS = Setting("spark.tonearm.mostAmendments", 32)
+
 # A filter on time reads up to this much at once; in more, it first looks for the files that match.
 SCAN_WHOLE_BYTES = Setting("spark.tonearm.scanWholeBytes", 1 << 30)
 

@@ -1,24 +1,34 @@
 """Tables whose rows change: the gold layer.
 
-Plain Parquet has no MERGE. An update therefore writes new files beside the old ones and then adds
-one JSON record that lists the files of the new version, which makes it all or nothing.
+Plain Parquet has no MERGE. An update therefore writes one new folder and then adds a JSON record
+that lists the folders of the new version, which makes it all or nothing. The folder holds either
+the whole table or an *amendment*: the rows that are added, and the rows that they displace, with
+the place where each is stored. Readers leave displaced rows out until the table is compacted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonearm.functions.names import quoted
 from tonearm.session import empty_frame
 from tonearm.sources.files import Location
 from tonearm.sources.records import RecordLog
 
+PLACE = "_place"
+"""The column that says where a row is stored. Spark gives every file it writes a unique name."""
+
+_PLACE_SQL = "named_struct('row', _metadata.row_index, 'file', _metadata.file_name)"
+_PLACE_DDL = f"{PLACE} struct<row: bigint, file: string>"
+_SIDE = "amendment_side"
+
 
 class MicroBatch(NamedTuple):
     """Identifies one batch of one stream, the same again when the batch is replayed."""
@@ -33,69 +43,161 @@ class MicroBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One immutable state of a table. Number 0 is the table before its first write."""
+    """One immutable state of a table. Number 0 is the table before its first write.
+
+    Its rows are those of the folders ``whole`` and ``added``, less those of ``displaced``. It is
+    ``widened`` if some of the folders lack columns. Methods that make the next version raise
+    ``FileExistsError`` if this one is no longer the current one.
+    """
 
     table: VersionedTable
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    files: tuple[str, ...] = ()
+    whole: Sequence[str] = ()
+    added: Sequence[str] = ()
+    displaced: Sequence[str] = ()
+    widened: bool = False
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     def has_applied(self, batch: MicroBatch | None) -> bool:
         return batch is not None and batch.number <= self.applied.get(batch.stream, -1)
 
-    def read(self, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given files, or all. Columns added later are null in older rows."""
-        folder = self.table.folder
-        paths = [(folder / file).path for file in (self.files if files is None else files)]
-        if not paths:
-            return empty_frame(folder.spark, self.schema)
-        return folder.spark.read.schema(self.schema).parquet(*paths)
-
-    def files_holding(
-        self, value: Column, wanted: DataFrame, among: Column | None = None
-    ) -> set[str]:
-        """The files with a row that meets ``among`` and whose ``value`` is one of ``wanted``.
-
-        Only the columns behind ``value`` are scanned, and only file names are collected.
+    def read(self) -> DataFrame:
+        """All rows. Columns added later are null in older rows."""
+        if self.displaced:
+            return self.locate().drop(PLACE)
+        return self._scan([*self.whole, *self.added])
+
+    def locate(self, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """All rows, or those that ``choose`` picks out of a plain scan, with their ``PLACE``."""
+        placed = self._scan([*self.whole, *self.added]).withColumn(PLACE, F.expr(_PLACE_SQL))
+        chosen = choose(placed) if choose else placed
+        live = chosen.join(self._displaced().select(PLACE), PLACE, "left_anti")
+        return live.select(*map(quoted, self.schema.names), PLACE)
+
+    def as_sql(self) -> str:
+        """A query for the same rows as ``read``, which any session can run."""
+
+        def files(folders: Sequence[str]) -> str:
+            return "parquet." + quoted(f"{self.table.folder.uri}/{{{','.join(folders)}}}")
+
+        columns = ", ".join(map(quoted, self.schema.names))
+        scan = f"{files([*self.whole, *self.added])} WITH (mergeSchema = {self.widened})"
+        if not self.displaced:
+            return f"SELECT {columns} FROM {scan}"
+        return (
+            f"SELECT {columns} FROM (SELECT {columns}, {_PLACE_SQL} AS {PLACE} FROM {scan})"
+            f" ANTI JOIN {files(self.displaced)} USING ({PLACE})"
+        )
+
+    def changes(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that this version took out of the one before, and those that it put in.
+
+        If it was written whole, these are all rows of either, changed or not.
         """
-        rows = self.read() if among is None else self.read().where(among)
-        held = rows.select(value.alias("held"), "_metadata.file_name").distinct()
-        hits = held.join(wanted.toDF("wanted"), F.col("held").eqNullSafe(F.col("wanted")), "semi")
-        names = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        return {file for file in self.files if file.rpartition("/")[2] in names}
+        before = replace(self.table.version(self.number - 1), schema=self.schema)
+        if before.whole != self.whole:
+            return before.read(), self.read()
+        taken_out = [name for name in self.displaced if name not in before.displaced]
+        put_in = [name for name in self.added if name not in before.added]
+        return self._scan(taken_out), self._scan(put_in)
+
+    def rewrite(
+        self, rows: DataFrame, batch: MicroBatch | None = None, notes: dict | None = None
+    ) -> Version:
+        """Make the next version, which holds just ``rows``."""
+        target = self._new_folder()
+        rows.write.parquet(target.path, compression="snappy")
+        content = Version(self.table, schema=rows.schema, whole=[target.name])
+        return self.commit(content, batch, notes)
 
-    def commit(
+    def amend(
         self,
-        rows: DataFrame,
-        replacing: Collection[str],
+        old: DataFrame,
+        new: DataFrame,
+        order: Sequence[str],
         batch: MicroBatch | None = None,
         notes: dict | None = None,
     ) -> Version:
-        """Make the next version, in which ``rows`` take the place of the files ``replacing``.
+        """Make the next version, with the distinct rows ``new`` in place of the located ``old``.
 
-        Raises ``FileExistsError`` if this version is no longer the current one.
+        A row that is in both stays where it is. The others are written in ``order``.
         """
-        target = self.table.folder / f"v{self.number + 1}_{uuid4().hex}"
-        rows.write.parquet(target.path, compression="snappy")
-        written = {f"{target.name}/{name}" for name in target.entries()}
+        columns, order = list(map(quoted, new.columns)), list(map(quoted, order))
+        difference = (
+            old.unionByName(new, allowMissingColumns=True)
+            .repartitionByRange(*order)
+            .groupBy(*columns)
+            .agg(F.max(PLACE).alias(PLACE), F.count("*").alias("_sides"))
+            .where("_sides = 1")
+            .drop("_sides")
+        )
+        widened = self.widened or set(new.columns) != set(self.schema.names)
+        content = replace(self, schema=new.schema, widened=widened)
+        return self.commit(content._with_amendment(difference, order), batch, notes)
+
+    def fold(self, order: Sequence[str]) -> Version:
+        """Make the next version, in which one amendment does what all have done so far."""
+        rows, order = self._displaced(), list(map(quoted, order))
+        if self.added:
+            still_added = replace(self, whole=()).locate().drop(PLACE)
+            rows = rows.unionByName(still_added, allowMissingColumns=True)
+        content = replace(self, added=(), displaced=())
+        folded = content._with_amendment(rows.repartitionByRange(*order), order)
+        return self.commit(folded, notes=self.notes)
+
+    def compact(self, order: Sequence[str]) -> Version:
+        """Write an amended table whole again, in ``order``, so that reading it takes no join."""
+        if not (self.added or self.displaced):
+            return self
+        names = list(map(quoted, order))
+        rows = self.read().repartitionByRange(*names).sortWithinPartitions(*names)
+        return self.rewrite(rows, notes=self.notes)
+
+    def commit(
+        self, content: Version, batch: MicroBatch | None = None, notes: dict | None = None
+    ) -> Version:
+        """Publish the folders of ``content`` as the next version."""
         record = {
-            "schema": rows.schema.jsonValue(),
-            "files": sorted(set(self.files).difference(replacing) | written),
+            "schema": content.schema.jsonValue(),
+            "files": content.whole,
+            "added": content.added,
+            "displaced": content.displaced,
+            "widened": content.widened,
             "applied": self.applied | ({batch.stream: batch.number} if batch else {}),
             "notes": notes or {},
         }
         return self.table.version(self.table.log.append(record, after=self.number))
 
-    def rewritten_since(self, earlier: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files replaced since ``earlier``, and the rows now in their place."""
-        before, after = set(earlier.files), set(self.files)
-        return self.read(before - after), self.read(after - before)
+    def _with_amendment(self, rows: DataFrame, order: Sequence[str]) -> Version:
+        """Write ``rows``, of which those with a place are displaced and the others added."""
+        target, side = self._new_folder(), F.nvl2(PLACE, F.lit("displaced"), F.lit("added"))
+        laid_out = rows.withColumn(_SIDE, side).sortWithinPartitions(_SIDE, *order)
+        laid_out.write.parquet(target.path, partitionBy=_SIDE, compression="snappy")
+        written = [f"{target.name}/{name}" for name in target.entries()]
+        return replace(
+            self,
+            added=[*self.added, *(name for name in written if name.endswith("added"))],
+            displaced=[*self.displaced, *(name for name in written if name.endswith("displaced"))],
+        )
+
+    def _new_folder(self) -> Location:
+        return self.table.folder / f"v{self.number + 1}_{uuid4().hex}"
+
+    def _displaced(self) -> DataFrame:
+        return self._scan(self.displaced, StructType.fromDDL(_PLACE_DDL))
+
+    def _scan(self, folders: Sequence[str], extra: Sequence = ()) -> DataFrame:
+        root, schema = self.table.folder, StructType([*self.schema, *extra])
+        if not folders:
+            return empty_frame(root.spark, schema)
+        reader = root.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*((root / name).path for name in folders))
 
 
 class VersionedTable:
-    """A folder of Parquet files and the log that says which of them make up each version."""
+    """A folder of Parquet folders and the log that says which of them make up each version."""
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -107,9 +209,15 @@ class VersionedTable:
         if number == 0:
             return Version(self)
         record = self.log.get(number)
-        schema = StructType.fromJson(record["schema"])
-        files = tuple(record["files"])
-        return Version(self, number, schema, files, record["applied"], record["notes"])
+        schema, whole = StructType.fromJson(record.pop("schema")), record.pop("files")
+        return Version(self, number, schema, whole, **record)
+
+    def made_by(self, batch: MicroBatch) -> Version:
+        """The version in which the table's latest ``batch`` was merged."""
+        version = self.version()
+        while (before := self.version(version.number - 1)).has_applied(batch):
+            version = before
+        return version
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them whatever is committed later."""
@@ -123,13 +231,15 @@ class VersionedTable:
         current = self.version()
         if current.applied:
             raise ValueError(f"{self.folder.name} is maintained by {', '.join(current.applied)}")
-        return current.commit(rows, current.files)
-
-    def retired_files(self, keep_versions: int = 2) -> list[str]:
-        """Paths that only versions before the last ``keep_versions`` use, for housekeeping."""
-        last = self.log.last_number()
-        oldest_kept = max(last - keep_versions + 1, 1)
-        retired = {file for n in range(1, oldest_kept) for file in self.version(n).files}
-        if retired:
-            retired -= set(self.version(oldest_kept).files)
-        return [(self.folder / file).path for file in sorted(retired)]
+        return current.rewrite(rows)
+
+    def retired_paths(self, keep_versions: int = 2) -> list[str]:
+        """What only versions before the last ``keep_versions`` use, for housekeeping."""
+
+        def used(number: int) -> set[str]:
+            version = self.version(number)
+            return {*version.whole, *version.added, *version.displaced}
+
+        oldest_kept = max(self.log.last_number() - keep_versions + 1, 0)
+        retired = set().union(*map(used, range(oldest_kept))) - used(oldest_kept)
+        return [(self.folder / name).path for name in sorted(retired)]

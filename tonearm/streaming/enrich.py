@@ -1,12 +1,14 @@
 """Streams that put dimension attributes beside each play."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm.lake import Lake
 from tonearm.operators.joins import Facts
-from tonearm.operators.merge import is_large, merge_latest, touched_files, upserted
+from tonearm.operators.merge import is_large, merge, merge_latest, upserted, with_keys_of
 from tonearm.operators.versions import deciding, filled, latest
 from tonearm.session import fits_broadcast, in_parallel, materialize
 from tonearm.sources.schemas import TrackedFolder
@@ -15,6 +17,8 @@ from tonearm.star import ARRIVED_AT, ARTISTS, PLAYS, TRACKS, USERS, Star
 from tonearm.streaming.job import StreamJob
 from tonearm.streaming.silver import SilverSpec
 
+_FROM_TRACK = ("track_name", "artist_id", "track_version", "match_kind")
+
 
 def enriched_plays(star: Star) -> SilverSpec:
     """A silver table of every arriving play row with its user's plan, its track and its genre.
@@ -38,11 +42,11 @@ class PlayTrackViewJob(StreamJob):
     """Keeps the latest row of each play beside the latest row of its track.
 
     Plays are stored at once, with or without their track, and are joined again whenever the track
-    arrives or changes. Both feeds run through one query, so they advance and restart together.
+    arrives or changes. A batch writes only its own plays and those of the tracks that it changes.
+    Both feeds run through one query, so they advance and restart together.
     """
 
     _FEEDS = (PLAYS, TRACKS)
-    _FROM_TRACK = ("track_name", "artist_id", "track_version", "match_kind")
 
     def __init__(self, lake: Lake):
         self.view = lake.gold("play_track_view")
@@ -67,14 +71,23 @@ class PlayTrackViewJob(StreamJob):
         new_plays = rows.select("play.*").where(filled(PLAYS.key, PLAYS.sequence))
         new_tracks = rows.select("track.*").where(filled(TRACKS.key, TRACKS.sequence))
         merge_latest(self._tracks.version(), new_tracks, [TRACKS.key], TRACKS.sequence, batch)
-        files = touched_files(view, new_plays, PLAYS.key)
-        files |= touched_files(view, new_tracks, TRACKS.key, ordered=False)
-        stored = view.read(files).drop(*self._FROM_TRACK)
-        view.commit(_joined_anew(stored, new_plays, self._tracks.read()), files, batch)
+        old_tracks, winning_tracks = self._tracks.made_by(batch).changes()
+
+        def affected(plays: DataFrame) -> DataFrame:
+            changed = materialize(winning_tracks.subtract(old_tracks).select(TRACKS.key))
+            corrected = with_keys_of(new_plays, [PLAYS.key], plays)
+            if changed.isEmpty():
+                return corrected
+            outdated = Facts.distinct(plays, like=plays).lookup(changed, TRACKS.key, "semi").rows
+            return corrected.unionByName(outdated).distinct()
+
+        renew = partial(_joined_anew, changes=new_plays, tracks=self._tracks.read())
+        merge(view, affected, renew, [PLAYS.key], batch)
 
 
 def _joined_anew(stored: DataFrame, changes: DataFrame, tracks: DataFrame) -> DataFrame:
     """The latest of the stored and the changed plays with their tracks, laid out for writing."""
+    stored = stored.drop(*_FROM_TRACK)
     if fits_broadcast(tracks):
         return _with_track(Facts.of(upserted(stored, changes, [PLAYS.key], PLAYS.sequence)), tracks)
     # The join shuffles the plays by track, so they are put in key order only after it.

@@ -46,13 +46,22 @@ class GoldJob(StreamJob):
     """
 
     def __init__(self, lake: Lake, spec: GoldSpec):
+        self.lake = lake
         self.spec = spec
         self.table = lake.gold(spec.name)
         staging = lake.silver(spec.staging or spec.name)
         super().__init__(f"gold_{spec.name}", self.table.folder, staging.folder)
 
+    def run(self) -> None:
+        super().run()
+        # A catalog may have forgotten a table for which this run found nothing new.
+        named = self.spark.catalog.tableExists(self.lake.gold_name(self.spec.name))
+        if not named and self.table.version().number:
+            self.lake.register_gold(self.spec.name)
+
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
         self.apply(rows, batch)
+        self.lake.register_gold(self.spec.name)
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> Version:
         """Merge ``rows`` unless the table has the batch already; return the current version."""
@@ -83,6 +92,16 @@ def refresh_gold(lake: Lake, specs: Sequence[GoldSpec]) -> None:
     in_parallel(lake.spark, lambda spec: GoldJob(lake, spec).run(), specs)
 
 
+def compact_gold(lake: Lake, specs: Sequence[GoldSpec]) -> None:
+    """Write amended gold tables whole again. No stream may be merging into them meanwhile."""
+
+    def compact(spec: GoldSpec) -> None:
+        if lake.gold(spec.name).version().compact([*spec.keys, spec.sequence]).number:
+            lake.register_gold(spec.name)
+
+    in_parallel(lake.spark, compact, specs)
+
+
 def row_accounts(lake: Lake, specs: Sequence[GoldSpec]) -> DataFrame:
     """Per gold table, what became of every row that its stream has ever read.
 

@@ -5,17 +5,19 @@ not on how far a watermark happens to have come. Results are thus the same howev
 cut. Deliveries must land in order.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonearm.functions.times import from_instant, moment, to_instant
 from tonearm.lake import Lake
 from tonearm.operators.frames import total
 from tonearm.operators.merge import merge_latest
 from tonearm.operators.versions import earliest, unseen
-from tonearm.session import concurrently
+from tonearm.session import concurrently, empty_frame
+from tonearm.sources.files import Draft
 from tonearm.sources.records import RecordLog
 from tonearm.sources.versioned_table import MicroBatch, VersionedTable
 from tonearm.star import ARRIVED_AT, PLAYS
@@ -35,9 +37,10 @@ def on_time(horizon: timedelta) -> Column:
 class HorizonDedupJob(StreamJob):
     """Appends the first arrival of each play and time to silver, and sets late rows aside.
 
-    A batch is compared only with remembered batches of the table. One is forgotten when the
-    deliveries have passed its last play by more than the horizon, since any repeat would be late.
-    The work per batch thus depends on the horizon and not on the age of the stream.
+    The ids and times that can still be repeated on time are remembered, filed by the day of the
+    play. A batch is compared only with the days that it reaches into, and a day is forgotten when
+    the deliveries have passed it by more than the horizon. The work per batch thus depends on the
+    horizon, and neither on the age of the stream nor on a play that is dated in the future.
     """
 
     needs_whole_deliveries = True
@@ -46,39 +49,53 @@ class HorizonDedupJob(StreamJob):
         self.plays = lake.silver("on_time_plays")
         self.set_aside = lake.silver("late_plays")
         self._horizon = horizon
-        self._memory = RecordLog(self.plays.folder / "_remembered")
+        self._seen = self.plays.folder / "_seen"
+        self._memory = RecordLog(self.plays.folder / "_remembered_days")
         super().__init__("horizon_dedup", self.plays.folder, lake.bronze(PLAYS.name).folder)
 
-    def remembered(self) -> dict[str, datetime]:
-        """The batches that new rows are still compared with, and the last play time in each."""
-        record = self._memory.latest()
-        return {batch: datetime.fromisoformat(time) for batch, time in record.items()}
+    def remembered(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The ids and times that new rows are still compared with, for the given days of play."""
+        schema = StructType.fromDDL(PLAYS.ddl)[: len(_SAME_PLAY)]
+        folders = [name for name in self._folders() if first <= _day_of(name) <= last]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*((self._seen / name).path for name in folders))
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        punctual, remembered = on_time(self._horizon), self.remembered()
-        played = F.when(punctual, F.col(PLAYS.sequence))
+        punctual = on_time(self._horizon)
+        played = F.when(punctual, F.col(PLAYS.sequence).cast("date"))
         first, last, delivered = rows.agg(F.min(played), F.max(played), F.max(ARRIVED_AT)).first()
         fresh = earliest(rows.where(punctual), _SAME_PLAY, ARRIVED_AT)
-        if remembered and first:
-            seen = self.plays.read(*remembered, schema=rows.select(*_SAME_PLAY).schema)
-            fresh = unseen(fresh, seen.where(F.col(PLAYS.sequence) >= moment(first)), _SAME_PLAY)
+        if first:
+            fresh = unseen(fresh, self.remembered(first, last), _SAME_PLAY)
         concurrently(
             self.spark,
             lambda: self.plays.append(fresh, batch.name),
             lambda: self.set_aside.append(rows.where(~punctual), batch.name),
         )
         if delivered:
-            self._remember(remembered | ({batch.name: last} if last else {}), delivered)
-
-    def _remember(self, last_plays: dict[str, datetime], delivered: datetime) -> None:
-        """Keep the batches of which a repeat could still be on time after ``delivered``."""
-        self._memory.append(
-            {
-                batch: played.isoformat()
-                for batch, played in last_plays.items()
-                if delivered - played <= self._horizon
-            }
-        )
+            stored = self.plays.read(batch.name, schema=rows.select(*_SAME_PLAY).schema)
+            self._remember(stored, batch, since=delivered - self._horizon)
+
+    def _remember(self, plays: DataFrame, batch: MicroBatch, since: datetime) -> None:
+        """File the batch's ``plays`` from ``since`` on, and forget all days before that."""
+        time, filed = F.col(PLAYS.sequence), self._seen / batch.name
+        if not filed.exists():
+            draft = Draft(self._seen)
+            recent = plays.where(time >= moment(since)).withColumn("day", time.cast("date"))
+            recent.write.parquet(draft.path, partitionBy="day")
+            draft.publish(batch.name)
+        folders = {*self._folders(), *(f"{batch.name}/{day}" for day in filed.entries())}
+        kept = sorted(name for name in folders if _day_of(name) >= since.date())
+        self._memory.append({"folders": kept})
+
+    def _folders(self) -> list[str]:
+        return self._memory.latest().get("folders", [])
+
+
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
 
 
 class HourlyListeningJob(StreamJob):

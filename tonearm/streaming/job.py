@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tonearm.session import short_lived_scratch
 from tonearm.settings import BATCH_BYTES
 from tonearm.sources.files import Location
 from tonearm.sources.records import RecordLog
@@ -86,9 +87,11 @@ class StreamJob(ABC):
 
     def file_reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if self.needs_whole_deliveries:
-            return reader
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES.value(self.spark))
+        return reader if self.needs_whole_deliveries else reader.options(**self.batch_limit())
+
+    def batch_limit(self) -> dict[str, int]:
+        """The reader option by which a backlog is cut into batches."""
+        return {"maxBytesPerTrigger": BATCH_BYTES.value(self.spark)}
 
     def run(self) -> None:
         """Process every file that has landed so far, restarting if files bring new columns.
@@ -162,7 +165,8 @@ class StreamJob(ABC):
         self._outgrown = [self.schema_of(source) for source in self.inputs] != self._schemas
         if self._outgrown:
             raise ColumnsAdded(self.name)
-        self.write_batch(rows, MicroBatch(self.name, number))
+        with short_lived_scratch():
+            self.write_batch(rows, MicroBatch(self.name, number))
         _log.info("%s: stored batch %d", self.name, number)
 
 

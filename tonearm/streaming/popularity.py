@@ -21,7 +21,7 @@ class TrackPopularityJob(GoldJob):
 
     A correction thereby takes back what the play had contributed before, even from another track.
     If the job stops between the two commits, the replayed batch finds the plays merged and derives
-    the same difference from their last two versions.
+    the same difference from the rows which that merge displaced and added.
     """
 
     def __init__(self, lake: Lake):
@@ -32,13 +32,14 @@ class TrackPopularityJob(GoldJob):
         return deciding(plays, "track_id", "listen_duration")
 
     def write_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        difference, played = _difference(self.apply(rows, batch)), F.col("total_streams") > 0
+        super().write_batch(rows, batch)
+        difference, played = _difference(self.table.made_by(batch)), F.col("total_streams") > 0
         merge_totals(self.totals.version(), difference, ["track_id"], batch, keep=played)
 
 
 def _difference(plays: Version) -> DataFrame:
     """Per track, how the commit of ``plays`` changed its totals; untouched rows cancel out."""
-    removed, added = plays.rewritten_since(plays.table.version(plays.number - 1))
+    removed, added = plays.changes()
     return (
         stack("sign", {-1: removed, 1: added})
         .where(F.col("track_id").isNotNull())
