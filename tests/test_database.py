@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, plan_of, values_of
 from tests.rows import day, frame
 from tonearm.cli import main
 from tonearm.ingest.loader import load_table
-from tonearm.sources.database import Database
+from tonearm.sources.database import Database, reader_conditions
 from tonearm.sources.systems import ChangeWindow, SourceTable
 
 TABLE = SourceTable("music", "changes", "changed")
@@ -36,6 +36,38 @@ def test_new_rows_are_shared_among_readers_and_filtered_at_the_source(spark, url
     assert "greaterthan(changed,2024-01-10" in plan_of(rows, "formatted").lower()
 
 
+def test_all_readers_stop_at_the_change_that_was_newest_when_the_extract_began(spark, url):
+    def insert(*rows) -> None:
+        new = frame(spark, "ID bigint, CHANGED timestamp_ntz", *rows)
+        new.coalesce(1).write.jdbc(url, "music.busy", mode="append")
+
+    insert(*ROWS[:8])
+    table = SourceTable("music", "busy", "changed")
+    rows = Database(spark, url, 4, {"busy": "id"}).extract(table, ChangeWindow())
+    insert((1, day(50)), (8, day(51)))
+
+    assert_same_rows(rows, ROWS[:8])
+    assert reader_conditions("id", [5], "n", 9) == [
+        "(id < 5 OR id IS NULL) AND n <= 9",
+        "(id >= 5) AND n <= 9",
+    ]
+
+
+def test_a_burst_and_a_stray_date_do_not_overload_one_reader(spark, url):
+    burst = [(n, day(1 + n / 5000)) for n in range(200)] + [(200, day(30_000))]
+    frame(spark, "ID bigint, CHANGED timestamp_ntz", *burst).coalesce(1).write.jdbc(url, "m.burst")
+
+    rows = Database(spark, url, 4).extract(SourceTable("m", "burst", "changed"), ChangeWindow())
+
+    sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 201 and max(sizes) <= 75
+
+
+def test_a_database_can_be_loaded_by_an_integer_column(spark, lake, url):
+    runs = [load_table(lake, Database(spark, url), "music", "changes", "id") for _ in range(2)]
+    assert [(run.rows_copied, run.new_mark) for run in runs] == [(31, 99), (0, None)]
+
+
 def test_the_database_finds_the_first_change_in_a_window(spark, url):
     windows = [ChangeWindow(day(3)), ChangeWindow(day(3), inclusive=True), ChangeWindow(day(30))]
     firsts = [Database(spark, url).first_change(TABLE, window) for window in windows]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonearm.functions.times import moment
 from tonearm.ingest.loader import (
     LoadResult,
     LoadSpec,
@@ -21,7 +20,7 @@ from tonearm.plans.replay import APRIL, JULY, OCTOBER, Replay, with_run_numbers
 from tonearm.plans.sql import for_each, typed_drift
 from tonearm.reports.audits import missed_rows
 from tonearm.session import summary_frame
-from tonearm.sources.systems import ParquetExport, SourceTable
+from tonearm.sources.systems import ParquetExport, SourceTable, mark_literal
 from tonearm.star import ARRIVED_AT, PLAYS, STAR_TABLES, TRACKS, USERS, FeedStar, StarTable
 from tonearm.streaming.silver import SilverSpec, refresh_silver
 from tonearm.warehouse import SOURCE_SCHEMA, source_table
@@ -34,12 +33,15 @@ TYPED_TRACK_DDL = (
 _FIRST_RUN_SQL = "(1 + (arrived_at > '2024-04-01')::INT + (arrived_at > '2024-10-01')::INT)"
 
 
-def _bronze_by_run(replay: Replay, table: StarTable, runs: list[LoadResult]) -> DataFrame:
+def _bronze_by_run(
+    replay: Replay, table: StarTable, runs: list[LoadResult], mark_type: str = "timestamp_ntz"
+) -> DataFrame:
     """All that bronze holds, with the ``run_no`` that copied it and the ``mark`` stored by now."""
     numbers = {run.batch: run_no for run_no, run in enumerate(runs, 1) if run.batch}
     rows = with_run_numbers(replay.lake.bronze(table.name), StructType.fromDDL(table.ddl), numbers)
     mark = Marks(replay.lake, table.name).current()
-    return rows.withColumn("mark", moment(mark) if mark else F.lit(None).cast("timestamp_ntz"))
+    stored = F.lit(None) if mark is None else mark_literal(mark)
+    return rows.withColumn("mark", stored.cast(mark_type))
 
 
 def ingest_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,27 @@ FROM fact_stream WHERE stream_timestamp > '2024-04-01'
 """
 
 
+def ingest_integer_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load plays three times by their id instead of their time; return bronze by run."""
+    replay = Replay(spark, data_dir)
+    runs = [
+        load_table(replay.lake, replay.source(time), SOURCE_SCHEMA, PLAYS.name, PLAYS.key)
+        for time in (JULY, None, None)
+    ]
+    return _bronze_by_run(replay, PLAYS, runs, mark_type="long")
+
+
+INGEST_INTEGER_MARK_SQL = """
+WITH first_run AS (SELECT * FROM fact_stream WHERE arrived_at <= '2024-07-01')
+SELECT *, max(stream_id) OVER () AS mark FROM (
+    SELECT *, 1 AS run_no FROM first_run
+    UNION ALL
+    SELECT *, 2 FROM fact_stream
+    WHERE coalesce(stream_id > (SELECT max(stream_id) FROM first_run), true)
+)
+"""
+
+
 def ingest_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loads that ``load_control`` lists, each from its own mark; report each outcome."""
     replay = Replay(spark, data_dir)
@@ -266,24 +289,43 @@ GROUP BY round_no, window_start
 """
 
 
-def ingest_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load tracks whose values came as text into typed bronze, counting what didn't convert."""
-    replay, target = Replay(spark, data_dir), StructType.fromDDL(TYPED_TRACK_DDL)
+def _load_typed_tracks(replay: Replay, allow_truncation: bool) -> DataFrame:
     table = SourceTable(SOURCE_SCHEMA, "dim_track_drift", ARRIVED_AT)
-    load = TableLoader(replay.lake, replay.source(), LoadSpec(table, target_schema=target)).run()
-    if not load.rows_copied:
-        return conform(replay.table(table.name), target)
+    target = StructType.fromDDL(TYPED_TRACK_DDL)
+    spec = LoadSpec(table, target_schema=target, allow_truncation=allow_truncation)
+    if not TableLoader(replay.lake, replay.source(), spec).run().rows_copied:
+        return conform(replay.table(table.name), target, allow_truncation)
     return replay.lake.bronze(table.name).read()
 
 
-_TRUNCATED_DRIFT_SQL = typed_drift(r"([+-]?\d+)(?:\.\d+)?")
-INGEST_CONFORM_TYPES_SQL = f"""
-SELECT track_id, new_updated_at AS updated_at, arrived_at, left(track_name, 200) AS track_name,
+_TYPED_TRACKS_SQL = """
+SELECT track_id, new_updated_at AS updated_at, arrived_at, new_track_name AS track_name,
     new_artist_id AS artist_id, new_duration_sec AS duration_sec, new_release_date AS release_date,
     is_explicit, label_name,
     (d.updated_at IS NOT NULL AND new_updated_at IS NULL)::INT
+    + (d.track_name IS NOT NULL AND new_track_name IS NULL)::INT
     + (d.artist_id IS NOT NULL AND new_artist_id IS NULL)::INT
     + (d.duration_sec IS NOT NULL AND new_duration_sec IS NULL)::INT
     + (d.release_date IS NOT NULL AND new_release_date IS NULL)::INT AS failed_values
-FROM {_TRUNCATED_DRIFT_SQL} d
+FROM (SELECT *, {title} AS new_track_name FROM {typed}) d
 """
+
+
+def ingest_conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load tracks whose values came as text into typed bronze, counting what didn't convert."""
+    return _load_typed_tracks(Replay(spark, data_dir), allow_truncation=True)
+
+
+INGEST_CONFORM_TYPES_SQL = _TYPED_TRACKS_SQL.format(
+    title="left(track_name, 200)", typed=typed_drift(r"([+-]?\d+)(?:\.\d+)?")
+)
+
+
+def ingest_conform_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed load without truncation: fractions and overlong titles count as failed values."""
+    return _load_typed_tracks(Replay(spark, data_dir), allow_truncation=False)
+
+
+INGEST_CONFORM_STRICT_SQL = _TYPED_TRACKS_SQL.format(
+    title="if(length(track_name) <= 200, track_name, NULL)", typed=typed_drift(r"([+-]?\d+)")
+)

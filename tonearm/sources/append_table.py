@@ -1,5 +1,7 @@
 """Tables that only grow: the bronze and silver layers."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,8 @@ from tonearm.sources.files import Draft, Location
 
 BATCH = "batch"
 
+_NOTES = "_notes.json"
+
 # A batch is often a few large files. Small row groups let the next layer share them among tasks.
 _PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.size": 4 << 20}
 
@@ -24,7 +28,10 @@ class StagedBatch:
     def row_count(self) -> int:
         return self.figures["row_count"]
 
-    def publish(self, batch: str) -> None:
+    def publish(self, batch: str, notes: dict | None = None) -> None:
+        """Make the rows visible as ``batch``, and with them any ``notes`` on how they came."""
+        if notes:
+            self._draft.add_text(_NOTES, json.dumps(notes))
         self._draft.publish(_folder_name(batch))
 
     def discard(self) -> None:
@@ -49,6 +56,10 @@ class AppendTable:
     def has_batch(self, batch: str) -> bool:
         return (self.folder / _folder_name(batch)).exists()
 
+    def notes(self, batch: str) -> dict:
+        file = self.folder / _folder_name(batch) / _NOTES
+        return json.loads(file.read_text()) if file.exists() else {}
+
     def stage(self, rows: DataFrame, *figures: Column) -> StagedBatch:
         """Write ``rows`` out of sight, measuring their count and the given named aggregates.
 

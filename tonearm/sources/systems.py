@@ -3,19 +3,52 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tonearm.functions.casts import TIME_TYPES
 from tonearm.functions.names import column, plain_name
 from tonearm.functions.times import moment
 from tonearm.sources.scans import skipping_files
 
+Mark = datetime | int
+"""A value of a change column: a time, or a number of a rising sequence."""
+
+Span = timedelta | int
+"""The distance between two marks."""
+
+
+def mark_literal(mark: Mark) -> Column:
+    return moment(mark) if isinstance(mark, datetime) else F.lit(mark).cast("long")
+
+
+def as_mark(rows: DataFrame, name: str) -> Column:
+    """The change column of ``rows`` as a long or a zone-less timestamp; other types are refused."""
+    kind = rows.select(column(name)).schema[0].dataType
+    if not isinstance(kind, (IntegralType, *TIME_TYPES)):
+        raise TypeError(f"change column {name} holds {kind.simpleString()}, not times or integers")
+    return column(name).cast("long" if isinstance(kind, IntegralType) else "timestamp_ntz")
+
+
+def shifted(mark: Mark, by: Span) -> Mark | None:
+    """``mark`` moved ``by`` a span; None, meaning no limit, beyond the ends of its range."""
+    try:
+        moved = mark + by
+    except OverflowError:
+        return None
+    return moved if isinstance(moved, datetime) or -(2**63) <= moved < 2**63 else None
+
+
+def just_after(mark: Mark) -> Mark | None:
+    return shifted(mark, timedelta.resolution if isinstance(mark, datetime) else 1)
+
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A table of a source system and the date or time column that says when a row changed."""
+    """A table of a source system and the date, time or integer column that orders its changes."""
 
     schema: str
     name: str
@@ -24,34 +57,37 @@ class SourceTable:
 
 @dataclass(frozen=True)
 class ChangeWindow:
-    """A span of change times: after ``start`` (or from it, if inclusive) and before ``end``."""
+    """A span of changes: after ``start`` (or from it, if inclusive) and before ``end``."""
 
-    start: datetime | None = None
-    end: datetime | None = None
+    start: Mark | None = None
+    end: Mark | None = None
     inclusive: bool = False
 
     def holds(self, changed: Column) -> Column:
         """The filter for this span. It leaves the column bare so that sources can apply it."""
         condition = changed.isNotNull()
         if self.start is not None:
-            start = moment(self.start)
+            start = mark_literal(self.start)
             condition &= changed >= start if self.inclusive else changed > start
         if self.end is not None:
-            condition &= changed < moment(self.end)
+            condition &= changed < mark_literal(self.end)
         return condition
 
 
 class SourceSystem(ABC):
     """Anything that can hand out the rows of a table that changed in a given span."""
 
+    # Whether a narrow window costs little, as it does with an index on the change column.
+    can_seek = False
+
     @abstractmethod
     def extract(self, table: SourceTable, window: ChangeWindow) -> DataFrame:
-        """All columns of the rows whose change time lies in ``window``."""
+        """All columns of the rows whose change lies in ``window``."""
 
-    def first_change(self, table: SourceTable, window: ChangeWindow) -> datetime | None:
-        """The earliest change time in ``window``, None if no row lies in it."""
-        earliest = F.min(column(table.change_column)).cast("timestamp_ntz")
-        return self.extract(table, window).agg(earliest).first()[0]
+    def first_change(self, table: SourceTable, window: ChangeWindow) -> Mark | None:
+        """The earliest change in ``window``, None if no row lies in it."""
+        rows = self.extract(table, window)
+        return rows.agg(F.min(as_mark(rows, table.change_column))).first()[0]
 
 
 class ParquetExport(SourceSystem):
