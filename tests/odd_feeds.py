@@ -122,6 +122,7 @@ def write_odd_feeds(folder: Path, seed: int = 7) -> None:
         for name, columns in _FEEDS.items()
     }
     tables["candidate_tracks"] = _candidates(random)
+    tables["events"] = _events(random)
     tables["load_control"] = pa.table(
         list(map(list, zip(*_LOAD_CONTROL, strict=True))),
         ["table_name", "schema_name", "cdc_col", "from_date", "cdc"],
@@ -164,3 +165,17 @@ def _candidates(random: Random, size: int = 60) -> pa.Table:
     }
     drawn = {n: pa.array(random.choices(pool, k=size), kind) for n, (kind, pool) in columns.items()}
     return pa.table({"track_id": pa.array(range(size), _BIGINT)} | drawn)
+
+
+def _events(random: Random, size: int = 300) -> pa.Table:
+    cut = datetime(2024, 1, 16)
+    columns = {
+        "event_id": (_BIGINT, [*_IDS, *range(100, 160)]),
+        "ts": (_TIME, [None, cut - TICK, cut, cut + TICK]),
+        "user_id": (_BIGINT, [None, 1]),
+        "event_type": (_TEXT, [None, "click"]),
+        "value": (pa.float64(), [None, 0.5, -1.0]),
+        "props": (_TEXT, _NAMES),
+    }
+    drawn = {n: pa.array(random.choices(pool, k=size), kind) for n, (kind, pool) in columns.items()}
+    return pa.table(drawn)

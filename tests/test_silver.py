@@ -126,3 +126,32 @@ def test_rescue_reads_several_layouts_in_one_batch_and_keeps_its_schema(lake):
         (4, None, None, None),
     ]
     assert silver_job(lake, spec).inputs[0].stored_schema().names == ["id", "size"]
+
+
+def test_one_stream_adds_columns_and_rescues_values_that_lost_their_type(lake):
+    bronze, spec = lake.bronze("things"), SilverSpec("things", on_drift=OnDrift.ADD_AND_RESCUE)
+    land(bronze, "id int, size int", (1, 10))
+    refresh_silver(lake, [spec])
+    land(bronze, "id int, size string, rank int", (2, " 20 ", 1), (3, "big", 2))
+    land(bronze, "id int, rank string", (4, "3"), (5, "top"))
+    with crash_after(AppendTable, "append"):
+        refresh_silver(lake, [spec])
+
+    refresh_silver(lake, [spec])
+
+    assert rows_of(silver(lake, "things").select("id", "size", "rank", "rescued_data")) == [
+        (1, 10, None, None),
+        (2, 20, 1, None),
+        (3, None, 2, '{"size":"big"}'),
+        (4, None, 3, None),
+        (5, None, None, '{"rank":"top"}'),
+    ]
+
+
+def test_a_table_without_deliveries_is_deduplicated_by_its_own_order(lake):
+    bronze, spec = lake.bronze("things"), SilverSpec("things", identity=("id",), order="step")
+    first_run = [(1, "a", 5), (1, "b", 4), (2, "a", 1), (2, "b", None)]
+    for rows in (first_run, [(1, "c", 0), (3, "a", 9)]):
+        land(bronze, "id int, name string, step int", *rows)
+        refresh_silver(lake, [spec])
+    assert rows_of(silver(lake, "things")) == [(1, "b", 4), (2, "b", None), (3, "a", 9)]

@@ -1,7 +1,11 @@
 """Bronze to silver: the cleaning streams, and what they do when the source changes its schema."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.functions.times import moment
+from tonearm.operators.conform import RESCUED_COLUMNS, RESCUED_DATA
 from tonearm.operators.frames import stack
 from tonearm.operators.versions import earliest
 from tonearm.plans.replay import JULY, Replay
@@ -102,6 +106,27 @@ def silver_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_FACT_STREAM_SQL = "SELECT * FROM fact_stream"
 
 
+def silver_plain_source(
+    spark: SparkSession, data_dir: str, key: str = "event_id", order: str = "ts"
+) -> DataFrame:
+    """Silver events, a table without deliveries: first up to 16 January, then all of it again."""
+    replay, spec = Replay(spark, data_dir), SilverSpec("events", identity=(key,), order=order)
+    events = replay.table(spec.name)
+    early = events.where(events[order] < moment(datetime(2024, 1, 16)))
+    for _ in replay.land({replay.lake.bronze(spec.name): [early, events]}):
+        refresh_silver(replay.lake, [spec])
+    return spark.table(replay.lake.silver_name(spec.name))
+
+
+SILVER_PLAIN_SOURCE_SQL = """
+SELECT * FROM events QUALIFY 1 = row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY coalesce(ts >= '2024-01-16', true), ts NULLS FIRST, user_id NULLS FIRST,
+        event_type NULLS FIRST, value NULLS FIRST, props NULLS FIRST
+)
+"""
+
+
 def silver_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all five silver tables three times, and report what each run read and wrote."""
     replay = Replay(spark, data_dir)
@@ -235,3 +260,26 @@ SELECT track_id, new_updated_at, arrived_at, track_name, new_artist_id, new_dura
     nullif(rescued::VARCHAR, '{{}}')
 FROM drifted
 """
+
+
+def schema_add_and_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver tracks with the columns that the source added, and with unfit values saved."""
+    spec = SilverSpec(TRACKS.name, on_drift=OnDrift.ADD_AND_RESCUE)
+    rows = _stream_across_change(Replay(spark, data_dir), spec, "dim_track_drift")
+    saved = [RESCUED_COLUMNS, RESCUED_DATA]
+    return rows.select(*rows.drop(*saved).columns, *saved)
+
+
+SCHEMA_ADD_AND_RESCUE_SQL = f"""
+SELECT * EXCLUDE (rescued_columns, rescued_data, unfit),
+    (r.rescued_data ->> 'is_explicit')::BOOLEAN AS is_explicit,
+    r.rescued_data ->> 'label_name' AS label_name,
+    nullif(array_to_string(json_keys(unfit), ','), '') AS rescued_columns,
+    nullif(unfit::VARCHAR, '{{}}') AS rescued_data
+FROM (
+    SELECT *, json_merge_patch(
+        coalesce(rescued_data, '{{}}'), '{{"is_explicit": null, "label_name": null}}'
+    ) AS unfit
+    FROM ({SCHEMA_RESCUE_SQL})
+) r
+"""

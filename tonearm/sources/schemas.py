@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from enum import StrEnum
 from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,13 @@ def compare_schemas(stored: StructType, incoming: StructType) -> list[ColumnChan
     return [ColumnChange(name, old.get(name), new.get(name)) for name in old | new]
 
 
-def widen(stored: StructType, incoming: StructType) -> StructType:
-    """``stored`` followed by the columns that only ``incoming`` has."""
+def widen(stored: StructType, incoming: StructType, keep_types: bool = False) -> StructType:
+    """``stored`` followed by the columns that only ``incoming`` has.
+
+    A known column under another type is a conflict, unless ``keep_types`` lets the stored one win.
+    """
     for change in compare_schemas(stored, incoming):
-        if change.kind is Change.RETYPED:
+        if change.kind is Change.RETYPED and not keep_types:
             raise SchemaConflict(
                 f"{change.name} changed from {change.stored_type} to {change.incoming_type}; "
                 "only a stream in rescue mode can read both"
@@ -80,9 +84,9 @@ class TrackedFolder:
         """The stored schema, inferred from the folder's first entry if there is none yet."""
         return self.stored_schema() or self._inspect(self.folder.entries()[:1])
 
-    def widened_schema(self) -> StructType:
+    def widened_schema(self, keep_types: bool = False) -> StructType:
         """The stored schema, after extending it by any columns that new files bring."""
-        return self._inspect(self.folder.entries())
+        return self._inspect(self.folder.entries(), keep_types)
 
     def split(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The rows behind the stored schema and those that came later, each as their files are."""
@@ -90,15 +94,21 @@ class TrackedFolder:
         known = _inspected_count(self._log.latest(), entries)
         return self._read(entries[:known]), self._read(entries[known:])
 
-    def _inspect(self, entries: list[str]) -> StructType:
+    def _inspect(self, entries: list[str], keep_types: bool = False) -> StructType:
         record = self._log.latest()
-        incoming = self._read(entries[_inspected_count(record, entries) :])
-        if incoming is None:
-            return _schema_of(record)
-        schema = widen(_schema_of(record), incoming.schema)
+        schema, new = _schema_of(record), entries[_inspected_count(record, entries) :]
+        if not new:
+            return schema
+        for layout in self._layouts(new) if keep_types else [self._read(new)]:
+            schema = widen(schema, layout.schema, keep_types)
         self._log.append({"schema": schema.jsonValue(), "count": len(entries), "last": entries[-1]})
         return schema
 
+    def _layouts(self, entries: list[str]) -> list[DataFrame]:
+        paths = [(self.folder / name).path for name in entries]
+        files = self.folder.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return read_by_layout(self.folder.spark, list(map(unquote, files.inputFiles())))
+
     def _read(self, entries: list[str]) -> DataFrame | None:
         if not entries:
             return None

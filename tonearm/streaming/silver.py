@@ -25,6 +25,7 @@ from tonearm.streaming.job import StreamJob
 _RESCUE_COLUMNS = ("_rescued_data", RESCUED_DATA, RESCUED_COLUMNS)
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length long, content binary"
+_RESCUED_FILES_PER_BATCH = 8192
 
 
 class OnDrift(StrEnum):
@@ -32,6 +33,7 @@ class OnDrift(StrEnum):
 
     ADD_COLUMNS = "add_columns"
     RESCUE = "rescue"
+    ADD_AND_RESCUE = "add_and_rescue"
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,9 @@ class SilverSpec:
     """A silver table, fed from the bronze table ``source`` or else from that of the same name.
 
     With ``identity`` columns, only the first arrival of each combination of their values is kept,
-    null counting as a value; ``clean`` must leave those columns alone. If one of them is a time,
-    naming it as ``identity_time`` spares comparing a batch with rows older than any of its own.
+    null counting as a value; ``clean`` must leave those columns alone. Of the rows that one run
+    finds, the first is that with the smallest ``order`` column, null lowest. If an identity column
+    is a time, naming it as ``identity_time`` spares comparing a batch with older rows.
     """
 
     name: str
@@ -49,6 +52,7 @@ class SilverSpec:
     identity_time: str | None = None
     on_drift: OnDrift = OnDrift.ADD_COLUMNS
     source: str | None = None
+    order: str = ARRIVED_AT
 
     def __post_init__(self):
         if self.identity_time not in (None, *self.identity):
@@ -115,19 +119,27 @@ class SilverJob(StreamJob):
         if self.spec.identity_time:
             time = column(self.spec.identity_time)
             seen = skipping_files(seen, time.isNull() | (time >= rows.agg(F.min(time)).scalar()))
-        return unseen(earliest(rows, identity, ARRIVED_AT), seen, identity)
+        return unseen(earliest(rows, identity, self.spec.order), seen, identity)
 
 
 class RescuingSilverJob(SilverJob):
-    """Holds on to the first schema, and saves what later files cannot fit into it beside each row.
+    """Holds on to a column's first type, and saves what doesn't fit the schema beside each row.
+
+    New columns are saved there too, unless the spec asks to add them.
 
     Spark's Parquet reader fails on a column of an unexpected type. The stream therefore only
     discovers files, and each batch reads them with the types they really have.
     """
 
     def schema_of(self, source: TrackedFolder) -> StructType:
+        if self.spec.on_drift is OnDrift.ADD_AND_RESCUE:
+            return source.widened_schema(keep_types=True)
         return source.first_schema()
 
+    def batch_limit(self) -> dict[str, int]:
+        """The paths of a batch are collected, so it is their number that is bounded."""
+        return {"maxFilesPerTrigger": _RESCUED_FILES_PER_BATCH}
+
     def open(self, source: TrackedFolder, schema: StructType) -> DataFrame:
         reader = self.file_reader().format("binaryFile").schema(_BINARY_FILE_DDL)
         return reader.load(source.folder.path).select("path")
@@ -140,7 +152,7 @@ class RescuingSilverJob(SilverJob):
 
 def silver_job(lake: Lake, spec: SilverSpec) -> SilverJob:
     """The stream that copes with drifting files in the way that ``spec`` asks for."""
-    return (RescuingSilverJob if spec.on_drift is OnDrift.RESCUE else SilverJob)(lake, spec)
+    return (SilverJob if spec.on_drift is OnDrift.ADD_COLUMNS else RescuingSilverJob)(lake, spec)
 
 
 def refresh_silver(lake: Lake, specs: Sequence[SilverSpec]) -> list[SilverRun]:
