@@ -6,18 +6,22 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.ingest.loader import raise_failures
+from tonearm.operators.frames import stack
+from tonearm.operators.versions import END
 from tonearm.plans.replay import APRIL, JULY, OCTOBER, Replay
 from tonearm.plans.sql import (
     CURRENT_PLAYS,
     LISTEN_SECONDS,
     WIDE_USER_COLUMNS,
     cleaned_tracks,
+    cleaned_users,
     current_rows,
     first_arrivals,
     for_each,
     history_rows,
 )
-from tonearm.reports.listening import monthly_by_genre_and_plan
+from tonearm.reports.listening import monthly_by_genre_and_plan, plays_per_version
+from tonearm.session import materialize
 from tonearm.star import ARTISTS, DAYS, PLAYS, STAR_TABLES, TRACKS, USERS, StarTable
 from tonearm.streaming.gold import refresh_gold, row_accounts
 from tonearm.streaming.job import Mode
@@ -98,6 +102,40 @@ FROM counts
 GOLD_REFRESH_ALL_SQL = for_each(STAR_TABLES, _ROW_ACCOUNT_SQL)
 
 
+def gold_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each of two refreshes, ask the gold tables by name for their rows per month."""
+    replay, answers = Replay(spark, data_dir), {}
+
+    def ask(table: StarTable) -> DataFrame:
+        is_current = "true" if table is PLAYS else f"{END} IS NULL"
+        return spark.sql(
+            f"SELECT trunc(date({table.sequence}), 'month') AS month_start,"
+            f" count(*) AS rows_stored, count_if({is_current}) AS current_rows"
+            f" FROM {replay.lake.gold_name(table.name)} GROUP BY month_start"
+        )
+
+    for run_no in replay.deliver(replay.lake.silver, STAR_TABLES, JULY):
+        refresh_gold(replay.lake, list(GOLD_SPECS.values()))
+        answers[run_no] = materialize(stack("table_name", {t.name: ask(t) for t in STAR_TABLES}))
+    return stack("run_no", answers)
+
+
+GOLD_NAMED_TABLES_SQL = for_each(
+    STAR_TABLES,
+    """
+    WITH versions AS (
+        SELECT run_no, {time} AS changed,
+            {time} = max({time}) OVER (PARTITION BY run_no, {key}) AS is_current
+        FROM {name} JOIN (VALUES (1), (2)) runs(run_no) ON run_no = 2 OR arrived_at <= '2024-07-01'
+        WHERE {key} IS NOT NULL AND {time} IS NOT NULL GROUP BY run_no, {key}, {time}
+    )
+    SELECT run_no, '{name}' AS table_name, date_trunc('month', changed)::DATE AS month_start,
+        count(*) AS rows_stored, count(*) FILTER (is_current) AS current_rows
+    FROM versions WHERE is_current OR '{name}' <> 'fact_stream' GROUP BY run_no, month_start
+    """,
+)
+
+
 def gold_continuous_tracks(
     spark: SparkSession, data_dir: str, mode: Mode = Mode.CONTINUOUS
 ) -> DataFrame:
@@ -158,3 +196,38 @@ LEFT JOIN {first_arrivals(USERS, "user_id", _LOADED_TWICE_SQL[USERS])} u USING (
 LEFT JOIN {current_rows(DAYS, _LOADED_TWICE_SQL[DAYS])} d USING (date_key)
 GROUP BY ALL
 """
+
+
+def medallion_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse twice, keeping all changes; list user and artist versions and plays."""
+    replay = Replay(spark, data_dir)
+    for time in (JULY, None):
+        raise_failures(refresh_warehouse(replay.lake, replay.source(time), keep_changes=True))
+    return plays_per_version(replay.lake.gold_star())
+
+
+_KEPT_HISTORY_SQL = {
+    t: history_rows(t, first_arrivals(t, f"{t.key}, updated_at", _LOADED_TWICE_SQL[t]))
+    for t in (USERS, ARTISTS)
+}
+_DURING_SQL = (
+    "stream_timestamp >= v.start_date AND stream_timestamp < coalesce(v.end_date, 'infinity')"
+)
+MEDALLION_FULL_HISTORY_SQL = f"""
+WITH plays AS (
+    SELECT stream_id, stream_timestamp, user_id, artist_id
+    FROM {current_rows(PLAYS, _LOADED_TWICE_SQL[PLAYS])} p
+    LEFT JOIN {history_rows(TRACKS, cleaned_tracks(_LOADED_TWICE_SQL[TRACKS]))} v
+        ON p.track_id = v.track_id AND {_DURING_SQL}
+)
+SELECT 'dim_user' AS table_name, v.user_id AS key_id, start_date, end_date,
+    user_name AS display_name, country, subscription_type, NULL::VARCHAR AS genre,
+    count(stream_id) AS plays
+FROM {cleaned_users(_KEPT_HISTORY_SQL[USERS])} v
+LEFT JOIN plays p ON p.user_id = v.user_id AND {_DURING_SQL} GROUP BY ALL
+UNION ALL
+SELECT 'dim_artist', v.artist_id, start_date, end_date, artist_name, country, NULL, genre,
+    count(stream_id)
+FROM {_KEPT_HISTORY_SQL[ARTISTS]} v
+LEFT JOIN plays p ON p.artist_id = v.artist_id AND {_DURING_SQL} GROUP BY ALL
+"""

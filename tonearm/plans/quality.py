@@ -156,8 +156,7 @@ DEDUP_LOST_UPDATES_SQL = " UNION ALL ".join(
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery day, why gold holds fewer plays than landed in bronze."""
-    feeds = FeedStar.in_folder(spark, data_dir)
-    return audits.layer_reconciliation(feeds, gold=feeds, table=PLAYS)
+    return audits.layer_reconciliation(FeedStar.in_folder(spark, data_dir), PLAYS)
 
 
 LAYER_RECONCILIATION_SQL = f"""
@@ -178,22 +177,25 @@ def delivery_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.delivery_volumes(FeedStar.in_folder(spark, data_dir), NIGHTLY_FEEDS)
 
 
+_LAST_DELIVERY_SQL = "SELECT max(day) FROM ({})".format(
+    for_each(NIGHTLY_FEEDS, "SELECT max(arrived_at)::DATE AS day FROM {name}")
+)
 DELIVERY_VOLUME_AUDIT_SQL = for_each(
     NIGHTLY_FEEDS,
-    """
-    WITH days AS (
-        SELECT unnest(generate_series(min(arrived_at)::DATE, max(arrived_at)::DATE, INTERVAL 1 DAY))
-            ::DATE AS arrival_date
-        FROM {name}
+    f"""
+    WITH deliveries AS (SELECT arrived_at::DATE AS day, count(*) AS n FROM {{name}} GROUP BY day),
+    days AS (
+        SELECT unnest(generate_series(min(day), ({_LAST_DELIVERY_SQL}), INTERVAL 1 DAY))::DATE
+            AS arrival_date
+        FROM deliveries
     ),
     volumes AS (
-        SELECT arrival_date, count(arrived_at) AS row_count,
-            median(count(arrived_at))
-                OVER (ORDER BY arrival_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS usual_rows
-        FROM days LEFT JOIN {name} ON arrived_at::DATE = arrival_date GROUP BY arrival_date
+        SELECT arrival_date, coalesce(max(n) FILTER (day = arrival_date), 0) AS row_count,
+            list_median((list(n ORDER BY day DESC) FILTER (day < arrival_date))[:28]) AS usual_rows
+        FROM days JOIN deliveries ON day <= arrival_date GROUP BY arrival_date
     )
-    SELECT '{name}' AS table_name, *,
-        CASE WHEN coalesce(usual_rows, 0) = 0 THEN 'unknown' WHEN row_count = 0 THEN 'missing'
+    SELECT '{{name}}' AS table_name, *,
+        CASE WHEN row_count = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'unknown'
              WHEN row_count > 3 * usual_rows THEN 'surge'
              WHEN 3 * row_count < usual_rows THEN 'slump' ELSE 'normal' END AS verdict
     FROM volumes

@@ -1,5 +1,7 @@
 """Reports on subscribers and listening, and the charts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.plans.replay import Replay
@@ -67,7 +69,7 @@ GROUP BY ALL
 def daily_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish plays, listeners, tracks and listening time for every day of the calendar."""
     replay = Replay(spark, data_dir)
-    return replay.lake.gold("daily_listening").replace(listening.daily_summary(replay.feeds)).read()
+    return replay.lake.publish("daily_listening", listening.daily_summary(replay.feeds))
 
 
 DAILY_LISTENING_SUMMARY_SQL = f"""
@@ -100,7 +102,7 @@ GROUP BY ALL
 def listening_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish listening totals by genre, listener country and plan, with every subtotal."""
     replay = Replay(spark, data_dir)
-    return replay.lake.gold("listening_subtotals").replace(listening.subtotals(replay.feeds)).read()
+    return replay.lake.publish("listening_subtotals", listening.subtotals(replay.feeds))
 
 
 LISTENING_SUBTOTALS_SQL = f"""
@@ -158,3 +160,45 @@ FROM ranks n LEFT JOIN ranks o ON n.country IS NOT DISTINCT FROM o.country
     AND n.artist_id = o.artist_id AND n.month_start = o.month_start + INTERVAL 1 MONTH
 WHERE n.rank_no <= 3
 """
+
+
+def listening_sessions(
+    spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """Publish each user's plays grouped into sessions that end after half an hour of silence."""
+    replay = Replay(spark, data_dir)
+    return replay.lake.publish("listening_sessions", listening.sessions(replay.feeds, gap))
+
+
+LISTENING_SESSIONS_SQL = f"""
+WITH marked AS (
+    SELECT *, stream_timestamp > INTERVAL 30 MINUTE
+        + lag(stream_timestamp) OVER (PARTITION BY user_id ORDER BY stream_timestamp) AS opens
+    FROM {CURRENT_PLAYS} WHERE user_id IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY stream_timestamp) AS n
+    FROM marked
+)
+SELECT user_id, min(stream_timestamp) AS session_start, max(stream_timestamp) AS session_end,
+    count(*) AS plays, count(DISTINCT track_id) AS tracks, {LISTEN_SECONDS}
+FROM numbered GROUP BY user_id, n
+"""
+
+
+def listener_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new users that listens in that month and in each later one."""
+    return subscribers.cohort_retention(FeedStar.in_folder(spark, data_dir))
+
+
+LISTENER_COHORT_RETENTION_SQL = f"""
+WITH members AS (
+    SELECT user_id, date_trunc('month', min(updated_at))::DATE AS cohort_month,
+        count(*) OVER (PARTITION BY cohort_month) AS cohort_users
+    FROM dim_user WHERE user_id IS NOT NULL AND updated_at IS NOT NULL GROUP BY user_id
+)
+SELECT cohort_month, date_diff('month', cohort_month, stream_timestamp)::INT AS month_no,
+    cohort_users, count(DISTINCT user_id) AS active_users, active_users / cohort_users AS retention
+FROM {CURRENT_PLAYS} JOIN members USING (user_id)
+WHERE stream_timestamp >= cohort_month GROUP BY cohort_month, month_no, cohort_users
+"""

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column
 from tonearm.functions.text import valid_email_rule
 from tonearm.functions.times import moment
-from tonearm.operators.frames import stack, union_all
+from tonearm.operators.frames import stack, total, union_all
 from tonearm.operators.joins import Facts
 from tonearm.session import in_parallel, summary_frame
 from tonearm.sources.schemas import TrackedFolder, compare_schemas
@@ -117,29 +117,43 @@ def lost_updates(feeds: FeedStar, table: StarTable) -> DataFrame:
     )
 
 
-def layer_reconciliation(feeds: FeedStar, gold: Star, table: StarTable) -> DataFrame:
-    """Per delivery day, a type 1 feed's rows divided into rejected, held, superseded and tied."""
-    day, time = F.col(ARRIVED_AT).cast("date").alias("arrival_date"), F.col(table.sequence)
-    held = gold.current(table, table.sequence, ARRIVED_AT)
-    landed = (
-        Facts.of(feeds.feed(table).select(table.key, table.sequence, ARRIVED_AT))
-        .lookup(held.select(table.key, time.alias("held_time")), table.key)
-        .rows.groupBy(day)
+def layer_reconciliation(feeds: FeedStar, table: StarTable) -> DataFrame:
+    """Per delivery day, a type 1 feed's rows divided into rejected, held, superseded and tied.
+
+    The feed is scanned once. A key's rows are first summed up per input split and day, so only a
+    few rows of even the heaviest key meet when its winner is chosen.
+    """
+    time, arrived = F.col(table.sequence), F.col(ARRIVED_AT)
+    day, own = arrived.cast("date").alias("arrival_date"), [table.key, "split"]
+    contenders = (
+        feeds.feed(table)
+        .select(table.key, time, arrived, F.spark_partition_id().alias("split"))
+        .repartition(*own)
+        .groupBy(*own, day, time)
+        .agg(F.count("*").alias("copies"), F.max(arrived).alias(ARRIVED_AT))
+        .groupBy(*own, "arrival_date")
         .agg(
-            F.count("*").alias("bronze_rows"),
-            F.count_if(time.isNull()).alias("rejected_rows"),
-            F.count_if(time < F.col("held_time")).alias("superseded_rows"),
+            F.sum("copies").alias("landed"),
+            F.sum(F.when(time.isNull(), F.col("copies"))).alias("rejected"),
+            F.max(F.when(time.isNotNull(), F.struct(time, arrived, "copies"))).alias("best"),
         )
     )
-    stored = held.groupBy(day).agg(F.count("*").alias("gold_rows"))
-    days = landed.join(stored, "arrival_date", "left")
-    return days.fillna({"gold_rows": 0}).selectExpr(
-        "arrival_date",
-        "bronze_rows",
-        "rejected_rows",
-        "gold_rows",
-        "superseded_rows",
-        "bronze_rows - rejected_rows - gold_rows - superseded_rows AS tied_rows",
+    ranking = Window.partitionBy(table.key).orderBy(F.desc("best"))
+    best_time = F.col("best")[table.sequence]
+    is_latest = best_time == F.first(best_time).over(ranking)
+    judged = contenders.withColumns(
+        {
+            "held": (is_latest & (F.row_number().over(ranking) == 1)).cast("long"),
+            "latest": F.when(is_latest, F.col("best.copies")),
+        }
+    )
+    landed, rejected, held, latest = map(total, ("landed", "rejected", "held", "latest"))
+    return judged.groupBy("arrival_date").agg(
+        landed.alias("bronze_rows"),
+        rejected.alias("rejected_rows"),
+        held.alias("gold_rows"),
+        (landed - rejected - latest).alias("superseded_rows"),
+        (latest - held).alias("tied_rows"),
     )
 
 

@@ -1,6 +1,7 @@
 """Checks to run after every refresh: did the deliveries come, and are the histories sound?"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,35 +12,45 @@ from tonearm.star import ARRIVED_AT, FeedStar, Star, StarTable
 
 
 def delivery_volumes(
-    feeds: FeedStar, tables: Sequence[StarTable], lookback_days: int = 28, tolerance: float = 3.0
+    feeds: FeedStar,
+    tables: Sequence[StarTable],
+    as_of: date | None = None,
+    lookback: int = 28,
+    tolerance: float = 3.0,
 ) -> DataFrame:
-    """The rows delivered on each day from a feed's first delivery to its last, with a verdict.
+    """The rows delivered on each day from a feed's first delivery to ``as_of``, with a verdict.
 
-    ``usual_rows`` is the median of the days before. A day is a 'surge' or a 'slump' if it is off
-    by more than a factor of ``tolerance``, 'missing' if nothing came, and otherwise 'normal'. Where
-    nothing is usual, it is 'unknown'. Every window holds one row per day.
+    ``as_of`` is by default the latest delivery of any feed, so a feed that has stopped shows up.
+    ``usual_rows`` is the median of the last ``lookback`` earlier days that had a delivery, which no
+    outage can wear down. A day is 'missing' if nothing came, a 'surge' or a 'slump' if it is off by
+    more than a factor of ``tolerance``, 'unknown' if it is the feed's first, and else 'normal'.
+    Every window holds one row per feed and day.
     """
     day, rows, usual = map(F.col, ("arrival_date", "row_count", "usual_rows"))
+    latest_of_all = F.max("delivery").over(Window.partitionBy())
     delivered = (
         stack("table_name", {table.name: feeds.feed(table).select(ARRIVED_AT) for table in tables})
         .groupBy("table_name", F.col(ARRIVED_AT).cast("date").alias("delivery"))
         .agg(F.count("*").alias("row_count"))
+        .withColumn("as_of", F.lit(as_of) if as_of else latest_of_all)
+        .where("delivery <= as_of")
     )
-    in_feed = Window.partitionBy("table_name")
-    eve_of_next = F.coalesce(F.lead("delivery").over(in_feed.orderBy("delivery")) - 1, "delivery")
-    earlier = in_feed.orderBy(day).rowsBetween(-lookback_days, -1)
+    in_order = Window.partitionBy("table_name").orderBy("delivery")
+    is_delivery = day == F.col("delivery")
     verdict = (
-        F.when(usual.isNull() | (usual == 0), "unknown")
-        .when(rows == 0, "missing")
+        F.when(rows == 0, "missing")
+        .when(usual.isNull(), "unknown")
         .when(rows > usual * tolerance, "surge")
         .when(rows * tolerance < usual, "slump")
         .otherwise("normal")
     )
     return (
-        delivered.withColumn("last_day", eve_of_next)
+        delivered.withColumn("last_day", F.coalesce(F.lead("delivery").over(in_order) - 1, "as_of"))
+        .withColumn("since", F.percentile(rows, 0.5).over(in_order.rowsBetween(1 - lookback, 0)))
+        .withColumn("until", F.lag("since").over(in_order))
         .withColumn("arrival_date", F.explode(F.sequence("delivery", "last_day")))
-        .withColumn("row_count", F.when(day == F.col("delivery"), rows).otherwise(0))
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier))
+        .withColumn("row_count", F.when(is_delivery, rows).otherwise(0))
+        .withColumn("usual_rows", F.when(is_delivery, F.col("until")).otherwise(F.col("since")))
         .select("table_name", day, rows, usual, verdict.alias("verdict"))
     )
 

@@ -34,6 +34,8 @@ REPORTS: dict[str, Report] = {
     "monthly_listening_by_plan": _of_gold(listening.monthly_by_plan),
     "monthly_listening_by_genre": _of_gold(listening.monthly_by_genre_and_plan),
     "listening_subtotals": _of_gold(listening.subtotals),
+    "listening_sessions": _of_gold(listening.sessions),
+    "plays_per_version": _of_gold(listening.plays_per_version),
     "completion_by_band": _of_gold(listening.completion_by_band),
     "track_popularity": _of_gold(streams_per_track),
     "top_artists": _of_gold(charts.top_artists),
@@ -42,6 +44,7 @@ REPORTS: dict[str, Report] = {
     "genre_restatement": _of_gold(catalogue.genre_restatement),
     "plan_transitions": _of_gold(subscribers.plan_transitions),
     "monthly_subscribers": _of_gold(subscribers.monthly_subscribers),
+    "cohort_retention": _of_gold(subscribers.cohort_retention),
     "listener_sketches": _of_gold(estimates.monthly_listener_sketches),
     "hit_examples": _of_gold(labelled_examples),
     "hit_class_balance": lambda lake: class_balance(labelled_examples(lake.gold_star())),
@@ -58,9 +61,7 @@ REPORTS: dict[str, Report] = {
     "lost_updates": lambda lake: per_table(
         audits.lost_updates, lake.bronze_star(), (USERS, ARTISTS)
     ),
-    "layer_reconciliation": lambda lake: audits.layer_reconciliation(
-        lake.bronze_star(), lake.gold_star(), PLAYS
-    ),
+    "layer_reconciliation": lambda lake: audits.layer_reconciliation(lake.bronze_star(), PLAYS),
     "email_quality": lambda lake: audits.email_quality(
         lake.bronze_star().feed(USERS), "email", "country"
     ),

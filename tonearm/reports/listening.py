@@ -1,13 +1,19 @@
 """How much is listened to, by day, plan, genre, country, device and length of track."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import duration_flag
 from tonearm.functions.times import month_start
 from tonearm.operators.frames import total
+from tonearm.operators.skew import HeavyKeys
+from tonearm.operators.timeline import Timeline
+from tonearm.operators.versions import END, START
 from tonearm.reports.views import at_play_time
-from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star
+from tonearm.session import materialize
+from tonearm.star import ARTISTS, DAYS, PLAYS, TRACKS, USERS, Star, StarTable
 
 
 def play_month() -> Column:
@@ -103,3 +109,59 @@ def subtotals(star: Star) -> DataFrame:
     )
     level = (4 * F.col("all_genres") + F.col("user_level")).cast("int").alias("total_level")
     return totals.select(level, "genre", *optional, "plays", "listeners", "listen_seconds")
+
+
+def sessions(star: Star, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each user's plays in sessions, which end where the next play is more than ``gap`` later.
+
+    The plays of an overactive account are cut into time slices, so no task sorts all of them.
+    """
+    time, signed_in = F.col(PLAYS.sequence), F.col(USERS.key).isNotNull()
+    plays = star.current(PLAYS, PLAYS.sequence, USERS.key, TRACKS.key, "listen_duration")
+    plays = plays.where(signed_in)
+    heavy = HeavyKeys.find(star.changes(PLAYS).select(USERS.key).where(signed_in), [USERS.key])
+    plays = materialize(plays) if heavy else plays
+    opening = F.when(F.col("before").isNull() | (time - F.col("before") > F.lit(gap)), time)
+    return (
+        Timeline.slicing(heavy, plays, [USERS.key], [PLAYS.sequence, PLAYS.key])
+        .with_previous("before", time)
+        .with_previous("opened", opening)
+        .rows()
+        .groupBy(USERS.key, F.coalesce(opening, "opened").alias("session_start"))
+        .agg(
+            F.max(time).alias("session_end"),
+            F.count("*").alias("plays"),
+            F.count_distinct(TRACKS.key).alias("tracks"),
+            total("listen_duration").alias("listen_seconds"),
+        )
+    )
+
+
+def plays_per_version(star: Star) -> DataFrame:
+    """Every version of every user and artist, with the plays that fall into its period.
+
+    A play is an artist's if the version of its track that was valid at the time names them.
+    """
+    plays = star.facts(PLAYS, PLAYS.sequence, USERS.key, TRACKS.key)
+    tracks = at_play_time(star, TRACKS, ARTISTS.key)
+
+    def counted(table: StarTable, name: str, label: str) -> DataFrame:
+        via = tracks if table is ARTISTS else None
+        lookup = at_play_time(star, table, table.sequence, via=via)
+        placed = lookup.attach(via.attach(plays) if via else plays).rows
+        counts = placed.groupBy(table.key, F.col(table.sequence).alias(START)).count()
+        versions = star.history(table, name, "country", label)
+        return versions.join(counts, [table.key, START], "left").select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("key_id"),
+            START,
+            END,
+            F.col(name).alias("display_name"),
+            "country",
+            label,
+            F.coalesce("count", F.lit(0)).alias("plays"),
+        )
+
+    users = counted(USERS, "user_name", "subscription_type")
+    both = users.unionByName(counted(ARTISTS, "artist_name", "genre"), allowMissingColumns=True)
+    return both.selectExpr("* EXCEPT (plays)", "plays")

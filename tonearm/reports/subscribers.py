@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.times import month_start
 from tonearm.operators.timeline import Timeline
 from tonearm.operators.versions import START
-from tonearm.star import USERS, Star
+from tonearm.star import PLAYS, USERS, Star
 
 
 def plan_transitions(star: Star) -> DataFrame:
@@ -64,3 +64,23 @@ def monthly_subscribers(star: Star) -> DataFrame:
         .withColumn("month_start", F.explode(covered))
         .select("month_start", *group, "users", new_users.alias("new_users"))
     )
+
+
+def cohort_retention(star: Star) -> DataFrame:
+    """Of the users first seen in each month, how many listen in it and in each later month."""
+    first_seen = month_start(F.min(USERS.sequence)).alias("cohort_month")
+    members = star.changes(USERS).groupBy(USERS.key).agg(first_seen)
+    cohorts = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    plays = star.current(PLAYS, PLAYS.sequence, USERS.key)
+    # However much a user plays, they reach the join with one row per month.
+    active = plays.select(USERS.key, month_start(F.col(PLAYS.sequence)).alias("month")).distinct()
+    return (
+        active.join(members, USERS.key)
+        .withColumn("month_no", F.months_between("month", "cohort_month").cast("int"))
+        .where("month_no >= 0")
+        .groupBy("cohort_month", "month_no")
+        .agg(F.count("*").alias("active_users"))
+        .join(cohorts, "cohort_month")
+        .select("cohort_month", "month_no", "cohort_users", "active_users")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+    )
