@@ -44,6 +44,16 @@ def test_search_finds_what_a_scan_finds(spark, slop):
     )
 
 
+def test_saved_postings_are_searched_without_their_texts(spark, tmp_path, without_broadcasts):
+    docs = documents(spark, [(1, "a b a b"), (2, "b a c")])
+    PositionalIndex.build(docs).postings.write.parquet(str(tmp_path / "postings"))
+    index = PositionalIndex(spark.read.parquet(str(tmp_path / "postings")))
+
+    found = index.search(summary_frame(spark, [(["a", "b"],)], "phrase array<string>"))
+
+    assert rows_of(found.select("document.doc_id", "start", "end")) == [(1, 0, 2), (1, 2, 4)]
+
+
 def test_spans_items_and_odd_rows(spark, either_join):
     benchmark = items(
         spark,

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.llm.lookups import attach
+from tonearm.llm.lookups import attach, with_key_in
 from tonearm.llm.tasks import as_column, whole_text
 from tonearm.session import is_within, materialize
 from tonearm.settings import Setting
 
 # A stored table up to this size is broadcast where that keeps postings out of a shuffle.
-PROBE_BYTES = Setting("spark.tonearm.llm.probeBytes", 8 << 20)
+PROBE_BYTES = Setting("spark.tonearm.llm.probeBytes", 4 << 20)
 
 # ASCII digits, lower-case ASCII letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -39,10 +39,12 @@ class PositionalIndex:
 
     Each says that ``term`` is word number ``position``, from 0, of a document. A document is an
     id with the hash of its text, so null and repeated ids are no obstacle; rows that agree in both
-    are one document. Results hold the two in the struct ``document``.
+    are one document. Results hold the two in the struct ``document``. The indexed ``texts`` are not
+    needed for a search, but spare one with very many candidates most of its shuffle.
     """
 
     postings: DataFrame
+    texts: DataFrame | None = None
 
     @classmethod
     def build(
@@ -61,15 +63,13 @@ class PositionalIndex:
         texts = docs.select(
             as_column(doc_id).alias("doc_id"),
             F.xxhash64(as_column(text)).alias("text_hash"),
-            F.concat(words(text), F.array(F.lit(_END))).alias("terms"),
+            as_column(text).alias("text"),
         )
-        # An inner explode would make Spark split every text twice, once to see that it has terms.
-        numbered = F.posexplode_outer("terms").alias("position", "term")
-        postings = texts.select("doc_id", "text_hash", numbered)
+        postings = _postings_of(texts)
         if for_phrases is not None:
             end = docs.sparkSession.range(1).select(F.lit(_END).alias("term"))
             postings = _narrowed(postings, end.union(for_phrases.select(F.explode("phrase"))))
-        return cls(materialize(postings))
+        return cls(materialize(postings), texts)
 
     def lengths(self) -> DataFrame:
         """Every ``document``, once, with its ``n_words``."""
@@ -95,9 +95,8 @@ class PositionalIndex:
         probes = join_stored(candidates, numbered, "number", "document").select(
             "number", "document", "start", F.posexplode("phrase").alias("offset", "term")
         )
-        lists = _narrowed(self.postings, candidates.select("document.text_hash"))
         chains = (
-            _present(probes, lists, slop)
+            _present(probes, self._postings_for(candidates), slop)
             .groupBy("number", "document", "start")
             .agg(_longest_chain().alias("chain"))
         )
@@ -141,6 +140,24 @@ class PositionalIndex:
         next_lists = _narrowed(self.postings, plans.select("next_rarest.term"))
         return _present(probes, next_lists, slop).select("number", "document", "start").distinct()
 
+    def _postings_for(self, candidates: DataFrame) -> DataFrame:
+        """At least the postings of the documents that hold ``candidates``."""
+        hashes = materialize(candidates.select("document.text_hash").distinct())
+        if is_within(hashes, PROBE_BYTES):
+            return self.postings.join(F.broadcast(hashes), "text_hash", "left_semi")
+        if self.texts is None:
+            return self.postings
+        # In a shuffle, a text takes a fraction of the space of its postings.
+        key = F.struct("doc_id", "text_hash")
+        return _postings_of(with_key_in(self.texts, key, candidates.select("document")))
+
+
+def _postings_of(texts: DataFrame) -> DataFrame:
+    terms = F.concat(words("text"), F.array(F.lit(_END)))
+    # An inner explode would make Spark split every text twice, once to see that it has terms.
+    numbered = F.posexplode_outer("terms").alias("position", "term")
+    return texts.withColumn("terms", terms).select("doc_id", "text_hash", numbered)
+
 
 def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     """Only the postings with the ``wanted`` values of a column, if that takes no shuffle."""
