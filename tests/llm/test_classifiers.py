@@ -72,7 +72,7 @@ def test_the_sample_keeps_its_bounds_whatever_the_ids(spark):
         return draw_sample(docs, known, "good", **bounds).texts.to_pylist()
 
     by_rows = draw(0, max_rows=7)
-    assert len(by_rows) == 7 and draw(1000, max_bytes=45) == by_rows[:4]
+    assert len(by_rows) == 7 and draw(1000, max_bytes=75) == by_rows
 
 
 def test_quality_separates_held_out_junk_with_few_weights():

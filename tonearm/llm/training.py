@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tonearm.llm.ragged import portions
 from tonearm.llm.tasks import PORTION_BYTES, as_column, row_sizes, whole_text
 from tonearm.llm.terms import SparseRows
+from tonearm.operators.sampling import capped_sample
+from tonearm.session import materialize
 
 
 class Example(NamedTuple):
@@ -44,10 +46,11 @@ def draw_sample(
     text: str | Column = "text",
     max_rows: int = 20_000,
     max_bytes: int = 24 << 20,
+    seed: int = 42,
 ) -> LabelledSample:
     """Draw at most ``max_rows`` whole labelled texts with at most ``max_bytes`` in all.
 
-    Texts are taken in the order of their hashes, so the draw depends on neither ids nor
+    Texts are taken in the order of a hash with ``seed``, so the draw depends on neither ids nor
     partitioning, and the copies of a text count once. Rows with a null id, or with a label that is
     null or outside 0 to 1, are not labelled. A null text is empty. Only the drawn texts are
     shuffled.
@@ -64,7 +67,7 @@ def draw_sample(
         .agg(F.max("bytes").alias("bytes"), F.avg("y").alias("y"))
         .where(F.col("bytes") <= max_bytes)
     )
-    first = candidates.orderBy("draw").limit(max_rows).toArrow()
+    first = capped_sample(materialize(candidates), "draw", max_rows, seed).toArrow()
     drawn = first.filter(np.cumsum(first["bytes"].to_numpy(), dtype=np.int64) <= max_bytes)
     if not len(drawn):
         return LabelledSample(pa.array([], pa.string()), np.empty(0))
