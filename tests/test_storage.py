@@ -72,7 +72,7 @@ def test_retired_paths_are_those_that_no_kept_version_uses(spark, lake):
     table, one_file = lake.gold("things"), spark.range(1, numPartitions=1)
     first = table.replace(one_file)
     second = table.replace(one_file)
-    second.amend(second.locate(), spark.range(5, 6), ["id"])
+    second.amend(second.locate(), ["id"])
 
     retired = [(table.folder / file).path for file in first.whole]
     assert [table.retired_paths(keep) for keep in (1, 2, 3)] == [retired, retired, []]

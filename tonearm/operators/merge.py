@@ -34,10 +34,12 @@ def merge(
     order: Sequence[str],
     batch: MicroBatch | None = None,
     notes: dict | None = None,
+    amendment: Step | None = None,
 ) -> Version:
     """Replace the stored rows that ``affected`` picks by what ``renew`` makes of them.
 
-    ``renew`` must leave other rows as they are, for it is given all rows of a small table.
+    ``renew`` must leave other rows as they are, for it is given all rows of a small table. For a
+    large one, its result is compared with its input, unless ``amendment`` finds the difference.
     """
     if base.has_applied(batch):
         return base
@@ -48,7 +50,20 @@ def merge(
         if max(len(base.added), len(base.displaced)) >= MOST_AMENDMENTS.value(stored.sparkSession):
             base = base.fold(order)
         old = materialize(base.locate(affected))
-        return base.amend(old, renew(old.drop(PLACE)), order, batch, notes)
+        rows = amendment(old) if amendment else _difference(old, renew(old.drop(PLACE)), order)
+        return base.amend(rows, order, batch, notes)
+
+
+def _difference(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows that only one of two sides without repeats has; old ones keep their place."""
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .repartitionByRange(*map(quoted, order))
+        .groupBy(*map(quoted, new.columns))
+        .agg(F.max(PLACE).alias(PLACE), F.count("*").alias("_sides"))
+        .where("_sides = 1")
+        .drop("_sides")
+    )
 
 
 def with_keys_of(changes: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
@@ -56,15 +71,15 @@ def with_keys_of(changes: DataFrame, keys: Sequence[str], stored: DataFrame) ->
     names = list(map(quoted, keys))
     wanted = materialize(changes.select(*names).distinct())
     if isinstance(wanted.schema[0].dataType, IntegralType):
-        stored = _near(stored, wanted, keys[0])
+        stored, wanted = _within_reach(stored, wanted, keys[0])
     together = F.struct(*names).alias("_keys")
     keyed = stored.select("*", together)
     found = Facts.distinct(keyed, like=keyed).lookup(wanted.select(together), "_keys", "semi")
     return found.rows.drop("_keys")
 
 
-def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Without a shuffle, at least the ``stored`` rows whose integer ``key`` is ``wanted``."""
+def _within_reach(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on an integer ``key``, less rows that cannot match; not shuffled."""
     value, name = column(key).cast("long"), quoted(key)
     extremes = [F.min(value), F.max(value)]
     lowest, highest = wanted.agg(*extremes).first()
@@ -72,15 +87,19 @@ def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     spans = wanted.where(filled(key)).groupBy(F.shiftright(value, bits)).agg(*extremes).collect()
     ranges = [f"{name} >= {first} AND {name} <= {last}" for _, first, last in spans]
     stored = stored.where(" OR ".join([*ranges, f"{name} IS NULL"]))
+    if not fits_broadcast(wanted):
+        # Where ids rise, all but the late rows of a batch lie beyond the stored ones.
+        _, last_stored = stored.agg(*extremes).first()
+        wanted = materialize(wanted.where(value.isNull() | (value <= last_stored)))
     if fits_broadcast(wanted):
-        return stored
+        return stored, wanted
     # Keys that are too many to broadcast may lie in few enough blocks of neighbours.
     for block_bits in (6, 12):
         block = F.shiftright(value, block_bits)
         blocks = materialize(wanted.select(block.alias("_block")).distinct())
         if fits_broadcast(blocks):
-            return stored.join(blocks, block.eqNullSafe(F.col("_block")), "semi")
-    return stored
+            return stored.join(blocks, block.eqNullSafe(F.col("_block")), "semi"), wanted
+    return stored, wanted
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -95,11 +114,39 @@ def upserted(
     rows = stored.unionByName(changes, allowMissingColumns=True)
     if not is_large(rows):
         return latest(rows, keys, sequence)
-    # One range shuffle serves both the choice of rows and the order of the files. It brings all
-    # rows of a key to one task, so a batch with heavy keys is reduced first.
+    return latest(_in_key_ranges(stored, changes, keys, sequence), keys, sequence)
+
+
+def _in_key_ranges(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
+) -> DataFrame:
+    """The one shuffle that serves both the choice of rows and the order of the files.
+
+    It brings all rows of a key to one task, so a batch with heavy keys is reduced first.
+    """
     if HeavyKeys.find(changes, keys):
-        rows = stored.unionByName(latest(changes, keys, sequence), allowMissingColumns=True)
-    return latest(rows.repartitionByRange(*map(quoted, keys)), keys, sequence)
+        changes = latest(changes, keys, sequence)
+    rows = stored.unionByName(changes, allowMissingColumns=True)
+    return rows.repartitionByRange(*map(quoted, keys))
+
+
+def _winners_and_displaced(
+    old: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
+) -> DataFrame:
+    """The amendment of an upsert: for each key that a change wins, that and the stored row."""
+    rows = _in_key_ranges(old, changes, keys, sequence)
+    names = rows.drop(PLACE).columns
+    # A stored row beats an equal change, because only the stored one has a place.
+    compared = F.struct(*map(quoted, dict.fromkeys([sequence, *names, PLACE])))
+    stored = F.max(F.when(F.col(PLACE).isNotNull(), compared))
+    return (
+        rows.groupBy(*map(quoted, keys))
+        .agg(F.max(compared).alias("_winner"), stored.alias("_stored"))
+        .where(F.col("_winner")[PLACE].isNull())
+        .select(F.inline(F.array("_winner", "_stored")))
+        .where(filled(sequence))
+        .select(*map(quoted, names), PLACE)
+    )
 
 
 def merge_latest(
@@ -112,8 +159,9 @@ def merge_latest(
 ) -> Version:
     """Type 1: keep per key the stored or changed row with the greatest non-null ``sequence``."""
     changes = changes.where(filled(sequence))
-    renew = partial(upserted, changes=changes, keys=keys, sequence=sequence)
-    return merge(base, partial(with_keys_of, changes, keys), renew, keys, batch, notes)
+    upsert = {"changes": changes, "keys": keys, "sequence": sequence}
+    renew, amendment = partial(upserted, **upsert), partial(_winners_and_displaced, **upsert)
+    return merge(base, partial(with_keys_of, changes, keys), renew, keys, batch, notes, amendment)
 
 
 def merge_history(

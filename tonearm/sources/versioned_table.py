@@ -114,37 +114,25 @@ class Version:
 
     def amend(
         self,
-        old: DataFrame,
-        new: DataFrame,
+        rows: DataFrame,
         order: Sequence[str],
         batch: MicroBatch | None = None,
         notes: dict | None = None,
     ) -> Version:
-        """Make the next version, with the distinct rows ``new`` in place of the located ``old``.
-
-        A row that is in both stays where it is. The others are written in ``order``.
-        """
-        columns, order = list(map(quoted, new.columns)), list(map(quoted, order))
-        difference = (
-            old.unionByName(new, allowMissingColumns=True)
-            .repartitionByRange(*order)
-            .groupBy(*columns)
-            .agg(F.max(PLACE).alias(PLACE), F.count("*").alias("_sides"))
-            .where("_sides = 1")
-            .drop("_sides")
-        )
-        widened = self.widened or set(new.columns) != set(self.schema.names)
-        content = replace(self, schema=new.schema, widened=widened)
-        return self.commit(content._with_amendment(difference, order), batch, notes)
+        """Make the next version, without the ``rows`` that have a ``PLACE`` and with the others."""
+        schema = rows.drop(PLACE).schema
+        widened = self.widened or set(schema.names) != set(self.schema.names)
+        content = replace(self, schema=schema, widened=widened)
+        return self.commit(content._with_amendment(rows, order), batch, notes)
 
     def fold(self, order: Sequence[str]) -> Version:
         """Make the next version, in which one amendment does what all have done so far."""
-        rows, order = self._displaced(), list(map(quoted, order))
+        rows = self._displaced()
         if self.added:
             still_added = replace(self, whole=()).locate().drop(PLACE)
             rows = rows.unionByName(still_added, allowMissingColumns=True)
         content = replace(self, added=(), displaced=())
-        folded = content._with_amendment(rows.repartitionByRange(*order), order)
+        folded = content._with_amendment(rows.repartitionByRange(*map(quoted, order)), order)
         return self.commit(folded, notes=self.notes)
 
     def compact(self, order: Sequence[str]) -> Version:
@@ -171,9 +159,8 @@ class Version:
         return self.table.version(self.table.log.append(record, after=self.number))
 
     def _with_amendment(self, rows: DataFrame, order: Sequence[str]) -> Version:
-        """Write ``rows``, of which those with a place are displaced and the others added."""
         target, side = self._new_folder(), F.nvl2(PLACE, F.lit("displaced"), F.lit("added"))
-        laid_out = rows.withColumn(_SIDE, side).sortWithinPartitions(_SIDE, *order)
+        laid_out = rows.withColumn(_SIDE, side).sortWithinPartitions(_SIDE, *map(quoted, order))
         laid_out.write.parquet(target.path, partitionBy=_SIDE, compression="snappy")
         written = [f"{target.name}/{name}" for name in target.entries()]
         return replace(
