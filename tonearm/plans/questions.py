@@ -9,13 +9,19 @@ from tonearm.plans.sql import CURRENT_ARTISTS, CURRENT_PLAYS, CURRENT_TRACKS
 from tonearm.reports import catalogue, charts
 from tonearm.star import FeedStar
 
-# Plays are counted per track and listener first, which thins out a hot track before the join.
+# A track's listeners are dealt into lots that are joined one by one, so no task gets a hot track.
 PLAYS_BY_GENRE_AND_YEAR = """
-SELECT genre, year(release_date) AS release_year, sum(plays) AS plays,
+WITH heard AS (
+    SELECT track_id, user_id, pmod(hash(user_id), 64) AS lot FROM fact_streams
+),
+lots AS (
+    SELECT track_id, lot, genre, year(release_date) AS release_year
+    FROM (SELECT DISTINCT track_id, lot FROM heard)
+    JOIN (dim_tracks JOIN dim_artists USING (artist_id)) USING (track_id)
+)
+SELECT genre, release_year, count(*) AS plays,
     count(DISTINCT track_id) AS tracks, count(DISTINCT user_id) AS listeners
-FROM (SELECT track_id, user_id, count(*) AS plays FROM fact_streams GROUP BY track_id, user_id)
-JOIN dim_tracks USING (track_id)
-JOIN dim_artists USING (artist_id)
+FROM heard JOIN lots USING (track_id, lot)
 GROUP BY genre, release_year
 """
 
