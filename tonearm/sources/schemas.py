@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -10,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tonearm.session import in_parallel
 from tonearm.sources.files import Location
 from tonearm.sources.records import RecordLog
 
@@ -119,8 +121,10 @@ class TrackedFolder:
 def read_by_layout(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
     """Read Parquet files whose column types may disagree, as one DataFrame per layout."""
     by_schema: dict[StructType, list[str]] = {}
-    for _, siblings in groupby(sorted(files), key=lambda path: path.rpartition("/")[0]):
-        for schema, alike in _compatible_runs(spark, list(siblings)):
+    folders = groupby(sorted(files), key=lambda path: path.rpartition("/")[0])
+    siblings = [list(paths) for _, paths in folders]
+    for runs in in_parallel(spark, partial(_compatible_runs, spark), siblings):
+        for schema, alike in runs:
             by_schema.setdefault(schema, []).extend(alike)
     return [spark.read.schema(schema).parquet(*alike) for schema, alike in by_schema.items()]
 
