@@ -1,8 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.llm import stages
+from tonearm.session import build_session
 
 STAGES = [
     ("quality", stages.keep_good_quality),
@@ -16,3 +19,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``. With ``output``, results are kept there."""
     return stages.run_stages(spark, STAGES, sf_dir, output)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args, spark = parser.parse_args(), build_session()
+    run(spark, args.corpus, args.output)
+    for name, _ in STAGES:
+        rows = spark.read.parquet(f"{args.output}/{name}").count()
+        print(f"{name}: {rows} documents")
+
+
+if __name__ == "__main__":
+    main()
