@@ -31,7 +31,7 @@ class ToxicityParameters:
     bits: int = 30
     rank: int = 8
     epochs: int = 3
-    rate: float = 10.0
+    rate: float = 30.0
     l1: float = 0.05
     factor_rate: float = 1.0
     factor_decay: float = 0.001
@@ -104,7 +104,7 @@ class _Training:
         # A toxic text has a few telling terms among hundreds. Each weight is therefore learnt in
         # units of how far its term raises the share of toxic texts (after Wang and Manning, 2012).
         lift = ((toxic + 2 * share) / (texts + 2) - share) / (1 - share)
-        self._unit = lift.clip(0, 1) ** 2
+        self._unit = lift.clip(0, 1) ** 3
         self._linear = Ftrl(len(texts), parameters.rate, damping=1.0, l1=parameters.l1, l2=0.0)
 
         self._has_factors = texts >= parameters.factor_min_texts
