@@ -10,7 +10,6 @@ from tonearm.functions.names import column
 from tonearm.functions.text import valid_email_rule
 from tonearm.functions.times import moment
 from tonearm.operators.frames import stack, total, union_all
-from tonearm.operators.joins import Facts
 from tonearm.session import in_parallel, summary_frame
 from tonearm.sources.schemas import TrackedFolder, compare_schemas
 from tonearm.star import ARRIVED_AT, ARTISTS, DAYS, PLAYS, TRACKS, USERS, FeedStar, Star, StarTable

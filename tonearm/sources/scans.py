@@ -1,7 +1,6 @@
 """Reading a short span of time out of many Parquet files."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tonearm.session import is_within
 from tonearm.settings import SCAN_WHOLE_BYTES
