@@ -52,8 +52,8 @@ def test_encoding_word_by_word_changes_nothing(own_encoder, tokenizer, texts):
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_odd_texts_under_either_kind_of_tokenizer(name):
-    path = tokenizer_file(name)
-    assert_like_the_library(Encoder(path), Tokenizer.from_file(path), ODD_TEXTS[1:])
+    path, latin = tokenizer_file(name), " ".join(f"a{chr(point)}e" for point in range(0x180))
+    assert_like_the_library(Encoder(path), Tokenizer.from_file(path), [*ODD_TEXTS[1:], latin])
 
 
 def test_the_cache_stays_within_its_capacity_and_keeps_common_words():

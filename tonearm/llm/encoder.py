@@ -1,6 +1,7 @@
 """Token ids and character spans from a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import re
 import string
 from functools import cached_property
 from pathlib import Path
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tonearm.llm.ragged import bounds_of, flat_bytes, flat_values
@@ -25,6 +27,12 @@ _PUNCTUATION = _byte_set(string.punctuation.encode())
 # ASCII controls, the space, and the first UTF-8 bytes of all other white space in Unicode.
 _MAY_START_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
+# A word of Latin-1 letters, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell visible bytes as in Latin-1, and the others from U+0100 upwards.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
 
 class Encoder:
     """Encodes whole texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
@@ -65,6 +73,13 @@ class Encoder:
         placed = zip(texts.to_pylist(), begun[bounds[:-1]], strict=True)
         return tuple(np.concatenate([self._library_spans(text) + at for text, at in placed]).T)
 
+    def _word_ids(self, word: str) -> list[int]:
+        """A plain word goes straight to the library's BPE model, which takes half the time."""
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._library_ids(word)
+        spelled = word.encode().decode("latin-1").translate(_SPELLING)
+        return [token.id for token in self._model.tokenize(spelled)]
+
     def _library_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -76,9 +91,13 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._library_ids)
+        return WordCache(self._word_ids)
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
