@@ -16,8 +16,8 @@ from tonearm.settings import Setting
 # A stored table up to this size is broadcast where that keeps postings out of a shuffle.
 PROBE_BYTES = Setting("spark.tonearm.llm.probeBytes", 4 << 20)
 
-# ASCII digits, lower-case ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case ASCII letters, digits and all beyond ASCII; Java tries the ranges in this order.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]++"
 # The term that stands after a document's last word, so that its position is the document's length.
 _END = ""
 
