@@ -20,7 +20,10 @@ from sentencepiece import SentencePieceProcessor
 from tonearm.llm.normalizer import SPACE_MARK, CharacterMap, Normalizer
 from tonearm.llm.ragged import as_lists, bounds_of, flat_values
 from tonearm.llm.tasks import as_column, in_portions, whole_text
-from tonearm.llm.word_cache import CACHED_PORTION_BYTES, WordCache
+from tonearm.llm.word_cache import WordCache
+
+# Alignments take far more memory than ids, while a word that the cache has lost is cheap to redo.
+_PORTION_BYTES, _CACHE_BYTES = 1 << 20, 12 << 20
 
 # Field numbers in a model file: of the model, a piece, the training and the normaliser settings.
 _PIECE, _TRAINING, _NORMALIZER = 1, 2, 3
@@ -71,7 +74,7 @@ class PieceModel:
         """
         returns = "ids array<int>, offsets array<int>" + (", decoded string" if round_trip else "")
         encode = partial(self.encode_texts, add_end=add_end, round_trip=round_trip)
-        return in_portions(encode, returns, whole_text(text), portion_bytes=CACHED_PORTION_BYTES)
+        return in_portions(encode, returns, whole_text(text), portion_bytes=_PORTION_BYTES)
 
     def decode(self, ids: str | Column = "ids") -> Column:
         """The library's text for an array of ids. Null ids are skipped; a null array is empty."""
@@ -130,7 +133,7 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._segmenter.encode)
+        return WordCache(self._segmenter.encode, _CACHE_BYTES)
 
     @cached_property
     def _piece_bytes(self) -> np.ndarray:
