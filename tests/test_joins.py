@@ -51,6 +51,25 @@ def test_copies_that_make_up_a_third_of_the_rows_are_spread(spark, unaided, heav
     assert largest_share(Facts.of(facts).lookup(dimension, "key").rows) < 0.2
 
 
+def test_a_heavy_key_is_spread_although_the_dimension_has_narrower_integers(spark, unaided):
+    facts = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    dimension = spark.range(90_000).selectExpr("int(id) AS key")
+    joined = Facts.of(facts).lookup(dimension, "key", "inner").rows
+    assert joined.count() == 90_000 and largest_share(joined) < 0.2
+
+
+def test_a_view_spreads_a_heavy_key_of_two_columns_beside_a_further_condition(spark, unaided):
+    plays = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS track", "1 AS shop")
+    prices = spark.range(90_000).selectExpr("id AS track", "1 AS shop", "45000 AS since")
+    conditions = ["price.track = play.track", "play.shop = price.shop", "play.id >= price.since"]
+    specs = [JoinSpec(plays, "play", ["play.id"]), JoinSpec(prices, "price", ["since"], conditions)]
+
+    view = star_view(spark, specs)
+
+    assert rows_of(view.agg(F.count("*"), F.count("since"))) == [(90_000, 45_000)]
+    assert largest_share(view) < 0.2
+
+
 def test_a_key_gets_pieces_by_its_share(spark, unaided):
     keys = spark.range(400_000).selectExpr("if(id < 300000, 0, id % 20 + 1) AS key")
     heavy = Probe.of(keys).heavy_keys([F.col("key")])

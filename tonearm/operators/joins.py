@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tonearm.functions.names import column, quoted
 from tonearm.operators.skew import HeavyKeys, Probe
@@ -63,7 +64,10 @@ class Facts:
         is_small = fits_broadcast(dimension)
         probed = self if is_small else replace(self, probe=self.probe.stored())
         plain = probed.transform(lambda rows: rows.join(dimension, condition, how))
-        heavy = None if is_small else probed.probe.heavy_keys(own_keys)
+        if is_small:
+            return plain
+        own_keys, its_keys = _widened(self.rows, own_keys), _widened(dimension, its_keys)
+        heavy = probed.probe.heavy_keys(own_keys)
         if not (heavy and _hash_alike(self.rows.select(*own_keys), dimension.select(*its_keys))):
             return plain
         joined = self._dealt(own_keys, heavy).join(
@@ -82,6 +86,14 @@ class Facts:
         return rows.withColumn("_piece", F.pmod(F.xxhash64(lot), heavy.pieces_of(keys)))
 
 
+def _widened(rows: DataFrame, keys: Sequence[Column]) -> list[Column]:
+    """``keys`` with all integers as longs, so that equal numbers of any width hash alike."""
+    return [
+        key.cast("long") if isinstance(field.dataType, IntegralType) else key
+        for key, field in zip(keys, rows.select(*keys).schema, strict=True)
+    ]
+
+
 def _hash_alike(own_keys: DataFrame, its_keys: DataFrame) -> bool:
     """Whether keys that compare equal also have equal hashes, which a cast or collation breaks."""
     own, its = ([kind for _, kind in keys.dtypes] for keys in (own_keys, its_keys))

@@ -1,10 +1,12 @@
 """Wide views declared as a list of tables and how they join."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.operators.joins import Facts
@@ -18,24 +20,28 @@ class JoinSpec:
 
     ``table`` is a DataFrame or a name in the session's catalog; the first may also be ``Facts``.
     ``columns`` and ``condition`` are SQL expressions, and may refer to this entry's ``alias`` and
-    to those of earlier entries.
+    to those of earlier entries. Of a list of conditions, all must hold.
     """
 
     table: DataFrame | Facts | str
     alias: str
     columns: Sequence[str]
-    condition: str | None = None
+    condition: str | Sequence[str] | None = None
+
+    @property
+    def conditions(self) -> Sequence[str]:
+        return [self.condition] if isinstance(self.condition, str) else self.condition or []
 
 
 def star_view(spark: SparkSession, specs: Sequence[JoinSpec]) -> DataFrame:
     """Left-join every further entry to the first, and select their columns in list order.
 
-    Joins on a condition such as ``play.user_id = usr.user_id`` spread their heavy keys. Any other
-    condition leaves them to adaptive execution.
+    Joins on a condition such as ``play.user_id = usr.user_id``, alone or listed beside others,
+    spread their heavy keys. Any other join leaves them to adaptive execution.
     """
     _validate(specs)
     base, *others = specs
-    text = " ".join(part for spec in specs for part in (*spec.columns, spec.condition or ""))
+    text = " ".join(part for spec in specs for part in (*spec.columns, *spec.conditions))
     view = base.table if isinstance(base.table, Facts) else Facts.of(_rows(spark, base))
     view = view.transform(lambda rows: _mentioned(rows, text).alias(base.alias))
     for spec in others:
@@ -44,14 +50,22 @@ def star_view(spark: SparkSession, specs: Sequence[JoinSpec]) -> DataFrame:
 
 
 def _joined(view: Facts, table: DataFrame, spec: JoinSpec) -> Facts:
-    condition, equal = F.expr(spec.condition), _TWO_EQUAL_COLUMNS.fullmatch(spec.condition)
-    is_new = {
-        name.lower().startswith(f"{spec.alias.lower()}."): F.expr(name)
-        for name in (equal.groups() if equal else ())
-    }
-    if len(is_new) < 2:
+    condition, pairs = reduce(and_, map(F.expr, spec.conditions)), list(_equal_columns(spec))
+    if not pairs:
         return view.transform(lambda rows: rows.join(table, condition, "left"))
-    return view.join(table, condition, own_keys=[is_new[False]], its_keys=[is_new[True]])
+    own_keys, its_keys = zip(*pairs, strict=True)
+    return view.join(table, condition, own_keys, its_keys)
+
+
+def _equal_columns(spec: JoinSpec) -> Iterator[tuple[Column, Column]]:
+    """Pairs of an earlier column and one of this table that are equal in every match."""
+    for equal in filter(None, map(_TWO_EQUAL_COLUMNS.fullmatch, spec.conditions)):
+        is_new = {
+            name.lower().startswith(f"{spec.alias.lower()}."): F.expr(name)
+            for name in equal.groups()
+        }
+        if len(is_new) == 2:
+            yield is_new[False], is_new[True]
 
 
 def _rows(spark: SparkSession, spec: JoinSpec) -> DataFrame:
