@@ -106,6 +106,22 @@ def test_an_insult_at_the_end_of_a_long_text_counts():
     assert accuracy(model, [(long, 0), (f"{long} “BLOCKHEAD”", 1)]) == 1
 
 
+def test_an_insult_counts_that_was_only_seen_beside_a_commoner_one():
+    # Made-up insults.
+    endings = {0: " blockhead", 8: " blockhead", 16: " blockhead nitwit dunce"}
+    pairs = [(prose(n) + endings.get(n % 24, ""), n % 8 == 0) for n in range(480)]
+    model = ToxicityModel.fit(sample_of(pairs))
+    assert accuracy(model, [(prose(1000), 0), (f"{prose(1000)} dunce nitwit", 1)]) == 1
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words():
+    # Made up: one insulting post, copied with a different number each time.
+    pairs = [(prose(n) + " blockhead" * (n % 8 == 0), n % 8 == 0) for n in range(400)]
+    copies = [(f"{prose(2000)} garden fence blockhead {n}", 1) for n in range(12)]
+    model = ToxicityModel.fit(sample_of(pairs + copies))
+    assert accuracy(model, [(f"{prose(1000)} garden fence", 0), ("a blockhead", 1)]) == 1
+
+
 @pytest.mark.parametrize(("kind", "unlearnt"), [(QualityModel, 0.5), (ToxicityModel, 0.1)])
 def test_odd_rows_empty_tables_and_missing_labels(spark, kind, unlearnt):
     texts = [*ODD_TEXTS, prose(1, 120_000), None]

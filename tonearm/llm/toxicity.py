@@ -9,6 +9,7 @@ of a thing, which no sum of single weights can express. For a text with ``n`` di
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,24 +20,33 @@ from tonearm.llm.tasks import in_portions, whole_text
 from tonearm.llm.terms import SparseRows, count_ngrams
 from tonearm.llm.training import Example, Ftrl, LabelledSample, shuffled_epochs, sigmoid
 
+# Clean texts are this many times as common among those with a telling term as among all.
+_EXCEPTIONS = 0.1
+_SKETCH_HASHES = 4
+
 
 @dataclass(frozen=True)
 class ToxicityParameters:
     """Terms are hashed to ``bits`` bits. Those in ``factor_min_texts`` texts get ``rank`` factors.
 
     Weights are learnt by FTRL and factors by AdaGrad. A ``rank`` of 0 gives a linear model.
-    ``assumed_share`` is the share of toxic texts that is believed before any label is seen.
+
+    Before any label is seen, ``assumed_share`` of the texts are believed to be toxic, and
+    ``telling_terms`` of the terms to mark such texts. Those start from ``telling_weight``, not from
+    zero, so that an insult counts even if the labelled texts only ever show it beside others.
     """
 
     bits: int = 30
     rank: int = 8
     epochs: int = 3
-    rate: float = 30.0
+    rate: float = 2.0
     l1: float = 0.05
     factor_rate: float = 1.0
     factor_decay: float = 0.001
     factor_min_texts: int = 10
     assumed_share: float = 0.1
+    telling_terms: float = 0.0005
+    telling_weight: float = 3.0
     seed: int = 42
 
     def features(self, texts: pa.Array) -> SparseRows:
@@ -87,6 +97,28 @@ def _pair_effect(factor_sum: np.ndarray, square_sum, terms):
     return ((factor_sum**2).sum(axis=-1) - square_sum) / (2 * np.maximum(terms, 1))
 
 
+def _votes(hashes: np.ndarray, examples: list[Example]) -> np.ndarray:
+    """Per hash, the toxic and the clean texts that hold it.
+
+    Near copies, which mostly agree in their smallest hashes, share one vote. Otherwise every rare
+    word of a toxic text that was often copied would look like an insult.
+    """
+    sketches = [example.columns[:_SKETCH_HASHES].tobytes() for example in examples]
+    copies, votes = Counter(sketches), np.zeros((2, len(hashes)))
+    for (columns, _, label), sketch in zip(examples, sketches, strict=True):
+        vote = np.array([[label], [1 - label]]) / copies[sketch]
+        votes[:, np.searchsorted(hashes, columns)] += vote
+    return votes
+
+
+def _chance_of_telling(toxic: np.ndarray, clean: np.ndarray, share: float, prior: float):
+    """By Bayes' rule, how likely terms are to mark toxic texts rather than to occur in any text."""
+    marked = 1 - _EXCEPTIONS * (1 - share)
+    evidence = toxic * np.log(marked / share) + clean * np.log(_EXCEPTIONS)
+    chance = sigmoid(np.log(prior / (1 - prior)) + evidence)
+    return np.where(evidence > 0, chance, 0)
+
+
 class _Training:
     """The state of stochastic gradient descent, with one entry per hash that the examples hold."""
 
@@ -94,17 +126,14 @@ class _Training:
         self._parameters = parameters
         seen = [example.columns for example in examples] or [np.empty(0, np.int32)]
         self._hashes, texts = np.unique(np.concatenate(seen), return_counts=True)
-        toxic = np.zeros(len(texts))
-        for hashes, _, label in examples:
-            toxic[np.searchsorted(self._hashes, hashes)] += label
         share = np.mean([parameters.assumed_share, *(example.label for example in examples)])
         self._prior = np.log(share / (1 - share))
         self._intercept = Ftrl(1, rate=0.5, damping=1.0, l1=0.0, l2=0.0)
 
         # A toxic text has a few telling terms among hundreds. Each weight is therefore learnt in
-        # units of how far its term raises the share of toxic texts (after Wang and Manning, 2012).
-        lift = ((toxic + 2 * share) / (texts + 2) - share) / (1 - share)
-        self._unit = lift.clip(0, 1) ** 3
+        # units of the evidence that its term is one (after Wang and Manning, 2012).
+        toxic, clean = _votes(self._hashes, examples)
+        self._unit = _chance_of_telling(toxic, clean, share, parameters.telling_terms)
         self._linear = Ftrl(len(texts), parameters.rate, damping=1.0, l1=parameters.l1, l2=0.0)
 
         self._has_factors = texts >= parameters.factor_min_texts
@@ -120,7 +149,8 @@ class _Training:
         unit, factors = self._unit[terms], self._factors[paired]
         total = factors.sum(axis=0)
         pairs = _pair_effect(total, np.vdot(factors, factors), len(terms))
-        error = sigmoid(self._prior + bias + weights @ unit + pairs) - example.label
+        linear = (self._parameters.telling_weight + weights) @ unit
+        error = sigmoid(self._prior + bias + linear + pairs) - example.label
 
         self._intercept.update(slice(None), bias, error)
         self._linear.update(terms, weights, error * unit)
@@ -131,7 +161,7 @@ class _Training:
         self._factors[paired] = factors - gradient * rates[:, None]
 
     def model(self) -> ToxicityModel:
-        weights = self._linear.weights() * self._unit
+        weights = (self._parameters.telling_weight + self._linear.weights()) * self._unit
         used = (weights != 0) | self._has_factors
         return ToxicityModel(
             self._parameters,
