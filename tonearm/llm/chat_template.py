@@ -54,7 +54,8 @@ class ChatTemplate:
         """The formatted text, its turns as parsed back, and how many had to be escaped.
 
         The turns are first written as they are. As long as the parser recovers something else,
-        the first turn that differs is escaped and all are written again.
+        the first turn that differs is escaped, with each later one that doesn't parse back by
+        itself, and all are written again.
         """
         blocks, escaped = [self._block(turn) for turn in turns], set()
         while True:
@@ -65,9 +66,11 @@ class ChatTemplate:
             conflict = len(recovered)
             if conflict in escaped:
                 raise GrammarError(f"turn {conflict} does not survive this template")
-            role, content = turns[conflict]
-            blocks[conflict] = self._block(Turn(self.escape(quote(role)), self.escape(content)))
-            escaped.add(conflict)
+            for place, turn in enumerate(turns[conflict:], conflict):
+                if place == conflict or not self._recovered(blocks[place], [turn]):
+                    safe = Turn(self.escape(quote(turn.role)), self.escape(turn.text))
+                    blocks[place] = self._block(safe)
+                    escaped.add(place)
 
     def parse(self, text: str) -> Iterator[ParsedTurn]:
         """Read the turns of a formatted text from left to right, without backtracking."""
