@@ -91,6 +91,19 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     assert rows_of(formatter.digests(parts)) == [(*digest_row(7, turns), len(whole))]
 
 
+def test_only_a_part_that_is_its_whole_conversation_is_marked_so(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [-1, 0], 4: [0, None], 5: [0] * 5, 6: [9], None: [1, 7]}
+    rows = [(i, n, "assistant", f"said {n}") for i, each in numbers.items() for n in each]
+    formatter = ChatFormatter(part_turns=4)
+
+    parts = formatter.format(conversations(spark, rows))
+
+    assert rows_of(parts.where("is_whole").select("conv_id")) == [(1,)]
+    digests = formatter.digests(parts.repartition(5)).drop("formatted_chars")
+    said = {i: [row[2:] for row in rows if row[0] == i] for i in numbers}
+    assert set(rows_of(digests)) == {digest_row(i, turns) for i, turns in said.items()}
+
+
 def test_no_turns_give_no_conversations(spark):
     formatter = ChatFormatter()
     assert formatter.digests(formatter.format(conversations(spark, []))).collect() == []

@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 from tonearm.llm.chat_template import ChatTemplate, Turn
 from tonearm.llm.tasks import as_column, ship_package, whole_text
 
-_PART = (
+_CONTENT = (
     "part struct<block: long, piece: int>, text string,"
-    " loss_spans array<struct<start: int, end: int>>, n_turns int, n_escaped int"
+    " loss_spans array<struct<start: int, end: int>>"
 )
+_PART = f"{_CONTENT}, n_turns int, n_escaped int, is_whole boolean"
 _TURN = "part struct<block: long, piece: int>, place int, role string, text string"
 _DIGEST = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -54,7 +55,8 @@ class ChatFormatter:
         Spans count code points of the part's text, from 0 and end-exclusive. Every row is a turn,
         even a repeated one. Turns are ordered by number, nulls last, and ties by role and text. A
         null role or text is empty, and rows with a null id form one conversation. Other columns
-        are not read.
+        are not read. ``is_whole`` marks the only part of a conversation whose turn numbers all lie
+        from 0 up to ``part_turns``.
         """
         rows = turns.select(
             as_column(conv_id).alias("conv_id"),
@@ -63,8 +65,11 @@ class ChatFormatter:
             whole_text(text).alias("text"),
         )
         block = F.coalesce(F.floor(F.col("turn") / self.part_turns), F.lit(2**63 - 1))
+        rows = rows.withColumn("block", block)
+        # A row without a turn sorts first, and tells block 0 that its conversation has others.
+        notices = rows.where("block != 0").select("conv_id", F.lit(0).alias("block")).distinct()
         ordered = (
-            rows.withColumn("block", block)
+            rows.unionByName(notices, allowMissingColumns=True)
             .repartition("conv_id", "block")
             .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
         )
@@ -78,16 +83,22 @@ class ChatFormatter:
         """Per conversation, counts and SHA-256 digests of what its formatted parts really hold.
 
         ``turns_sha256`` covers role, line break, text and line break of each parsed turn, and
-        ``loss_sha256`` the unescaped text under the loss mask. A digest can't be computed in
-        pieces, so a conversation's parts stream through one task, one at a time.
+        ``loss_sha256`` the unescaped text under the loss mask. A part that is a whole conversation
+        is digested where it lies. A digest can't be computed in pieces, so the parts of any other
+        are shuffled and stream through one task, one at a time.
         """
-        needed = parts.select("conv_id", "part", "text", "loss_spans")
-        ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-        return _map_rows(ordered, self._digests, _DIGEST)
+        needed = parts.select("conv_id", "part", "text", "loss_spans", "is_whole")
+        reduced = _map_rows(needed, self._digest_wholes, f"{_CONTENT}, {_DIGEST}")
+        ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+        return _map_rows(ordered, self._digest_others, _DIGEST)
 
     def _parts(self, rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, block), members in groupby(rows, itemgetter("conv_id", "block")):
-            for piece, portion in enumerate(_bounded(members, self.part_turns, self.part_chars)):
+            first = next(members)
+            is_notice = first["text"] is None
+            said = members if is_notice else chain([first], members)
+            portions = chain(_bounded(said, self.part_turns, self.part_chars), [None])
+            for piece, (portion, following) in enumerate(pairwise(portions)):
                 turns = [Turn(row["role"], row["text"]) for row in portion]
                 text, parsed, escaped = self.template.render(turns)
                 masked = [found for found in parsed if found.turn.role in self.loss_roles]
@@ -98,6 +109,7 @@ class ChatFormatter:
                     "loss_spans": [(found.start, found.end) for found in masked],
                     "n_turns": len(turns),
                     "n_escaped": escaped,
+                    "is_whole": not (is_notice or block or piece or following),
                 }
 
     def _turns(self, parts: Iterator[dict]) -> Iterator[dict]:
@@ -105,20 +117,29 @@ class ChatFormatter:
             for place, parsed in enumerate(self.template.parse(part["text"])):
                 yield part | parsed.turn._asdict() | {"place": place}
 
-    def _digests(self, parts: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, members in groupby(parts, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for part in members:
-                row["formatted_chars"] += len(part["text"])
-                for parsed in self.template.parse(part["text"]):
-                    row["n_turns"] += 1
-                    turns.update(f"{parsed.turn.role}\n{parsed.turn.text}\n".encode())
-                for span in part["loss_spans"]:
-                    masked = self.template.unescape(part["text"][span["start"] : span["end"]])
-                    row["loss_chars"] += len(masked)
-                    loss.update(masked.encode())
-            yield row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    def _digest_wholes(self, parts: Iterator[dict]) -> Iterator[dict]:
+        for part in parts:
+            yield self._digest(part["conv_id"], [part]) if part["is_whole"] else part
+
+    def _digest_others(self, rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, members in groupby(rows, itemgetter("conv_id")):
+            first = next(members)
+            is_digest = first["text"] is None
+            yield first if is_digest else self._digest(conv_id, chain([first], members))
+
+    def _digest(self, conv_id: object, parts: Iterable[dict]) -> dict:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for part in parts:
+            row["formatted_chars"] += len(part["text"])
+            for parsed in self.template.parse(part["text"]):
+                row["n_turns"] += 1
+                turns.update(f"{parsed.turn.role}\n{parsed.turn.text}\n".encode())
+            for span in part["loss_spans"]:
+                masked = self.template.unescape(part["text"][span["start"] : span["end"]])
+                row["loss_chars"] += len(masked)
+                loss.update(masked.encode())
+        return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def _map_rows(
@@ -142,7 +163,7 @@ def _bounded(rows: Iterable[dict], max_rows: int, max_chars: int) -> Iterator[li
     portion, chars = [], 0
     for row in rows:
         portion.append(row)
-        chars += len(row.get("text", ""))
+        chars += len(row.get("text") or "")
         if len(portion) == max_rows or chars >= max_chars:
             yield portion
             portion, chars = [], 0
