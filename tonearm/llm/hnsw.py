@@ -15,6 +15,8 @@ NO_NODE = -1
 
 # Searches that run side by side; each keeps one flag per node.
 _WALKERS = 256
+# Vectors are compared in portions that stay in the processor's cache.
+_CACHED_NUMBERS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,10 @@ class Graph:
         found = []
         for start in range(0, len(queries), _WALKERS):
             batch = queries[start : start + _WALKERS]
-            found.append(self._walk(0, batch, self._descend(batch, 0), beam))
+            nodes, _ = self._walk(0, batch, self._descend(batch, 0), beam)
+            distances = self._distances(batch, nodes)
+            order = np.argsort(distances, axis=1, kind="stable")
+            found.append([np.take_along_axis(each, order, 1) for each in (nodes, distances)])
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     @classmethod
@@ -89,35 +94,50 @@ class Graph:
         return entries
 
     def _walk(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int):
-        """Best-first search of a layer: expand the nearest unexpanded of the ``beam`` best."""
+        """Best-first search of a layer: expand the nearest unexpanded of the ``beam`` best.
+
+        A candidate is one integer, so that a plain sort merges new ones into a beam. Its upper bits
+        are those of its distance, which is thereby rounded down slightly. Below them stands its
+        node, and the lowest bit is set until it has been expanded.
+        """
         layer, walkers = self.layers[level], np.arange(len(queries))
+        low_bits = (2 << len(layer).bit_length()) - 1
+        vacant = np.float64(np.inf).view(np.int64)
         seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_NODE] = seen[walkers, entries] = True
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        nodes[:, 0] = entries
-        is_open = nodes != NO_NODE
-        distances = self._distances(queries, nodes, is_open)
-        while len(walkers := walkers[is_open[walkers].any(axis=1)]):
-            nearest = is_open[walkers].argmax(axis=1)
-            is_open[walkers, nearest] = False
-            reached = layer[nodes[walkers, nearest]]
-            is_new = ~seen[walkers[:, None], reached]
-            seen[walkers[:, None], reached] = True
-            measured = self._distances(queries[walkers], reached, is_new)
-            merged = np.hstack([distances[walkers], measured])
-            best = np.argsort(merged, axis=1, kind="stable")[:, :beam]
-            best += np.arange(len(walkers))[:, None] * merged.shape[1]
-            distances[walkers] = merged.take(best)
-            nodes[walkers] = np.hstack([nodes[walkers], reached]).take(best)
-            is_open[walkers] = np.hstack([is_open[walkers], is_new]).take(best)
-        return nodes, distances
-
-    def _distances(self, origins: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Squared distances from each origin to its row of ``nodes``; infinite where not wanted."""
-        distances = np.full(nodes.shape, np.inf)
-        gaps = self.vectors[nodes[wanted]]
-        gaps -= np.repeat(origins, wanted.sum(axis=1), axis=0)
-        distances[wanted] = np.einsum("ij,ij->i", gaps, gaps)
+        seen[:, NO_NODE] = True
+        beams, reached = np.full((len(queries), beam), vacant), entries[:, None]
+        while len(walkers):
+            rows, places = np.nonzero(~seen.take(reached + walkers[:, None] * seen.shape[1]))
+            asking, nodes = walkers[rows], reached[rows, places]
+            seen[asking, nodes] = True
+            distances = self._pair_distances(queries, asking, nodes).view(np.int64)
+            merged = np.full((len(walkers), beam + reached.shape[1]), vacant)
+            merged[:, :beam] = beams[walkers]
+            merged[rows, beam + places] = distances & ~low_bits | (nodes - NO_NODE) << 1 | 1
+            merged.sort(axis=1)
+            beams[walkers] = merged[:, :beam]
+
+            nearest = (merged[:, :beam] & 1).argmax(axis=1)
+            goes_on = beams[walkers, nearest] & 1 == 1
+            walkers, nearest = walkers[goes_on], nearest[goes_on]
+            beams[walkers, nearest] -= 1
+            reached = layer[((beams[walkers, nearest] & low_bits) >> 1) + NO_NODE]
+        return ((beams & low_bits) >> 1) + NO_NODE, (beams & ~low_bits).view(np.float64)
+
+    def _distances(self, origins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Squared distances from each origin to its row of ``nodes``; infinite for ``NO_NODE``."""
+        distances, present = np.full(nodes.shape, np.inf), np.nonzero(nodes != NO_NODE)
+        distances[present] = self._pair_distances(origins, present[0], nodes[present])
+        return distances
+
+    def _pair_distances(self, origins: np.ndarray, rows: np.ndarray, nodes: np.ndarray):
+        """The squared distance from each of the ``rows`` of ``origins`` to its node."""
+        distances, step = np.empty(len(nodes)), _CACHED_NUMBERS // origins.shape[1] + 1
+        for start in range(0, len(nodes), step):
+            pairs = slice(start, start + step)
+            gaps = self.vectors.take(nodes[pairs], axis=0)
+            gaps -= origins.take(rows[pairs], axis=0)
+            distances[pairs] = np.einsum("ij,ij->i", gaps, gaps)
         return distances
 
     def _insert(self, new: np.ndarray, top: int, links: int, beam: int) -> None:
@@ -142,7 +162,7 @@ class Graph:
         for start in range(0, len(overfull), _WALKERS):
             rows = overfull[start : start + _WALKERS]
             origins, candidates = self.vectors[nodes[rows]], lists[rows]
-            distances = self._distances(origins, candidates, candidates != NO_NODE)
+            distances = self._distances(origins, candidates)
             layer[nodes[rows]] = self._select(candidates, distances, width)
 
     def _select(self, candidates: np.ndarray, distances: np.ndarray, width: int) -> np.ndarray:
