@@ -112,6 +112,19 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, configur
     assert sliced.groupBy(sliced.columns).count().agg(F.max("count")).first()[0] < 2000
 
 
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_a_heavy_key_is_sliced_along_log_positions(spark, configure, kind):
+    configure({SKEW_CHECK_BYTES.key: 0, HEAVY_KEY_ROWS.key: 1000})
+    position = F.format_string("log-%08x", "id").cast(kind).alias("position")
+    rows = spark.range(9000).select("id", F.expr("if(id % 3 = 0, -1, id) AS key"), position)
+
+    timeline = Timeline.of(rows, ["key"], ["position"])
+
+    assert timeline.frame.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 500
+    linked = timeline.with_previous("before", F.col("id")).rows().select("id", "before")
+    assert_same_rows(linked, [(n, n - 3 if n and n % 3 == 0 else None) for n in range(9000)])
+
+
 def test_events_get_the_version_valid_at_their_time(spark, either_size):
     changes, random = random_changes(seed=5), Random(5)
     keys, times = [None, 0, 0, 0, 99, *range(12)], [None, *range(-2, 45)]

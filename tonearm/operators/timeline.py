@@ -13,7 +13,15 @@ from dataclasses import dataclass, replace
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tonearm.functions.names import column, quoted
 from tonearm.functions.times import EPOCH, moment, seconds_between
@@ -90,10 +98,13 @@ class Timeline:
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], time: str, heavy: HeavyKeys) -> DataFrame:
     """Add a slice number, rising with ``time``, to the rows of heavy keys."""
-    axis = _numeric_axis(rows, time)
+    axis, is_heavy = _numeric_axis(rows, time), heavy.include(list(map(column, keys)))
+    if isinstance(rows.schema[time].dataType, (StringType, BinaryType)):
+        rank = _rank_among_sample(rows.where(is_heavy), time, heavy.pieces)
+        return rows.withColumn(_SLICE, F.when(is_heavy, rank))
     if axis is None:
         return rows
-    placed = rows.withColumn("_axis", F.when(heavy.include(list(map(column, keys))), axis))
+    placed = rows.withColumn("_axis", F.when(is_heavy, axis))
     slicer = QuantileDiscretizer(
         inputCol="_axis",
         outputCol=_SLICE,
@@ -104,6 +115,19 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], time: str, heavy: HeavyKe
     return slicer.fit(placed).transform(placed).withMetadata(_SLICE, {}).drop("_axis")
 
 
+def _rank_among_sample(rows: DataFrame, name: str, size: int) -> Column:
+    """How many of ``size`` values drawn from a column don't exceed it, by binary search."""
+    drawn = rows.select(column(name).alias("value")).distinct().orderBy(F.xxhash64("value"))
+    (listed,) = drawn.limit(size).agg(F.sort_array(F.collect_list("value"))).first()
+    edges = F.lit(listed).cast(ArrayType(rows.schema[name].dataType))
+
+    def advance(rank: Column, step: Column) -> Column:
+        return F.when(F.get(edges, rank + step - 1) <= column(name), rank + step).otherwise(rank)
+
+    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _numeric_axis(rows: DataFrame, name: str) -> Column | None:
     """A number that never falls as the column rises; None if its type has no such number."""
     kind = rows.schema[name].dataType
