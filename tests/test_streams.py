@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from tests.comparison import rows_of, values_of
+from tests.comparison import plan_of, rows_of, values_of
 from tests.crashes import crash_after
 from tests.rows import day, land, play, rows_written, track, user
 from tonearm.sources.versioned_table import Version
@@ -126,6 +126,25 @@ def test_a_change_to_a_rare_track_writes_only_its_plays(lake, as_if_large):
     assert rows_written(job.view.version()) == 6 and job.view.read().count() == 300
 
 
+def test_a_backlog_of_plays_leaves_a_view_that_is_read_without_a_shuffle(lake, as_if_large):
+    job, plays, tracks = PlayTrackViewJob(lake), lake.silver(PLAYS.name), lake.silver(TRACKS.name)
+    land(plays, PLAYS, play(1, 5, track=10), play(2, 5, track=20), play(3, 5, track=20))
+    land(tracks, TRACKS, track(20, 2, name="Early"))
+    job.run()
+    land(plays, PLAYS, play(2, 8, track=30), play(3, 4, 8, track=10), play(4, 9, track=10))
+    land(tracks, TRACKS, track(10, 7, name="Late"))
+
+    job.run()
+
+    assert rows_of(job.view.read().select("stream_id", "track_name", "match_kind")) == [
+        (1, "Late", "repaired"),
+        (2, None, "unmatched"),
+        (3, "Early", "direct"),
+        (4, "Late", "direct"),
+    ]
+    assert rows_written(job.view.version()) == 4 and "Exchange" not in plan_of(job.view.read())
+
+
 def test_validation_counts_a_replayed_batch_once(lake):
     land(lake.bronze(USERS.name), USERS, user(1, 1), user(None, 1), user(None, None))
     with crash_after(Version, "commit"):

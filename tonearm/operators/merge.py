@@ -26,6 +26,9 @@ Step = Callable[[DataFrame], DataFrame]
 # The keys of a batch reach the Parquet reader as up to about this many ranges.
 _KEY_RANGES = 32
 
+# From this share of a table's rows, a batch costs more as an amendment than the table as a whole.
+_BACKLOG_SHARE = 0.25
+
 
 def merge(
     base: Version,
@@ -35,17 +38,19 @@ def merge(
     batch: MicroBatch | None = None,
     notes: dict | None = None,
     amendment: Step | None = None,
+    incoming: DataFrame | None = None,
 ) -> Version:
     """Replace the stored rows that ``affected`` picks by what ``renew`` makes of them.
 
     ``renew`` must leave other rows as they are, for it is given all rows of a small table. For a
     large one, its result is compared with its input, unless ``amendment`` finds the difference.
+    Given the ``incoming`` rows, a large table is also written whole if they are a backlog.
     """
     if base.has_applied(batch):
         return base
     with short_lived_scratch():
         stored = base.read()
-        if not (base.number and is_large(stored)):
+        if not (base.number and is_large(stored)) or _is_backlog(incoming, base):
             return base.rewrite(renew(stored), batch, notes)
         if max(len(base.added), len(base.displaced)) >= MOST_AMENDMENTS.value(stored.sparkSession):
             base = base.fold(order)
@@ -54,6 +59,10 @@ def merge(
         return base.amend(rows, order, batch, notes)
 
 
+def _is_backlog(incoming: DataFrame | None, base: Version) -> bool:
+    return incoming is not None and incoming.count() >= _BACKLOG_SHARE * base.rows_in_files()
+
+
 def _difference(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows that only one of two sides without repeats has; old ones keep their place."""
     return (

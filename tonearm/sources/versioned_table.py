@@ -69,6 +69,10 @@ class Version:
             return self.locate().drop(PLACE)
         return self._scan([*self.whole, *self.added])
 
+    def rows_in_files(self) -> int:
+        """How many rows a reader scans, displaced ones included. Only file footers are read."""
+        return self._scan([*self.whole, *self.added]).count()
+
     def locate(self, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """All rows, or those that ``choose`` picks out of a plain scan, with their ``PLACE``."""
         placed = self._scan([*self.whole, *self.added]).withColumn(PLACE, F.expr(_PLACE_SQL))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from tonearm.lake import Lake
 from tonearm.operators.joins import Facts
-from tonearm.operators.merge import is_large, merge, merge_latest, upserted, with_keys_of
-from tonearm.operators.versions import deciding, filled, latest
+from tonearm.operators.merge import merge, merge_latest, upserted, with_keys_of
+from tonearm.operators.versions import deciding, filled
 from tonearm.session import fits_broadcast, in_parallel, materialize
 from tonearm.sources.schemas import TrackedFolder
 from tonearm.sources.versioned_table import MicroBatch
@@ -42,8 +42,9 @@ class PlayTrackViewJob(StreamJob):
     """Keeps the latest row of each play beside the latest row of its track.
 
     Plays are stored at once, with or without their track, and are joined again whenever the track
-    arrives or changes. A batch writes only its own plays and those of the tracks that it changes.
-    Both feeds run through one query, so they advance and restart together.
+    arrives or changes. A batch writes only its own plays and those of the tracks that it changes,
+    unless it brings so many plays that writing the whole view costs less. Both feeds run through
+    one query, so they advance and restart together.
     """
 
     _FEEDS = (PLAYS, TRACKS)
@@ -82,19 +83,18 @@ class PlayTrackViewJob(StreamJob):
             return corrected.unionByName(outdated).distinct()
 
         renew = partial(_joined_anew, changes=new_plays, tracks=self._tracks.read())
-        merge(view, affected, renew, [PLAYS.key], batch)
+        merge(view, affected, renew, [PLAYS.key], batch, incoming=new_plays)
 
 
 def _joined_anew(stored: DataFrame, changes: DataFrame, tracks: DataFrame) -> DataFrame:
     """The latest of the stored and the changed plays with their tracks, laid out for writing."""
     stored = stored.drop(*_FROM_TRACK)
-    if fits_broadcast(tracks):
-        return _with_track(Facts.of(upserted(stored, changes, [PLAYS.key], PLAYS.sequence)), tracks)
-    # The join shuffles the plays by track, so they are put in key order only after it.
     plays = stored.unionByName(changes, allowMissingColumns=True)
-    current = Facts.distinct(latest(plays, [PLAYS.key], PLAYS.sequence), like=plays)
-    joined = _with_track(current, tracks)
-    return joined.repartitionByRange(PLAYS.key) if is_large(plays) else joined
+    current = upserted(stored, changes, [PLAYS.key], PLAYS.sequence)
+    joined = _with_track(Facts.distinct(current, like=plays), tracks)
+    # Plays that the join has shuffled by track stay there: a file then holds few track names, and
+    # its pages still cover ranges of keys.
+    return joined if fits_broadcast(tracks) else joined.sortWithinPartitions(PLAYS.key)
 
 
 def _with_track(plays: Facts, tracks: DataFrame) -> DataFrame:
