@@ -1,10 +1,14 @@
 """Reports and audits, against rows that are worked out by hand."""
 
+import re
 from datetime import date, timedelta
 
+import pytest
+
 from tests.comparison import plan_of, rows_of
 from tests.rows import artist, day, land, play, track, user
 from tonearm.reports import audits, health, listening, subscribers
+from tonearm.settings import TASK_ROWS
 from tonearm.star import ARTISTS, PLAYS, TRACKS, USERS
 
 
@@ -49,6 +53,19 @@ def test_reconciliation_accounts_for_every_row_in_one_scan(lake):
     assert counts == [(3, 1, 1, 1, 0), (1, 0, 0, 0, 1), (3, 1, 1, 0, 1)]
 
 
+@pytest.mark.parametrize(("plays", "tasks"), [(100, 20), (300, 60)])
+def test_reconciling_more_rows_takes_more_tasks_of_the_same_size(lake, configure, plays, tasks):
+    configure({TASK_ROWS.key: 10})
+    land(lake.bronze(PLAYS.name), PLAYS, *(play(n, at) for n in range(plays) for at in (1, 2)))
+
+    report = audits.layer_reconciliation(lake.bronze_star(), PLAYS)
+
+    shuffles = re.findall(r"hashpartitioning\(stream_id.*, (\d+)\)", plan_of(report))
+    assert shuffles == [str(tasks)] * 2
+    counts = [row[1:] for row in rows_of(report)]
+    assert counts == [(plays, 0, 0, plays, 0), (plays, 0, plays, 0, 0)]
+
+
 def test_a_session_ends_only_after_more_than_the_gap(lake, either_size):
     steady = [play(n, 1 + n / 4, track=n % 2) for n in range(40)]
     later = [play(50, 11.5, track=None, seconds=None), play(51, 11.5, seconds=-5)]

@@ -10,6 +10,7 @@ from tonearm.functions.names import column
 from tonearm.functions.text import valid_email_rule
 from tonearm.functions.times import moment
 from tonearm.operators.frames import stack, total, union_all
+from tonearm.operators.partitions import in_tasks, tasks_for
 from tonearm.session import in_parallel, summary_frame
 from tonearm.sources.schemas import TrackedFolder, compare_schemas
 from tonearm.star import ARRIVED_AT, ARTISTS, DAYS, PLAYS, TRACKS, USERS, FeedStar, Star, StarTable
@@ -120,15 +121,16 @@ def layer_reconciliation(feeds: FeedStar, table: StarTable) -> DataFrame:
     """Per delivery day, a type 1 feed's rows divided into rejected, held, superseded and tied.
 
     The feed is scanned once. A key's rows are first summed up per input split and day, so only a
-    few rows of even the heaviest key meet when its winner is chosen.
+    few rows of even the heaviest key meet when its winner is chosen. Most keys have a single row
+    and gain nothing from that, so the tasks are sized by the row count in the files' footers.
     """
     time, arrived = F.col(table.sequence), F.col(ARRIVED_AT)
     day, own = arrived.cast("date").alias("arrival_date"), [table.key, "split"]
+    rows = feeds.feed(table).select(table.key, time, arrived, F.spark_partition_id().alias("split"))
+    tasks = tasks_for(feeds.spark, rows.count())
+    gathered = rows.repartition(tasks, *own) if tasks else rows.repartition(*own)
     contenders = (
-        feeds.feed(table)
-        .select(table.key, time, arrived, F.spark_partition_id().alias("split"))
-        .repartition(*own)
-        .groupBy(*own, day, time)
+        gathered.groupBy(*own, day, time)
         .agg(F.count("*").alias("copies"), F.max(arrived).alias(ARRIVED_AT))
         .groupBy(*own, "arrival_date")
         .agg(
@@ -140,7 +142,7 @@ def layer_reconciliation(feeds: FeedStar, table: StarTable) -> DataFrame:
     ranking = Window.partitionBy(table.key).orderBy(F.desc("best"))
     best_time = F.col("best")[table.sequence]
     is_latest = best_time == F.first(best_time).over(ranking)
-    judged = contenders.withColumns(
+    judged = in_tasks(contenders, tasks, table.key).withColumns(
         {
             "held": (is_latest & (F.row_number().over(ranking) == 1)).cast("long"),
             "latest": F.when(is_latest, F.col("best.copies")),

@@ -39,3 +39,6 @@ BATCH_BYTES = Setting("spark.tonearm.batchBytes", 1 << 40)
 
 # A key for which a many-to-many join gives more rows than this is shared among several tasks.
 PAIRS_PER_TASK = Setting("spark.tonearm.pairsPerTask", 250_000)
+
+# A large shuffle that feeds sorts or hash tables gives each task about this many rows at most.
+TASK_ROWS = Setting("spark.tonearm.taskRows", 500_000)
