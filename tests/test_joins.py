@@ -10,7 +10,7 @@ from tonearm.operators.joins import Facts, many_to_many
 from tonearm.operators.skew import Probe
 from tonearm.operators.star_view import JoinSpec, star_view
 from tonearm.session import checkpoint
-from tonearm.settings import PAIRS_PER_TASK
+from tonearm.settings import PAIRS_PER_TASK, TASK_ROWS
 
 
 def largest_share(rows) -> float:
@@ -70,6 +70,24 @@ def test_a_view_spreads_a_heavy_key_of_two_columns_beside_a_further_condition(sp
     assert largest_share(view) < 0.2
 
 
+@pytest.mark.parametrize("track", ["id", "if(id % 3 = 0, 7, id)"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_large_view_is_shuffled_once_into_small_tasks(spark, unaided, configure, track, key_type):
+    configure({TASK_ROWS.key: 2000})
+    plays = spark.range(90_000).selectExpr("id", f"{track} AS track")
+    tracks = spark.range(90_000).selectExpr(f"{key_type}(id) AS track", "id + 1 AS artist")
+    specs = [
+        JoinSpec(plays, "play", ["play.id"]),
+        JoinSpec(tracks, "track", ["artist"], "play.track = track.track"),
+    ]
+
+    view = star_view(spark, specs)
+
+    plan, sizes = plan_of(view), values_of(view.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 90_000 and max(sizes) < 5000
+    assert plan.count("Exchange") == 2 and plan.count("Sort [") == 2
+
+
 def test_a_key_gets_pieces_by_its_share(spark, unaided):
     keys = spark.range(400_000).selectExpr("if(id < 300000, 0, id % 20 + 1) AS key")
     heavy = Probe.of(keys).heavy_keys([F.col("key")])

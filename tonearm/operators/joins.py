@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tonearm.functions.names import column, quoted
+from tonearm.operators.partitions import in_tasks, tasks_for
 from tonearm.operators.skew import HeavyKeys, Probe
 from tonearm.session import fits_broadcast, materialize
 from tonearm.settings import PAIRS_PER_TASK
@@ -24,7 +25,8 @@ class Facts:
 
     A dimension small enough is broadcast. For any other, the rows of heavy keys are dealt out into
     pieces, and the dimension's rows of just those keys are repeated for each piece. The ``probe``
-    undergoes the same joins, so it also knows the heavy keys that an earlier dimension brought in.
+    undergoes the same joins, so it also knows the heavy keys that an earlier dimension brought in,
+    and how many rows there are by now, from which the number of tasks follows.
     """
 
     rows: DataFrame
@@ -66,12 +68,19 @@ class Facts:
         plain = probed.transform(lambda rows: rows.join(dimension, condition, how))
         if is_small:
             return plain
-        own_keys, its_keys = _widened(self.rows, own_keys), _widened(dimension, its_keys)
-        heavy = probed.probe.heavy_keys(own_keys)
-        if not (heavy and _hash_alike(self.rows.select(*own_keys), dimension.select(*its_keys))):
+        own_wide, its_wide = _widened(self.rows, own_keys), _widened(dimension, its_keys)
+        if not _hash_alike(self.rows.select(*own_wide), dimension.select(*its_wide)):
             return plain
-        joined = self._dealt(own_keys, heavy).join(
-            dimension.withColumn("_copy", _each_of(heavy.pieces_of(its_keys))),
+        if not _hash_alike(self.rows.select(*own_keys), dimension.select(*its_keys)):
+            own_keys, its_keys = own_wide, its_wide
+        heavy = probed.probe.heavy_keys(own_wide)
+        tasks = tasks_for(self.rows.sparkSession, probed.probe.row_count())
+        if not heavy:
+            own, its = in_tasks(self.rows, tasks, *own_keys), in_tasks(dimension, tasks, *its_keys)
+            return replace(plain, rows=own.join(its, condition, how))
+        repeated = dimension.withColumn("_copy", _each_of(heavy.pieces_of(its_wide)))
+        joined = in_tasks(probed._dealt(own_wide, heavy), tasks, *own_keys, "_piece").join(
+            in_tasks(repeated, tasks, *its_keys, "_copy"),
             condition & (F.col("_piece") == F.col("_copy")),
             how,
         )
@@ -80,12 +89,18 @@ class Facts:
     def _dealt(self, keys: Sequence[Column], heavy: HeavyKeys) -> DataFrame:
         """The rows with their ``_piece``. Unlike a random one, it survives the rerun of a task."""
         rows, lot = self.rows.withColumn("_hash", _row_hash(self.rows)), F.col("_hash")
-        if self.may_repeat:
+        if self.may_repeat and _has_heavy_row(self.probe):
             # Copies share a hash. Their places in its order differ, and are as repeatable.
             rows, lot = rows.sortWithinPartitions(lot), F.monotonically_increasing_id()
         return rows.withColumn("_piece", F.pmod(F.xxhash64(lot), heavy.pieces_of(keys)))
 
 
+def _has_heavy_row(probe: Probe) -> bool:
+    """Whether the copies of one whole row are too many for a single piece."""
+    hashes = probe.rows.select(_row_hash(probe.rows).alias("_hash"))
+    return replace(probe, rows=hashes).heavy_keys([F.col("_hash")]) is not None
+
+
 def _widened(rows: DataFrame, keys: Sequence[Column]) -> list[Column]:
     """``keys`` with all integers as longs, so that equal numbers of any width hash alike."""
     return [

@@ -72,6 +72,10 @@ class Probe:
         """The same sample, drawn once, so that later questions don't read all rows again."""
         return self if self.is_stored else Probe(checkpoint(self.rows), self.fraction, True)
 
+    def row_count(self) -> float:
+        """Run a job that estimates how many rows the sample stands for."""
+        return self.rows.count() / self.fraction
+
     def heavy_keys(self, keys: Sequence[Column]) -> HeavyKeys | None:
         """Run a job that finds the heavy values of ``keys``; None if there are none."""
         limit = HEAVY_KEY_ROWS.value(self.rows.sparkSession)
