@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_of
+from tests.rows import artist, land, play, track, user
 from tonearm.ask.scope import gold_scope
 from tonearm.plans import features, ingest, questions
 from tonearm.reports import catalogue, estimates, listening, views
-from tonearm.star import PLAYS, FeedStar
+from tonearm.settings import TASK_ROWS
+from tonearm.star import ARTISTS, PLAYS, TRACKS, USERS, FeedStar
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,20 @@ def test_reports_spread_hot_keys_in_their_joins(unaided, skewed_star, report, ho
     assert hot_keys <= set(spread)
 
 
+@pytest.mark.parametrize(("plays", "tasks"), [(100, 10), (300, 30)])
+def test_subtotals_of_more_plays_take_more_tasks(lake, as_if_large, configure, plays, tasks):
+    configure({TASK_ROWS.key: 10})
+    land(lake.bronze(PLAYS.name), PLAYS, *(play(n, 1, user=n % 50) for n in range(plays)))
+    for table, row in ((USERS, user), (TRACKS, track), (ARTISTS, artist)):
+        land(lake.bronze(table.name), table, row(1, 1))
+
+    totals = listening.subtotals(lake.bronze_star())
+
+    shuffles = re.findall(r"hashpartitioning\(track_id#\w+, _piece#\w+, (\d+)\)", plan_of(totals))
+    assert shuffles == [str(tasks)]
+    assert rows_of(totals)[-1] == (7, None, None, None, plays, 50, 60 * plays)
+
+
 def test_adaptive_execution_can_split_the_joins_of_a_question(configure, skewed_star):
     configure(
         {
