@@ -2,8 +2,10 @@
 
 import math
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, sql_rows, values_of
@@ -27,6 +29,18 @@ def experiment(spark, medium_feeds) -> Experiment:
     return Experiment(FeedStar.in_folder(spark, medium_feeds))
 
 
+@pytest.fixture(scope="module")
+def many_examples(spark):
+    """60,000 tracks of which no two agree in their features; some have no year."""
+    return spark.range(60_000).selectExpr(
+        "int(id div 20) AS duration_sec",
+        "nullif(int(1990 + id % 10), 1990) AS release_year",
+        "string(id % 20 div 10) AS genre",
+        "'DE' AS artist_country",
+        "int(pmod(hash(id), 100) < id / 1500 + 3 * (id % 20)) AS is_hit",
+    )
+
+
 def labels_of(feeds: str) -> list[tuple]:
     statement = f"SELECT track_id, is_hit FROM ({features.HIT_TRAINING_TABLE_SQL}) ORDER BY 1"
     return sql_rows(feeds, statement)
@@ -213,6 +227,19 @@ def test_boosting_counts_every_example_of_a_repeated_combination(spark):
     assert model.score(examples).where("prediction != is_hit").isEmpty()
 
 
+def test_a_large_catalogue_is_boosted_in_bins_and_gets_the_same_scores(many_examples):
+    preparation = fit_preparation(many_examples)
+    with patch("tonearm.hits.model._MOST_UNBINNED_ROWS", math.inf):
+        unbinned = HitModel.fit(FEW_ROUNDS, many_examples, preparation)
+
+    with patch.object(GBTClassifier, "fit", autospec=True, side_effect=GBTClassifier.fit) as fit:
+        model = HitModel.fit(FEW_ROUNDS, many_examples, preparation)
+
+    ((rows, weight),) = rows_of(fit.call_args.args[1].agg(F.count("*"), F.sum("count")))
+    assert rows <= 32 * 10 * 2 * 2 and weight == 60_000
+    assert_same_rows(model.score(many_examples), rows_of(unbinned.score(many_examples)))
+
+
 @pytest.mark.parametrize(
     ("hits", "misses", "is_split"), [(10, 10, False), (19, 21, False), (20, 20, True)]
 )

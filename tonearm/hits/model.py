@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import math
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml.classification import (
@@ -14,14 +15,16 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import quoted
 from tonearm.hits.examples import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from tonearm.hits.preparation import Preparation, nominal
-from tonearm.session import checkpoint, over_all_cores
+from tonearm.session import checkpoint, in_parallel, over_all_cores
 from tonearm.sources.files import Location
 
 _log = logging.getLogger(__name__)
@@ -34,6 +37,12 @@ _MANIFEST = "model.json"
 _ROWS_OF_ONE_PARTITION = 2500
 _MOST_PARTITION_ROWS = 50_000
 
+# MLlib's trees cut every numeric feature into this many bins.
+_BINS = 32
+
+# Up to this many rows, a pass of boosting takes less time than starting its job.
+_MOST_UNBINNED_ROWS = 50_000
+
 Trees = RandomForestClassificationModel | GBTClassificationModel
 
 
@@ -46,7 +55,7 @@ class Forest:
     depth: int = 10
     seed: int = SEED
 
-    def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
+    def grow(self, examples: DataFrame, preparation: Preparation) -> HitModel:
         classifier = RandomForestClassifier(
             labelCol=LABEL,
             numTrees=self.trees,
@@ -57,7 +66,7 @@ class Forest:
         rows = _training_rows(examples.select("track_id", *FEATURES, LABEL), preparation, fewest=8)
         # A copy lacks the training summary, which refers to the session and cannot always be sent
         # to the executors along with the trees.
-        return classifier.fit(rows).copy()
+        return HitModel(preparation, classifier.fit(rows).copy())
 
 
 @dataclass(frozen=True)
@@ -66,8 +75,9 @@ class BoostedTrees:
 
     Boosting passes over its input once per round and level. Examples that agree in features and
     label always share their gradient, so it is given each combination once, weighted by its count.
-    That input stops growing with the catalogue once the combinations are used up. MLlib doesn't
-    penalise the values of leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
+    The trees cannot tell numbers of one bin apart, so in a large catalogue those agree too, which
+    leaves at most 32 x 32 rows per genre, country and label. MLlib doesn't penalise the values of
+    leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
     """
 
     name: ClassVar[str] = "boosted"
@@ -77,8 +87,8 @@ class BoostedTrees:
     min_leaf_rows: int = 20
     seed: int = SEED
 
-    def grow(self, examples: DataFrame, preparation: Preparation) -> Trees:
-        total = examples.count()
+    def grow(self, examples: DataFrame, preparation: Preparation) -> HitModel:
+        total, preparation = examples.count(), _with_bins(examples, preparation, self.seed)
         # MLlib takes the smallest leaf as a share of the weight, and only one below a half. Too few
         # examples for two such leaves therefore give trees that are not split at all.
         can_split = total >= 2 * self.min_leaf_rows
@@ -88,12 +98,15 @@ class BoostedTrees:
             weightCol=_WEIGHT,
             maxIter=self.rounds,
             maxDepth=self.depth if can_split else 0,
+            # MLlib may set a bin aside for zero, which must not make it merge two given ones.
+            maxBins=_BINS + 1 if preparation.edges else _BINS,
             stepSize=self.rate,
             minWeightFractionPerNode=leaf_share,
             checkpointInterval=4,
             seed=self.seed,
         )
-        return classifier.fit(_training_rows(_weighted(examples), preparation, fewest=2))
+        rows = _training_rows(_weighted(examples, preparation), preparation, fewest=2)
+        return HitModel(preparation, classifier.fit(rows))
 
 
 Learner = Forest | BoostedTrees
@@ -119,7 +132,7 @@ class HitModel:
         if examples.isEmpty():
             _log.warning("%s: there are no examples to learn from", learner.name)
             return cls(preparation, None)
-        return cls(preparation, learner.grow(examples, preparation))
+        return learner.grow(examples, preparation)
 
     @classmethod
     def load(cls, folder: Location) -> HitModel:
@@ -157,7 +170,7 @@ class HitModel:
 
     def loss_by_round(self, examples: DataFrame) -> list[float]:
         """The mean log loss on ``examples`` after each round of a boosted model."""
-        rows = self.preparation.vectorize(_weighted(examples))
+        rows = self.preparation.vectorize(_weighted(examples, self.preparation))
         # MLlib reports the deviance, which is twice the log loss.
         return [deviance / 2 for deviance in self.trees.evaluateEachIteration(rows)]
 
@@ -167,8 +180,36 @@ def fit_preparation(examples: DataFrame) -> Preparation:
     return Preparation.fit(examples, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 
-def _weighted(examples: DataFrame) -> DataFrame:
-    return examples.groupBy(*FEATURES, LABEL).agg(F.count("*").alias(_WEIGHT))
+def _weighted(examples: DataFrame, preparation: Preparation) -> DataFrame:
+    """One example for all that have the same feature vector and label, with their count."""
+    binned = preparation.edges
+    alike = (preparation.entry(name) if name in binned else name for name in FEATURES)
+    stand_ins = (F.min(name).alias(name) for name in binned)
+    groups = examples.groupBy(*alike, LABEL).agg(F.count("*").alias(_WEIGHT), *stand_ins)
+    return groups.select(*FEATURES, LABEL, _WEIGHT)
+
+
+def _with_bins(examples: DataFrame, preparation: Preparation, seed: int) -> Preparation:
+    """For many distinct examples, add the edges at which boosting would cut their numbers.
+
+    All of MLlib's trees choose the same edges from the same rows and seed, and a tree that is to
+    predict a number from itself splits at every one of them.
+    """
+    distinct = _weighted(examples, preparation)
+    if preparation.edges or distinct.count() <= _MOST_UNBINNED_ROWS:
+        return preparation
+    rows, names = _training_rows(distinct, preparation, fewest=2), list(preparation.means)
+
+    def edges(slot: int) -> list[float]:
+        alone = VectorSlicer(inputCol="features", outputCol="number", indices=[slot])
+        labelled = alone.transform(rows).withColumn("label", vector_to_array(F.col("number"))[0])
+        tree = DecisionTreeRegressor(
+            featuresCol="number", weightCol=_WEIGHT, maxBins=_BINS, maxDepth=30, seed=seed
+        ).fit(labelled)
+        return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
+
+    found = in_parallel(examples.sparkSession, edges, range(len(names)))
+    return replace(preparation, edges=dict(zip(names, found, strict=True)))
 
 
 def _training_rows(rows: DataFrame, preparation: Preparation, fewest: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -26,12 +26,14 @@ class Preparation:
     ``categories`` is a table of column ``name``, ``value`` and ``index``, of any length; ``widths``
     counts its rows per name. MLlib's scaler divides by the sample deviation, and its indexer
     collects all values and cannot tell null from an unseen one, which is why neither is used.
+    A numeric column that has ``edges``, given in scaled units, is cut into bins at them.
     """
 
     means: dict[str, float | None]
     deviations: dict[str, float | None]
     widths: dict[str, int]
     categories: DataFrame
+    edges: dict[str, list[float]] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -48,7 +50,7 @@ class Preparation:
     def save(self, folder: Location) -> None:
         self.categories.write.parquet((folder / _CATEGORIES).path)
         figures = {"means": self.means, "deviations": self.deviations, "widths": self.widths}
-        folder.add_text(_FIGURES, json.dumps(figures))
+        folder.add_text(_FIGURES, json.dumps(figures | {"edges": self.edges}))
 
     def scaled(self, name: str) -> Column:
         """The column in population deviations from its mean; 0 if it was constant, null if null."""
@@ -56,6 +58,14 @@ class Preparation:
             return F.when(F.col(name).isNotNull(), 0.0)
         return (F.col(name) - self.means[name]) / self.deviations[name]
 
+    def entry(self, name: str) -> Column:
+        """A numeric column as the feature vector holds it: scaled, or as its bin, from 1."""
+        value = F.coalesce(self.scaled(name), F.lit(0.0))
+        if name not in self.edges:
+            return value
+        edges = F.lit(self.edges[name]).cast("array<double>")
+        return F.size(F.filter(edges, lambda edge: edge < value)) + 1.0
+
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Add, for each categorical column, the position of its value; one past all if unseen."""
         facts = Facts.of(rows)
@@ -78,7 +88,7 @@ class Preparation:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``. A missing number is taken to be the mean."""
-        numbers = {f"_{name}": F.coalesce(self.scaled(name), F.lit(0.0)) for name in self.means}
+        numbers = {f"_{name}": self.entry(name) for name in self.means}
         sizes = {_index(name): width + 1 for name, width in self.widths.items()}
         described = {index: nominal(F.col(index), index, size) for index, size in sizes.items()}
         indexes, vectors = list(sizes), [f"_{name}" for name in self.widths]
