@@ -240,6 +240,20 @@ def test_a_large_catalogue_is_boosted_in_bins_and_gets_the_same_scores(many_exam
     assert_same_rows(model.score(many_examples), rows_of(unbinned.score(many_examples)))
 
 
+def test_a_saved_model_keeps_its_bins_for_numbers_it_never_saw(lake, many_examples):
+    model = HitModel.fit(FEW_ROUNDS, many_examples, fit_preparation(many_examples))
+    edges = model.preparation.edges
+    unseen = many_examples.where("duration_sec % 100 = 0").withColumn(
+        "duration_sec", F.col("duration_sec") * 2 - 1000
+    )
+
+    loaded = HitModel.load(ModelStore(lake, FEW_ROUNDS.name).save(model))
+
+    assert loaded.preparation.edges == edges
+    assert (len(edges["duration_sec"]), loaded.trees.getMaxBins()) == (32, 34)
+    assert_same_rows(loaded.score(unseen), rows_of(model.score(unseen)))
+
+
 @pytest.mark.parametrize(
     ("hits", "misses", "is_split"), [(10, 10, False), (19, 21, False), (20, 20, True)]
 )

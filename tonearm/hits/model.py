@@ -37,7 +37,7 @@ _MANIFEST = "model.json"
 _ROWS_OF_ONE_PARTITION = 2500
 _MOST_PARTITION_ROWS = 50_000
 
-# MLlib's trees cut every numeric feature into this many bins.
+# MLlib's trees cut every numeric feature into about this many bins, going by a sample.
 _BINS = 32
 
 # Up to this many rows, a pass of boosting takes less time than starting its job.
@@ -76,8 +76,8 @@ class BoostedTrees:
     Boosting passes over its input once per round and level. Examples that agree in features and
     label always share their gradient, so it is given each combination once, weighted by its count.
     The trees cannot tell numbers of one bin apart, so in a large catalogue those agree too, which
-    leaves at most 32 x 32 rows per genre, country and label. MLlib doesn't penalise the values of
-    leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
+    leaves up to about 32 x 32 rows per genre, country and label. MLlib doesn't penalise the values
+    of leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
     """
 
     name: ClassVar[str] = "boosted"
@@ -93,13 +93,14 @@ class BoostedTrees:
         # examples for two such leaves therefore give trees that are not split at all.
         can_split = total >= 2 * self.min_leaf_rows
         leaf_share = max(self.min_leaf_rows - 0.5, 0) / total if can_split else 0.0
+        # MLlib may set a bin aside for zero, which must not make it merge two given ones.
+        bins = max([_BINS, *(len(edges) + 2 for edges in preparation.edges.values())])
         classifier = GBTClassifier(
             labelCol=LABEL,
             weightCol=_WEIGHT,
             maxIter=self.rounds,
             maxDepth=self.depth if can_split else 0,
-            # MLlib may set a bin aside for zero, which must not make it merge two given ones.
-            maxBins=_BINS + 1 if preparation.edges else _BINS,
+            maxBins=bins,
             stepSize=self.rate,
             minWeightFractionPerNode=leaf_share,
             checkpointInterval=4,
