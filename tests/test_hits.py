@@ -254,6 +254,19 @@ def test_a_saved_model_keeps_its_bins_for_numbers_it_never_saw(lake, many_exampl
     assert_same_rows(loaded.score(unseen), rows_of(model.score(unseen)))
 
 
+def test_losses_of_a_large_catalogue_come_from_its_bins_and_count_every_example(many_examples):
+    model = HitModel.fit(FEW_ROUNDS, many_examples, fit_preparation(many_examples))
+    scored = rows_of(model.score(many_examples).select("is_hit", "probability"))
+    evaluate = model.trees.evaluateEachIteration
+
+    with patch.object(model.trees, "evaluateEachIteration", wraps=evaluate) as evaluation:
+        losses = model.loss_by_round(many_examples)
+
+    assert evaluation.call_args.args[0].count() <= 32 * 10 * 2 * 2
+    expected = fmean(-math.log(chance if hit else 1 - chance) for hit, chance in scored)
+    assert losses[-1] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     ("hits", "misses", "is_split"), [(10, 10, False), (19, 21, False), (20, 20, True)]
 )
