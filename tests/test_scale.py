@@ -59,6 +59,39 @@ def test_subtotals_of_more_plays_take_more_tasks(lake, as_if_large, configure, p
     assert rows_of(totals)[-1] == (7, None, None, None, plays, 50, 60 * plays)
 
 
+@pytest.mark.parametrize(("plays", "tasks"), [(100, 10), (300, 30)])
+def test_subtotals_sort_and_sum_more_plays_in_more_tasks(
+    lake, as_if_large, configure, plays, tasks
+):
+    listeners = [None, 1, *range(2, 7)] * plays
+    land(lake.bronze(PLAYS.name), PLAYS, *(play(n, 1, user=listeners[n]) for n in range(plays)))
+    for table, row in ((USERS, user), (TRACKS, track), (ARTISTS, artist)):
+        land(lake.bronze(table.name), table, row(1, 1))
+    expected = rows_of(listening.subtotals(lake.bronze_star()))
+    configure({TASK_ROWS.key: 10})
+
+    totals = listening.subtotals(lake.bronze_star())
+
+    plan = re.sub(r"#\w+", "", plan_of(totals))
+    shuffles = set(re.findall(r"hashpartitioning\(((?:stream|user)_id.*), (\d+)\), REPART", plan))
+    assert shuffles == {(keys, str(tasks)) for keys in ("stream_id", "user_id, piece", "user_id")}
+    assert plan.count("hashpartitioning(stream_id") == 1
+    assert rows_of(totals) == expected
+    assert expected[-1] == (7, None, None, None, plays, 6, 60 * plays)
+
+
+def test_a_heavy_key_of_a_large_feed_is_reduced_before_the_shuffle(lake, as_if_large, configure):
+    configure({TASK_ROWS.key: 10})
+    corrected = [play(0, 1 + n // 2, track=n) for n in range(60)]
+    others = [play(n, at, track=at) for n in range(1, 21) for at in (1, 2)]
+    land(lake.bronze(PLAYS.name), PLAYS, *corrected, *others)
+
+    current = lake.bronze_star().current(PLAYS, "track_id")
+
+    assert re.findall(r"hashpartitioning\(stream_id#\w+, (\d+)\)", plan_of(current)) == ["10", "3"]
+    assert rows_of(current) == [(0, 59), *((n, 2) for n in range(1, 21))]
+
+
 def test_adaptive_execution_can_split_the_joins_of_a_question(configure, skewed_star):
     configure(
         {

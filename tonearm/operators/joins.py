@@ -42,6 +42,10 @@ class Facts:
         """Rows that don't repeat, probed in rows ``like`` them that cost less to read."""
         return cls(rows, Probe.of(like), may_repeat=False)
 
+    def probed(self) -> Facts:
+        """The same rows with their sample drawn, so that several steps can consult it."""
+        return replace(self, probe=self.probe.stored())
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Facts:
         """Apply a step that treats each row by itself."""
         probe = replace(self.probe, rows=step(self.probe.rows))
@@ -64,7 +68,7 @@ class Facts:
     ) -> Facts:
         """Join on a ``condition`` that holds only where ``own_keys`` equal ``its_keys``."""
         is_small = fits_broadcast(dimension)
-        probed = self if is_small else replace(self, probe=self.probe.stored())
+        probed = self if is_small else self.probed()
         plain = probed.transform(lambda rows: rows.join(dimension, condition, how))
         if is_small:
             return plain

@@ -40,6 +40,23 @@ def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, keys, order, F.max)
 
 
+def latest_in_tasks(
+    rows: DataFrame, keys: Sequence[str], order: str, tasks: int | None
+) -> DataFrame:
+    """``latest`` with its sorting shared among ``tasks``, for rows that cost little to read again.
+
+    By itself, the aggregate sorts each input split whole, however many rows it unpacks to. Here
+    the rows are shuffled first, and only those of heavy keys are reduced before that.
+    """
+    if not tasks:
+        return latest(rows, keys, order)
+    key_columns = list(map(column, keys))
+    if heavy := HeavyKeys.find(rows.select(*key_columns), keys):
+        is_heavy = heavy.include(key_columns)
+        rows = rows.where(~is_heavy).unionByName(latest(rows.where(is_heavy), keys, order))
+    return latest(rows.repartition(tasks, *key_columns), keys, order)
+
+
 def earliest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the smallest ``order``; of several, the smallest row."""
     return _one_per_key(rows, keys, order, F.min)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import duration_flag
 from tonearm.functions.times import month_start
 from tonearm.operators.frames import total
+from tonearm.operators.partitions import in_tasks, tasks_for
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
 from tonearm.operators.versions import END, START
@@ -88,17 +89,7 @@ def subtotals(star: Star) -> DataFrame:
     one country and one plan, so listeners add up across those, and only the genres need counting
     twice. That avoids a distinct count over eight copies of every play.
     """
-    plays = star.facts(PLAYS, "user_id", "track_id", "listen_duration")
-    per_user = (
-        plays.lookup(track_genres(star), "track_id")
-        .rows.groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
-        .agg(
-            F.grouping("genre").alias("all_genres"),
-            F.count("*").alias("plays"),
-            F.sum("listen_duration").alias("seconds"),
-        )
-        .join(star.current(USERS, "country", "subscription_type"), "user_id", "left")
-    )
+    per_user = _user_totals(star)
     fixed, optional = ["all_genres", "genre"], ["country", "subscription_type"]
     subsets = [fixed, [*fixed, "country"], [*fixed, "subscription_type"], [*fixed, *optional]]
     totals = per_user.groupingSets(subsets, *fixed, *optional).agg(
@@ -111,6 +102,34 @@ def subtotals(star: Star) -> DataFrame:
     return totals.select(level, "genre", *optional, "plays", "listeners", "listen_seconds")
 
 
+def _user_totals(star: Star) -> DataFrame:
+    """Each user's country and plan, with their plays and seconds per genre and in ``all_genres``.
+
+    Both shuffles get more tasks as the plays grow. An overactive account is summed up in pieces.
+    """
+    plays = star.facts(PLAYS, "user_id", "track_id", "listen_duration").probed()
+    tasks, user = tasks_for(star.spark, plays.probe.row_count()), F.col("user_id")
+    rows, lot = plays.lookup(track_genres(star), "track_id").rows, [user]
+    if tasks and (heavy := plays.probe.heavy_keys([user])):
+        piece = F.pmod(F.xxhash64(PLAYS.key), heavy.pieces_of([user]))
+        rows, lot = rows.withColumn("piece", piece), [user, F.col("piece")]
+    per_genre = (
+        in_tasks(rows, tasks, *lot)
+        .groupBy(*lot, "genre")
+        .agg(F.count("*").alias("plays"), F.sum("listen_duration").alias("seconds"))
+    )
+    gathered = per_genre.repartition(tasks, user) if tasks else per_genre.repartition(user)
+    users = in_tasks(star.current(USERS, "country", "subscription_type"), tasks, user)
+    # Unlike grouping sets, exploded rows are known to stay with their user and need no shuffle.
+    return (
+        gathered.withColumn("all_genres", F.explode(F.lit([0, 1])))
+        .withColumn("genre", F.when(F.col("all_genres") == 0, F.col("genre")))
+        .groupBy(user, "all_genres", "genre")
+        .agg(F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"))
+        .join(users, "user_id", "left")
+    )
+
+
 def sessions(star: Star, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's plays in sessions, which end where the next play is more than ``gap`` later.
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tonearm.functions.times import moment
 from tonearm.operators.frames import stack
 from tonearm.operators.joins import Facts
-from tonearm.operators.versions import END, START, deciding, filled, history, latest
+from tonearm.operators.partitions import tasks_for
+from tonearm.operators.versions import END, START, deciding, filled, history, latest_in_tasks
+from tonearm.session import is_within
+from tonearm.settings import SKEW_CHECK_BYTES
 
 ARRIVED_AT = "arrived_at"
 """The delivery in which a row of a feed became visible."""
@@ -121,14 +124,14 @@ class FeedStar(Star):
         if not columns:
             return self.changes(table).select(table.key).distinct()
         rows = self._deciding(table, columns)
-        return latest(rows, [table.key], table.sequence).select(table.key, *columns)
+        return self._latest(table, rows, [table.key]).select(table.key, *columns)
 
     def as_of(self, table: StarTable, time: datetime, *columns: str) -> DataFrame:
         rows = self._deciding(table, columns).where(F.col(table.sequence) <= moment(time))
-        return latest(rows, [table.key], table.sequence).select(table.key, *columns)
+        return self._latest(table, rows, [table.key]).select(table.key, *columns)
 
     def versions(self, table: StarTable, *columns: str) -> DataFrame:
-        rows = latest(self._deciding(table, columns), [table.key, table.sequence], table.sequence)
+        rows = self._latest(table, self._deciding(table, columns), [table.key, table.sequence])
         return rows.select(table.key, F.col(table.sequence).alias(START), *columns)
 
     def history(self, table: StarTable, *columns: str) -> DataFrame:
@@ -138,6 +141,12 @@ class FeedStar(Star):
     def _deciding(self, table: StarTable, columns: tuple[str, ...]) -> DataFrame:
         return deciding(self.changes(table), table.key, table.sequence, *columns)
 
+    def _latest(self, table: StarTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The latest of a feed's ``rows``, in tasks sized by the count in its files' footers."""
+        feed = self.feed(table)
+        tasks = None if is_within(feed, SKEW_CHECK_BYTES) else tasks_for(self.spark, feed.count())
+        return latest_in_tasks(rows, keys, table.sequence, tasks)
+
 
 class GoldStar(Star):
     """The star as the gold layer stores it: histories of the dimensions and the latest plays."""
