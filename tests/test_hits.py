@@ -1,6 +1,7 @@
 """Feature preparation, metrics, and the hit models by their accuracy on held-out tracks."""
 
 import math
+from dataclasses import replace
 from statistics import fmean
 from unittest.mock import patch
 
@@ -240,6 +241,52 @@ def test_a_large_catalogue_is_boosted_in_bins_and_gets_the_same_scores(many_exam
     assert_same_rows(model.score(many_examples), rows_of(unbinned.score(many_examples)))
 
 
+def test_a_large_catalogue_is_boosted_on_half_the_slots_and_has_the_same_losses(many_examples):
+    examples = many_examples.withColumns(
+        {
+            "genre": F.expr("nullif(string(pmod(hash(duration_sec), 7) + is_hit), '0')"),
+            "artist_country": F.expr("string(pmod(hash(duration_sec, release_year), 4) + genre)"),
+        }
+    )
+    preparation = fit_preparation(examples)
+    with patch("tonearm.hits.model._MOST_UNBINNED_ROWS", math.inf):
+        one_hot = HitModel.fit(FEW_ROUNDS, examples, preparation)
+    unseen = examples.withColumn("genre", F.lit("Polka"))
+
+    model = HitModel.fit(FEW_ROUNDS, examples, preparation)
+
+    assert (one_hot.trees.numFeatures, model.trees.numFeatures) == (2 + 8 + 5, 2 + 4 + 3)
+    assert model.importances() == pytest.approx(one_hot.importances())
+    for rows in (examples, unseen):
+        assert model.loss_by_round(rows) == pytest.approx(one_hot.loss_by_round(rows), rel=1e-9)
+
+
+def test_rare_genres_of_a_large_catalogue_can_all_be_split_off(spark):
+    examples = spark.range(-120, 60_000).selectExpr(
+        "int(greatest(id, 0) % 30) AS duration_sec",
+        "int(greatest(id, 0) div 30 % 25) AS release_year",
+        "if(id < 0, concat('rare ', pmod(id, 6)), 'Pop') AS genre",
+        "string(greatest(id, 0) div 750) AS artist_country",
+        "int(id < 0) AS is_hit",
+    )
+
+    model = HitModel.fit(BoostedTrees(rounds=1), examples, fit_preparation(examples))
+
+    assert "genre" in model.preparation.paired
+    assert model.score(examples).where("prediction != is_hit").isEmpty()
+
+
+def test_paired_categories_share_a_slot_by_sign_even_after_saving(spark, lake):
+    preparation = Preparation.fit(frame(spark, "kind string", *zip("abc")), [], ["kind"])
+    replace(preparation, paired=["kind"]).save(lake.models("kinds"))
+    rows = frame(spark, "kind string", *zip("abcd"))
+
+    encoded = Preparation.load(lake.models("kinds")).vectorize(rows)
+
+    vectors = {kind: list(vector.toArray()) for kind, vector in encoded.collect()}
+    assert vectors == {"a": [-1, 0], "b": [1, 0], "c": [0, -1], "d": [0, 0]}
+
+
 def test_a_saved_model_keeps_its_bins_for_numbers_it_never_saw(lake, many_examples):
     model = HitModel.fit(FEW_ROUNDS, many_examples, fit_preparation(many_examples))
     edges = model.preparation.edges

@@ -18,13 +18,14 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import quoted
 from tonearm.hits.examples import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES
 from tonearm.hits.preparation import Preparation, nominal
 from tonearm.session import checkpoint, in_parallel, over_all_cores
+from tonearm.settings import TASK_ROWS
 from tonearm.sources.files import Location
 
 _log = logging.getLogger(__name__)
@@ -76,8 +77,9 @@ class BoostedTrees:
     Boosting passes over its input once per round and level. Examples that agree in features and
     label always share their gradient, so it is given each combination once, weighted by its count.
     The trees cannot tell numbers of one bin apart, so in a large catalogue those agree too, which
-    leaves up to about 32 x 32 rows per genre, country and label. MLlib doesn't penalise the values
-    of leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
+    leaves up to about 32 x 32 rows per genre, country and label. A pass visits every slot of every
+    row, even if it is zero, so there the one-hot entries are also paired. MLlib doesn't penalise
+    the values of leaves, so ``min_leaf_rows`` is what keeps a few rows from setting one.
     """
 
     name: ClassVar[str] = "boosted"
@@ -95,6 +97,15 @@ class BoostedTrees:
         leaf_share = max(self.min_leaf_rows - 0.5, 0) / total if can_split else 0.0
         # MLlib may set a bin aside for zero, which must not make it merge two given ones.
         bins = max([_BINS, *(len(edges) + 2 for edges in preparation.edges.values())])
+        weighted = _weighted(examples, preparation)
+        if preparation.edges:
+            combinations = weighted.count()
+            # MLlib looks for thresholds in a sample, which could miss a rare category. It takes
+            # the square of the bins as the sample's size, and makes only the bins that it needs.
+            bins = max(bins, math.ceil(math.sqrt(combinations)))
+            rows = _laid_out(weighted, preparation, _one_wave(examples.sparkSession, combinations))
+        else:
+            rows = _training_rows(weighted, preparation, fewest=2)
         classifier = GBTClassifier(
             labelCol=LABEL,
             weightCol=_WEIGHT,
@@ -106,7 +117,6 @@ class BoostedTrees:
             checkpointInterval=4,
             seed=self.seed,
         )
-        rows = _training_rows(_weighted(examples, preparation), preparation, fewest=2)
         return HitModel(preparation, classifier.fit(rows))
 
 
@@ -194,12 +204,14 @@ def _with_bins(examples: DataFrame, preparation: Preparation, seed: int) -> Prep
     """For many distinct examples, add the edges at which boosting would cut their numbers.
 
     All of MLlib's trees choose the same edges from the same rows and seed, and a tree that is to
-    predict a number from itself splits at every one of them.
+    predict a number from itself splits at every one of them. Categories are paired where there are
+    more than two; a single pair leaves no row at zero, where unseen values lie.
     """
     distinct = _weighted(examples, preparation)
-    if preparation.edges or distinct.count() <= _MOST_UNBINNED_ROWS:
+    if preparation.edges or (total := distinct.count()) <= _MOST_UNBINNED_ROWS:
         return preparation
-    rows, names = _training_rows(distinct, preparation, fewest=2), list(preparation.means)
+    rows = _laid_out(distinct, preparation, _partitions(total, fewest=2))
+    names = list(preparation.means)
 
     def edges(slot: int) -> list[float]:
         alone = VectorSlicer(inputCol="features", outputCol="number", indices=[slot])
@@ -210,19 +222,40 @@ def _with_bins(examples: DataFrame, preparation: Preparation, seed: int) -> Prep
         return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
 
     found = in_parallel(examples.sparkSession, edges, range(len(names)))
-    return replace(preparation, edges=dict(zip(names, found, strict=True)))
+    paired = [name for name, width in preparation.widths.items() if width > 2]
+    return replace(preparation, edges=dict(zip(names, found, strict=True)), paired=paired)
 
 
 def _training_rows(rows: DataFrame, preparation: Preparation, fewest: int) -> DataFrame:
     """Vectorized, checkpointed rows in a layout that depends on their values alone.
 
     MLlib seeds its sampling per partition, so a fixed layout gives the same draws on any cluster.
-    Every partition also sends a full set of histograms per tree level. Their number therefore
-    starts at ``fewest`` and grows only with the root of the rows, until partitions are full.
     """
-    total = rows.count()
+    return _laid_out(rows, preparation, _partitions(rows.count(), fewest))
+
+
+def _partitions(total: int, fewest: int) -> int:
+    """How many partitions ``total`` training rows get.
+
+    Every partition sends a full set of histograms per tree level. Their number therefore starts at
+    ``fewest`` and grows only with the root of the rows, until partitions are full.
+    """
     wanted = max(math.sqrt(total / _ROWS_OF_ONE_PARTITION), total / _MOST_PARTITION_ROWS, fewest)
-    vectors = preparation.vectorize(rows).repartition(math.ceil(wanted), *rows.columns)
+    return math.ceil(wanted)
+
+
+def _one_wave(spark: SparkSession, total: int) -> int:
+    """Partitions for rows of which no sample is drawn, so that their layout may suit the cluster.
+
+    Each of the many passes waits for its last task, so there are no more tasks than cores for as
+    long as the rows fit them.
+    """
+    at_once = min(_partitions(total, fewest=2), spark.sparkContext.defaultParallelism)
+    return max(at_once, math.ceil(total / TASK_ROWS.value(spark)))
+
+
+def _laid_out(rows: DataFrame, preparation: Preparation, partitions: int) -> DataFrame:
+    vectors = preparation.vectorize(rows).repartition(partitions, *rows.columns)
     label = nominal(F.col(LABEL), LABEL, 2)
     weight = [_WEIGHT] if _WEIGHT in rows.columns else []
     laid_out = vectors.sortWithinPartitions(*rows.columns)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ class Preparation:
     counts its rows per name. MLlib's scaler divides by the sample deviation, and its indexer
     collects all values and cannot tell null from an unseen one, which is why neither is used.
     A numeric column that has ``edges``, given in scaled units, is cut into bins at them.
+
+    The one-hot entries of a ``paired`` column are stored two to a slot, as -1 and 1. A threshold on
+    such a slot still sets exactly one category apart, so a tree has the same splits to choose from
+    and half as many slots to search.
     """
 
     means: dict[str, float | None]
@@ -34,6 +39,7 @@ class Preparation:
     widths: dict[str, int]
     categories: DataFrame
     edges: dict[str, list[float]] = field(default_factory=dict)
+    paired: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(
@@ -50,7 +56,8 @@ class Preparation:
     def save(self, folder: Location) -> None:
         self.categories.write.parquet((folder / _CATEGORIES).path)
         figures = {"means": self.means, "deviations": self.deviations, "widths": self.widths}
-        folder.add_text(_FIGURES, json.dumps(figures | {"edges": self.edges}))
+        layout = {"edges": self.edges, "paired": self.paired}
+        folder.add_text(_FIGURES, json.dumps(figures | layout))
 
     def scaled(self, name: str) -> Column:
         """The column in population deviations from its mean; 0 if it was constant, null if null."""
@@ -61,10 +68,7 @@ class Preparation:
     def entry(self, name: str) -> Column:
         """A numeric column as the feature vector holds it: scaled, or as its bin, from 1."""
         value = F.coalesce(self.scaled(name), F.lit(0.0))
-        if name not in self.edges:
-            return value
-        edges = F.lit(self.edges[name]).cast("array<double>")
-        return F.size(F.filter(edges, lambda edge: edge < value)) + 1.0
+        return _bin_of(value, self.edges[name]) if name in self.edges else value
 
     def indexed(self, rows: DataFrame) -> DataFrame:
         """Add, for each categorical column, the position of its value; one past all if unseen."""
@@ -84,19 +88,34 @@ class Preparation:
 
     def slot_sources(self) -> list[str]:
         """For each entry of the feature vector, the column that it comes from."""
-        return [*self.means, *(name for name, width in self.widths.items() for _ in range(width))]
+        return [*self.means, *(name for name in self.widths for _ in range(self._slots(name)))]
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``. A missing number is taken to be the mean."""
         numbers = {f"_{name}": self.entry(name) for name in self.means}
-        sizes = {_index(name): width + 1 for name, width in self.widths.items()}
-        described = {index: nominal(F.col(index), index, size) for index, size in sizes.items()}
-        indexes, vectors = list(sizes), [f"_{name}" for name in self.widths]
-        indexed = self.indexed(rows).withColumns(numbers | described)
+        described = {_index(name): self._slot(name) for name in self.widths}
+        signs = {f"_{name}_sign": F.col(_index(name)) % 2 * 2 - 1 for name in self.paired}
+        indexes, vectors = list(described), [f"_{name}" for name in self.widths]
+        indexed = self.indexed(rows).withColumns(numbers | described | signs)
         # The encoder leaves out the last index, which is the one for unseen values.
         encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True).fit(indexed)
-        assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
-        return assembler.transform(encoder.transform(indexed)).drop(*numbers, *indexes, *vectors)
+        encoded, parts = encoder.transform(indexed), dict(zip(self.widths, vectors, strict=True))
+        for name in self.paired:
+            factors, parts[name] = [parts[name], f"_{name}_sign"], f"_{name}_signed"
+            encoded = Interaction(inputCols=factors, outputCol=parts[name]).transform(encoded)
+        entries = [*numbers, *parts.values()]
+        assembler = VectorAssembler(inputCols=entries, outputCol="features")
+        return assembler.transform(encoded).drop(*entries, *indexes, *signs, *vectors)
+
+    def _slots(self, name: str) -> int:
+        return math.ceil(self.widths[name] / 2) if name in self.paired else self.widths[name]
+
+    def _slot(self, name: str) -> Column:
+        """For ``indexed`` rows, the slot that holds a column's value; one past all if unseen."""
+        slot = F.col(_index(name))
+        if name in self.paired:
+            slot = F.when(slot < self.widths[name], F.floor(slot / 2)).otherwise(self._slots(name))
+        return nominal(slot, _index(name), self._slots(name) + 1)
 
 
 def nominal(index: Column, name: str, values: int) -> Column:
@@ -114,6 +133,16 @@ def _moments(rows: DataFrame, names: Sequence[str]) -> tuple[dict, dict]:
     return means.asDict(), deviations.asDict()
 
 
+def _bin_of(value: Column, edges: Sequence[float], first: int = 1) -> Column:
+    """``first`` plus the number of sorted ``edges`` below ``value``, found by halving."""
+    if not edges:
+        return F.lit(float(first))
+    middle = len(edges) // 2
+    lower = _bin_of(value, edges[:middle], first)
+    upper = _bin_of(value, edges[middle + 1 :], first + middle + 1)
+    return F.when(value <= edges[middle], lower).otherwise(upper)
+
+
 def _index(name: str) -> str:
     return f"_{name}_index"
 
