@@ -41,6 +41,9 @@ _MOST_PARTITION_ROWS = 50_000
 # MLlib's trees cut every numeric feature into about this many bins, going by a sample.
 _BINS = 32
 
+# That sample has this many rows, or the square of the bins if that is more.
+_SMALLEST_SAMPLE = 10_000
+
 # Up to this many rows, a pass of boosting takes less time than starting its job.
 _MOST_UNBINNED_ROWS = 50_000
 
@@ -100,9 +103,9 @@ class BoostedTrees:
         weighted = _weighted(examples, preparation)
         if preparation.edges:
             combinations = weighted.count()
-            # MLlib looks for thresholds in a sample, which could miss a rare category. It takes
-            # the square of the bins as the sample's size, and makes only the bins that it needs.
-            bins = max(bins, math.ceil(math.sqrt(combinations)))
+            if combinations > _SMALLEST_SAMPLE:
+                # A sample could miss a rare category. MLlib makes only the bins that it needs.
+                bins = max(bins, math.ceil(math.sqrt(combinations)))
             rows = _laid_out(weighted, preparation, _one_wave(examples.sparkSession, combinations))
         else:
             rows = _training_rows(weighted, preparation, fewest=2)
