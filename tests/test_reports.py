@@ -6,10 +6,13 @@ from datetime import date, timedelta
 import pytest
 
 from tests.comparison import plan_of, rows_of
-from tests.rows import artist, day, land, play, track, user
+from tests.reads import CountedReads
+from tests.rows import artist, day, frame, land, play, track, user
+from tonearm.operators.versions import history
 from tonearm.reports import audits, health, listening, subscribers
-from tonearm.settings import TASK_ROWS
-from tonearm.star import ARTISTS, PLAYS, TRACKS, USERS
+from tonearm.session import materialize
+from tonearm.settings import SHORT_HISTORY_VERSIONS, TASK_ROWS
+from tonearm.star import ARTISTS, PLAYS, TRACKS, USERS, GoldStar
 
 
 def verdicts(lake, volumes: dict, **options) -> dict:
@@ -102,3 +105,63 @@ def test_plays_count_for_the_versions_that_were_valid_at_their_time(lake):
         ("dim_user", 1, day(2), day(5), "ann", "DE", "Free", None, 1),
         ("dim_user", 1, day(5), None, "ann", "DE", "Premium", None, 2),
     ]
+
+
+ODD_PLAYS = [
+    *(play(n, 6) for n in range(20)),
+    play(20, 3),
+    play(20, 3),
+    play(21, 1),
+    play(22, None),
+    play(23, 3, user=None),
+    play(24, 3, track=None),
+    play(25, 5, user=9, track=2),
+]
+ODD_PLAYS_PER_VERSION = [
+    (ARTISTS.name, 1, day(2), 3),
+    (ARTISTS.name, 1, day(6), 20),
+    (USERS.name, 1, day(2), 3),
+    (USERS.name, 1, day(5), 20),
+    (USERS.name, 2, day(2), 0),
+]
+
+
+def star_around(plays) -> GoldStar:
+    changes = {
+        USERS: [user(1, 2), user(1, 5), user(2, 2, name=None)],
+        TRACKS: [track(1, 2), track(2, 2, artist=None)],
+        ARTISTS: [artist(1, 2), artist(1, 6, genre=None)],
+    }
+    stored = {
+        t: materialize(history(frame(plays.sparkSession, t, *rows), [t.key], t.sequence))
+        for t, rows in changes.items()
+    }
+    return GoldStar(plays.sparkSession, (stored | {PLAYS: plays}).get)
+
+
+def counts_of(versions) -> list:
+    return rows_of(versions.select("table_name", "key_id", "start_date", "plays"))
+
+
+@pytest.mark.parametrize(("threshold", "samples"), [(-1, 1), ("10m", 0)])
+def test_plays_per_version_share_one_sample(spark, as_if_large, configure, threshold, samples):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plays = CountedReads(frame(spark, PLAYS, *ODD_PLAYS))
+
+    versions = listening.plays_per_version(star_around(plays.rows))
+
+    assert plays.passes == samples
+    assert counts_of(versions) == ODD_PLAYS_PER_VERSION
+
+
+def test_plays_per_version_read_one_key_for_each_count(spark, as_if_large):
+    star = star_around(materialize(frame(spark, PLAYS, *ODD_PLAYS)))
+    plan = plan_of(listening.plays_per_version(star), "formatted")
+    scans = re.findall(r"ReadSchema: (.*stream_timestamp.*)", plan)
+    assert [re.findall("user_id|track_id", read) for read in scans] == [["user_id"], ["track_id"]]
+
+
+def test_plays_reach_a_long_artist_history_through_their_track(spark, as_if_large, configure):
+    configure({SHORT_HISTORY_VERSIONS.key: 1})
+    star = star_around(frame(spark, PLAYS, *ODD_PLAYS))
+    assert counts_of(listening.plays_per_version(star)) == ODD_PLAYS_PER_VERSION

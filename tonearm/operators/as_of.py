@@ -1,5 +1,7 @@
 """Joining events to the dimension versions that were valid when they happened."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tonearm.operators.joins import Facts
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
 from tonearm.operators.versions import END, START
-from tonearm.session import materialize
+from tonearm.session import fits_broadcast, materialize
 from tonearm.settings import SHORT_HISTORY_VERSIONS
 
 # An event at the very moment of a change comes after it, and so gets the new version.
@@ -22,17 +24,30 @@ class VersionLookup:
     That is the cheapest way for short histories and quadratic for long ones, so one job finds the
     keys with long histories first. For those, the moments at which ``events`` occur are sorted in
     among the versions, and each event is then joined on key and moment to exactly one row.
+    Only then are the events read here, and given their key by the lookup ``via`` if they lack it.
     """
 
-    def __init__(self, versions: DataFrame, key: str, events: Facts, time: str):
+    def __init__(
+        self,
+        versions: DataFrame,
+        key: str,
+        events: Facts,
+        time: str,
+        via: VersionLookup | None = None,
+    ):
         self._key, self._time = key, time
         self._attributes = [quoted(n) for n in versions.columns if n not in (key, START, END)]
         self._long_keys = _keys_with_long_history(versions, key)
         if self._long_keys is None:
             self._candidates = self._as_periods(versions)
         else:
+            events = via.attach(events) if via else events
             self._candidates = self._pin_long_histories(materialize(versions), events)
 
+    def is_broadcast(self) -> bool:
+        """Whether the versions are few enough to be joined without a shuffle of the events."""
+        return fits_broadcast(self._candidates)
+
     def attach(self, events: Facts) -> Facts:
         """Add to each event the attributes of the version valid at its time, nulls if none is.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import duration_flag
 from tonearm.functions.times import month_start
 from tonearm.operators.frames import total
+from tonearm.operators.joins import Facts
 from tonearm.operators.partitions import in_tasks, tasks_for
 from tonearm.operators.skew import HeavyKeys
 from tonearm.operators.timeline import Timeline
@@ -161,14 +162,19 @@ def plays_per_version(star: Star) -> DataFrame:
 
     A play is an artist's if the version of its track that was valid at the time names them.
     """
-    plays = star.facts(PLAYS, PLAYS.sequence, USERS.key, TRACKS.key)
+    users = at_play_time(star, USERS, USERS.sequence)
     tracks = at_play_time(star, TRACKS, ARTISTS.key)
-
-    def counted(table: StarTable, name: str, label: str) -> DataFrame:
-        via = tracks if table is ARTISTS else None
-        lookup = at_play_time(star, table, table.sequence, via=via)
-        placed = lookup.attach(via.attach(plays) if via else plays).rows
-        counts = placed.groupBy(table.key, F.col(table.sequence).alias(START)).count()
+    artists = at_play_time(star, ARTISTS, ARTISTS.sequence, via=tracks)
+    plays = star.facts(PLAYS, PLAYS.sequence, USERS.key, TRACKS.key)
+    if not users.is_broadcast():
+        # The sample that the join to the users needs serves the other two joins as well.
+        plays = plays.probed()
+    # A join deals rows out by all their columns, so Spark could not prune the unused key itself.
+    by_user = users.attach(plays.transform(lambda rows: rows.drop(TRACKS.key)))
+    by_artist = artists.attach(tracks.attach(plays.transform(lambda rows: rows.drop(USERS.key))))
+
+    def counted(placed: Facts, table: StarTable, name: str, label: str) -> DataFrame:
+        counts = placed.rows.groupBy(table.key, F.col(table.sequence).alias(START)).count()
         versions = star.history(table, name, "country", label)
         return versions.join(counts, [table.key, START], "left").select(
             F.lit(table.name).alias("table_name"),
@@ -181,6 +187,7 @@ def plays_per_version(star: Star) -> DataFrame:
             F.coalesce("count", F.lit(0)).alias("plays"),
         )
 
-    users = counted(USERS, "user_name", "subscription_type")
-    both = users.unionByName(counted(ARTISTS, "artist_name", "genre"), allowMissingColumns=True)
+    both = counted(by_user, USERS, "user_name", "subscription_type").unionByName(
+        counted(by_artist, ARTISTS, "artist_name", "genre"), allowMissingColumns=True
+    )
     return both.selectExpr("* EXCEPT (plays)", "plays")

@@ -51,8 +51,7 @@ def at_play_time(
 ) -> VersionLookup:
     """A lookup of ``columns`` as they were at each play; ``via`` supplies a key that plays lack."""
     plays = Facts.of(star.changes(PLAYS).select(PLAYS.sequence, USERS.key, TRACKS.key))
-    events = via.attach(plays) if via else plays
-    return VersionLookup(star.history(table, *columns), table.key, events, PLAYS.sequence)
+    return VersionLookup(star.history(table, *columns), table.key, plays, PLAYS.sequence, via)
 
 
 def point_in_time_view(star: Star) -> DataFrame:
