@@ -3,6 +3,7 @@
 A merge into a large table looks up the stored rows of the batch's keys, and writes only the rows
 that come out different. Large tables are kept in key order, so that the lookup can skip most of
 them. Given the identity of its ``batch``, a merge does nothing if the table has that batch already.
+Given a ``probe`` of its changes, it looks for heavy keys there instead of reading them once more.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from tonearm.functions.names import column, quoted
 from tonearm.operators.joins import Facts
-from tonearm.operators.skew import HeavyKeys
+from tonearm.operators.skew import HeavyKeys, Probe
 from tonearm.operators.versions import END, START, filled, history, latest
 from tonearm.session import fits_broadcast, is_within, materialize, short_lived_scratch
 from tonearm.settings import MOST_AMENDMENTS, REWRITE_WHOLE_BYTES
@@ -117,33 +118,37 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def upserted(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Per key, the latest of the stored and the changed rows, laid out for writing."""
     rows = stored.unionByName(changes, allowMissingColumns=True)
     if not is_large(rows):
         return latest(rows, keys, sequence)
-    return latest(_in_key_ranges(stored, changes, keys, sequence), keys, sequence)
+    return latest(_in_key_ranges(stored, changes, keys, sequence, probe), keys, sequence)
 
 
 def _in_key_ranges(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, probe: Probe | None
 ) -> DataFrame:
     """The one shuffle that serves both the choice of rows and the order of the files.
 
     It brings all rows of a key to one task, so a batch with heavy keys is reduced first.
     """
-    if HeavyKeys.find(changes, keys):
+    if HeavyKeys.find(changes, keys, probe):
         changes = latest(changes, keys, sequence)
     rows = stored.unionByName(changes, allowMissingColumns=True)
     return rows.repartitionByRange(*map(quoted, keys))
 
 
 def _winners_and_displaced(
-    old: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str
+    old: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, probe: Probe | None
 ) -> DataFrame:
     """The amendment of an upsert: for each key that a change wins, that and the stored row."""
-    rows = _in_key_ranges(old, changes, keys, sequence)
+    rows = _in_key_ranges(old, changes, keys, sequence, probe)
     names = rows.drop(PLACE).columns
     # A stored row beats an equal change, because only the stored one has a place.
     compared = F.struct(*map(quoted, dict.fromkeys([sequence, *names, PLACE])))
@@ -165,10 +170,11 @@ def merge_latest(
     sequence: str,
     batch: MicroBatch | None = None,
     notes: dict | None = None,
+    probe: Probe | None = None,
 ) -> Version:
     """Type 1: keep per key the stored or changed row with the greatest non-null ``sequence``."""
     changes = changes.where(filled(sequence))
-    upsert = {"changes": changes, "keys": keys, "sequence": sequence}
+    upsert = {"changes": changes, "keys": keys, "sequence": sequence, "probe": probe}
     renew, amendment = partial(upserted, **upsert), partial(_winners_and_displaced, **upsert)
     return merge(base, partial(with_keys_of, changes, keys), renew, keys, batch, notes, amendment)
 
@@ -180,12 +186,14 @@ def merge_history(
     sequence: str,
     batch: MicroBatch | None = None,
     notes: dict | None = None,
+    probe: Probe | None = None,
 ) -> Version:
     """Type 2: add each change as a version, splitting the stored period in which it falls."""
 
     def renew(stored: DataFrame) -> DataFrame:
         rows = stored.unionByName(changes, allowMissingColumns=True)
-        return history(rows, keys, sequence, in_key_ranges=is_large(rows))
+        of_both = probe.including(stored) if probe else None
+        return history(rows, keys, sequence, in_key_ranges=is_large(rows), probe=of_both)
 
     return merge(base, partial(with_keys_of, changes, keys), renew, [*keys, sequence], batch, notes)
 

@@ -36,11 +36,16 @@ class HeavyKeys:
     pieces: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-        """Run a job that looks for heavy keys, unless all of ``rows`` would fit one task."""
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], probe: Probe | None = None
+    ) -> HeavyKeys | None:
+        """Run a job that looks for heavy keys, unless all of ``rows`` would fit one task.
+
+        Given a ``probe`` of the rows, the job reads that instead of them.
+        """
         if is_within(rows, SKEW_CHECK_BYTES):
             return None
-        return Probe.of(rows).heavy_keys(list(map(column, keys)))
+        return (probe or Probe.of(rows)).heavy_keys(list(map(column, keys)))
 
     def include(self, keys: Sequence[Column]) -> Column:
         """True where ``keys``, which must have the types that were counted, are heavy."""
@@ -72,6 +77,11 @@ class Probe:
         """The same sample, drawn once, so that later questions don't read all rows again."""
         return self if self.is_stored else Probe(checkpoint(self.rows), self.fraction, True)
 
+    def including(self, rows: DataFrame) -> Probe:
+        """A sample that stands for further ``rows`` as well."""
+        both = Probe.of(rows).rows.unionByName(self.rows, allowMissingColumns=True)
+        return Probe(both, self.fraction)
+
     def row_count(self) -> float:
         """Run a job that estimates how many rows the sample stands for."""
         return self.rows.count() / self.fraction

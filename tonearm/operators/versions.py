@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.names import column, quoted
-from tonearm.operators.skew import HeavyKeys
+from tonearm.operators.skew import HeavyKeys, Probe
 from tonearm.operators.timeline import Timeline
 from tonearm.session import fits_broadcast, materialize
 
@@ -88,17 +88,21 @@ def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def history(
-    changes: DataFrame, keys: Sequence[str], sequence: str, in_key_ranges: bool = False
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    in_key_ranges: bool = False,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """One version per key and non-null ``sequence``, valid from ``start_date`` until ``end_date``.
 
     ``end_date`` is the start of the key's next version, null for the current one. Rows may bring
     an ``end_date`` from an earlier run; it can only move earlier, so a part of a stored history
     can be combined with new changes without reading the rest. With ``in_key_ranges``, each
-    partition of the result covers a range of keys.
+    partition of the result covers a range of keys. A ``probe`` of the changes spares drawing one.
     """
     changes, names = changes.where(filled(sequence)), list(map(quoted, keys))
-    heavy = HeavyKeys.find(changes, keys)
+    heavy = HeavyKeys.find(changes, keys, probe)
     if heavy:
         versions = _linked_versions(changes, keys, sequence, heavy)
         return versions.repartitionByRange(*names, START) if in_key_ranges else versions

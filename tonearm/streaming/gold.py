@@ -2,18 +2,21 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import IntEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tonearm.functions.names import quoted
 from tonearm.lake import Lake
-from tonearm.operators.expectations import Rules, failure_counts, passes_all
+from tonearm.operators.expectations import Rules, failure_counts, passes, passes_all
 from tonearm.operators.frames import stack
 from tonearm.operators.merge import merge_history, merge_latest
+from tonearm.operators.skew import Probe
 from tonearm.operators.versions import END, filled
-from tonearm.session import in_parallel
+from tonearm.session import in_parallel, is_within
+from tonearm.settings import SKEW_CHECK_BYTES
 from tonearm.sources.versioned_table import MicroBatch, Version
 from tonearm.streaming.job import StreamJob
 
@@ -69,24 +72,46 @@ class GoldJob(StreamJob):
         if base.has_applied(batch):
             return base
         valid = passes_all(spec.expectations) & filled(*spec.keys)
-        rules = {f"failed_{name}": rule for name, rule in spec.expectations.items()}
-        counts = rows.agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(~valid).alias("dropped"),
-            F.count_if(valid & ~filled(spec.sequence)).alias("rejected"),
-            *failure_counts(rules),
-        ).first()
+        counts, probe = _counts_and_probe(rows, valid, spec)
         totals = Counter(base.notes.get("totals"))
-        totals.update(counts.asDict())
-        notes = {"batch": counts.asDict(), "totals": totals}
+        totals.update(counts)
+        notes = {"batch": counts, "totals": totals}
         merge = merge_history if spec.history_type is HistoryType.ALL_VERSIONS else merge_latest
-        return merge(base, self.prepare(rows.where(valid)), spec.keys, spec.sequence, batch, notes)
+        changes = self.prepare(rows.where(valid))
+        return merge(base, changes, spec.keys, spec.sequence, batch, notes, probe)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         """The rows to store for a batch of valid changes; by default the changes themselves."""
         return changes
 
 
+def _counts_and_probe(rows: DataFrame, valid: Column, spec: GoldSpec) -> tuple[dict, Probe | None]:
+    """The counts of a batch and, unless it fits one task, a sample of the keys to be merged.
+
+    One pass gives both. It counts in its last stage, where Spark counts a retried task only once.
+    """
+    rules = {f"failed_{name}": rule for name, rule in spec.expectations.items()}
+    keys = list(map(quoted, spec.keys))
+    # Rules may hold subqueries, which Spark evaluates in a projection but not in an observation.
+    judged = rows.select(
+        *keys,
+        valid.alias("_valid"),
+        filled(spec.sequence).alias("_timed"),
+        *(passes(rule).alias(name) for name, rule in rules.items()),
+    )
+    counts = [
+        F.count("*").alias("rows_read"),
+        F.count_if(~F.col("_valid")).alias("dropped"),
+        F.count_if(F.col("_valid") & ~F.col("_timed")).alias("rejected"),
+        *failure_counts({name: quoted(name) for name in rules}),
+    ]
+    if is_within(rows, SKEW_CHECK_BYTES):
+        return judged.agg(*counts).first().asDict(), None
+    observation = Observation()
+    probe = Probe.of(judged.observe(observation, *counts)).stored()
+    return observation.get, replace(probe, rows=probe.rows.where("_valid AND _timed").select(*keys))
+
+
 def refresh_gold(lake: Lake, specs: Sequence[GoldSpec]) -> None:
     """Bring gold tables up to date side by side."""
     in_parallel(lake.spark, lambda spec: GoldJob(lake, spec).run(), specs)
