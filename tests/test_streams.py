@@ -1,11 +1,14 @@
 """The streams that keep derived tables: what they remember, forget and repair."""
 
+import re
 from datetime import timedelta
+from unittest.mock import patch
 
 from tests.comparison import plan_of, rows_of, values_of
 from tests.crashes import crash_after
-from tests.rows import day, land, play, rows_written, track, user
-from tonearm.sources.versioned_table import Version
+from tests.reads import CountedReads
+from tests.rows import day, frame, land, play, rows_written, track, user
+from tonearm.sources.versioned_table import MicroBatch, Version
 from tonearm.star import PLAYS, TRACKS, USERS
 from tonearm.streaming.enrich import PlayTrackViewJob
 from tonearm.streaming.horizon import HorizonDedupJob, HourlyListeningJob
@@ -145,6 +148,47 @@ def test_a_backlog_of_plays_leaves_a_view_that_is_read_without_a_shuffle(lake, a
     assert rows_written(job.view.version()) == 4 and "Exchange" not in plan_of(job.view.read())
 
 
+def test_a_backlog_of_both_feeds_is_read_twice(spark, lake, as_if_large):
+    job = PlayTrackViewJob(lake)
+    for number in range(2):
+        plays = frame(spark, PLAYS, *(play(n + 5 * number, 5 + number) for n in range(10)))
+        batch = CountedReads(job.plan(plays, frame(spark, TRACKS, track(1, 1 + number))))
+
+        job.write_batch(batch.rows, MicroBatch(job.name, number))
+
+        assert batch.passes == 2
+    assert values_of(job.view.read(), "track_version") == [day(2)] * 15
+
+
+def test_a_track_is_spread_if_stored_and_new_plays_make_it_heavy(spark, lake, as_if_large):
+    job, tracks, spread = PlayTrackViewJob(lake), frame(spark, TRACKS, track(1, 1)), []
+    for number in range(2):
+        plays = frame(spark, PLAYS, *(play(n + 5 * number, 5) for n in range(5)))
+        with patch.object(Version, "rewrite", autospec=True, side_effect=Version.rewrite) as write:
+            job.write_batch(job.plan(plays, tracks), MicroBatch(job.name, number))
+        plan = plan_of(write.call_args.args[1])
+        spread.append(re.findall(r"Join \[(\w+)#\w+, _piece", plan))
+
+    assert spread == [[], ["track_id"]]
+
+
+def test_the_view_copes_with_nulls_repeats_and_empty_batches(lake, either_size):
+    nulls = [play(None, 5), play(1, None), play(2, 5, track=None), play(3, 5, track=30)]
+    repeats = [play(4, 5, track=10), play(4, 5, track=10), play(4, 5, user=None, track=20)]
+    tracks = [track(None, 1), track(30, None), track(10, 6, name=None), track(10, 6, name=None)]
+    job = PlayTrackViewJob(lake)
+    for new_plays, new_tracks in (([], []), (nulls + repeats, tracks), ([], []), (repeats, [])):
+        land(lake.silver(PLAYS.name), PLAYS, *new_plays)
+        land(lake.silver(TRACKS.name), TRACKS, *new_tracks)
+        job.run()
+
+    assert rows_of(job.view.read().select("stream_id", "track_id", "track_name", "match_kind")) == [
+        (2, None, None, "unmatched"),
+        (3, 30, None, "unmatched"),
+        (4, 10, None, "repaired"),
+    ]
+
+
 def test_validation_counts_a_replayed_batch_once(lake):
     land(lake.bronze(USERS.name), USERS, user(1, 1), user(None, 1), user(None, None))
     with crash_after(Version, "commit"):

stream_late_dimension_repair: read a large batch only twice

Symptom: A batch of plays and tracks was read up to seven times before the view was written.
Evidence: Each job on a batch reads both feeds: the track merge, the count of plays, two samples for heavy keys, and the search for key ranges that the join by track then undid.
Fix: One pass sets aside the tracks, a sample of the plays and their count, and a second shuffles the plays, by hash when the join will shuffle them again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 1178 s, shuffle 3.85 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 5.87 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 4792 -> 4569 s, shuffle 25.35 -> 30.32 GB, spill 0.00 -> 0.00 GB, read 75.05 -> 35.52 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1229 -> 1188 s, shuffle 3.77 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 5.77 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -39,13 +39,13 @@ def merge(
     batch: MicroBatch | None = None,
     notes: dict | None = None,
     amendment: Step | None = None,
-    incoming: DataFrame | None = None,
+    incoming: int | None = None,
 ) -> Version:
     """Replace the stored rows that ``affected`` picks by what ``renew`` makes of them.
 
     ``renew`` must leave other rows as they are, for it is given all rows of a small table. For a
     large one, its result is compared with its input, unless ``amendment`` finds the difference.
-    Given the ``incoming`` rows, a large table is also written whole if they are a backlog.
+    Given how many rows are ``incoming``, a large table is also written whole if they are a backlog.
     """
     if base.has_applied(batch):
         return base
@@ -60,8 +60,8 @@ def merge(
         return base.amend(rows, order, batch, notes)
 
 
-def _is_backlog(incoming: DataFrame | None, base: Version) -> bool:
-    return incoming is not None and incoming.count() >= _BACKLOG_SHARE * base.rows_in_files()
+def _is_backlog(incoming: int | None, base: Version) -> bool:
+    return incoming is not None and incoming >= _BACKLOG_SHARE * base.rows_in_files()
 
 
 def _difference(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -123,25 +123,36 @@ def upserted(
     keys: Sequence[str],
     sequence: str,
     probe: Probe | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
-    """Per key, the latest of the stored and the changed rows, laid out for writing."""
+    """Per key, the latest of the stored and the changed rows, laid out for writing.
+
+    Finding ranges of keys takes a pass over the rows. If they will be shuffled again before they
+    are written, have them ``hashed`` instead.
+    """
     rows = stored.unionByName(changes, allowMissingColumns=True)
     if not is_large(rows):
         return latest(rows, keys, sequence)
-    return latest(_in_key_ranges(stored, changes, keys, sequence, probe), keys, sequence)
+    return latest(_in_key_ranges(stored, changes, keys, sequence, probe, hashed), keys, sequence)
 
 
 def _in_key_ranges(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str, probe: Probe | None
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    probe: Probe | None,
+    hashed: bool = False,
 ) -> DataFrame:
-    """The one shuffle that serves both the choice of rows and the order of the files.
+    """The one shuffle that serves the choice of rows and, unless ``hashed``, the order of files.
 
     It brings all rows of a key to one task, so a batch with heavy keys is reduced first.
     """
     if HeavyKeys.find(changes, keys, probe):
         changes = latest(changes, keys, sequence)
     rows = stored.unionByName(changes, allowMissingColumns=True)
-    return rows.repartitionByRange(*map(quoted, keys))
+    names = list(map(quoted, keys))
+    return rows.repartition(*names) if hashed else rows.repartitionByRange(*names)
 
 
 def _winners_and_displaced(
@@ -192,7 +203,7 @@ def merge_history(
 
     def renew(stored: DataFrame) -> DataFrame:
         rows = stored.unionByName(changes, allowMissingColumns=True)
-        of_both = probe.including(stored) if probe else None
+        of_both = Probe.of(stored).union(probe) if probe else None
         return history(rows, keys, sequence, in_key_ranges=is_large(rows), probe=of_both)
 
     return merge(base, partial(with_keys_of, changes, keys), renew, [*keys, sequence], batch, notes)

@@ -77,10 +77,9 @@ class Probe:
         """The same sample, drawn once, so that later questions don't read all rows again."""
         return self if self.is_stored else Probe(checkpoint(self.rows), self.fraction, True)
 
-    def including(self, rows: DataFrame) -> Probe:
-        """A sample that stands for further ``rows`` as well."""
-        both = Probe.of(rows).rows.unionByName(self.rows, allowMissingColumns=True)
-        return Probe(both, self.fraction)
+    def union(self, other: Probe) -> Probe:
+        """The sample that stands for the rows of both; they must have the same fraction."""
+        return Probe(self.rows.unionByName(other.rows, allowMissingColumns=True), self.fraction)
 
     def row_count(self) -> float:
         """Run a job that estimates how many rows the sample stands for."""

@@ -1,14 +1,16 @@
 """Streams that put dimension attributes beside each play."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonearm.lake import Lake
 from tonearm.operators.joins import Facts
 from tonearm.operators.merge import merge, merge_latest, upserted, with_keys_of
+from tonearm.operators.skew import Probe
 from tonearm.operators.versions import deciding, filled
 from tonearm.session import fits_broadcast, in_parallel, materialize
 from tonearm.sources.schemas import TrackedFolder
@@ -69,8 +71,8 @@ class PlayTrackViewJob(StreamJob):
         view = self.view.version()
         if view.has_applied(batch):
             return
-        new_plays = rows.select("play.*").where(filled(PLAYS.key, PLAYS.sequence))
-        new_tracks = rows.select("track.*").where(filled(TRACKS.key, TRACKS.sequence))
+        new_plays = _plays(rows)
+        new_tracks, probe, play_count = _tracks_probe_and_count(rows)
         merge_latest(self._tracks.version(), new_tracks, [TRACKS.key], TRACKS.sequence, batch)
         old_tracks, winning_tracks = self._tracks.made_by(batch).changes()
 
@@ -82,19 +84,39 @@ class PlayTrackViewJob(StreamJob):
             outdated = Facts.distinct(plays, like=plays).lookup(changed, TRACKS.key, "semi").rows
             return corrected.unionByName(outdated).distinct()
 
-        renew = partial(_joined_anew, changes=new_plays, tracks=self._tracks.read())
-        merge(view, affected, renew, [PLAYS.key], batch, incoming=new_plays)
+        renew = partial(_joined_anew, changes=new_plays, probe=probe, tracks=self._tracks.read())
+        merge(view, affected, renew, [PLAYS.key], batch, incoming=play_count)
 
 
-def _joined_anew(stored: DataFrame, changes: DataFrame, tracks: DataFrame) -> DataFrame:
+def _plays(rows: DataFrame) -> DataFrame:
+    return rows.select("play.*").where(filled(PLAYS.key, PLAYS.sequence))
+
+
+def _tracks_probe_and_count(rows: DataFrame) -> tuple[DataFrame, Probe, int]:
+    """All tracks of a batch, a sample of its plays and the number of those plays.
+
+    Whatever reads a batch reads both feeds in full, so one pass gives all three.
+    """
+    fraction, observation, play = Probe.of(rows).fraction, Observation(), F.col("play")
+    is_play = play[PLAYS.key].isNotNull() & play[PLAYS.sequence].isNotNull()
+    observed = rows.observe(observation, F.count_if(is_play).alias("plays"))
+    kept = materialize(observed.where(F.col("track").isNotNull() | (F.rand(seed=0) < fraction)))
+    tracks = kept.select("track.*").where(filled(TRACKS.key, TRACKS.sequence))
+    return tracks, Probe(_plays(kept), fraction, is_stored=True), observation.get["plays"]
+
+
+def _joined_anew(
+    stored: DataFrame, changes: DataFrame, probe: Probe, tracks: DataFrame
+) -> DataFrame:
     """The latest of the stored and the changed plays with their tracks, laid out for writing."""
-    stored = stored.drop(*_FROM_TRACK)
-    plays = stored.unionByName(changes, allowMissingColumns=True)
-    current = upserted(stored, changes, [PLAYS.key], PLAYS.sequence)
-    joined = _with_track(Facts.distinct(current, like=plays), tracks)
+    stored, by_track = stored.drop(*_FROM_TRACK), not fits_broadcast(tracks)
+    current = upserted(stored, changes, [PLAYS.key], PLAYS.sequence, probe, hashed=by_track)
+    plays = Facts.distinct(current, like=stored)
+    sampled = plays.probe.union(probe).rows.select(TRACKS.key)
+    joined = _with_track(replace(plays, probe=Probe(sampled, probe.fraction)), tracks)
     # Plays that the join has shuffled by track stay there: a file then holds few track names, and
     # its pages still cover ranges of keys.
-    return joined if fits_broadcast(tracks) else joined.sortWithinPartitions(PLAYS.key)
+    return joined.sortWithinPartitions(PLAYS.key) if by_track else joined
 
 
 def _with_track(plays: Facts, tracks: DataFrame) -> DataFrame:
