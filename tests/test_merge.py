@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,28 @@ def test_the_lookup_finds_exactly_the_keys_of_a_batch(spark, configure, threshol
     assert "LessThanOrEqual(id,39998)" in plan_of(found, "formatted")
 
 
+def test_the_lookup_for_a_backlog_sets_aside_only_its_late_keys(spark):
+    late = frame(spark, "id bigint", (None,), (-1,), (7,), (7,), (999,))
+    stored = materialize(spark.range(1000).union(frame(spark, "id bigint", (None,))))
+
+    with patch("tonearm.operators.merge.materialize", side_effect=materialize) as set_aside:
+        found = with_keys_of(spark.range(1000, 9000).union(late), ["id"], stored)
+
+    assert rows_of(found) == [(None,), (7,), (999,)]
+    assert [call.args[0].count() for call in set_aside.call_args_list] == [4]
+
+
+@pytest.mark.parametrize("ids", [[], [None], [-5], [None, 3, 3, 9000]])
+@pytest.mark.parametrize("with_null", [False, True])
+def test_a_backlog_finds_its_keys_among_no_null_or_repeated_ones(spark, ids, with_null):
+    stored = materialize(frame(spark, "id bigint", *((key,) for key in ids)))
+    batch = spark.range(9000).union(frame(spark, "id bigint", *[(None,)] * with_null))
+
+    found = with_keys_of(batch, ["id"], stored)
+
+    assert rows_of(found) == [(key,) for key in ids if key == 3 or key is None and with_null]
+
+
 def test_amendments_are_folded_and_compacted_without_a_change(spark, lake, as_if_large, configure):
     configure({MOST_AMENDMENTS.key: 2})
     table, received = lake.gold("things"), []

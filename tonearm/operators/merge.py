@@ -18,7 +18,13 @@ from tonearm.functions.names import column, quoted
 from tonearm.operators.joins import Facts
 from tonearm.operators.skew import HeavyKeys, Probe
 from tonearm.operators.versions import END, START, filled, history, latest
-from tonearm.session import fits_broadcast, is_within, materialize, short_lived_scratch
+from tonearm.session import (
+    fits_broadcast,
+    is_within,
+    materialize,
+    reaches_share,
+    short_lived_scratch,
+)
 from tonearm.settings import MOST_AMENDMENTS, REWRITE_WHOLE_BYTES
 from tonearm.sources.versioned_table import PLACE, MicroBatch, Version
 
@@ -79,28 +85,38 @@ def _difference(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFra
 def with_keys_of(changes: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
     """The ``stored`` rows with the keys of one of the ``changes``, null counting as a value."""
     names = list(map(quoted, keys))
-    wanted = materialize(changes.select(*names).distinct())
-    if isinstance(wanted.schema[0].dataType, IntegralType):
-        stored, wanted = _within_reach(stored, wanted, keys[0])
+    changed = changes.select(*names)
+    if isinstance(changed.schema[0].dataType, IntegralType):
+        stored, wanted = _within_reach(stored, changed, keys[0])
+    else:
+        wanted = materialize(changed.distinct())
     together = F.struct(*names).alias("_keys")
     keyed = stored.select("*", together)
     found = Facts.distinct(keyed, like=keyed).lookup(wanted.select(together), "_keys", "semi")
     return found.rows.drop("_keys")
 
 
-def _within_reach(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join on an integer ``key``, less rows that cannot match; not shuffled."""
+def _within_reach(stored: DataFrame, changed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Stored rows and distinct ``changed`` keys, less those whose integer ``key`` cannot match."""
     value, name = column(key).cast("long"), quoted(key)
     extremes = [F.min(value), F.max(value)]
+
+    def up_to_last(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+        # Where ids rise, all but the late rows of a batch lie beyond the stored ones.
+        _, last_stored = stored.agg(*extremes).first()
+        return wanted.where(value.isNull() | (value <= last_stored))
+
+    # Reading all stored keys costs less than shuffling those of a backlog. A smaller batch first
+    # narrows the table to the ranges of its keys.
+    is_backlog = reaches_share(changed.select(name), _BACKLOG_SHARE, of=stored.select(name))
+    wanted = materialize((up_to_last(changed, stored) if is_backlog else changed).distinct())
     lowest, highest = wanted.agg(*extremes).first()
     bits = (((highest or 0) - (lowest or 0)) // _KEY_RANGES).bit_length()
     spans = wanted.where(filled(key)).groupBy(F.shiftright(value, bits)).agg(*extremes).collect()
     ranges = [f"{name} >= {first} AND {name} <= {last}" for _, first, last in spans]
     stored = stored.where(" OR ".join([*ranges, f"{name} IS NULL"]))
-    if not fits_broadcast(wanted):
-        # Where ids rise, all but the late rows of a batch lie beyond the stored ones.
-        _, last_stored = stored.agg(*extremes).first()
-        wanted = materialize(wanted.where(value.isNull() | (value <= last_stored)))
+    if not (is_backlog or fits_broadcast(wanted)):
+        wanted = materialize(up_to_last(wanted, stored))
     if fits_broadcast(wanted):
         return stored, wanted
     # Keys that are too many to broadcast may lie in few enough blocks of neighbours.

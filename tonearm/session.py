@@ -114,6 +114,11 @@ def is_within(rows: DataFrame, limit: Setting) -> bool:
     return _estimated_bytes(rows) <= limit.value(rows.sparkSession)
 
 
+def reaches_share(rows: DataFrame, share: float, of: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` at no less than a ``share`` of other rows' bytes."""
+    return _estimated_bytes(rows) >= share * _estimated_bytes(of)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the size up to which the session broadcasts a side of a join."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
